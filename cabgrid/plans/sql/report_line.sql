@@ -1,0 +1,4 @@
+SELECT concat_ws('|', *COLUMNS(*)) AS line
+FROM (
+    SELECT coalesce(regexp_replace(COLUMNS(*)::varchar, '(:\d\d)$', '\1.0'), 'NULL')
+    FROM $wide_report_cell)
