@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabgrid.operators.cleaning import kept_trips
 from cabgrid.operators.feed import Corrections
-from cabgrid.operators.report import DEFAULT_SPEC, ReportSpec, ReportWindow, latest_window, wide_report
+from cabgrid.operators.report import DEFAULT_SPEC, ReportSpec, ReportWindow, latest_window
 from cabgrid.schema import FEED_FIELDS
+from cabgrid.sources.files import literal_path
 from cabgrid.sources.trips import read_trips
 from cabgrid.sources.versioned import VersionedTable
 
@@ -22,12 +23,20 @@ def _as_archived(trips: DataFrame) -> DataFrame:
 
 
 class TripArchive:
-    """Loads, corrects and reports on an archive. Each change takes effect whole or not at all."""
+    """Loads, corrects and reads an archive. Each change takes effect whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.table = VersionedTable(spark, path, ARCHIVE_FIELDS, "dropoff_date")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "TripArchive":
+        """Open an archive for reading, so that a mistyped path does not pass for an empty one."""
+        archive = cls(spark, path)
+        if not archive.table.exists():
+            raise FileNotFoundError(f"there is no trip archive at {path}")
+        return archive
+
     def read(self) -> DataFrame:
         """All archived rows. A filter on `dropoff_date` skips the other days' files."""
         return self.table.read()
@@ -44,8 +53,8 @@ class TripArchive:
         trips = read_trips(self.spark, path)
         offered = set(trips.inputFiles())
         new = sorted(offered.difference(*(commit.note.get("files", []) for commit in self.table.history())))
-        if len(new) < len(offered):
-            trips = trips.where(trips.metadataColumn("_metadata").file_path.isin(new))
+        if 0 < len(new) < len(offered):
+            trips = read_trips(self.spark, [literal_path(file) for file in new])
         if new:
             self.table.append(_as_archived(trips), note={"files": new})
         return new
@@ -58,15 +67,16 @@ class TripArchive:
             self.table.replace(_as_archived(corrections.apply_to(self.table.read(dates))), dates)
         return dates
 
-    def report(self, spec: ReportSpec = DEFAULT_SPEC, clock: datetime | None = None) -> DataFrame:
-        """The report up to `clock`, or else the newest dropoff, from the days of its window alone."""
-        window = ReportWindow.ending(clock, spec.minutes) if clock else self._latest_window(spec)
+    def read_days_of(self, window: ReportWindow) -> DataFrame:
+        """The rows of the dates that a window reaches into; the other dates are not even listed."""
         days = range((window.end.date() - window.start.date()).days + 1) if window.end else []
-        trips = self.table.read(window.start.date() + timedelta(days=day) for day in days)
-        return wide_report(kept_trips(trips, spec.grid), window, spec)
+        return self.table.read(window.start.date() + timedelta(days=day) for day in days)
+
+    def latest_window(self, spec: ReportSpec = DEFAULT_SPEC) -> ReportWindow:
+        """The window up to the newest kept dropoff.
 
-    def _latest_window(self, spec: ReportSpec) -> ReportWindow:
-        """Search back in growing steps, since the last dates may hold nothing but faulty rows."""
+        The search goes back in growing steps, since the last dates may hold nothing but faulty rows.
+        """
         dates, step = self.table.partitions(), 1
         while dates:
             window = latest_window(kept_trips(self.table.read(dates[-step:]), spec.grid), spec.minutes)

@@ -59,7 +59,7 @@ def _cut(spans: DataFrame, width: int) -> DataFrame:
     """Cut spans at the slice borders, and merge the pieces of a route that begin and end alike."""
     slices = f"sequence({floor_sql('since_us', width)}, until_us, {width}L)"
     return (
-        spans.selectExpr("*", f"explode({slices}) AS slice_us")
+        spans.withColumn("slice_us", F.explode(F.expr(slices)))
         .groupBy(
             "slice_us",
             *ROUTE_IDS,

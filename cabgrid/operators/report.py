@@ -25,6 +25,8 @@ ROUTE_KEYS = ("cell", "point")
 # With more files than this in the window, a list of them is not worth carrying in the plan.
 MAX_LISTED_FILES = 2000
 
+_NEWEST = "max(cast(dropoff_datetime AS timestamp_ntz)) AS newest"
+
 
 @dataclass(frozen=True)
 class ReportSpec:
@@ -68,7 +70,7 @@ def latest_window(kept: DataFrame, minutes: float = 30) -> ReportWindow:
     That one value is fetched rather than joined in: as a constant it reaches the scan of the next
     step, which then skips partitions and leaves the rest of a CSV line unconverted.
     """
-    return ReportWindow.ending(kept.agg(F.max("dropoff_datetime")).first()[0], minutes)
+    return ReportWindow.ending(kept.selectExpr(_NEWEST).first().newest, minutes)
 
 
 def narrow_to_latest(kept: DataFrame, minutes: float = 30) -> tuple[DataFrame, ReportWindow]:
@@ -77,7 +79,7 @@ def narrow_to_latest(kept: DataFrame, minutes: float = 30) -> tuple[DataFrame, R
     Trip files are written roughly in order of time, so the second pass reads only a few of them.
     """
     file = F.col("_metadata.file_path")
-    per_file = kept.groupBy(file.alias("file")).agg(F.expr("max(dropoff_datetime) AS newest"))
+    per_file = kept.groupBy(file.alias("file")).agg(F.expr(_NEWEST))
     files = per_file.orderBy(F.desc("newest")).take(MAX_LISTED_FILES)
     window = ReportWindow.ending(files[0].newest if files else None, minutes)
     recent = [row.file for row in files if row.newest >= window.start]

@@ -32,8 +32,11 @@ def with_running(
     starts from one extra row that stands for all blocks before it.
     """
     blocked = rows.withColumn("_block", floor_to(order, block_size))
+    # With the same columns in use on both sides, Spark reads one shuffle twice and does not redo it.
+    passengers = (F.expr(f"first({name}) AS {name}") for name in rows.columns if name not in (*keys, order))
     totals = blocked.groupBy(*keys, "_block").agg(
-        *(F.expr(f"{combine}({column}) AS {name}") for name, (combine, column) in aggregates.items())
+        *(F.expr(f"{combine}({column}) AS {name}") for name, (combine, column) in aggregates.items()),
+        *passengers,
     )
 
     def accumulate(part: DataFrame, frame: str) -> DataFrame:

@@ -22,19 +22,20 @@ def frequent_point_routes(kept: DataFrame, min_share: float = 0.001) -> DataFram
     """
     tracked, candidates = int(16 / min_share), int(2 / min_share)
     hashed = kept.withColumn("route_hash", F.xxhash64(*COORDINATES))
-    summary = (
+    merged = (
         hashed.withColumn("task", F.spark_partition_id() % MERGING_TASKS)
         .groupBy("task")
         .agg(F.expr(f"approx_top_k_accumulate(route_hash, {tracked}) AS sketch"), F.expr("count(*) AS trips"))
+        # One constant group instead of none: Spark cannot combine an empty set of these sketches.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(trips) AS trips"))
-        .selectExpr("coalesce(trips, 0) AS trips", f"approx_top_k_estimate(sketch, {candidates}).item AS hashes")
-        .first()
     )
+    total, hashes = merged.selectExpr("trips", f"approx_top_k_estimate(sketch, {candidates}).item").first() or (0, [])
     return (
-        hashed.where(f"route_hash IN ({', '.join(map(str, summary.hashes)) or 'NULL'})")
+        hashed.where(f"route_hash IN ({', '.join(map(str, hashes)) or 'NULL'})")
         .groupBy(*COORDINATES)
         .agg(F.expr("count(*) AS estimated_trips"))
-        .where(f"estimated_trips >= {min_share} * {summary.trips}")
+        .where(f"estimated_trips >= {min_share} * {total}")
     )
 
 

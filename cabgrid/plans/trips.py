@@ -6,8 +6,9 @@ from cabgrid.jobs.archive import TripArchive
 from cabgrid.jobs.cleaning import clean_trip_files
 from cabgrid.jobs.daily_counts import DailyRouteCounts
 from cabgrid.jobs.exports import export_trips
-from cabgrid.operators.cleaning import valid_trips
+from cabgrid.operators.cleaning import kept_trips, valid_trips
 from cabgrid.operators.map_boxes import with_map_boxes
+from cabgrid.operators.report import wide_report
 from cabgrid.operators.routes import label_trips
 from cabgrid.plans.inputs import load_kept, load_routed, load_trips
 from cabgrid.schema import TRIP_COLUMNS, TRIP_HEADING
@@ -62,7 +63,9 @@ def load_trip_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell report from an archive of the raw CSV, reading only the days of its window."""
-    return _archive_of_lines(spark, data_dir).report()
+    archive = _archive_of_lines(spark, data_dir)
+    window = archive.latest_window()
+    return wide_report(kept_trips(archive.read_days_of(window)), window)
 
 
 def merge_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:

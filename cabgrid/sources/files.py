@@ -3,11 +3,18 @@
 They go through the session's Hadoop configuration, so they work wherever Spark can read and write.
 """
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI, as `DataFrame.inputFiles` gives it, as a path that matches only that file."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 

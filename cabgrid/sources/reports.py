@@ -11,6 +11,13 @@ from cabgrid.sources.files import Folder
 from cabgrid.sources.tables import empty_table
 
 MISSING = "NULL"
+REPORT_CSV = {
+    "header": "true",
+    "nullValue": MISSING,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 ROUTE_LIST_SCHEMA = "route_rank int, startcell string, endcell string, trips bigint"
 
 
@@ -75,7 +82,7 @@ def read_report_text(spark: SparkSession, path: str, routes: int = 10) -> DataFr
 
 def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write reports as CSV with a header; `mode="append"` keeps the earlier ones."""
-    report.select(*_as_text(report)).write.csv(path, mode=mode, header=True)
+    report.select(*_as_text(report)).write.options(**REPORT_CSV).csv(path, mode=mode)
 
 
 def read_report(spark: SparkSession, path: str, fields: dict[str, str] | None = None) -> DataFrame:
@@ -83,8 +90,7 @@ def read_report(spark: SparkSession, path: str, fields: dict[str, str] | None =
     fields = fields or report_fields()
     if not Folder(spark, path).names():
         return empty_table(spark, fields)
-    reader = spark.read.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-    return reader.csv(path, schema=ddl(fields), header=True, nullValue=MISSING)
+    return spark.read.options(**REPORT_CSV).csv(path, schema=ddl(fields))
 
 
 def write_route_list(ranked: DataFrame, path: str) -> None:

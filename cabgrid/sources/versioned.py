@@ -51,6 +51,10 @@ class VersionedTable:
         self._log = Folder(spark, f"{path}/commits")
         self.head = next(iter(self.history(last=1)), Commit())
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.head.number > 0
+
     def history(self, last: int | None = None) -> list[Commit]:
         """All commits or only the `last` few, newest first."""
         names = self._log.names()[::-1][:last]

@@ -56,15 +56,15 @@ def append_rows(stream: DataFrame, target: StreamTarget) -> StreamingQuery:
 def fold_batch(table: VersionedTable, batch_id: int, changes: DataFrame, merge: Merge) -> None:
     """Merge a batch's changes into a table, unless an earlier attempt at this batch already did.
 
-    The batch number is committed together with the rows. The changes are computed in either case,
-    because that is what advances the stream's own state.
+    The stream's id and the batch number are committed together with the rows. The changes are
+    computed in either case, because that is what advances the stream's own state.
     """
+    stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if table.head.note.get("stream", stream_id) != stream_id:
+        raise RuntimeError("the table was written by a stream with another checkpoint")
     changes = checkpoint(changes)
-    done = table.head.note.get("batch", -1)
-    if batch_id < done:
-        raise RuntimeError(f"the table is at batch {done}, the stream at {batch_id}: wrong checkpoint?")
-    if batch_id > done and not changes.isEmpty():
-        table.replace(*merge(table, changes), note={"batch": batch_id})
+    if batch_id > table.head.note.get("batch", -1) and not changes.isEmpty():
+        table.replace(*merge(table, changes), note={"stream": stream_id, "batch": batch_id})
 
 
 def fold_into(

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
+from cabgrid.functions.times import DAY
 from cabgrid.operators.routes import count_routes, rank_routes, routed_trips
 from cabgrid.operators.windows import DEFAULT_WINDOWS, SlidingWindows, count_window_routes, with_window_bounds
 from cabgrid.sources.versioned import VersionedTable
 from cabgrid.streaming.sinks import StreamTarget, fold_into, upsert
 
+# Spark's watermark starts at 1970 and silently drops what lies before. Counted from two thousand
+# years earlier, no event time does.
+_WATERMARK_HEADROOM = 730_485 * DAY
+
 _WINDOW = {"window_date": "date", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
 _ROUTE_COUNT = {"start_cell": "string", "end_cell": "string", "trips": "bigint"}
 
@@ -41,17 +46,18 @@ def publish_window_rankings(
     behind the watermark, so the result does not depend on where batches are cut.
     """
     wait = f"{wait_minutes} minutes"
+    shift = _WATERMARK_HEADROOM // windows.slide * windows.slide
     punctual = feed.where(f"received_at BETWEEN dropoff_datetime AND dropoff_datetime + INTERVAL {wait}")
     windowed = (
         routed_trips(punctual, grid)
-        .withColumn("event_time", F.timestamp_micros("dropoff_us"))
+        .withColumn("event_time", F.expr(f"timestamp_micros(dropoff_us + {shift})"))
         .withWatermark("event_time", wait)
         .withColumn("span", F.window("event_time", f"{windows.minutes} minutes", f"{windows.every_minutes} minutes"))
-        .where("pickup_us >= unix_micros(span.start) AND pickup_us < unix_micros(span.end)")
+        .where(f"pickup_us + {shift} BETWEEN unix_micros(span.start) AND unix_micros(span.end) - 1")
     )
 
     def rank(closed: DataFrame) -> DataFrame:
-        counts = closed.withColumn("window_us", F.unix_micros("span.start")).drop("span")
+        counts = closed.withColumn("window_us", F.unix_micros("span.start") - shift).drop("span")
         return _with_date(with_window_bounds(rank_routes(counts, limit, per=["window_us"]), windows))
 
     table = _rankings(feed.sparkSession, target.output)
