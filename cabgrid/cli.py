@@ -21,6 +21,7 @@ from cabgrid.schema import FEED_SCHEMA, LINE_SCHEMA
 from cabgrid.session import build_session
 from cabgrid.sources.tables import stream_parquet
 from cabgrid.sources.trips import read_trips, stream_trips
+from cabgrid.sources.versioned import unused_folders
 from cabgrid.streaming.report import keep_latest_report
 from cabgrid.streaming.routes import keep_route_bursts, keep_route_totals
 from cabgrid.streaming.sinks import StreamTarget
@@ -103,7 +104,8 @@ def merge_feed(args: argparse.Namespace) -> None:
 def stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     if args.format == "parquet":
-        rows = stream_parquet(build_session(), args.input, LINE_SCHEMA if args.job == "clean-trips" else FEED_SCHEMA)
+        schema = LINE_SCHEMA if args.job == "clean-trips" else FEED_SCHEMA
+        rows = stream_parquet(build_session(), args.input, schema)
     elif args.job in PARQUET_ONLY_STREAMS:
         raise ValueError(f"{args.job} reads Parquet only")
     else:
@@ -111,6 +113,12 @@ def stream(args: argparse.Namespace) -> None:
     STREAMS[args.job](rows, StreamTarget.under(args.output, args.interval), _spec(args)).awaitTermination()
 
 
+def list_unused(args: argparse.Namespace) -> None:
+    """List the superseded folders of an archive or of a table that a stream revises."""
+    for folder in unused_folders(build_session(), args.table, args.keep):
+        print(folder)
+
+
 def query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = all_queries()[args.name](build_session(), args.data)
@@ -133,14 +141,17 @@ def _trip_file_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _grid_options(parser: argparse.ArgumentParser) -> None:
-    group = parser.add_argument_group("grid", "the centre of cell 1.1 and a cell's sides in degrees; cells a side")
+    group = parser.add_argument_group("grid", "the origin is the centre of cell 1.1; size counts cells")
     for field in fields(Grid):
-        group.add_argument(f"--grid-{field.name.replace('_', '-')}", type=field.type, default=field.default, metavar="N")
+        option = f"--grid-{field.name.replace('_', '-')}"
+        group.add_argument(option, type=field.type, default=field.default, metavar="N")
 
 
 def _report_options(parser: argparse.ArgumentParser) -> None:
     group = parser.add_argument_group("report")
-    group.add_argument("--route-key", choices=ROUTE_KEYS, default=DEFAULT_SPEC.route_key, help="what routes run between")
+    group.add_argument(
+        "--route-key", choices=ROUTE_KEYS, default=DEFAULT_SPEC.route_key, help="what routes run between"
+    )
     group.add_argument("--minutes", type=float, default=DEFAULT_SPEC.minutes, help="length of the window")
     group.add_argument("--routes", type=int, default=DEFAULT_SPEC.routes, help="number of routes to list")
 
@@ -158,8 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     command = add("report", report, _trip_file_options, _report_options, _grid_options)
-    command.add_argument("--live", action="store_true", help="end the window at the clock, not at the newest dropoff")
-    command.add_argument("--clock", type=datetime.fromisoformat, help="the clock of a live run; now by default")
+    command.add_argument("--live", action="store_true", help="end the window at the clock")
+    command.add_argument("--clock", type=datetime.fromisoformat, help="a live run's clock; now by default")
     command.add_argument("--append", action="store_true", help="keep the earlier reports in the report CSV")
 
     command = add("history", history, _trip_file_options, _grid_options)
@@ -187,10 +198,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="folder for the result and the stream's progress")
     command.add_argument("--interval", help='keep running with a batch this often, as in "30 seconds"')
 
+    command = add("unused-folders", list_unused)
+    command.add_argument("--table", required=True, help="folder of the table")
+    command.add_argument("--keep", type=int, default=2, help="number of recent states to keep readable")
+
     command = add("query", query)
     command.add_argument("name", choices=all_queries(), metavar="name")
     command.add_argument("--data", required=True, help="folder that holds trips.parquet and the other tables")
-    command.add_argument("--output", help="new folder for the result as Parquet; without it, show the first rows")
+    command.add_argument("--output", help="new folder for the result as Parquet; else show the first rows")
 
     add("list", list_queries)
     return parser

@@ -1,5 +1,7 @@
 """Expressions on doubles that may be null, NaN or infinite."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def double_sql(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def doubles_sql(values: Iterable[float]) -> str:
+    """SQL text for an array of exactly these doubles."""
+    return f"array({', '.join(map(double_sql, values))})"
+
+
 def all_finite(*columns: str) -> Column:
     """True where none of the columns is null, NaN or infinite; never null."""
     tests = " AND ".join(f"abs({name}) < double('inf')" for name in columns)

@@ -15,18 +15,20 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
+# Given a timestamp and any format, `to_timestamp_ltz` and `to_timestamp_ntz` change its type and
+# keep its count of microseconds. That costs nothing, whereas subtracting or adding the epoch goes
+# through the calendar and takes about as long as reading and cleaning the trip.
+_ANY_FORMAT = "'yyyy'"
 
 
 def to_micros(time: str) -> Column:
     """A timestamp expression, with or without a zone, as wall-clock microseconds."""
-    return F.expr(f"(cast({time} AS timestamp_ntz) - {_EPOCH}) div {_MICROSECOND}")
+    return F.expr(f"unix_micros(to_timestamp_ltz(cast({time} AS timestamp_ntz), {_ANY_FORMAT}))")
 
 
 def from_micros(micros: str) -> Column:
     """An expression in wall-clock microseconds as a timestamp without a zone."""
-    return F.expr(f"{_EPOCH} + {_MICROSECOND} * ({micros})")
+    return F.expr(f"to_timestamp_ntz(timestamp_micros({micros}), {_ANY_FORMAT})")
 
 
 def floor_sql(value: str, step: int) -> str:

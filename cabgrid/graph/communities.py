@@ -14,8 +14,9 @@ from cabgrid.functions.numbers import double_sql
 from cabgrid.graph.links import at_source, trip_links, with_loops
 from cabgrid.sources.scratch import checkpoint, temporary_table
 
-SWEEPS_PER_LEVEL = 4
-MIN_GAIN = 0.001
+SWEEPS_PER_LEVEL = 3
+# A level that adds less modularity than this is the last.
+MIN_GAIN = 0.005
 
 
 def find_communities(routed: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -25,36 +26,25 @@ def find_communities(routed: DataFrame, resolution: float = 1.0) -> DataFrame:
     counts the cell's pickups and dropoffs, and `inside_share` is the part of the community's trip
     ends whose other end is in the community too.
     """
-    both_ways = trip_links(routed).selectExpr("weight", "stack(2, source, target, target, source) AS (source, target)")
+    both_ways = "stack(2, source, target, target, source) AS (source, target)"
     with ExitStack() as tables:
-        level = _Level(tables.enter_context(temporary_table(_with_degree(with_loops(both_ways)))), resolution)
+
+        def level_of(links: DataFrame) -> _Level:
+            with_degree = links.selectExpr("*", "sum(weight) OVER (PARTITION BY target) AS degree")
+            return _Level(tables.enter_context(temporary_table(with_degree)), resolution)
+
+        level = level_of(with_loops(trip_links(routed).selectExpr("weight", both_ways)))
+        # Each cell with the node of the present level that it is part of, as `source`.
         members = level.loops.selectExpr("target AS cell_id", "degree AS trip_ends", "target AS source")
-        while level.nodes > 1:
+        gain = MIN_GAIN
+        while level.nodes > 1 and gain >= MIN_GAIN:
             labels = level.communities()
-            merged = _Level(tables.enter_context(temporary_table(level.contracted(labels))), resolution)
+            merged = level_of(level.contracted(labels))
             gain = merged.modularity - level.modularity
             if gain > 0:
-                members = at_source(members, labels, level.nodes).selectExpr("cell_id", "trip_ends", "community AS source")
-                level = merged
-            if gain < MIN_GAIN:
-                break
-
-        shares = level.loops.selectExpr("target AS node", "weight / degree AS inside_share")
-        community = Window.partitionBy("source")
-        cells = at_source(members, shares, level.nodes).withColumn("cell", cell_name("cell_id"))
-        return checkpoint(
-            cells.select(
-                "cell",
-                F.min("cell").over(community).alias("community"),
-                F.count("*").over(community).alias("community_cells"),
-                "trip_ends",
-                "inside_share",
-            )
-        )
-
-
-def _with_degree(links: DataFrame) -> DataFrame:
-    return links.selectExpr("*", "sum(weight) OVER (PARTITION BY target) AS degree")
+                relabelled = at_source(members, labels, level.nodes)
+                members, level = relabelled.selectExpr("cell_id", "trip_ends", "community AS source"), merged
+        return checkpoint(level.describe(members))
 
 
 class _Level:
@@ -72,30 +62,46 @@ class _Level:
     def communities(self) -> DataFrame:
         """The `community` of each `node` after a few sweeps that start from single nodes."""
         labels = self.loops.selectExpr("target AS node", "target AS community", "degree AS volume")
-        for sweep in range(SWEEPS_PER_LEVEL):
-            labels = self._sweep(labels, "<=" if sweep % 2 == 0 else ">=")
+        for _ in range(SWEEPS_PER_LEVEL):
+            labels = self._sweep(labels)
         return checkpoint(labels.drop("volume"))
 
-    def _sweep(self, labels: DataFrame, direction: str) -> DataFrame:
-        """Move all nodes at once, but only one way along the community numbers, so none swap places."""
+    def _sweep(self, labels: DataFrame) -> DataFrame:
+        """Move all nodes at once, but only to communities larger than the node, so no two swap places."""
         offers = (
             at_source(self.links, labels, self.nodes)
             .repartition("target")
             .groupBy("target", "degree", "community", "volume")
-            .agg(F.expr("sum(if(source = target, 0, weight)) AS tie"), F.expr("max(source = target) AS is_own"))
+            .agg(
+                F.expr("sum(if(source = target, 0, weight)) AS tie"),
+                F.expr("any(source = target) AS is_own"),
+            )
+            .where("is_own OR volume > degree OR (volume = degree AND community > target)")
         )
         gain = f"tie - {double_sql(self.penalty)} * degree * (volume - if(is_own, degree, 0))"
-        choices = (
-            offers.selectExpr("*", "max(if(is_own, community, NULL)) OVER (PARTITION BY target) AS own")
-            .where(f"community {direction} own")
-            .groupBy("target", "degree")
-            .agg(F.expr(f"max_by(community, struct({gain}, is_own, community)) AS community"))
+        choices = offers.groupBy("target", "degree").agg(
+            F.expr(f"max_by(community, struct({gain}, is_own, community)) AS community")
         )
-        return choices.selectExpr("target AS node", "community", "sum(degree) OVER (PARTITION BY community) AS volume")
+        volume = "sum(degree) OVER (PARTITION BY community) AS volume"
+        return choices.selectExpr("target AS node", "community", volume)
 
     def contracted(self, labels: DataFrame) -> DataFrame:
-        """The network of the communities. Relabelling the source and turning around does both ends."""
+        """The links between the communities. Relabelling the source and turning around does both ends."""
         links = self.links
         for _ in range(2):
-            links = at_source(links, labels, self.nodes).selectExpr("target AS source", "community AS target", "weight")
-        return _with_degree(links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
+            relabelled = at_source(links, labels, self.nodes)
+            links = relabelled.selectExpr("target AS source", "community AS target", "weight")
+        return links.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
+
+    def describe(self, members: DataFrame) -> DataFrame:
+        """The result for cells whose communities are this level's nodes."""
+        shares = self.loops.selectExpr("target AS node", "weight / degree AS inside_share")
+        community = Window.partitionBy("source")
+        cells = at_source(members, shares, self.nodes).withColumn("cell", cell_name("cell_id"))
+        return cells.select(
+            "cell",
+            F.min("cell").over(community).alias("community"),
+            F.count("*").over(community).alias("community_cells"),
+            "trip_ends",
+            "inside_share",
+        )

@@ -46,12 +46,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def flow_regions(routed: DataFrame) -> DataFrame:
     """Link each cell to its most frequent other destination; linked cells form a region."""
-    counts = count_routes(routed)
-    options = counts.selectExpr(
+    # Each end cell also gets a last choice that leads nowhere, in case no trip leaves it.
+    options = count_routes(routed).selectExpr(
         "last_dropoff",
-        """stack(2, start_cell, end_cell, trips, end_cell, NULL, 0L) AS (start_cell, end_cell, trips)""",
-    ).where("start_cell IS DISTINCT FROM end_cell")
-    first_choices = rank_routes(options, 1, per=["start_cell"])
+        "stack(2, start_cell, end_cell, trips, end_cell, NULL, 0L) AS (start_cell, end_cell, trips)",
+    )
+    first_choices = rank_routes(options.where("start_cell IS DISTINCT FROM end_cell"), 1, per=["start_cell"])
     cells = checkpoint(first_choices.selectExpr("start_cell AS cell", "end_cell AS main_destination"))
     regions = with_component(cells, "cell", cells, "region")
     return regions.withColumn("region_cells", F.count("*").over(Window.partitionBy("region")))
@@ -64,7 +64,7 @@ def pickup_zones(routed: DataFrame) -> DataFrame:
     busy = cells.where(f"pickups * {occupied} >= {total}").withColumn("cell", cell_name("start_id"))
 
     # Two cells touch if they share a corner. A corner is named after the cell to its south-east.
-    corners = busy.selectExpr("cell", "start_id", f"explode(array(0, 1, {ID_STRIDE}, {ID_STRIDE + 1})) AS step")
+    corners = busy.withColumn("step", F.explode(F.lit([0, 1, ID_STRIDE, ID_STRIDE + 1])))
     touching = corners.selectExpr("cell", "min(cell) OVER (PARTITION BY start_id + step)")
     zone = Window.partitionBy("zone")
     return with_component(busy.select("cell", "pickups"), "cell", touching, "zone").withColumns(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.operators.joins import join_side
+from cabgrid.operators.joins import join_side, row_bytes
 
 
 def with_loops(links: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def with_loops(links: DataFrame) -> DataFrame:
 
 def trip_links(routed: DataFrame) -> DataFrame:
     """One link per route, weighted by its trips."""
-    return routed.groupBy(F.expr("start_id AS source"), F.expr("end_id AS target")).agg(F.expr("count(*) AS weight"))
+    return routed.groupBy("start_id", "end_id").count().toDF("source", "target", "weight")
 
 
 def at_source(links: DataFrame, values: DataFrame, nodes: int) -> DataFrame:
     """The links with the numeric `values` of their source `node`; `nodes` is the count of those."""
-    size = nodes * 8 * (len(values.columns) + 1)
+    size = nodes * row_bytes(len(values.columns))
     return links.join(join_side(values, size), F.expr("source = node")).drop("node")

@@ -1,5 +1,15 @@
-"""The importance of cells: where a walker who follows random trips spends the time."""
+"""The importance of cells: where a walker who follows random trips spends the time.
 
+PageRank is proportional to the solution of x = 1 + A x, where A holds the chances of following each
+link. Plain steps approach it slowly when districts keep most of their trips to themselves. So
+after every few steps their results are mixed to cancel what fades slowest (reduced rank
+extrapolation; Sidi, 2008), which needs about a third of the passes over the links.
+"""
+
+from collections.abc import Sequence
+from itertools import pairwise, product
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,47 +18,69 @@ from cabgrid.functions.numbers import double_sql
 from cabgrid.graph.links import at_source, trip_links, with_loops
 from cabgrid.sources.scratch import checkpoint, temporary_table
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CYCLE = 6
+# The columns of a cycle: a cell's score at its start and after each step, and the moves between.
+_SCORES = [f"score_{step}" for step in range(STEPS_PER_CYCLE + 1)]
+_MOVES = [f"({after} - {before})" for before, after in pairwise(_SCORES)]
+# Keeps the mixing weights finite when the moves repeat each other, as in a very small network.
+_RIDGE = 1e-14
 
 
 def rank_cells(routed: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """The PageRank `score` of each `cell`, right to within `tolerance` of its own value.
 
-    Each step gives every cell the same amount from jumps, plus what its links bring. When no cell
-    changes by more than a share e of that amount, every value is within e of its limit, and after
+    When a step moves no cell by more than e, every value is within a share e of its limit, and after
     normalising within 2e / (1 - e). The iteration runs until that bound meets the tolerance.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be below 1 and the tolerance above 0")
-    leaving = "sum(weight) OVER (PARTITION BY source)"
-    transitions = with_loops(trip_links(routed)).selectExpr(
-        "source",
-        "target",
-        f"{double_sql(damping)} * weight / greatest({leaving}, 1) AS chance",
-        f"if({leaving} > 0, {double_sql(1 - damping)}, 1) AS jump_chance",
-    )
+    chance = f"{double_sql(damping)} * weight / greatest(sum(weight) OVER (PARTITION BY source), 1)"
+    transitions = with_loops(trip_links(routed)).selectExpr("source", "target", f"{chance} AS chance")
+
     with temporary_table(transitions) as links:
-        scores = links.where("source = target").selectExpr("source AS node", "1D AS score", "0D AS before", "jump_chance")
-        jump = 0.0
+        scores = links.where("source = target").selectExpr("source AS node", "1D AS score")
+        nodes = scores.count()
         while True:
-            nodes, total, change, next_jump = scores.selectExpr(
-                "count(*)", "sum(score)", "max(abs(score - before))", "avg(score * jump_chance)"
-            ).first()
-            if not nodes or change <= jump * tolerance / (2 + tolerance):
-                return checkpoint(scores.select(cell_name("node").alias("cell"), (F.col("score") / total).alias("score")))
-            jump = next_jump
-            for _ in range(STEPS_PER_CHECKPOINT):
-                scores = _step(links, scores, nodes, jump)
-            scores = checkpoint(scores)
-
-
-def _step(links: DataFrame, scores: DataFrame, nodes: int, jump: float) -> DataFrame:
-    return (
-        at_source(links, scores.selectExpr("node", "score"), nodes)
-        .groupBy(F.expr("target AS node"))
-        .agg(
-            F.expr(f"{double_sql(jump)} + sum(score * chance) AS score"),
-            F.expr("max(if(source = target, score, 0)) AS before"),
-            F.expr("max(if(source = target, jump_chance, 0)) AS jump_chance"),
+            scores, largest_move, total = _best_mix(_run_cycle(links, scores, nodes))
+            if largest_move <= tolerance / (2 + tolerance):
+                return scores.select(cell_name("node").alias("cell"), (scores.score / total).alias("score"))
+
+
+def _run_cycle(links: DataFrame, scores: DataFrame, nodes: int) -> DataFrame:
+    """Each node with its scores along the next steps. Its loop carries the earlier ones on."""
+    cycle = scores.toDF("node", _SCORES[0])
+    for step, (before, after) in enumerate(pairwise(_SCORES), start=1):
+        carried = (F.expr(f"sum({name}) FILTER (WHERE source = target) AS {name}") for name in _SCORES[:step])
+        cycle = (
+            at_source(links, cycle, nodes)
+            .groupBy(F.expr("target AS node"))
+            .agg(*carried, F.expr(f"1 + sum({before} * chance) AS {after}"))
         )
-    )
+    return checkpoint(cycle)
+
+
+def _best_mix(cycle: DataFrame) -> tuple[DataFrame, float, float]:
+    """The scores to go on with, the largest move that led to them, and their total.
+
+    The extrapolation is taken only if it leaves less movement than the last plain step, so the
+    iteration converges at least as fast as without it.
+    """
+    mixes = [np.eye(STEPS_PER_CYCLE)[-1], _extrapolation_weights(cycle)]
+    options = [(_mix_sql(weights, _MOVES), _mix_sql(weights, _SCORES[1:])) for weights in mixes]
+    measures = (f"array(sum(abs({move})), max(abs({move})), sum({score}))" for move, score in options)
+    measured = cycle.selectExpr(*measures).first()
+    (_, largest_move, total), (_, score) = min(zip(measured, options))
+    return cycle.selectExpr("node", f"{score} AS score"), largest_move or 0.0, total or 1.0
+
+
+def _extrapolation_weights(cycle: DataFrame) -> np.ndarray:
+    """The weights, summing to 1, under which the cycle's moves cancel best by least squares."""
+    sums = cycle.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a, b in product(_MOVES, repeat=2))).first()
+    products = np.reshape(sums, (STEPS_PER_CYCLE, STEPS_PER_CYCLE))
+    steadied = products / (products.trace() or 1) + _RIDGE * np.eye(STEPS_PER_CYCLE)
+    weights = np.linalg.solve(steadied, np.ones(STEPS_PER_CYCLE))
+    return weights / weights.sum()
+
+
+def _mix_sql(weights: np.ndarray, terms: Sequence[str]) -> str:
+    return " + ".join(f"{double_sql(weight)} * {term}" for weight, term in zip(weights, terms))

@@ -23,19 +23,28 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
         reached = origins.selectExpr("node", "0L AS length")
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
-                reached = (
-                    at_source(network, reached.selectExpr("node", "length"), nodes)
-                    .selectExpr("*", f"length + weight * {nodes} + int(source != target) AS offer")
-                    .groupBy(F.expr("target AS node"))
-                    .agg(F.expr("min(offer) AS length"), F.expr("min(if(source = target, offer, NULL)) AS before"))
-                )
+                reached = _relax(network, reached, nodes)
             reached = checkpoint(reached)
             if reached.where("length IS DISTINCT FROM before").isEmpty():
                 break
-    away = reached.where("length > 0").selectExpr("node", f"length div {nodes} AS cost", f"int(length % {nodes}) AS legs")
+    cost, legs = f"length div {nodes} AS cost", f"int(length % {nodes}) AS legs"
+    away = reached.where("length > 0").selectExpr("node", cost, legs)
     return away.union(origins.selectExpr("node", "0L", "0"))
 
 
+def _relax(network: DataFrame, reached: DataFrame, nodes: int) -> DataFrame:
+    """Each node's best `length` with one more leg allowed, and the length that it had `before`."""
+    offer = f"length + weight * {nodes} + int(source != target)"
+    return (
+        at_source(network, reached.select("node", "length"), nodes)
+        .groupBy(F.expr("target AS node"))
+        .agg(
+            F.expr(f"min({offer}) AS length"),
+            F.expr("min(length) FILTER (WHERE source = target) AS before"),
+        )
+    )
+
+
 def paths_from_hub(routed: DataFrame) -> DataFrame:
     """Travel `seconds` and `legs` from the cell with the most pickups to each reachable `cell`.
 

@@ -1,6 +1,6 @@
 """The archive of typed, uncleaned trips, stored by dropoff date."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +18,22 @@ ARCHIVE_FIELDS = {**FEED_FIELDS, "dropoff_date": "date"}
 
 def _as_archived(trips: DataFrame) -> DataFrame:
     present = set(trips.columns)
-    columns = (f"cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in FEED_FIELDS.items())
+    columns = (
+        f"cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in FEED_FIELDS.items()
+    )
     return trips.selectExpr(*columns, "date(dropoff_datetime) AS dropoff_date")
 
 
 class TripArchive:
-    """Loads, corrects and reads an archive. Each change takes effect whole or not at all."""
+    """Loads, corrects and reads an archive. Each change takes effect whole or not at all.
+
+    Trip files come roughly in order of dropoff, so each holds few dates and is stored without a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = VersionedTable(spark, path, ARCHIVE_FIELDS, "dropoff_date")
+        self.table = VersionedTable(spark, path, ARCHIVE_FIELDS, "dropoff_date", rebalance=False)
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "TripArchive":
@@ -61,8 +67,8 @@ class TripArchive:
 
     def merge_feed(self, feed: DataFrame) -> list[date | None]:
         """Upsert the feed's new and corrected trips, and return the dates that had to be rewritten."""
-        corrections = Corrections(feed)
-        dates = corrections.touched_dates(self.read())
+        corrections = Corrections(feed, self.read())
+        dates = corrections.touched_dates()
         if dates:
             self.table.replace(_as_archived(corrections.apply_to(self.table.read(dates))), dates)
         return dates

@@ -24,5 +24,5 @@ def sort_out_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID) -> tu
     sorted_out.write.parquet(path, mode="overwrite", partitionBy="status")
 
     stored = trips.sparkSession.read.schema(f"{TRIP_SCHEMA}, reasons string, status string").parquet(path)
-    clean, quarantine = (stored.where(f"status = '{name}'").drop("status") for name in ("clean", "quarantine"))
-    return clean.drop("reasons"), quarantine
+    clean = stored.where("status = 'clean'").drop("status", "reasons")
+    return clean, stored.where("status = 'quarantine'").drop("status")

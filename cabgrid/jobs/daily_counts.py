@@ -11,7 +11,13 @@ from cabgrid.operators.routes import ROUTE, count_routes, routed_trips
 from cabgrid.sources.versioned import VersionedTable
 
 # `change` is how far the feed has moved `trips` since the counts were stored.
-COUNT_FIELDS = {"dropoff_date": "date", "start_cell": "string", "end_cell": "string", "trips": "bigint", "change": "bigint"}
+COUNT_FIELDS = {
+    "dropoff_date": "date",
+    "start_cell": "string",
+    "end_cell": "string",
+    "trips": "bigint",
+    "change": "bigint",
+}
 _KEY = ("dropoff_date", *ROUTE)
 
 
@@ -35,12 +41,13 @@ class DailyRouteCounts:
 
         It does not matter whether `trips` already holds the feed, so a rerun changes nothing.
         """
-        corrections = Corrections(feed)
-        dates = sorted(day for day in corrections.touched_dates(trips) if day)
+        corrections = Corrections(feed, trips)
+        dates = sorted(day for day in corrections.touched_dates() if day)
         if not dates:
             return dates
-        stored_date = F.col("dropoff_date") if "dropoff_date" in trips.columns else F.to_date("dropoff_datetime")
-        now = self._count(corrections.apply_to(trips.where(stored_date.isin(dates))))
+        # A filter on an archive's own date column skips the files of the other days.
+        stored_date = "dropoff_date" if "dropoff_date" in trips.columns else "date(dropoff_datetime)"
+        now = self._count(corrections.apply_to(trips.where(F.expr(stored_date).isin(dates))))
         at_first = self.table.read(dates).selectExpr(*_KEY, "0L AS trips", "change - trips AS change")
         counts = (
             now.selectExpr(*_KEY, "trips", "trips AS change")
@@ -52,4 +59,5 @@ class DailyRouteCounts:
         return dates
 
     def _count(self, trips: DataFrame) -> DataFrame:
-        return count_routes(routed_trips(trips, self.grid), per=[F.expr("date(dropoff_datetime) AS dropoff_date")])
+        day = F.expr("date(dropoff_datetime) AS dropoff_date")
+        return count_routes(routed_trips(trips, self.grid), per=[day])

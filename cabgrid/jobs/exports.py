@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
 from cabgrid.operators.cleaning import kept_trips
-from cabgrid.operators.report import DEFAULT_SPEC, ReportSpec, latest_window, top_routes
+from cabgrid.operators.report import DEFAULT_SPEC, ReportSpec, narrow_to_latest, top_routes
 from cabgrid.sources.reports import read_route_list, write_route_list
 from cabgrid.sources.trips import read_trip_export, write_trip_export
 
 
-def export_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID, single_file: bool = False) -> DataFrame:
+def export_trips(
+    trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID, single_file: bool = False
+) -> DataFrame:
     """Overwrite a folder with the valid trips on the grid."""
     write_trip_export(kept_trips(trips, grid), path, single_file)
     return read_trip_export(trips.sparkSession, path)
@@ -17,6 +19,6 @@ def export_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID, single_
 
 def export_routes(trips: DataFrame, path: str, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Overwrite a folder with the ranked routes of the window that ends at the newest dropoff."""
-    kept = kept_trips(trips, spec.grid)
-    write_route_list(top_routes(kept, latest_window(kept, spec.minutes), spec), path)
+    kept, window = narrow_to_latest(kept_trips(trips, spec.grid), spec.minutes)
+    write_route_list(top_routes(kept, window, spec), path)
     return read_route_list(trips.sparkSession, path)

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import larger_cell
-from cabgrid.functions.numbers import double_sql, straight_miles
-from cabgrid.functions.times import SECOND
+from cabgrid.functions.numbers import double_sql
 from cabgrid.models.duration import DurationModel
 from cabgrid.models.fare import FareModel
 from cabgrid.operators.joins import broadcast_if_small
+from cabgrid.operators.measures import with_seconds, with_straight_miles
+from cabgrid.operators.routes import ROUTE_IDS
 from cabgrid.sources.scratch import checkpoint
 
 AREA_CELLS = 10
@@ -31,16 +32,18 @@ UNREADABLE_DEVIATION = 10.0
 # The 5th and 95th percentile of a normal distribution are this many standard deviations apart.
 _SPREADS_PER_RANGE = 3.29
 _SMALLEST_SPREAD = 0.05
+_AREAS = ["start_area", "end_area"]
 
 
 def _log_ratio(seen: str, expected: str, slack: float) -> str:
     """The slack keeps the ratios of very short or cheap trips from swinging widely."""
-    return f"if({seen} > 0 AND {expected} >= 0 AND {seen} + {expected} < double('inf'), ln(({seen} + {slack}) / ({expected} + {slack})), NULL)"
+    is_readable = f"{seen} > 0 AND {expected} >= 0 AND {seen} + {expected} < double('inf')"
+    return f"if({is_readable}, ln(({seen} + {slack}) / ({expected} + {slack})), NULL)"
 
 
 SIGNALS = {
     "distance": _log_ratio("trip_distance", "straight_miles", 0.3),
-    "time": _log_ratio(f"(dropoff_us - pickup_us) / {SECOND}", "predicted_seconds", 60),
+    "time": _log_ratio("seconds", "predicted_seconds", 60),
     "fare": _log_ratio("fare_amount", "estimated_fare", 1),
     "total": _log_ratio("total_amount", "fare_amount", 5),
     "route": "-ln(coalesce(area_trips, 1))",
@@ -48,7 +51,15 @@ SIGNALS = {
 
 
 def _with_areas(routed: DataFrame) -> DataFrame:
-    return routed.withColumns({f"{side}_area": larger_cell(f"{side}_id", AREA_CELLS) for side in ("start", "end")})
+    return routed.withColumns({area: larger_cell(cell, AREA_CELLS) for area, cell in zip(_AREAS, ROUTE_IDS)})
+
+
+def _end_generated_code(rows: DataFrame) -> DataFrame:
+    """Make Spark generate the following steps as a separate method; no partitions are merged.
+
+    As one method, cleaning and scoring exceed the 8 KB that the JVM compiles, and run ten times slower.
+    """
+    return rows.coalesce(2**31 - 1)
 
 
 @dataclass(frozen=True)
@@ -60,9 +71,11 @@ class _Expectations:
     traffic: DataFrame
 
     def with_signals(self, routed: DataFrame) -> DataFrame:
-        expected = self.fare.predict(self.duration.predict(routed)).withColumn("straight_miles", straight_miles())
-        compared = _with_areas(expected).join(self.traffic, ["start_area", "end_area"], "left")
-        return compared.selectExpr(*routed.columns, *(f"{sql} AS {name}_signal" for name, sql in SIGNALS.items()))
+        with_traffic = _with_areas(routed).join(self.traffic, _AREAS, "left")
+        measured = _end_generated_code(with_straight_miles(with_seconds(with_traffic)))
+        expected = self.fare.predict(self.duration.predict(measured))
+        signals = (f"{sql} AS {name}_signal" for name, sql in SIGNALS.items())
+        return expected.selectExpr(*routed.columns, *signals)
 
 
 @dataclass(frozen=True)
@@ -75,26 +88,39 @@ class AnomalyModel:
     @classmethod
     def fit(cls, routed: DataFrame) -> "AnomalyModel":
         """Learn what is normal from trips that may themselves contain faults."""
-        traffic = _with_areas(routed).groupBy("start_area", "end_area").agg(F.expr("count(*) AS area_trips"))
-        expectations = _Expectations(DurationModel.fit(routed), FareModel.fit(routed), broadcast_if_small(checkpoint(traffic)))
-        percentiles = (f"approx_percentile({name}_signal, array(0.05, 0.5, 0.95), 1000)" for name in SIGNALS)
-        scales = {}
-        for name, found in zip(SIGNALS, expectations.with_signals(routed).selectExpr(*percentiles).first()):
-            low, median, high = found or (0.0, 0.0, 0.0)
-            scales[name] = median, max((high - low) / _SPREADS_PER_RANGE, _SMALLEST_SPREAD)
-        return cls(expectations, scales)
+        counts = _with_areas(routed).groupBy(_AREAS).agg(F.expr("count(*) AS area_trips"))
+        traffic = broadcast_if_small(checkpoint(counts))
+        expectations = _Expectations(DurationModel.fit(routed), FareModel.fit(routed), traffic)
+        return cls(expectations, _scales(expectations.with_signals(routed)))
 
     def score(self, routed: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
         """Add `anomaly_score`, the length of the five deviations, the `main_signal`, and `is_anomaly`."""
-        deviations = [
-            f"coalesce(abs({name}_signal - {double_sql(median)}) / {double_sql(spread)}, {UNREADABLE_DEVIATION}) AS {name}_deviation"
-            for name, (median, spread) in self.scales.items()
-        ]
-        squares = " + ".join(f"{name}_deviation * {name}_deviation" for name in SIGNALS)
-        named = ", ".join(f"struct({name}_deviation AS size, '{name}' AS name)" for name in SIGNALS)
+
+        def deviation(name: str) -> str:
+            median, spread = map(double_sql, self.scales[name])
+            return f"coalesce(abs({name}_signal - {median}) / {spread}, {UNREADABLE_DEVIATION})"
+
+        deviations = [f"{name}_deviation" for name in SIGNALS]
+        length = f"sqrt({' + '.join(f'{name} * {name}' for name in deviations)})"
+        cases = " ".join(f"WHEN {name}_deviation THEN '{name}'" for name in SIGNALS)
         return (
             self.expectations.with_signals(routed)
-            .selectExpr("*", *deviations)
-            .selectExpr(*routed.columns, f"sqrt({squares}) AS anomaly_score", f"greatest({named}).name AS main_signal")
+            .selectExpr("*", *(f"{deviation(name)} AS {name}_deviation" for name in SIGNALS))
+            .withColumn("largest", F.greatest(*deviations))
+            .selectExpr("*", f"{length} AS anomaly_score", f"CASE largest {cases} END AS main_signal")
+            .selectExpr(*routed.columns, "anomaly_score", "main_signal")
             .selectExpr("*", f"anomaly_score > {threshold} AS is_anomaly")
         )
+
+
+def _scales(signals: DataFrame) -> dict[str, tuple[float, float]]:
+    """The median and the spread of each signal, from a histogram of it in steps of a hundredth."""
+    steps = ", ".join(f"floor({name}_signal * 100 + 0.5D)" for name in SIGNALS)
+    histogram = signals.selectExpr(f"posexplode(array({steps})) AS (signal, step)").groupBy("signal", "step")
+    percentiles = F.expr("percentile(step / 100, array(0.05, 0.5, 0.95), count)")
+    found = dict(histogram.count().groupBy("signal").agg(percentiles).collect())
+    scales = {}
+    for number, name in enumerate(SIGNALS):
+        low, median, high = found.get(number) or (0.0, 0.0, 0.0)
+        scales[name] = median, max((high - low) / _SPREADS_PER_RANGE, _SMALLEST_SPREAD)
+    return scales

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
-from cabgrid.functions.numbers import double_sql
+from cabgrid.functions.numbers import double_sql, doubles_sql
 from cabgrid.sources.scratch import checkpoint
 from cabgrid.sources.tables import empty_table
 
@@ -44,10 +44,10 @@ def cluster_pickups(
 
     while True:
         clusters = checkpoint(_assign(routed, places, grid))
-        moves = np.array(clusters.orderBy("cluster_id").select("east_shift", "north_shift", "pickups", "squared_error").collect())
-        shifts, pickups, errors = moves[:, :2], moves[:, 2], moves[:, 3]
-        moved = places + shifts * cell
-        if pickups @ (shifts**2).sum(axis=1) <= min_gain * errors.sum() or np.array_equal(moved, places):
+        found = sorted(clusters.collect())
+        gain = sum(row.pickups * (row.east_shift**2 + row.north_shift**2) for row in found)
+        moved = places + np.array([(row.east_shift, row.north_shift) for row in found]) * cell
+        if gain <= min_gain * sum(row.squared_error for row in found) or np.array_equal(moved, places):
             return clusters.select(*CLUSTER_FIELDS)
         places = moved
 
@@ -91,7 +91,7 @@ def _assign(routed: DataFrame, places: np.ndarray, grid: Grid) -> DataFrame:
 
     to_each = (offsets(*map(double_sql, place)) for place in places)
     distances = f"array({', '.join(f'{east} * {east} + {north} * {north}' for east, north in to_each)})"
-    longitude, latitude = (f"element_at(array({', '.join(map(double_sql, axis))}), cluster_id)" for axis in places.T)
+    longitude, latitude = (f"element_at({doubles_sql(axis)}, cluster_id)" for axis in places.T)
     east, north = offsets(longitude, latitude)
 
     assigned = (

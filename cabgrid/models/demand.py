@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import cell_name
 from cabgrid.functions.numbers import double_sql
-from cabgrid.operators.joins import broadcast_if_small
-from cabgrid.operators.ranking import top_rows
+from cabgrid.operators.joins import join_side, row_bytes
 from cabgrid.operators.routes import ROUTE, ROUTE_IDS, busiest_first, name_routes, route_totals
 from cabgrid.sources.scratch import checkpoint
 
@@ -28,30 +27,46 @@ def forecast_route_demand(routed: DataFrame, day: date, routes: int = 100) -> Da
     the trips of all these routes are. Trips of `day` and later have no part in it.
     """
     aged = routed.selectExpr("*", f"datediff(DATE '{day}', date(dropoff_datetime)) AS age")
-    history = aged.where("age > 0").groupBy(*ROUTE_IDS).agg(*route_totals())
-    chosen = checkpoint(top_rows(history, busiest_first([cell_name(cell) for cell in ROUTE_IDS]), routes).select(*ROUTE_IDS))
-
-    same_kind = f"(pmod({day.weekday()} - age, 7) >= 5) = {day.weekday() >= 5}"
-    weight = f"if(age = 0, 0, pow(0.5, age / {HALF_LIFE_DAYS}) * if({same_kind}, 1, {OTHER_KIND_OF_DAY}))"
+    chosen = checkpoint(_busiest_routes(aged.where("age > 0"), routes))
     counts = checkpoint(
         aged.where(f"age BETWEEN 0 AND {LOOKBACK_DAYS}")
-        .join(broadcast_if_small(chosen), list(ROUTE_IDS))
+        .join(join_side(chosen, routes * row_bytes(len(ROUTE_IDS))), list(ROUTE_IDS))
         .groupBy(*ROUTE_IDS, F.expr("hour(dropoff_datetime) AS hour"), "age")
         .agg(F.expr("count(*) AS trips"))
     )
-    days = counts.select("age").distinct().agg(F.expr(f"sum({weight})")).first()[0] or 1.0
+    weight = _day_weight_sql(day)
+    weighted_days = counts.select("age").distinct().agg(F.expr(f"sum({weight})")).first()[0] or 1.0
 
+    every_hour = chosen.selectExpr("*", "explode(sequence(0, 23)) AS hour", "0 AS age", "0L AS trips")
     hours = (
-        counts.union(chosen.selectExpr("*", "explode(sequence(0, 23))", "0", "0L"))
+        counts.union(every_hour)
         .groupBy(*ROUTE_IDS, "hour")
         .agg(F.expr("sum(if(age = 0, trips, 0)) AS actual_trips"), F.expr(f"sum(trips * {weight}) AS seen"))
-        .selectExpr("*", "sum(seen) OVER (PARTITION BY hour) AS fleet")
     )
-    route = f"OVER (PARTITION BY {', '.join(ROUTE_IDS)})"
-    pooled = hours.selectExpr("*", f"coalesce(sum(seen) {route} * try_divide(fleet, sum(fleet) {route}), 0) AS expected")
-    return name_routes(pooled).selectExpr(
+    pulled = f"expected * (seen + {PRIOR_TRIPS}) / (expected + {PRIOR_TRIPS})"
+    return name_routes(_with_expected(hours)).selectExpr(
         *ROUTE,
         f"TIMESTAMP_NTZ '{day}' + INTERVAL 1 HOUR * hour AS hour_start",
         "actual_trips",
-        f"expected * (seen + {PRIOR_TRIPS}) / (expected + {PRIOR_TRIPS}) / {double_sql(days)} AS forecast_trips",
+        f"{pulled} / {double_sql(weighted_days)} AS forecast_trips",
     )
+
+
+def _busiest_routes(routed: DataFrame, routes: int) -> DataFrame:
+    counts = routed.groupBy(*ROUTE_IDS).agg(*route_totals())
+    order = busiest_first([cell_name(cell) for cell in ROUTE_IDS])
+    return counts.orderBy(order).limit(routes).select(*ROUTE_IDS)
+
+
+def _day_weight_sql(day: date) -> str:
+    """SQL text for how much the day that lies `age` days before `day` says about it."""
+    same_kind = f"(pmod({day.weekday()} - age, 7) >= 5) = {day.weekday() >= 5}"
+    return f"if(age = 0, 0, pow(0.5, age / {HALF_LIFE_DAYS}) * if({same_kind}, 1, {OTHER_KIND_OF_DAY}))"
+
+
+def _with_expected(hours: DataFrame) -> DataFrame:
+    """Add `expected`: what a route has `seen` in all, spread over the hours as on all routes together."""
+    route = f"OVER (PARTITION BY {', '.join(ROUTE_IDS)})"
+    with_fleet = hours.selectExpr("*", "sum(seen) OVER (PARTITION BY hour) AS fleet")
+    expected = f"sum(seen) {route} * try_divide(fleet, sum(fleet) {route})"
+    return with_fleet.selectExpr("*", f"coalesce({expected}, 0) AS expected")

@@ -1,13 +1,14 @@
 """Where a trip is likely to go, from where it starts."""
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import cell_name, larger_cell
-from cabgrid.operators.joins import broadcast_if_small
-from cabgrid.operators.ranking import top_rows
+from cabgrid.operators.joins import join_side, measure_bytes
 from cabgrid.sources.scratch import checkpoint
 
 # Cells a side in the areas that destinations are counted for, from the whole grid to a single cell.
@@ -18,52 +19,63 @@ PRIOR_TRIPS = 200
 
 @dataclass(frozen=True)
 class DestinationModel:
-    """For each of `AREA_SIZES`, the likeliest end cells of each `area`, as comma-joined `guesses`."""
+    """The likeliest end cells of each `area` of each `area_size`, as comma-joined `guesses`."""
 
-    guesses: dict[int, DataFrame]
+    guesses: DataFrame
 
     @classmethod
     def fit(cls, routed: DataFrame, choices: int = 5) -> "DestinationModel":
-        """Count destinations per start area, smoothing each area towards the larger one around it.
-
-        Among the destinations that an area has never seen, only the leaders of the larger area can
-        come first, so only those are added to its candidates.
-        """
+        """Count destinations per start area, smoothing each area towards the larger one around it."""
         routes = checkpoint(routed.groupBy("start_id", "end_id").agg(F.expr("count(*) AS trips")))
-        guesses, around = {}, None
-        for outer_size, size in zip((None, *AREA_SIZES), AREA_SIZES):
-            counts = routes.groupBy(larger_cell("start_id", size).alias("area"), "end_id").agg(F.expr("sum(trips) AS trips"))
-            if around is None:
-                chances = counts.selectExpr("area", "end_id", "trips / sum(trips) OVER (PARTITION BY area) AS chance")
-            else:
-                chances = _smooth(counts.withColumn("outer_area", larger_cell("area", outer_size // size)), *around)
-            chances = checkpoint(chances)
-            leaders = top_rows(chances, [F.desc("chance"), "end_id"], choices, ["area"], "place")
-            in_order = F.sort_array(F.collect_list(F.struct("place", cell_name("end_id").alias("cell"))))
-            guesses[size] = leaders.groupBy("area").agg(F.concat_ws(",", in_order["cell"]).alias("guesses"))
-            around = chances, leaders
-        return cls(guesses)
+        share = "trips / sum(trips) OVER (PARTITION BY area) AS chance"
+        levels = [_placed(_area_counts(routes, AREA_SIZES[0]).selectExpr("area", "end_id", share))]
+        for outer_size, size in pairwise(AREA_SIZES):
+            outer_area = larger_cell("area", outer_size // size)
+            counts = _area_counts(routes, size).withColumn("outer_area", outer_area)
+            levels.append(_placed(_smooth(counts, levels[-1], choices)))
+
+        sized = (level.withColumn("area_size", F.lit(size)) for level, size in zip(levels, AREA_SIZES))
+        leaders = reduce(DataFrame.union, sized).where(f"place <= {choices}")
+        in_order = F.sort_array(F.collect_list(F.struct("place", cell_name("end_id").alias("cell"))))
+        guesses = F.concat_ws(",", in_order["cell"]).alias("guesses")
+        return cls(checkpoint(leaders.groupBy("area_size", "area").agg(guesses)))
 
     def predict(self, routed: DataFrame) -> DataFrame:
         """Add `predicted_cells`, likeliest first, from the smallest area around the pickup that is known."""
-        guessed = routed
-        for size, guesses in self.guesses.items():
-            lookup = broadcast_if_small(guesses.toDF("area", f"guesses_{size}"))
-            guessed = guessed.withColumn("area", larger_cell("start_id", size)).join(lookup, "area", "left")
-        nearest_first = ", ".join(f"split(guesses_{size}, ',')" for size in sorted(self.guesses))
+        guessed, model_bytes = routed, measure_bytes(self.guesses)
+        for size in AREA_SIZES:
+            level = self.guesses.where(f"area_size = {size}").selectExpr("area", f"guesses AS guesses_{size}")
+            located = guessed.withColumn("area", larger_cell("start_id", size))
+            guessed = located.join(join_side(level, model_bytes), "area", "left")
+        nearest_first = ", ".join(f"split(guesses_{size}, ',')" for size in reversed(AREA_SIZES))
         return guessed.selectExpr(*routed.columns, f"coalesce({nearest_first}, array()) AS predicted_cells")
 
 
-def _smooth(counts: DataFrame, outer_chances: DataFrame, outer_leaders: DataFrame) -> DataFrame:
-    """The `chance` of each candidate destination of each area."""
-    inherited = (
-        counts.select("area", "outer_area")
-        .distinct()
-        .join(outer_leaders.selectExpr("area AS outer_area", "end_id", "0L AS trips"), "outer_area")
-    )
-    candidates = counts.unionByName(inherited).groupBy("area", "outer_area", "end_id").agg(F.expr("sum(trips) AS trips"))
-    return candidates.join(outer_chances.toDF("outer_area", "end_id", "prior"), ["outer_area", "end_id"]).selectExpr(
-        "area",
-        "end_id",
-        f"(trips + {PRIOR_TRIPS} * prior) / (sum(trips) OVER (PARTITION BY area) + {PRIOR_TRIPS}) AS chance",
+def _area_counts(routes: DataFrame, size: int) -> DataFrame:
+    area = larger_cell("start_id", size).alias("area")
+    return routes.groupBy(area, "end_id").agg(F.expr("sum(trips) AS trips"))
+
+
+def _placed(chances: DataFrame) -> DataFrame:
+    """Add each destination's `place` in its area, which has at most one per cell of the grid."""
+    place = "row_number() OVER (PARTITION BY area ORDER BY chance DESC, end_id) AS place"
+    return checkpoint(chances.selectExpr("*", place))
+
+
+def _smooth(counts: DataFrame, outer: DataFrame, choices: int) -> DataFrame:
+    """The `chance` of each candidate destination of each area.
+
+    Among the destinations that an area has never seen, only the leaders of the larger area can come
+    first, so only those are added to its candidates.
+    """
+    priors = outer.selectExpr("area AS outer_area", "end_id", "chance AS prior", "place")
+    leaders = priors.where(f"place <= {choices}").selectExpr("outer_area", "end_id", "0L AS trips")
+    inherited = counts.select("area", "outer_area").distinct().join(leaders, "outer_area")
+    chance = f"(trips + {PRIOR_TRIPS} * prior) / (sum(trips) OVER (PARTITION BY area) + {PRIOR_TRIPS})"
+    return (
+        counts.unionByName(inherited)
+        .groupBy("area", "outer_area", "end_id")
+        .agg(F.expr("sum(trips) AS trips"))
+        .join(priors, ["outer_area", "end_id"])
+        .selectExpr("area", "end_id", f"{chance} AS chance")
     )

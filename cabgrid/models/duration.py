@@ -1,69 +1,82 @@
 """How long a trip will take, from its two points and its pickup time."""
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.functions.numbers import straight_miles
-from cabgrid.functions.times import SECOND
+from cabgrid.functions.numbers import doubles_sql
 from cabgrid.models.linear import LinearModel, fit_linear
+from cabgrid.operators.measures import with_seconds, with_straight_miles
 from cabgrid.sources.scratch import checkpoint
 
 LONGEST_SECONDS = 10_800
-# The log of ten minutes, which stands in when there is nothing to learn from.
-_UNTRAINED = LinearModel(6.4)
-
-_FEATURES = (
-    "log_miles",
-    "log_miles * log_miles",
-    *(f"double(hour_of_day = {hour})" for hour in range(24)),
-    *(f"double(is_weekend AND hour_of_day div 6 = {quarter})" for quarter in range(4)),
+# What is predicted when there is nothing to learn from.
+UNTRAINED_SECONDS = 600
+
+# Periods 0 to 23 are the hours of a working day, 24 to 47 those of a weekend day. Each hour has an
+# effect on both kinds of day, and each quarter of a weekend day has one on top of that.
+PERIODS = 48
+_EFFECT_PERIODS = (
+    *((hour, hour + 24) for hour in range(24)),
+    *(tuple(range(first, first + 6)) for first in range(24, PERIODS, 6)),
 )
+_CURVE = ("log_miles", "log_miles * log_miles")
 
 
 def timed_trips(routed: DataFrame) -> DataFrame:
     """The trips that have a believable duration, with it as `actual_seconds`."""
-    timed = routed.selectExpr("*", f"(dropoff_us - pickup_us) / {SECOND} AS actual_seconds")
+    timed = with_seconds(routed).withColumnRenamed("seconds", "actual_seconds")
     return timed.where(f"actual_seconds > 0 AND actual_seconds <= {LONGEST_SECONDS}")
 
 
 def _with_inputs(trips: DataFrame) -> DataFrame:
-    return trips.withColumns(
+    return with_straight_miles(trips).withColumns(
         {
-            "log_miles": F.log(straight_miles() + 0.1),
-            "hour_of_day": F.hour("pickup_datetime"),
-            "is_weekend": F.expr("weekday(pickup_datetime) >= 5"),
+            "log_miles": F.expr("ln(straight_miles + 0.1D)"),
+            "period": F.expr("hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)"),
         }
     )
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """A curve in the straight-line distance, times a factor for the traffic of the hour.
+    """A `curve` in the straight-line distance, plus the `traffic` of the pickup's period.
 
-    It is fitted to the logarithm of the duration, so that it predicts the typical trip rather than
-    a mean that a few very slow ones pull up.
+    Together they give the logarithm of the duration, so that the model predicts the typical trip
+    rather than a mean that a few very slow ones pull up.
     """
 
-    log_seconds: LinearModel
+    curve: LinearModel
+    traffic: tuple[float, ...] = (0.0,) * PERIODS
 
     @classmethod
     def fit(cls, routed: DataFrame) -> "DurationModel":
-        """Learn from the trips' means per hour, kind of day and narrow band of distance."""
-        bands = (
+        """Learn from the trips' means per period and narrow band of distance."""
+        bands = checkpoint(
             _with_inputs(timed_trips(routed))
-            .groupBy("hour_of_day", "is_weekend", F.expr("floor(log_miles * 10)"))
+            .groupBy("period", F.expr("floor(log_miles * 10)"))
             .agg(
                 F.expr("avg(log_miles) AS log_miles"),
                 F.expr("avg(ln(actual_seconds)) AS log_seconds"),
                 F.expr("count(*) AS trips"),
             )
         )
-        bands = checkpoint(bands)
-        return cls(_UNTRAINED if bands.isEmpty() else fit_linear(bands, "log_seconds", _FEATURES, "trips"))
+        if bands.isEmpty():
+            return cls(LinearModel(math.log(UNTRAINED_SECONDS)))
+
+        effects = {f"double(period IN {periods})": list(periods) for periods in _EFFECT_PERIODS}
+        fitted = fit_linear(bands, "log_seconds", [*_CURVE, *effects], "trips")
+        traffic = np.zeros(PERIODS)
+        for effect, periods in effects.items():
+            traffic[periods] += fitted.coefficients[effect]
+        curve = LinearModel(fitted.intercept, {term: fitted.coefficients[term] for term in _CURVE})
+        return cls(curve, tuple(traffic.tolist()))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_seconds`."""
-        seconds = f"least(greatest(exp({self.log_seconds.sql}), 1), {LONGEST_SECONDS})"
+        traffic = f"get({doubles_sql(self.traffic)}, period)"
+        seconds = f"least(greatest(exp({self.curve.sql} + {traffic}), 1), {LONGEST_SECONDS})"
         return _with_inputs(trips).selectExpr(*trips.columns, f"{seconds} AS predicted_seconds")

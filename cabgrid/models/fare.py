@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.functions.numbers import HALF_CENT, charge_gap, straight_miles
-from cabgrid.functions.times import SECOND
+from cabgrid.functions.numbers import HALF_CENT, charge_gap
 from cabgrid.models.duration import LONGEST_SECONDS
 from cabgrid.models.linear import LinearModel, fit_linear
+from cabgrid.operators.measures import with_seconds, with_straight_miles
 from cabgrid.sources.scratch import checkpoint
 
 # Stand-ins for a broken odometer or clock: road miles per straight mile, and seconds per road mile.
@@ -27,16 +27,13 @@ def is_sound() -> Column:
 
 def _with_inputs(routed: DataFrame) -> DataFrame:
     """Add `miles` and `minutes`, each from the first source that is believable."""
-    clocked = f"(dropoff_us - pickup_us) / {SECOND}"
-    miles = f"if(trip_distance BETWEEN straight / 2 AND straight * 3 + 1, trip_distance, straight * {USUAL_DETOUR})"
-    seconds = f"""CASE WHEN {clocked} BETWEEN 1 AND {LONGEST_SECONDS} THEN {clocked}
+    miles = f"""if(trip_distance BETWEEN straight_miles / 2 AND straight_miles * 3 + 1,
+                   trip_distance, straight_miles * {USUAL_DETOUR})"""
+    seconds = f"""CASE WHEN seconds BETWEEN 1 AND {LONGEST_SECONDS} THEN seconds
                        WHEN trip_time_in_secs BETWEEN 1 AND {LONGEST_SECONDS} THEN trip_time_in_secs
                        ELSE miles * {USUAL_PACE} END"""
-    return (
-        routed.withColumn("straight", straight_miles())
-        .withColumn("miles", F.expr(miles))
-        .withColumn("minutes", F.expr(f"({seconds}) / 60"))
-    )
+    measured = with_straight_miles(with_seconds(routed))
+    return measured.withColumn("miles", F.expr(miles)).withColumn("minutes", F.expr(f"({seconds}) / 60"))
 
 
 @dataclass(frozen=True)
@@ -53,9 +50,10 @@ class FareModel:
         So the fit is repeated with weights that shrink with the error. It runs on groups of alike
         trips, so the trips themselves are read once.
         """
-        alike = (F.expr(band) for band in ("floor(miles * 4)", "floor(minutes / 2)", "floor(ln(fare_amount) * 8)"))
-        means = (F.expr(f"avg({name}) AS {name}") for name in ("miles", "minutes", "fare_amount"))
-        groups = checkpoint(_with_inputs(routed.where(is_sound())).groupBy(*alike).agg(*means, F.expr("count(*) AS trips")))
+        alike = map(F.expr, ("floor(miles * 4)", "floor(minutes / 2)", "floor(ln(fare_amount) * 8)"))
+        means = (F.avg(name).alias(name) for name in ("miles", "minutes", "fare_amount"))
+        sound = _with_inputs(routed.where(is_sound()))
+        groups = checkpoint(sound.groupBy(*alike).agg(*means, F.expr("count(*) AS trips")))
         tariff = LinearModel()
         for _ in range(0 if groups.isEmpty() else REWEIGHTINGS):
             weight = f"trips / greatest(abs(fare_amount - {tariff.sql}), {FARE_STEP})"
@@ -64,4 +62,5 @@ class FareModel:
 
     def predict(self, routed: DataFrame) -> DataFrame:
         """Add `estimated_fare`, which uses none of the trip's amounts."""
-        return _with_inputs(routed).selectExpr(*routed.columns, f"greatest({self.tariff.sql}, 0) AS estimated_fare")
+        estimate = f"greatest({self.tariff.sql}, 0) AS estimated_fare"
+        return _with_inputs(routed).selectExpr(*routed.columns, estimate)

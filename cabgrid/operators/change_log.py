@@ -7,12 +7,16 @@ A route whose best is below the worst of ten others cannot be listed anywhere in
 is left out there. Only the few contenders of each slice are counted moment by moment.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.times import HOUR, MINUTE, floor_sql, floor_to, from_micros
+from cabgrid.operators.joins import broadcast_if_small, join_side, row_bytes
 from cabgrid.operators.ranking import top_rows
-from cabgrid.operators.routes import ROUTE_IDS, name_routes, rank_routes
+from cabgrid.operators.routes import ROUTE, ROUTE_IDS, busiest_first, merged_route_totals, name_routes
 from cabgrid.operators.running import with_running
 from cabgrid.operators.windows import with_counting_span
 from cabgrid.sources.scratch import checkpoint
@@ -21,6 +25,15 @@ SLICES_PER_WINDOW = 6
 REFINEMENT = 10
 MOMENTS_PER_SLICE = 64
 
+_SLICE_ROUTE = ["slice_us", *ROUTE_IDS]
+
+
+class _Slicing(NamedTuple):
+    """A slice width in microseconds, and an upper bound on the number of slices that spans touch."""
+
+    width: int
+    most_slices: int
+
 
 def top_list_changes(routed: DataFrame, minutes: int = 30, limit: int = 10) -> DataFrame:
     """`window_end` and `top_routes` for the first dropoff time and each one that changes the list.
@@ -34,10 +47,9 @@ def top_list_changes(routed: DataFrame, minutes: int = 30, limit: int = 10) -> D
         .where("since_us <= until_us")
         .selectExpr(*ROUTE_IDS, "since_us", "until_us", "1L AS trips", "dropoff_us AS last_dropoff")
     )
-    widths = _slice_widths(moments, length)
-    for width in widths:
-        spans = _contenders(checkpoint(_cut(spans, width)), width, limit)
-    lists = _lists(spans, moments.withColumn("slice_us", floor_to("moment_us", widths[-1])), limit)
+    for slicing in _slicings(moments, length):
+        spans = checkpoint(_contending_pieces(spans, slicing, limit))
+    lists = _lists(spans, _eventful_moments(moments, spans, slicing.width), limit)
 
     previous = {"previous": ("max", "struct(moment_us, top_routes)")}
     compared = with_running(checkpoint(lists), [], "moment_us", HOUR, previous, inclusive=False)
@@ -45,60 +57,84 @@ def top_list_changes(routed: DataFrame, minutes: int = 30, limit: int = 10) -> D
     return changes.select(from_micros("moment_us").alias("window_end"), "top_routes")
 
 
-def _slice_widths(moments: DataFrame, length: int) -> list[int]:
-    """Ever finer slice widths, down to one at which no slice holds many moments."""
-    widths = [length // SLICES_PER_WINDOW]
+def _slicings(moments: DataFrame, length: int) -> Iterator[_Slicing]:
+    """Ever finer slicings, down to one at which no slice holds many moments."""
+    width, occupied = length // SLICES_PER_WINDOW, None
     while True:
-        sizes = moments.groupBy(floor_to("moment_us", widths[-1])).count()
-        if (sizes.agg(F.max("count")).first()[0] or 0) <= MOMENTS_PER_SLICE:
-            return widths
-        widths.append(widths[-1] // REFINEMENT)
-
-
-def _cut(spans: DataFrame, width: int) -> DataFrame:
-    """Cut spans at the slice borders, and merge the pieces of a route that begin and end alike."""
+        sizes = moments.groupBy(floor_to("moment_us", width)).count()
+        slices, fullest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
+        # A span lies within one window after its dropoff, so within two of a slice of the first width.
+        occupied = occupied or slices
+        yield _Slicing(width, occupied * 2 * length // width)
+        if fullest <= MOMENTS_PER_SLICE:
+            return
+        width //= REFINEMENT
+
+
+def _contending_pieces(spans: DataFrame, slicing: _Slicing, limit: int) -> DataFrame:
+    """The contenders' spans, cut at the slice borders; pieces that begin and end alike are merged."""
+    width = slicing.width
     slices = f"sequence({floor_sql('since_us', width)}, until_us, {width}L)"
-    return (
-        spans.withColumn("slice_us", F.explode(F.expr(slices)))
-        .groupBy(
-            "slice_us",
-            *ROUTE_IDS,
-            F.expr("greatest(since_us, slice_us) AS since_us"),
-            F.expr(f"least(until_us, slice_us + {width - 1}) AS until_us"),
-        )
-        .agg(F.expr("sum(trips) AS trips"), F.expr("max(last_dropoff) AS last_dropoff"))
+    pieces = spans.withColumn("slice_us", F.explode(F.expr(slices))).withColumns(
+        {
+            "since_us": F.expr("greatest(since_us, slice_us)"),
+            "until_us": F.expr(f"least(until_us, slice_us + {width - 1})"),
+        }
     )
+    contenders = broadcast_if_small(checkpoint(_contenders(pieces, slicing, limit)))
+    contending = pieces.join(contenders, _SLICE_ROUTE, "left_semi")
+    return contending.groupBy(*_SLICE_ROUTE, "since_us", "until_us").agg(*merged_route_totals())
+
 
+def _contenders(pieces: DataFrame, slicing: _Slicing, limit: int) -> DataFrame:
+    """Per slice, the routes that may be among the first `limit` somewhere in it."""
 
-def _contenders(pieces: DataFrame, width: int, limit: int) -> DataFrame:
-    """The pieces of those routes that may be among the first `limit` somewhere in their slice."""
-    throughout = pieces.where(f"until_us - since_us = {width - 1}")
+    def standing(counted: str) -> Column:
+        among = f"FILTER (WHERE {counted})"
+        return F.expr(f"struct(sum(trips) {among} AS trips, max(last_dropoff) {among} AS last_dropoff)")
+
+    standings = pieces.groupBy(_SLICE_ROUTE).agg(
+        standing("true").alias("best"), standing(f"until_us - since_us = {slicing.width - 1}").alias("worst")
+    )
+    # Both readings of the standings use `best` and `worst`, so they share one shuffle.
     bars = (
-        top_rows(throughout, [F.desc("trips"), F.desc("last_dropoff")], limit, ["slice_us"])
+        top_rows(standings.where("worst.trips > 0"), [F.desc("worst"), F.desc("best")], limit, ["slice_us"])
         .where(f"route_rank = {limit}")
-        .selectExpr("slice_us", "struct(trips, last_dropoff) AS bar")
+        .selectExpr("slice_us", "worst AS bar")
+    )
+    rated = standings.join(join_side(bars, slicing.most_slices * row_bytes(5)), "slice_us", "left")
+    return rated.where("bar IS NULL OR worst >= bar OR best >= bar").select(_SLICE_ROUTE)
+
+
+def _eventful_moments(moments: DataFrame, pieces: DataFrame, width: int) -> DataFrame:
+    """The moments at which the list can change: a slice's first, and the next after a piece's border."""
+    borders = pieces.selectExpr("slice_us", "explode(array(since_us, until_us + 1)) AS moment_us")
+    marks = (
+        moments.select(floor_to("moment_us", width).alias("slice_us"), "moment_us")
+        .withColumn("is_moment", F.lit(True))
+        .union(borders.where(f"pmod(moment_us, {width}) > 0").withColumn("is_moment", F.lit(False)))
     )
-    route = Window.partitionBy("slice_us", *ROUTE_IDS)
-    best = F.struct(F.sum("trips").over(route).alias("trips"), F.max("last_dropoff").over(route).alias("last_dropoff"))
-    rated = pieces.withColumn("best", best).join(bars, "slice_us", "left")
-    return rated.where("bar IS NULL OR best >= bar").drop("best", "bar")
+    follows_moment = "lag(is_moment, 1, false) OVER (PARTITION BY slice_us ORDER BY moment_us, is_moment)"
+    marked = marks.selectExpr("slice_us", "moment_us", f"is_moment AND NOT {follows_moment} AS is_eventful")
+    return marked.where("is_eventful").drop("is_eventful")
 
 
 def _lists(pieces: DataFrame, moments: DataFrame, limit: int) -> DataFrame:
     """The list at every moment, from the pieces of its slice."""
+    # A space sorts before any digit, so routes written with one sort as their two cells do.
+    named = name_routes(pieces).withColumn("route", F.concat_ws(" ", *ROUTE))
     covering = F.expr("m.slice_us = p.slice_us AND moment_us BETWEEN since_us AND until_us")
     moment = ["slice_us", "moment_us"]
     counts = (
         moments.alias("m")
-        .join(pieces.alias("p").hint("merge"), covering, "left")
-        .groupBy("m.slice_us", "moment_us", *ROUTE_IDS)
-        .agg(F.expr("sum(trips) AS trips"), F.expr("max(last_dropoff) AS last_dropoff"))
+        .join(named.alias("p").hint("merge"), covering, "left")
+        .groupBy("m.slice_us", "moment_us", "route")
+        .agg(*merged_route_totals())
     )
-    ranked = rank_routes(name_routes(counts), limit, moment)
     entries = (f"max(route) FILTER (WHERE route_rank = {rank})" for rank in range(1, limit + 1))
     return (
-        ranked.selectExpr(*moment, "route_rank", "concat(start_cell, '>', end_cell) AS route")
-        .groupBy(*moment)
-        .agg(F.expr(f"concat_ws(',', {', '.join(entries)}) AS top_routes"))
+        top_rows(counts, busiest_first(["route"]), limit, moment)
+        .groupBy(moment)
+        .agg(F.expr(f"replace(concat_ws(',', {', '.join(entries)}), ' ', '>') AS top_routes"))
         .drop("slice_us")
     )

@@ -1,17 +1,17 @@
-"""Feed messages as a batch: which of them stand, which trips they replace, and how late they are."""
+"""Feed messages as corrections: which of them stand, and which stored trips they replace."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.functions.times import HOUR, SECOND, floor_to, from_micros, to_micros
 from cabgrid.operators.joins import broadcast_if_small
-from cabgrid.operators.quantiles import order_statistics
 from cabgrid.operators.ranking import top_rows
-from cabgrid.schema import TRIP_IDENTITY
+from cabgrid.schema import TRIP_COLUMNS, TRIP_HEADING, TRIP_IDENTITY
 from cabgrid.sources.scratch import checkpoint
 
+_DROPOFF_DATE = "date(dropoff_datetime) AS dropoff_date"
+
 
 def latest_messages(feed: DataFrame) -> DataFrame:
     """The last message about each trip. Messages that do not say which trip they mean are ignored."""
@@ -21,44 +21,54 @@ def latest_messages(feed: DataFrame) -> DataFrame:
 
 
 class Corrections:
-    """The last message about each trip of a feed, worked out once, to be applied to stored trips."""
+    """The last message about each trip of a feed, matched once against the stored `trips`.
+
+    A feed is small beside the stored trips, and few of its messages are about any of them. So the
+    trips are sifted by a 64-bit hash of their identity, which can be broadcast for far larger feeds
+    than the identities themselves, and only those that pass are shuffled and compared exactly.
+    """
 
-    def __init__(self, feed: DataFrame) -> None:
+    def __init__(self, feed: DataFrame, trips: DataFrame) -> None:
         self.messages = checkpoint(latest_messages(feed))
-        self._identities = broadcast_if_small(self.messages.select(*TRIP_IDENTITY))
+        identity_hash = F.xxhash64(*TRIP_IDENTITY).alias("identity_hash")
+        hashes = broadcast_if_small(self.messages.select(identity_hash))
+        self._concerned = checkpoint(
+            trips.select(*TRIP_IDENTITY, F.expr(_DROPOFF_DATE), identity_hash)
+            .join(hashes, "identity_hash", "left_semi")
+            .distinct()
+            .join(self.messages, list(TRIP_IDENTITY), "left_semi")
+        )
+
+    def touched_dates(self) -> list[date | None]:
+        """The dropoff dates of the messages and of the stored trips that they are about."""
+        dates = self._concerned.select("dropoff_date").union(self.messages.selectExpr(_DROPOFF_DATE))
+        return [row.dropoff_date for row in dates.distinct().collect()]
 
-    def touched_dates(self, trips: DataFrame) -> list[date | None]:
-        """The dropoff dates of the messages and of the trips that they are about."""
-        concerned = trips.join(self._identities, list(TRIP_IDENTITY), "left_semi")
-        dropoffs = concerned.select("dropoff_datetime").union(self.messages.select("dropoff_datetime"))
-        return [row[0] for row in dropoffs.selectExpr("date(dropoff_datetime)").distinct().collect()]
+    def changes_to(self, trips: DataFrame) -> DataFrame:
+        """Each stored row that differs from its message, with the `changed_columns` joined by commas."""
+        about_stored = checkpoint(self.messages.join(self._concerned, list(TRIP_IDENTITY), "left_semi"))
+        messages = broadcast_if_small(about_stored).alias("message")
+        differences = (f"if(stored.{name} <=> message.{name}, NULL, '{name}')" for name in TRIP_COLUMNS)
+        changed = f"concat_ws(',', {', '.join(differences)}) AS changed_columns"
+        return (
+            trips.alias("stored")
+            .join(messages, list(TRIP_IDENTITY))
+            .selectExpr(*(f"stored.{name}" for name in TRIP_HEADING), "message.message_id", changed)
+            .where("changed_columns != ''")
+        )
 
     def apply_to(self, trips: DataFrame) -> DataFrame:
-        """The trips with each message in place of all rows of its identity, or added to them.
+        """The stored trips, or some days of them, with each message in place of all rows of its identity.
 
-        Rows that themselves came from the feed carry `message_id` and `received_at`, and give way
-        only to later messages. So feeds may be applied again, or in any order.
+        Messages about other trips are added. Rows that themselves came from the feed carry `message_id`
+        and `received_at`, and give way only to later messages. So feeds may be applied again, or in
+        any order.
         """
-        untouched = trips.join(self._identities, list(TRIP_IDENTITY), "left_anti")
+        replaced = broadcast_if_small(self._concerned.select(*TRIP_IDENTITY))
+        untouched = trips.join(replaced, list(TRIP_IDENTITY), "left_anti")
         standing = self.messages
         if "message_id" in trips.columns:
-            rivals = trips.where("message_id IS NOT NULL").join(self._identities, list(TRIP_IDENTITY), "left_semi")
-            standing = latest_messages(standing.union(rivals.selectExpr(*standing.columns)))
+            rivals = trips.where("message_id IS NOT NULL").join(replaced, list(TRIP_IDENTITY), "left_semi")
+            if not rivals.isEmpty():
+                standing = latest_messages(standing.union(rivals.selectExpr(*standing.columns)))
         return standing.unionByName(untouched, allowMissingColumns=True)
-
-
-def hourly_lateness(feed: DataFrame, late_after_seconds: int = 300) -> DataFrame:
-    """Per hour of arrival, how long after their dropoffs the messages came in, with exact percentiles."""
-    lags = feed.withColumn("received_us", to_micros("received_at")).select(
-        floor_to("received_us", HOUR).alias("hour_us"),
-        ((F.col("received_us") - to_micros("dropoff_datetime")) / SECOND).alias("lag"),
-    )
-    counts = {
-        "messages": "1",
-        "untimed": "if(lag IS NULL, 1, 0)",
-        "early": "if(lag < 0, 1, 0)",
-        "late": f"if(lag > {late_after_seconds}, 1, 0)",
-    }
-    positions = {"median_lag": "(n - 1) div 2", "p99_lag": "(n * 99 - 1) div 100", "max_lag": "n - 1"}
-    hours = order_statistics(lags, ["hour_us"], "lag", positions, counts)
-    return hours.select(from_micros("hour_us").alias("hour_start"), *counts, *positions)

@@ -1,15 +1,15 @@
-"""What cabs and their drivers do: double bookings, empty legs, shifts and rides that could be shared.
+"""What cabs and their drivers do: double bookings, empty legs and shifts.
 
-One medallion, licence or route may hold a large part of all trips. So each of these first merges
-the trips of an instant, then works on blocks of time, and counts pairs without listing them.
+One medallion or licence may hold a large part of all trips. So each of these first merges the
+trips of an instant, then works on blocks of time, and counts pairs without listing them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.numbers import all_finite
-from cabgrid.functions.times import DAY, HOUR, SECOND, floor_sql, floor_to, from_micros, to_micros
-from cabgrid.operators.routes import ROUTE_IDS, name_routes
+from cabgrid.functions.times import DAY, HOUR, SECOND, floor_to, from_micros, to_micros
+from cabgrid.operators.routes import name_routes
 from cabgrid.operators.running import with_running, with_session_start
 
 
@@ -21,7 +21,8 @@ def cab_overlaps(trips: DataFrame) -> DataFrame:
     """
     rides = (
         trips.where("medallion IS NOT NULL AND pickup_datetime < dropoff_datetime")
-        .select("medallion", to_micros("pickup_datetime").alias("pickup_us"), to_micros("dropoff_datetime").alias("dropoff_us"))
+        .select("medallion", to_micros("pickup_datetime"), to_micros("dropoff_datetime"))
+        .toDF("medallion", "pickup_us", "dropoff_us")
         .distinct()
     )
     instants = (
@@ -60,7 +61,8 @@ def empty_legs(routed: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     pickups = rides.groupBy("medallion", "pickup_us").agg(
         F.expr(f"min({ride}) AS first_ride"), F.expr(f"max({ride}) AS last_ride")
     )
-    paired = with_running(pickups, ["medallion"], "pickup_us", DAY, {"previous": ("max", "last_ride")}, inclusive=False)
+    previous = {"previous": ("max", "last_ride")}
+    paired = with_running(pickups, ["medallion"], "pickup_us", DAY, previous, inclusive=False)
     legs = paired.selectExpr(
         "previous.end_cell AS from_cell",
         "first_ride.start_cell AS to_cell",
@@ -84,7 +86,9 @@ def working_shifts(routed: DataFrame, break_hours: int = 2, longest_trip_hours:
         f"hack_license IS NOT NULL AND dropoff_us - pickup_us BETWEEN 1 AND {longest_trip_hours * HOUR}"
     ).withColumn("slot_us", floor_to("pickup_us", pause))
     slot = ["hack_license", "slot_us"]
-    slots = rides.groupBy(*slot).agg(F.expr("min(pickup_us) AS first_us"), F.expr("max(dropoff_us) AS last_us"))
+    slots = rides.groupBy(*slot).agg(
+        F.expr("min(pickup_us) AS first_us"), F.expr("max(dropoff_us) AS last_us")
+    )
     takings = rides.groupBy(*slot, "medallion").agg(
         F.expr("count(*) AS trips"),
         F.sum(F.when(all_finite("total_amount"), F.col("total_amount")).otherwise(0)).alias("revenue"),
@@ -101,66 +105,3 @@ def working_shifts(routed: DataFrame, break_hours: int = 2, longest_trip_hours:
         )
     )
     return shifts.drop("session_start")
-
-
-def sharing_potential(routed: DataFrame, wait_seconds: int = 300) -> DataFrame:
-    """Per route, the trips and pairs of trips that different cabs start within `wait_seconds`.
-
-    The matching pairs are all close pairs less those of one cab. A trip has a match if the cab
-    changes anywhere within its reach: at one instant, or from one instant to the next.
-    """
-    reach = wait_seconds * SECOND
-    departures = routed.groupBy(*ROUTE_IDS, "medallion", "pickup_us").agg(F.expr("count(*) AS trips"))
-
-    per_cab = f"PARTITION BY {', '.join(ROUTE_IDS)}, medallion, block_us ORDER BY pickup_us"
-    instants = (
-        _in_padded_blocks(departures, reach)
-        .selectExpr("*", f"{_close_pairs_sql(per_cab, reach)} AS own_pairs")
-        .where("NOT is_padding")
-        .groupBy(*ROUTE_IDS, "pickup_us", F.expr("medallion IS NOT NULL AS has_cab"))
-        .agg(
-            F.expr("sum(trips) AS trips"),
-            F.expr("sum(own_pairs) AS own_pairs"),
-            F.expr("if(count(*) = 1, max(medallion), NULL) AS only_cab"),
-        )
-    )
-
-    per_route = f"PARTITION BY {', '.join(ROUTE_IDS)}, has_cab, block_us ORDER BY pickup_us"
-    changed_since = f"""CASE WHEN only_cab IS NULL THEN pickup_us
-                             WHEN only_cab IS DISTINCT FROM lag(only_cab) OVER ({per_route})
-                             THEN lag(pickup_us) OVER ({per_route}) END"""
-    latest_change = f"max(changed_us) OVER ({per_route} RANGE BETWEEN UNBOUNDED PRECEDING AND {reach} FOLLOWING)"
-    routes = (
-        _in_padded_blocks(instants, reach)
-        .selectExpr("*", f"{_close_pairs_sql(per_route, reach)} AS close_pairs", f"{changed_since} AS changed_us")
-        .selectExpr("*", f"{latest_change} >= pickup_us - {reach} AS is_matched")
-        .where("NOT is_padding")
-        .groupBy(*ROUTE_IDS)
-        .agg(
-            F.expr("sum(trips) AS trips"),
-            F.expr("sum(if(has_cab AND is_matched, trips, 0)) AS shareable"),
-            F.expr("sum(if(has_cab, close_pairs - own_pairs, 0)) AS pairs"),
-        )
-    )
-    return name_routes(routes.where("pairs > 0"))
-
-
-def _in_padded_blocks(rows: DataFrame, reach: int) -> DataFrame:
-    """Add `block_us`, and repeat rows near a border in the block beyond it, marked `is_padding`."""
-    block = max(6 * HOUR, reach)
-    blocks = f"sequence({floor_sql(f'pickup_us - {reach}', block)}, pickup_us + {reach}, {block}L)"
-    return rows.selectExpr("*", f"explode({blocks}) AS block_us").selectExpr(
-        "*", f"block_us != {floor_sql('pickup_us', block)} AS is_padding"
-    )
-
-
-def _close_pairs_sql(window: str, reach: int) -> str:
-    """SQL text for the pairs that an instant's `trips` form with each other and with recent ones.
-
-    Two growing frames cost one step a row; a sliding frame would be summed afresh for each.
-    """
-    earlier, too_early = (
-        f"coalesce(sum(trips) OVER ({window} RANGE BETWEEN UNBOUNDED PRECEDING AND {age} PRECEDING), 0)"
-        for age in (1, reach + 1)
-    )
-    return f"trips * ({earlier} - {too_early}) + trips * (trips - 1) div 2"

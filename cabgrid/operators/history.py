@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.parsing import MILLISECONDS, parse_time
-from cabgrid.functions.times import HOUR, MINUTE, delay_seconds, floor_sql, floor_to, from_micros, to_micros
+from cabgrid.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    delay_seconds,
+    floor_sql,
+    floor_to,
+    from_micros,
+    to_micros,
+)
 from cabgrid.operators.joins import broadcast_if_small
 from cabgrid.operators.report import spread_ranks
 from cabgrid.operators.routes import count_routes, rank_routes
@@ -24,36 +33,45 @@ def reports_for_runs(runs: DataFrame, routed: DataFrame, minutes: int = 30, rout
     trips are read twice, however many runs there are.
     """
     length = minutes * MINUTE
-    ended = checkpoint(_with_window_end(runs, routed))
+    window_end = f"if(live_flag = '{LIVE_FLAG}', clock_us, newest_us) AS end_us"
+    ended = checkpoint(_timed_runs(runs, routed).selectExpr("run_id", "delay_in_sec", window_end))
     counts = count_routes(_in_windows(routed, ended.select("end_us"), length), per=["end_us"])
     ranks = spread_ranks(rank_routes(counts, routes, per=["end_us"]), routes, per=["end_us"])
-    reports = (
-        ended.join(ranks, "end_us", "left")
-        .withColumn("started", parse_time("job_start_time", MILLISECONDS))
-        .withColumns(
-            {
-                "pickup_datetime": from_micros(f"end_us - {length}"),
-                "dropoff_datetime": from_micros("end_us"),
-                "delay_in_sec": delay_seconds("started", "clock_time"),
-            }
-        )
-    )
+    window = {"pickup_datetime": from_micros(f"end_us - {length}"), "dropoff_datetime": from_micros("end_us")}
+    reports = ended.join(ranks, "end_us", "left").withColumns(window)
     return reports.selectExpr("run_id", *report_fields(routes))
 
 
-def _with_window_end(runs: DataFrame, routed: DataFrame) -> DataFrame:
-    """Add `end_us`, by an as-of join: clocks and dropoffs share one time line with a running maximum."""
-    clocked = runs.withColumn("at_us", to_micros("clock_time"))
-    time_line = (
-        routed.selectExpr("dropoff_us AS at_us", "true AS is_dropoff")
-        .union(clocked.selectExpr("at_us", "false"))
-        .groupBy("at_us")
-        .agg(F.expr("max(is_dropoff) AS is_dropoff"))
+def run_delays(runs: DataFrame, routed: DataFrame) -> DataFrame:
+    """Per logged run, how long it took, and how old the newest dropoff was that it could have seen.
+
+    A long `delay_in_sec` points at the job, a large `data_age_seconds` at the supply of trips.
+    """
+    return _timed_runs(runs, routed).select(
+        "run_id",
+        "clock_time",
+        "delay_in_sec",
+        from_micros("newest_us").alias("newest_dropoff"),
+        F.expr(f"(clock_us - newest_us) / {SECOND} AS data_age_seconds"),
     )
-    newest = with_running(time_line, [], "at_us", HOUR, {"newest_us": ("max", "if(is_dropoff, at_us, NULL)")})
-    return clocked.join(newest, "at_us").selectExpr(
-        *runs.columns, f"if(live_flag = '{LIVE_FLAG}', at_us, newest_us) AS end_us"
+
+
+def _timed_runs(runs: DataFrame, routed: DataFrame) -> DataFrame:
+    """Add `delay_in_sec`, `clock_us`, and `newest_us`, the newest dropoff not after the clock.
+
+    That is an as-of join: clocks and dropoffs share one time line with a running maximum.
+    """
+    clocked = runs.withColumn("started", parse_time("job_start_time", MILLISECONDS)).withColumns(
+        {"delay_in_sec": delay_seconds("started", "clock_time"), "clock_us": to_micros("clock_time")}
+    )
+    time_line = (
+        routed.selectExpr("dropoff_us AS clock_us", "dropoff_us")
+        .union(clocked.selectExpr("clock_us", "NULL"))
+        .groupBy("clock_us")
+        .agg(F.expr("max(dropoff_us) AS dropoff_us"), F.expr("any(dropoff_us IS NULL) AS has_run"))
     )
+    newest = with_running(time_line, [], "clock_us", HOUR, {"newest_us": ("max", "dropoff_us")})
+    return clocked.join(newest.where("has_run").select("clock_us", "newest_us"), "clock_us")
 
 
 def _in_windows(routed: DataFrame, ends: DataFrame, length: int) -> DataFrame:
@@ -69,8 +87,9 @@ def _in_windows(routed: DataFrame, ends: DataFrame, length: int) -> DataFrame:
 def route_appearances(reports: DataFrame, routes: int = 10) -> DataFrame:
     """How often, how high and when each route appears in wide reports."""
     ranks = ", ".join(f"{rank}, start_cell_id_{rank}, end_cell_id_{rank}" for rank in range(1, routes + 1))
+    listed = f"stack({routes}, {ranks}) AS (route_rank, startcell, endcell)"
     return (
-        reports.selectExpr("dropoff_datetime", f"stack({routes}, {ranks}) AS (route_rank, startcell, endcell)")
+        reports.selectExpr("dropoff_datetime", listed)
         .dropna(subset=["startcell", "endcell"])
         .groupBy("startcell", "endcell")
         .agg(

@@ -16,11 +16,16 @@ def join_side(rows: DataFrame, size: int) -> DataFrame:
     return rows.hint("broadcast" if size <= limit else "merge")
 
 
+def row_bytes(columns: int) -> int:
+    """The size in memory of a row of this many numbers or times."""
+    return 8 * (columns + 1)
+
+
 def measure_bytes(rows: DataFrame) -> int:
     """The size in memory of rows of numbers, times and text. This is a pass over them."""
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = " + ".join([str(8 * (len(rows.columns) + 1)), *texts])
-    return rows.agg(F.expr(f"sum({row_bytes})")).first()[0] or 0
+    size = " + ".join([str(row_bytes(len(rows.columns))), *texts])
+    return rows.agg(F.expr(f"sum({size})")).first()[0] or 0
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

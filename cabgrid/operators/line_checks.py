@@ -26,7 +26,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         for name, kind in TRIP_FIELDS.items()
         if kind != "string"
     )
-    findings = F.struct(csv_field_count("line").alias("field_count"), F.concat_ws(",", *unreadable).alias("bad_columns"))
+    findings = F.struct(
+        csv_field_count("line").alias("field_count"), F.concat_ws(",", *unreadable).alias("bad_columns")
+    )
     fault = f"""CASE WHEN field_count = 0 THEN 'blank'
                      WHEN medallion = 'medallion' THEN 'header'
                      WHEN field_count < {len(TRIP_FIELDS)} THEN 'too_few_fields'
@@ -79,8 +81,9 @@ def dropoff_disorder(lines: DataFrame, block_lines: int = LINES_PER_BLOCK) -> Da
         .withColumn("dropoff", parse_time("dropoff_datetime"))
         .select("source_file", "line_id", to_micros("dropoff").alias("dropoff_us"))
     )
-    newest = with_running(checkpoint(timed), ["source_file"], "line_id", block_lines, {"newest_us": ("max", "dropoff_us")})
-    return newest.groupBy("source_file").agg(
+    newest = {"newest_us": ("max", "dropoff_us")}
+    compared = with_running(checkpoint(timed), ["source_file"], "line_id", block_lines, newest)
+    return compared.groupBy("source_file").agg(
         F.expr("count(dropoff_us) AS timed_lines"),
         F.expr("count_if(dropoff_us < newest_us) AS late_lines"),
         F.expr(f"coalesce(max(newest_us - dropoff_us) div {SECOND}, 0) AS max_lag_seconds"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.functions.cells import DEFAULT_GRID, ID_STRIDE, Grid
+from cabgrid.functions.cells import DEFAULT_GRID, ID_STRIDE, Grid, cell_name
 from cabgrid.functions.numbers import double_sql
 from cabgrid.operators.joins import join_side, measure_bytes
 
@@ -11,8 +11,10 @@ from cabgrid.operators.joins import join_side, measure_bytes
 def _boxes_by_cell(boxes: DataFrame, grid: Grid) -> DataFrame:
     """Per `cell_id`, the `boxes` that reach into the cell, by ascending id; ready to be joined."""
     west, east, south, north = map(double_sql, (grid.west, grid.east, grid.south, grid.north))
-    usable = boxes.dropna(subset=["west", "east", "south", "north"]).where(
-        f"west < east AND west <= {east} AND east > {west} AND south < north AND south <= {north} AND north > {south}"
+    usable = (
+        boxes.dropna(subset=["west", "east", "south", "north"])
+        .where(f"west < east AND west <= {east} AND east > {west}")
+        .where(f"south < north AND south <= {north} AND north > {south}")
     )
     columns = grid.east_index_sql(f"greatest(west, {west})"), grid.east_index_sql(f"least(east, {east})")
     rows = grid.south_index_sql(f"least(north, {north})"), grid.south_index_sql(f"greatest(south, {south})")
@@ -34,8 +36,8 @@ def with_map_boxes(routed: DataFrame, boxes: DataFrame, grid: Grid = DEFAULT_GRI
     """
     index = _boxes_by_cell(boxes, grid)
     for side, end in (("start", "pickup"), ("end", "dropoff")):
-        longitude, latitude = f"{end}_longitude", f"{end}_latitude"
-        holds = f"b.west <= {longitude} AND {longitude} < b.east AND b.south <= {latitude} AND {latitude} < b.north"
+        holds = f"""b.west <= {end}_longitude AND {end}_longitude < b.east
+                AND b.south <= {end}_latitude AND {end}_latitude < b.north"""
         routed = (
             routed.join(index, F.expr(f"{side}_id = cell_id"), "left")
             .selectExpr("*", f"get(filter(boxes, b -> {holds}), 0) AS box")
@@ -44,6 +46,31 @@ def with_map_boxes(routed: DataFrame, boxes: DataFrame, grid: Grid = DEFAULT_GRI
     return routed
 
 
+def coverage_gaps(located: DataFrame) -> DataFrame:
+    """The cells in which trips from `with_map_boxes` start or end off the map, and where in them.
+
+    `west`, `east`, `south` and `north` are the extent of those points: the box that the map lacks.
+    """
+    ends = located.selectExpr(
+        """stack(2, start_id, start_box_id, pickup_longitude, pickup_latitude,
+                    end_id, end_box_id, dropoff_longitude, dropoff_latitude
+           ) AS (cell_id, box_id, longitude, latitude)"""
+    )
+    of_unmapped = {
+        "unmapped_ends": "count(*)",
+        "west": "min(longitude)",
+        "east": "max(longitude)",
+        "south": "min(latitude)",
+        "north": "max(latitude)",
+    }
+    cells = ends.groupBy("cell_id").agg(
+        F.expr("count(*) AS trip_ends"),
+        *(F.expr(f"{total} FILTER (WHERE box_id IS NULL) AS {name}") for name, total in of_unmapped.items()),
+    )
+    gaps = cells.where("unmapped_ends > 0")
+    return gaps.select(cell_name("cell_id").alias("cell"), "trip_ends", *of_unmapped)
+
+
 def district_matrix(located: DataFrame) -> DataFrame:
     """Trips from `with_map_boxes` per pair of districts, per origin, per destination and in all.
 
@@ -55,7 +82,10 @@ def district_matrix(located: DataFrame) -> DataFrame:
     return (
         pairs.withColumns({name: F.lower(F.trim(name)) for name in districts})
         .cube(*districts)
-        .agg(F.expr("array('pair', 'start', 'end', 'all')[int(grouping_id())] AS level"), F.expr("sum(count) AS trips"))
+        .agg(
+            F.expr("array('pair', 'start', 'end', 'all')[int(grouping_id())] AS level"),
+            F.expr("sum(count) AS trips"),
+        )
         .where("trips > 0")
         .select("level", *districts, "trips")
     )

@@ -60,12 +60,9 @@ def _locate(
         *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()),
     )
     ascending = Window.partitionBy(*keys).orderBy("band")
-    placed = histogram.withColumns(
-        {
-            "through": F.sum("size").over(ascending.rowsBetween(Window.unboundedPreceding, 0)),
-            "n": F.sum("size").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = histogram.withColumns({"through": F.sum("size").over(so_far), "n": F.sum("size").over(whole)})
 
     def place(position: str) -> str:
         offset = f"(({position}) - (through - size))"

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,16 +75,27 @@ def latest_window(kept: DataFrame, minutes: float = 30) -> ReportWindow:
 
 
 def narrow_to_latest(kept: DataFrame, minutes: float = 30) -> tuple[DataFrame, ReportWindow]:
-    """`latest_window` for trips read from files, with the trips of the files that reach into it.
+    """The trips of those files that reach into the `latest_window`, and that window.
 
     Trip files are written roughly in order of time, so the second pass reads only a few of them.
+    Trips that do not come straight from files are all kept.
     """
-    file = F.col("_metadata.file_path")
+    try:
+        file = kept.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return kept, latest_window(kept, minutes)
     per_file = kept.groupBy(file.alias("file")).agg(F.expr(_NEWEST))
     files = per_file.orderBy(F.desc("newest")).take(MAX_LISTED_FILES)
     window = ReportWindow.ending(files[0].newest if files else None, minutes)
     recent = [row.file for row in files if row.newest >= window.start]
-    return (kept.where(file.isin(recent)) if len(recent) < len(files) else kept), window
+    if len(recent) == len(files) or None in recent:
+        return kept, window
+    return kept.where(file.isin(recent)), window
+
+
+def report_scope(kept: DataFrame, minutes: float, clock: datetime | None) -> tuple[DataFrame, ReportWindow]:
+    """The trips to look at and the window, which ends at `clock`, or else at the newest dropoff."""
+    return (kept, ReportWindow.ending(clock, minutes)) if clock else narrow_to_latest(kept, minutes)
 
 
 def in_window(kept: DataFrame, window: ReportWindow) -> DataFrame:
@@ -127,8 +139,7 @@ def top_routes_report(
     trips: DataFrame, spec: ReportSpec = DEFAULT_SPEC, clock: datetime | None = None
 ) -> DataFrame:
     """From uncleaned trips to the report that ends at `clock`, or else at the newest dropoff."""
-    kept = kept_trips(trips, spec.grid)
-    window = ReportWindow.ending(clock, spec.minutes) if clock else latest_window(kept, spec.minutes)
+    kept, window = report_scope(kept_trips(trips, spec.grid), spec.minutes, clock)
     return wide_report(kept, window, spec)
 
 

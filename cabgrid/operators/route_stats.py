@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import larger_cell
 from cabgrid.functions.numbers import cents
-from cabgrid.functions.times import SECOND
+from cabgrid.operators.measures import with_seconds
 from cabgrid.operators.quantiles import interpolated_sql, neighbours, order_statistics
 from cabgrid.operators.ranking import top_rows
 from cabgrid.operators.routes import (
@@ -15,6 +15,7 @@ from cabgrid.operators.routes import (
     ROUTE_IDS,
     busiest_first,
     count_routes,
+    merged_route_totals,
     name_routes,
     rank_routes,
     route_totals,
@@ -49,7 +50,9 @@ def weekly_top_routes(routed: DataFrame, limit: int = 10) -> DataFrame:
     `limit` rows per cell of the grid, and the totals need no second reading of the trips.
     """
     hour = ["weekday", "hour_of_day"]
-    timed = routed.selectExpr("*", "weekday(pickup_datetime) + 1 AS weekday", "hour(pickup_datetime) AS hour_of_day")
+    timed = routed.withColumns(
+        {"weekday": F.weekday("pickup_datetime") + 1, "hour_of_day": F.hour("pickup_datetime")}
+    )
     leaders = _rank_with_total(count_routes(timed, hour), [*hour, "start_cell"], "trips", limit)
     ranked = _rank_with_total(leaders, hour, "if(route_rank = 1, group_trips, 0)", limit)
     return ranked.selectExpr(*hour, "route_rank", *ROUTE, "trips", "trips / group_trips AS share")
@@ -90,7 +93,9 @@ def direction_balance(routed: DataFrame) -> DataFrame:
     return in_name_order.selectExpr("*", "(a_to_b - b_to_a) / (a_to_b + b_to_a) AS imbalance")
 
 
-def top_routes_at_scales(routed: DataFrame, factors: Sequence[int] = (1, 2, 4, 10), limit: int = 10) -> DataFrame:
+def top_routes_at_scales(
+    routed: DataFrame, factors: Sequence[int] = (1, 2, 4, 10), limit: int = 10
+) -> DataFrame:
     """The most frequent routes on grids whose cells are `factors` times as wide.
 
     Larger cells are rolled up from the counted routes, so the trips are read and counted once.
@@ -99,14 +104,15 @@ def top_routes_at_scales(routed: DataFrame, factors: Sequence[int] = (1, 2, 4, 1
     rolled_up = (
         counts.withColumn("factor", F.explode(F.lit(list(factors))))
         .groupBy("factor", *(larger_cell(cell, "factor").alias(cell) for cell in ROUTE_IDS))
-        .agg(F.expr("sum(trips) AS trips"), F.expr("max(last_dropoff) AS last_dropoff"))
+        .agg(*merged_route_totals())
     )
-    return rank_routes(name_routes(rolled_up), limit, ["factor"]).select("factor", "route_rank", *ROUTE, "trips")
+    ranked = rank_routes(name_routes(rolled_up), limit, ["factor"])
+    return ranked.select("factor", "route_rank", *ROUTE, "trips")
 
 
 def travel_times(routed: DataFrame) -> DataFrame:
     """The mean, exact median and exact 90th percentile of each route's positive durations."""
-    timed = routed.selectExpr(*ROUTE_IDS, f"(dropoff_us - pickup_us) / {SECOND} AS seconds").where("seconds > 0")
+    timed = with_seconds(routed).where("seconds > 0")
     positions = {**neighbours("median", 50), **neighbours("p90", 90)}
     statistics = order_statistics(timed, ROUTE_IDS, "seconds", positions, {"total": "seconds"})
     return name_routes(statistics).selectExpr(

@@ -48,6 +48,11 @@ def route_totals() -> list[Column]:
     return [F.expr("count(*) AS trips"), F.expr("max(dropoff_datetime) AS last_dropoff")]
 
 
+def merged_route_totals() -> list[Column]:
+    """`route_totals` of a group whose rows are such totals themselves."""
+    return [F.expr("sum(trips) AS trips"), F.expr("max(last_dropoff) AS last_dropoff")]
+
+
 def count_routes(routed: DataFrame, per: Sequence[Column | str] = ()) -> DataFrame:
     """`trips` and `last_dropoff` for each `per` group and named cell route."""
     return name_routes(routed.groupBy(*per, *ROUTE_IDS).agg(*route_totals()))
@@ -58,7 +63,7 @@ def count_point_routes(kept: DataFrame) -> DataFrame:
     return kept.groupBy(*COORDINATES).agg(*route_totals())
 
 
-def busiest_first(ties: Sequence[str] = ROUTE) -> list[Column | str]:
+def busiest_first(ties: Sequence[Column | str] = ROUTE) -> list[Column | str]:
     """The order of every route ranking: most trips, then newest dropoff, then `ties` ascending."""
     return [F.desc("trips"), F.desc("last_dropoff"), *ties]
 

@@ -30,7 +30,8 @@ def frequent_point_routes(kept: DataFrame, min_share: float = 0.001) -> DataFram
         .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(trips) AS trips"))
     )
-    total, hashes = merged.selectExpr("trips", f"approx_top_k_estimate(sketch, {candidates}).item").first() or (0, [])
+    summary = merged.selectExpr("trips", f"approx_top_k_estimate(sketch, {candidates}).item").first()
+    total, hashes = summary or (0, [])
     return (
         hashed.where(f"route_hash IN ({', '.join(map(str, hashes)) or 'NULL'})")
         .groupBy(*COORDINATES)
@@ -44,9 +45,12 @@ def daily_distinct_counts(kept: DataFrame, trailing_days: int = 7) -> DataFrame:
 
     Each date is sketched once; the longer periods are unions of those sketches.
     """
+    hashes = {
+        "routes": F.xxhash64(*COORDINATES),
+        "cabs": F.when(F.isnotnull("medallion"), F.xxhash64("medallion")),
+    }
     days = kept.groupBy(F.expr("date(dropoff_datetime) AS sketch_date")).agg(
-        F.hll_sketch_agg(F.xxhash64(*COORDINATES), DISTINCT_PRECISION).alias("routes"),
-        F.hll_sketch_agg(F.expr("nvl2(medallion, xxhash64(medallion), NULL)"), DISTINCT_PRECISION).alias("cabs"),
+        *(F.hll_sketch_agg(value, DISTINCT_PRECISION).alias(name) for name, value in hashes.items())
     )
 
     def estimate(sketch: str, condition: str) -> str:
@@ -56,8 +60,8 @@ def daily_distinct_counts(kept: DataFrame, trailing_days: int = 7) -> DataFrame:
         days.selectExpr("*", f"explode(sequence(0, {trailing_days - 1})) AS age")
         .groupBy(F.expr("date_add(sketch_date, age) AS dropoff_date"))
         .agg(
-            *(F.expr(f"{estimate(name, 'age = 0')} AS {name}") for name in ("routes", "cabs")),
-            *(F.expr(f"{estimate(name, 'true')} AS {name}_{trailing_days}_days") for name in ("routes", "cabs")),
+            *(F.expr(f"{estimate(name, 'age = 0')} AS {name}") for name in hashes),
+            *(F.expr(f"{estimate(name, 'true')} AS {name}_{trailing_days}_days") for name in hashes),
             F.expr("min(age) = 0 AS has_trips"),
         )
     )
@@ -68,7 +72,8 @@ def cell_fare_range(routed: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The 5th, 50th and 95th percentile of the fares from each cell, right to `rank_error` in rank."""
     percents = (5, 50, 95)
     fares = F.percentile_approx("fare_amount", [percent / 100 for percent in percents], int(1 / rank_error))
-    cells = routed.where(all_finite("fare_amount")).groupBy("start_id").agg(F.expr("count(*) AS trips"), fares.alias("fares"))
+    priced = routed.where(all_finite("fare_amount"))
+    cells = priced.groupBy("start_id").agg(F.expr("count(*) AS trips"), fares.alias("fares"))
     return cells.withColumn("start_cell", cell_name("start_id")).selectExpr(
         "start_cell", "trips", *(f"fares[{at}] AS fare_p{percent:02d}" for at, percent in enumerate(percents))
     )

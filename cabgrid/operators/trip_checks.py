@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.functions.numbers import HALF_CENT, all_finite, charge_gap, straight_miles
-from cabgrid.functions.times import SECOND
+from cabgrid.functions.numbers import HALF_CENT, all_finite, charge_gap
 from cabgrid.operators.joins import broadcast_if_small
+from cabgrid.operators.measures import with_seconds, with_straight_miles
 from cabgrid.operators.quantiles import neighbours, order_statistics
 from cabgrid.operators.routes import ROUTE, ROUTE_IDS, name_routes
 from cabgrid.schema import TRIP_COLUMNS, TRIP_HEADING
@@ -65,9 +65,7 @@ def fare_outliers(routed: DataFrame, factor: float = 4, min_trips: int = 5) -> D
 
 def flag_implausible(routed: DataFrame) -> DataFrame:
     """The trips that cannot have happened as recorded, with all their `flags`."""
-    measured = routed.withColumns(
-        {"seconds": F.expr(f"(dropoff_us - pickup_us) / {SECOND}"), "straight_miles": straight_miles()}
-    )
+    measured = with_straight_miles(with_seconds(routed))
     flags = F.concat_ws(",", *(F.expr(f"if({test}, '{name}', NULL)") for name, test in IMPLAUSIBLE.items()))
     flagged = measured.where(" OR ".join(f"({test})" for test in IMPLAUSIBLE.values()))
     return flagged.select(*TRIP_HEADING, "trip_distance", "seconds", "straight_miles", flags.alias("flags"))

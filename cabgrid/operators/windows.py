@@ -106,6 +106,7 @@ def peak_windows(routed: DataFrame, minutes: int = 30) -> DataFrame:
     length = minutes * MINUTE
     block = max(length, 6 * HOUR)
     last_block = floor_sql("until_us", block)
+    # A trip's events: its dropoff, entering the window, entering a new block, and leaving the window.
     events = with_counting_span(routed, length).selectExpr(
         *ROUTE_IDS,
         f"""stack(4,
@@ -120,7 +121,8 @@ def peak_windows(routed: DataFrame, minutes: int = 30) -> DataFrame:
         .groupBy(*ROUTE_IDS, "at_us")
         .agg(F.expr("sum(change) AS change"), F.expr("sum(dropoffs) AS dropoffs"))
     )
-    so_far = Window.partitionBy(*ROUTE_IDS, floor_to("at_us", block)).orderBy("at_us")
+    in_block = Window.partitionBy(*ROUTE_IDS, floor_to("at_us", block)).orderBy("at_us")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = instants.withColumn("counted", F.sum("change").over(so_far)).where("dropoffs > 0")
     peaks = levels.groupBy(*ROUTE_IDS).agg(
         F.expr("max(counted) AS peak_trips"),

@@ -24,14 +24,18 @@ def _ended_before(time: datetime) -> Column:
     return F.col("dropoff_datetime") < time_literal(time)
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """Predicted beside actual durations for the trips after the training period."""
     routed, training = load_routed(spark, data_dir), _ended_before(training_end)
     predicted = DurationModel.fit(routed.where(training)).predict(timed_trips(routed.where(~training)))
     return predicted.select(*TRIP_HEADING, "actual_seconds", "predicted_seconds")
 
 
-def fare_estimate_model(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
+def fare_estimate_model(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """Estimated fares for the trips after the training period and for all with faulty amounts."""
     routed = load_routed(spark, data_dir).withColumn("is_sound", is_sound())
     training = F.col("is_sound") & _ended_before(training_end)

@@ -5,26 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from cabgrid.jobs.cleaning import sort_out_trips
 from cabgrid.operators import line_checks, trip_checks
 from cabgrid.operators.cleaning import cleaning_funnel
-from cabgrid.operators.feed import hourly_lateness
+from cabgrid.operators.feed import Corrections
 from cabgrid.operators.fleet import cab_overlaps
-from cabgrid.plans.inputs import load_routed, load_trips
+from cabgrid.operators.lateness import hourly_lateness, ranking_errors_by_wait
+from cabgrid.operators.map_boxes import coverage_gaps
+from cabgrid.operators.routes import routed_trips
+from cabgrid.plans.inputs import load_feed, load_lines, load_located, load_routed, load_trips
 from cabgrid.sources.scratch import new_folder
-from cabgrid.sources.tables import read_table
 
 
 def infer_trip_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each CSV file, judged by its values."""
-    return line_checks.infer_column_types(read_table(spark, data_dir, "trip_lines"))
+    return line_checks.infer_column_types(load_lines(spark, data_dir))
 
 
 def malformed_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines that do not fit the trip schema."""
-    return line_checks.malformed_lines(read_table(spark, data_dir, "trip_lines"))
+    return line_checks.malformed_lines(load_lines(spark, data_dir))
 
 
 def dropoff_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each CSV file is from being sorted by dropoff time."""
-    return line_checks.dropoff_disorder(read_table(spark, data_dir, "trip_lines"))
+    return line_checks.dropoff_disorder(load_lines(spark, data_dir))
 
 
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +67,20 @@ def overlapping_cab_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the feed's messages arrive, hour by hour."""
-    return hourly_lateness(read_table(spark, data_dir, "trip_feed"))
+    return hourly_lateness(load_feed(spark, data_dir))
+
+
+def late_message_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wrong each window's top ten is if it waits 1, 5, 15 or 60 minutes for late messages."""
+    return ranking_errors_by_wait(routed_trips(load_feed(spark, data_dir)))
+
+
+def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trips that merging the feed would change, and in which columns."""
+    trips = load_trips(spark, data_dir)
+    return Corrections(load_feed(spark, data_dir), trips).changes_to(trips)
+
+
+def map_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where trips start or end outside every box of the map."""
+    return coverage_gaps(load_located(spark, data_dir))

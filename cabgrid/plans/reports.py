@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabgrid.jobs.exports import export_routes
 from cabgrid.jobs.history import extend_history
 from cabgrid.jobs.report import ReportJob, ReportPaths, run_report
-from cabgrid.operators.history import route_appearances
+from cabgrid.operators.history import route_appearances, run_delays
 from cabgrid.operators.report import (
     DEFAULT_SPEC,
     ReportSpec,
@@ -18,7 +18,7 @@ from cabgrid.operators.report import (
     wide_report,
     window_summary,
 )
-from cabgrid.plans.inputs import load_kept, load_trips
+from cabgrid.plans.inputs import load_kept, load_lines, load_routed, load_trips
 from cabgrid.sources.reports import parse_report_lines, read_report, report_lines, write_report
 from cabgrid.sources.scratch import new_folder, temporary_folder
 from cabgrid.sources.tables import read_table
@@ -33,7 +33,7 @@ TRIPS_CLOCK = datetime(2023, 5, 19, 22, 0)
 def _run_on_lines(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Run the report job on the raw lines, unpacked into the CSV files that it reads."""
     with temporary_folder(spark, "lines") as folder:
-        files = unpack_lines(read_table(spark, data_dir, "trip_lines"), f"{folder}/csv")
+        files = unpack_lines(load_lines(spark, data_dir), f"{folder}/csv")
         return run_report(spark, ReportJob(files, ReportPaths.under(new_folder(spark, "report")), **settings))
 
 
@@ -47,7 +47,9 @@ def frequent_cell_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_on_lines(spark, data_dir)
 
 
-def frequent_routes_live_job(spark: SparkSession, data_dir: str, clock: datetime | None = LINES_CLOCK) -> DataFrame:
+def frequent_routes_live_job(
+    spark: SparkSession, data_dir: str, clock: datetime | None = LINES_CLOCK
+) -> DataFrame:
     """The point-to-point report for the 30 minutes up to a clock reading."""
     return _run_on_lines(spark, data_dir, spec=BY_POINT, live=True, clock=clock)
 
@@ -63,6 +65,11 @@ def report_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return extend_history(runs, load_trips(spark, data_dir), new_folder(spark, "history"))
 
 
+def report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each logged run took, and how old its newest trip was."""
+    return run_delays(read_table(spark, data_dir, "report_runs"), load_routed(spark, data_dir))
+
+
 def report_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 minutes up to the newest dropoff, and how many trips and routes they hold."""
     return window_summary(*narrow_to_latest(load_kept(spark, data_dir)))
@@ -102,7 +109,8 @@ def wide_report_coord(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_report_padded(spark: SparkSession, data_dir: str, minutes: float = 2) -> DataFrame:
     """The cell report of the last two minutes, whose unfilled ranks are null."""
-    return wide_report(*narrow_to_latest(load_kept(spark, data_dir), minutes), ReportSpec(minutes=minutes))
+    kept, window = narrow_to_latest(load_kept(spark, data_dir), minutes)
+    return wide_report(kept, window, ReportSpec(minutes=minutes))
 
 
 def report_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabgrid.operators import fleet, route_stats, sketches
+from cabgrid.operators import fleet, route_stats, sharing, sketches
 from cabgrid.operators.flows import cell_activity
-from cabgrid.operators.map_boxes import district_matrix, with_map_boxes
+from cabgrid.operators.map_boxes import district_matrix
 from cabgrid.operators.routes import count_point_routes, route_usage
-from cabgrid.plans.inputs import load_kept, load_routed
-from cabgrid.sources.tables import read_table
+from cabgrid.plans.inputs import load_kept, load_located, load_routed
 
 
 def route_counts_cell(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +56,12 @@ def route_direction_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between the map's districts, with totals."""
-    return district_matrix(with_map_boxes(load_routed(spark, data_dir), read_table(spark, data_dir, "grid_map")))
+    return district_matrix(load_located(spark, data_dir))
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips on each route that could have shared a cab with one leaving within five minutes."""
-    return fleet.sharing_potential(load_routed(spark, data_dir))
+    return sharing.sharing_potential(load_routed(spark, data_dir))
 
 
 def cab_empty_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,4 @@
-WITH winners AS (
-    SELECT *
-    FROM trip_feed
-    WHERE medallion IS NOT NULL AND hack_license IS NOT NULL AND pickup_datetime IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY medallion, hack_license, pickup_datetime
-                               ORDER BY received_at DESC, message_id DESC) = 1)
+WITH winners AS $latest_messages
 SELECT * EXCLUDE (message_id, received_at), message_id FROM winners
 UNION ALL
 SELECT *, NULL FROM trips ANTI JOIN winners USING (medallion, hack_license, pickup_datetime)

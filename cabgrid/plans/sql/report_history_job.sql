@@ -26,7 +26,6 @@ SELECT run_id, window_end - INTERVAL 30 MINUTE AS pickup_datetime, window_end AS
        starts[8] AS start_cell_id_8, ends[8] AS end_cell_id_8,
        starts[9] AS start_cell_id_9, ends[9] AS end_cell_id_9,
        starts[10] AS start_cell_id_10, ends[10] AS end_cell_id_10,
-       if(regexp_full_match(job_start_time, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d\.\d{3}'),
-          date_diff('second', try_cast(job_start_time AS timestamp), clock_time), NULL) AS delay_in_sec
+       $run_delay AS delay_in_sec
 FROM runs
 LEFT JOIN lists USING (run_id)

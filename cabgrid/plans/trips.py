@@ -7,19 +7,17 @@ from cabgrid.jobs.cleaning import clean_trip_files
 from cabgrid.jobs.daily_counts import DailyRouteCounts
 from cabgrid.jobs.exports import export_trips
 from cabgrid.operators.cleaning import kept_trips, valid_trips
-from cabgrid.operators.map_boxes import with_map_boxes
 from cabgrid.operators.report import wide_report
 from cabgrid.operators.routes import label_trips
-from cabgrid.plans.inputs import load_kept, load_routed, load_trips
-from cabgrid.schema import TRIP_COLUMNS, TRIP_HEADING
+from cabgrid.plans.inputs import load_feed, load_kept, load_lines, load_located, load_trips
+from cabgrid.schema import TRIP_COLUMNS, TRIP_FIELDS, TRIP_HEADING
 from cabgrid.sources.scratch import new_folder, temporary_folder
-from cabgrid.sources.tables import read_table
-from cabgrid.sources.trips import unpack_lines
+from cabgrid.sources.trips import read_trips_inferred, unpack_lines, write_trip_export
 
 
 def clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trips in the raw CSV, which stays available to SQL as `raw_trips`."""
-    files = unpack_lines(read_table(spark, data_dir, "trip_lines"), new_folder(spark, "lines"))
+    files = unpack_lines(load_lines(spark, data_dir), new_folder(spark, "lines"))
     return clean_trip_files(spark, files)
 
 
@@ -40,7 +38,7 @@ def trips_with_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_with_map_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept trip with the map boxes and districts in which it starts and ends."""
-    located = with_map_boxes(load_routed(spark, data_dir), read_table(spark, data_dir, "grid_map"))
+    located = load_located(spark, data_dir)
     return located.select(*TRIP_HEADING, "start_box_id", "start_district", "end_box_id", "end_district")
 
 
@@ -49,10 +47,18 @@ def export_grid_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_trips(load_trips(spark, data_dir), new_folder(spark, "export"))
 
 
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported trips as a reader without the schema gets them: guessed, then cast to their types."""
+    path = new_folder(spark, "export")
+    write_trip_export(load_kept(spark, data_dir), path)
+    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in TRIP_FIELDS.items())
+    return read_trips_inferred(spark, path).selectExpr(*typed)
+
+
 def _archive_of_lines(spark: SparkSession, data_dir: str) -> TripArchive:
     archive = TripArchive(spark, new_folder(spark, "archive"))
     with temporary_folder(spark, "lines") as folder:
-        archive.load_files(unpack_lines(read_table(spark, data_dir, "trip_lines"), f"{folder}/csv"))
+        archive.load_files(unpack_lines(load_lines(spark, data_dir), f"{folder}/csv"))
     return archive
 
 
@@ -72,7 +78,7 @@ def merge_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """An archive of the trips after the feed's new and corrected trips are merged into it."""
     archive = TripArchive(spark, new_folder(spark, "archive"))
     archive.store(load_trips(spark, data_dir))
-    archive.merge_feed(read_table(spark, data_dir, "trip_feed"))
+    archive.merge_feed(load_feed(spark, data_dir))
     return archive.read().selectExpr(*TRIP_COLUMNS, "message_id")
 
 
@@ -81,5 +87,5 @@ def refresh_daily_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = load_trips(spark, data_dir)
     counts = DailyRouteCounts(spark, new_folder(spark, "daily-counts"))
     counts.store(trips)
-    counts.refresh(trips, read_table(spark, data_dir, "trip_feed"))
+    counts.refresh(trips, load_feed(spark, data_dir))
     return counts.read()

@@ -1,8 +1,11 @@
 """Trip records as CSV files, as tables of raw CSV lines and as Parquet."""
 
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabgrid.functions.times import from_micros
 from cabgrid.schema import BOX_SCHEMA, TIMES, TRIP_COLUMNS, TRIP_SCHEMA, ddl
 
 RAW_TRIPS_VIEW = "raw_trips"
@@ -18,7 +21,6 @@ DEPOT_CSV = {
 # Exports also carry what depot files cannot: fractions of a second and line breaks inside text.
 EXPORT_CSV = {
     "escape": '"',
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -37,9 +39,17 @@ def read_trips(spark: SparkSession, path: str | list[str], file_format: str = "c
 
 
 def read_trips_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless trip CSV with column names by position and types guessed from the values."""
-    guessed = spark.read.csv(path, inferSchema=True, escape='"')
-    return guessed.select(*(guessed[old].alias(new) for old, new in zip(guessed.columns, TRIP_COLUMNS)))
+    """Headerless trip CSV with column names by position and types guessed from the values.
+
+    Guessing costs a second pass. Times are read in UTC, where no wall-clock time is skipped.
+    """
+    guessed = spark.read.options(escape='"', timeZone="UTC").csv(path, inferSchema=True)
+    values = [
+        from_micros(f"unix_micros({name})") if kind == "timestamp" else F.col(name)
+        for name, kind in guessed.dtypes
+    ]
+    missing = repeat(F.expr("string(NULL)"))
+    return guessed.select(*(value.alias(name) for name, value in zip(TRIP_COLUMNS, chain(values, missing))))
 
 
 def stream_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ Spark's own partition overwrite deletes old files before the new ones are in pla
 stops at the wrong moment loses data. Here a change is written to a fresh folder and takes effect
 when a small commit file names it:
 
-    <path>/data/version=<id>/<column>=<value>/*.parquet
+    <path>/data/version=<number>-<id>/<column>=<value>/*.parquet
     <path>/commits/<number>.json
 """
 
@@ -34,19 +34,57 @@ class Commit:
     note: dict = field(default_factory=dict)
 
 
+def _read_commits(log: Folder, last: int | None) -> list[Commit]:
+    return [Commit(**json.loads(log.read_text(name))) for name in log.names()[::-1][:last]]
+
+
+def unused_folders(spark: SparkSession, path: str, keep_commits: int = 2) -> list[str]:
+    """The data folders of a table that none of its newest commits needs, for a retention job to remove.
+
+    The table itself never deletes anything. A change that is still being written is not listed.
+    """
+    commits = _read_commits(Folder(spark, f"{path}/commits"), max(keep_commits, 1))
+    if not commits:
+        raise FileNotFoundError(f"there is no versioned table at {path}")
+    used = {
+        (version, partition)
+        for commit in commits
+        for partition, versions in commit.versions.items()
+        for version in versions
+    }
+    unused = []
+    for name in Folder(spark, f"{path}/data").names():
+        version, folder = _value_of(name), f"{path}/data/{name}"
+        if int(version.partition("-")[0]) <= commits[0].number:
+            partitions = Folder(spark, folder).names()
+            unused += [f"{folder}/{part}" for part in partitions if (version, _value_of(part)) not in used]
+    return unused
+
+
+def _value_of(folder_name: str) -> str:
+    return folder_name.partition("=")[2]
+
+
 class VersionedTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
     The partition column holds dates or whole numbers. There is one writer at a time: a change
-    fails, leaving the table as it was, if someone else has committed since it was opened.
+    fails, leaving the table as it was, if someone else has committed since it was opened. With
+    `rebalance`, rows are shuffled into few files of even size per partition before they are written.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, fields: Mapping[str, str], partition_by: str
+        self,
+        spark: SparkSession,
+        path: str,
+        fields: Mapping[str, str],
+        partition_by: str,
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.fields = fields
         self.partition_by = partition_by
+        self._rebalance = rebalance
         self._data = f"{path}/data"
         self._log = Folder(spark, f"{path}/commits")
         self.head = next(iter(self.history(last=1)), Commit())
@@ -57,8 +95,7 @@ class VersionedTable:
 
     def history(self, last: int | None = None) -> list[Commit]:
         """All commits or only the `last` few, newest first."""
-        names = self._log.names()[::-1][:last]
-        return [Commit(**json.loads(self._log.read_text(name))) for name in names]
+        return _read_commits(self._log, last)
 
     def partitions(self) -> list[str]:
         """The partition values other than null, as sorted text."""
@@ -91,36 +128,19 @@ class VersionedTable:
         number = self.head.number + 1
         version = f"{number}-{uuid.uuid4().hex}"
         folder = f"{self._data}/version={version}"
-        balanced = rows.selectExpr(*self.fields).hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(folder)
+        rows = rows.selectExpr(*self.fields)
+        if self._rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.partitionBy(self.partition_by).parquet(folder)
 
         emptied = self._names(partitions)
         versions = {name: held for name, held in self.head.versions.items() if name not in emptied}
-        for written in Folder(self.spark, folder).names():
-            name = written.removeprefix(f"{self.partition_by}=")
+        for name in map(_value_of, Folder(self.spark, folder).names()):
             versions[name] = [*versions.get(name, []), version]
         commit = Commit(number, versions, note or {})
         self._log.publish_text(f"{number:012d}.json", json.dumps(asdict(commit)))
         self.head = commit
 
-    def unused_folders(self, keep_commits: int = 2) -> list[str]:
-        """Data folders that none of the newest commits needs, for a retention job to remove.
-
-        The table itself never deletes anything. Ask only while no change is being written.
-        """
-        used = {
-            self._folder(version, partition)
-            for commit in self.history(last=keep_commits)
-            for partition, versions in commit.versions.items()
-            for version in versions
-        }
-        stored = (
-            f"{self._data}/{version}/{partition}"
-            for version in Folder(self.spark, self._data).names()
-            for partition in Folder(self.spark, f"{self._data}/{version}").names()
-        )
-        return [folder for folder in stored if folder not in used]
-
     def _names(self, partitions: Iterable[Partition] | None) -> set[str]:
         if partitions is None:
             return set(self.head.versions)

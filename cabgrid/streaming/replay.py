@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabgrid.functions.times import to_micros
-from cabgrid.schema import FEED_SCHEMA
 from cabgrid.sources.scratch import temporary_folder
 from cabgrid.sources.tables import stream_parquet
 
@@ -28,4 +27,4 @@ def replay_feed(feed: DataFrame, start: Callable[[DataFrame], StreamingQuery], d
     with temporary_folder(spark, "inbox") as inbox:
         for after, through in pairwise([-_END_OF_TIME, *sorted(set(cuts)), _END_OF_TIME]):
             feed.where(arrival.between(after + 1, through)).write.parquet(inbox, mode="append")
-            start(stream_parquet(spark, inbox, FEED_SCHEMA, batch_bytes=None)).awaitTermination()
+            start(stream_parquet(spark, inbox, feed.schema.toDDL(), batch_bytes=None)).awaitTermination()

@@ -11,12 +11,14 @@ from cabgrid.schema import COORDINATES, TIMES, TRIP_FIELDS, report_fields
 from cabgrid.sources.reports import read_report, write_report
 from cabgrid.sources.scratch import checkpoint
 from cabgrid.sources.versioned import VersionedTable
-from cabgrid.streaming.sinks import StreamTarget, fold_batch, start
+from cabgrid.streaming.sinks import Change, StreamTarget, fold_batch, start
 
 _RECENT_FIELDS = {**{name: TRIP_FIELDS[name] for name in (*TIMES, *COORDINATES)}, "dropoff_date": "date"}
 
 
-def keep_latest_report(feed: DataFrame, target: StreamTarget, spec: ReportSpec = DEFAULT_SPEC) -> StreamingQuery:
+def keep_latest_report(
+    feed: DataFrame, target: StreamTarget, spec: ReportSpec = DEFAULT_SPEC
+) -> StreamingQuery:
     """Replace the report CSV after each batch; its delay is the time that the refresh took.
 
     The window ends at the newest dropoff and so only moves forward. A trip that has fallen behind
@@ -28,8 +30,8 @@ def keep_latest_report(feed: DataFrame, target: StreamTarget, spec: ReportSpec =
     def still_recent(kept: DataFrame) -> DataFrame:
         return kept.where(F.col("dropoff_datetime") >= time_literal(latest_window(kept, spec.minutes).start))
 
-    def merge(table: VersionedTable, arrived: DataFrame) -> tuple[DataFrame, None]:
-        return still_recent(table.read().unionByName(arrived)), None
+    def merge(table: VersionedTable, arrived: DataFrame) -> Change:
+        return Change(still_recent(table.read().unionByName(arrived)), replaces=None)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         started = read_clock(spark)
@@ -38,8 +40,8 @@ def keep_latest_report(feed: DataFrame, target: StreamTarget, spec: ReportSpec =
         routes = checkpoint(wide_report(trips, latest_window(trips, spec.minutes), spec))
         write_report(with_delay(routes, started, read_clock(spark)), f"{target.output}/report")
 
-    kept = kept_trips(feed, spec.grid).selectExpr(*TIMES, *COORDINATES, "date(dropoff_datetime) AS dropoff_date")
-    return start(spark, kept.writeStream.foreachBatch(refresh), target)
+    dated = kept_trips(feed, spec.grid).withColumn("dropoff_date", F.expr("date(dropoff_datetime)"))
+    return start(spark, dated.select(*_RECENT_FIELDS).writeStream.foreachBatch(refresh), target)
 
 
 def read_latest_report(spark: SparkSession, path: str, routes: int = 10) -> DataFrame:

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,8 @@ from cabgrid.functions.times import MINUTE, floor_to, to_micros
 from cabgrid.operators.routes import ROUTE, ROUTE_IDS, name_routes, routed_trips
 from cabgrid.operators.running import with_session_start
 from cabgrid.sources.versioned import VersionedTable
-from cabgrid.streaming.sinks import StreamTarget, fold_into, upsert
+from cabgrid.streaming.distinct import distinct_rows
+from cabgrid.streaming.sinks import Change, StreamTarget, fold_into, upsert
 
 ROUTE_BUCKETS = 8
 
@@ -26,7 +27,12 @@ def _totals(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def _bursts(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, {**_ROUTE, **_DROPOFFS, "trips": "bigint", "end_date": "date"}, "end_date")
+    fields = {**_ROUTE, **_DROPOFFS, "trips": "bigint", "end_date": "date"}
+    return VersionedTable(spark, path, fields, "end_date")
+
+
+def _dropoff_range(first: str = "dropoff_datetime", last: str = "dropoff_datetime") -> list[Column]:
+    return [F.min(first).alias("first_dropoff"), F.max(last).alias("last_dropoff")]
 
 
 def keep_route_totals(feed: DataFrame, target: StreamTarget, grid: Grid = DEFAULT_GRID) -> StreamingQuery:
@@ -37,14 +43,13 @@ def keep_route_totals(feed: DataFrame, target: StreamTarget, grid: Grid = DEFAUL
     """
     routed = routed_trips(feed, grid)
     trips = routed.selectExpr(*ROUTE_IDS, "dropoff_datetime", "false AS is_new_cab")
-    new_cabs = routed.where("medallion IS NOT NULL").select(*ROUTE_IDS, "medallion").dropDuplicates()
+    new_cabs = distinct_rows(routed.where("medallion IS NOT NULL").select(*ROUTE_IDS, "medallion"))
 
     def add_up(batch: DataFrame) -> DataFrame:
         changes = batch.groupBy(*ROUTE_IDS).agg(
             F.expr("count_if(NOT is_new_cab) AS trips"),
             F.expr("count_if(is_new_cab) AS cabs"),
-            F.expr("min(dropoff_datetime) AS first_dropoff"),
-            F.expr("max(dropoff_datetime) AS last_dropoff"),
+            *_dropoff_range(),
         )
         return name_routes(changes.withColumn("bucket", F.pmod(F.hash(*ROUTE_IDS), ROUTE_BUCKETS)))
 
@@ -68,11 +73,8 @@ def keep_route_bursts(
     """
 
     def stretches(batch: DataFrame) -> DataFrame:
-        slots = batch.groupBy(*ROUTE_IDS, floor_to("dropoff_us", gap_minutes * MINUTE).alias("slot_us")).agg(
-            F.expr("min(dropoff_datetime) AS first_dropoff"),
-            F.expr("max(dropoff_datetime) AS last_dropoff"),
-            F.expr("count(*) AS trips"),
-        )
+        slot = floor_to("dropoff_us", gap_minutes * MINUTE).alias("slot_us")
+        slots = batch.groupBy(*ROUTE_IDS, slot).agg(*_dropoff_range(), F.expr("count(*) AS trips"))
         return name_routes(slots.drop("slot_us"))
 
     routed = routed_trips(feed, grid).select(*ROUTE_IDS, "dropoff_us", "dropoff_datetime")
@@ -80,27 +82,32 @@ def keep_route_bursts(
     return fold_into(routed, _bursts(feed.sparkSession, target.output), target, stretches, merge)
 
 
-def _join_up(table: VersionedTable, stretches: DataFrame, gap_minutes: int) -> tuple[DataFrame, list[date]]:
+def _join_up(table: VersionedTable, stretches: DataFrame, gap_minutes: int) -> Change:
     """Merge new stretches with the stored bursts of those end dates that come near them."""
-    days = stretches.selectExpr("explode(array(date(first_dropoff), date(last_dropoff)))").distinct().collect()
-    reaches = table.read().groupBy("end_date").agg(
-        F.expr(f"date(min(first_dropoff) - INTERVAL {gap_minutes} MINUTES)"),
-        F.expr(f"date(max(last_dropoff) + INTERVAL {gap_minutes} MINUTES)"),
+    near = _end_dates_near(table.read(), stretches, gap_minutes) if table.exists() else []
+    spans = (
+        table.read(near)
+        .drop("end_date")
+        .unionByName(stretches)
+        .withColumns({"first_us": to_micros("first_dropoff"), "last_us": to_micros("last_dropoff")})
     )
-    near = [end for end, since, until in reaches.collect() if any(since <= day <= until for (day,) in days)]
-
-    spans = table.read(near).drop("end_date").unionByName(stretches)
-    spans = spans.withColumns({"first_us": to_micros("first_dropoff"), "last_us": to_micros("last_dropoff")})
     bursts = (
         with_session_start(spans, ROUTE, "first_us", "last_us", gap_minutes * MINUTE)
         .groupBy(*ROUTE, "session_start")
-        .agg(
-            F.expr("min(first_dropoff) AS first_dropoff"),
-            F.expr("max(last_dropoff) AS last_dropoff"),
-            F.expr("sum(trips) AS trips"),
-        )
+        .agg(*_dropoff_range("first_dropoff", "last_dropoff"), F.expr("sum(trips) AS trips"))
+    )
+    return Change(bursts.selectExpr("*", "date(last_dropoff) AS end_date"), replaces=near)
+
+
+def _end_dates_near(bursts: DataFrame, stretches: DataFrame, gap_minutes: int) -> list[date]:
+    """The end dates whose bursts reach a day of the new stretches. Only dates are fetched."""
+    dates = stretches.selectExpr("explode(array(date(first_dropoff), date(last_dropoff)))").distinct()
+    days = [day for (day,) in dates.collect()]
+    reaches = bursts.groupBy("end_date").agg(
+        F.expr(f"date(min(first_dropoff) - INTERVAL {gap_minutes} MINUTES)"),
+        F.expr(f"date(max(last_dropoff) + INTERVAL {gap_minutes} MINUTES)"),
     )
-    return bursts.selectExpr("*", "date(last_dropoff) AS end_date"), near
+    return [end for end, since, until in reaches.collect() if any(since <= day <= until for day in days)]
 
 
 def read_route_bursts(spark: SparkSession, path: str, min_trips: int = 2) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,23 @@ from cabgrid.sources.scratch import checkpoint
 from cabgrid.sources.versioned import Partition, VersionedTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that may outgrow memory. A batch uploads only its changes, and rows are not counted.
+ON_DISK_STATE = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-# From a table and a batch's changes to the rows to write and the partitions that they replace.
-Merge = Callable[[VersionedTable, DataFrame], tuple[DataFrame, Sequence[Partition] | None]]
+
+class Change(NamedTuple):
+    """Rows to write to a table, and the partitions that they replace; None stands for all."""
+
+    rows: DataFrame
+    replaces: Sequence[Partition] | None
+
+
+# From a table and the summary of a batch to the change that brings the table up to date.
+Merge = Callable[[VersionedTable, DataFrame], Change]
 
 
 @dataclass(frozen=True)
@@ -39,18 +53,21 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: StreamTarget) -
     """Start a stream. Its state is kept on disk, unless the session has chosen a store itself."""
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", target.checkpoint).trigger(**trigger)
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        return writer.start()
-    spark.conf.set(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
+    # A stream copies the session's settings when it starts, so they are needed only for that moment.
+    unset = [name for name in ON_DISK_STATE if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, ON_DISK_STATE[name])
         return writer.start()
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def append_rows(stream: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append a stream to a Parquet folder, whose log hides the files of unfinished batches."""
-    return start(stream.sparkSession, stream.writeStream.format("parquet").option("path", target.output), target)
+    writer = stream.writeStream.format("parquet").option("path", target.output)
+    return start(stream.sparkSession, writer, target)
 
 
 def fold_batch(table: VersionedTable, batch_id: int, changes: DataFrame, merge: Merge) -> None:
@@ -88,10 +105,10 @@ def upsert(**combine: str) -> Merge:
     Only the partitions that the changes fall into are read and rewritten.
     """
 
-    def merge(table: VersionedTable, changes: DataFrame) -> tuple[DataFrame, list[Partition]]:
+    def merge(table: VersionedTable, changes: DataFrame) -> Change:
         partitions = table.partitions_of(changes)
         key = [name for name in table.fields if name not in combine]
         values = [F.expr(f"{function}({name}) AS {name}") for name, function in combine.items()]
-        return table.read(partitions).unionByName(changes).groupBy(*key).agg(*values), partitions
+        return Change(table.read(partitions).unionByName(changes).groupBy(*key).agg(*values), partitions)
 
     return merge

@@ -5,32 +5,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
 from cabgrid.operators.routes import ROUTE, label_trips
-from cabgrid.schema import TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA
+from cabgrid.schema import TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA, ddl
 from cabgrid.sources.trips import parse_lines
+from cabgrid.streaming.distinct import distinct_rows
 from cabgrid.streaming.sinks import StreamTarget, append_rows
 
+_CLEAN_FIELDS = {"line_id": "bigint", **TRIP_FIELDS, **dict.fromkeys(ROUTE, "string")}
+
 
 def store_clean_trips(lines: DataFrame, target: StreamTarget, grid: Grid = DEFAULT_GRID) -> StreamingQuery:
     """Append the kept trips among raw CSV lines, with their `line_id` and cells. Needs no state."""
-    return append_rows(label_trips(parse_lines(lines), grid).selectExpr("line_id", *TRIP_COLUMNS, *ROUTE), target)
+    return append_rows(label_trips(parse_lines(lines), grid).selectExpr(*_CLEAN_FIELDS), target)
 
 
 def read_clean_trips(spark: SparkSession, path: str) -> DataFrame:
     """The table that `store_clean_trips` keeps."""
-    return spark.read.schema(f"line_id bigint, {TRIP_SCHEMA}, start_cell string, end_cell string").parquet(path)
+    return spark.read.schema(ddl(_CLEAN_FIELDS)).parquet(path)
 
 
 def store_distinct_trips(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Append each distinct trip record once.
-
-    A copy may come however late, so there is no watermark and the state has an entry per record.
-    The state compares bytes, so -0.0 and the many forms of NaN are made uniform first.
-    """
-    uniform = (
-        f"nanvl({name} + 0D, double('NaN')) AS {name}" if kind == "double" else name
-        for name, kind in TRIP_FIELDS.items()
-    )
-    return append_rows(feed.selectExpr(*uniform).dropDuplicates(), target)
+    """Append each distinct trip record once, whatever the ids and times of its messages."""
+    return append_rows(distinct_rows(feed.selectExpr(*TRIP_COLUMNS)), target)
 
 
 def read_distinct_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
 from cabgrid.functions.times import DAY
-from cabgrid.operators.routes import count_routes, rank_routes, routed_trips
+from cabgrid.operators.lateness import is_punctual
+from cabgrid.operators.routes import ROUTE_IDS, count_routes, rank_routes, routed_trips
 from cabgrid.operators.windows import DEFAULT_WINDOWS, SlidingWindows, count_window_routes, with_window_bounds
 from cabgrid.sources.versioned import VersionedTable
-from cabgrid.streaming.sinks import StreamTarget, fold_into, upsert
+from cabgrid.streaming.sinks import Change, StreamTarget, fold_into, upsert
 
 # Spark's watermark starts at 1970 and silently drops what lies before. Counted from two thousand
 # years earlier, no event time does.
@@ -45,14 +46,13 @@ def publish_window_rankings(
     clock from closing windows early, and if messages come in order of `received_at`, none is
     behind the watermark, so the result does not depend on where batches are cut.
     """
-    wait = f"{wait_minutes} minutes"
     shift = _WATERMARK_HEADROOM // windows.slide * windows.slide
-    punctual = feed.where(f"received_at BETWEEN dropoff_datetime AND dropoff_datetime + INTERVAL {wait}")
+    span = F.window("event_time", f"{windows.minutes} minutes", f"{windows.every_minutes} minutes")
     windowed = (
-        routed_trips(punctual, grid)
+        routed_trips(feed.where(is_punctual(wait_minutes)), grid)
         .withColumn("event_time", F.expr(f"timestamp_micros(dropoff_us + {shift})"))
-        .withWatermark("event_time", wait)
-        .withColumn("span", F.window("event_time", f"{windows.minutes} minutes", f"{windows.every_minutes} minutes"))
+        .withWatermark("event_time", f"{wait_minutes} minutes")
+        .withColumn("span", span)
         .where(f"pickup_us + {shift} BETWEEN unix_micros(span.start) AND unix_micros(span.end) - 1")
     )
 
@@ -60,8 +60,11 @@ def publish_window_rankings(
         counts = closed.withColumn("window_us", F.unix_micros("span.start") - shift).drop("span")
         return _with_date(with_window_bounds(rank_routes(counts, limit, per=["window_us"]), windows))
 
-    table = _rankings(feed.sparkSession, target.output)
-    return fold_into(count_routes(windowed, per=["span"]), table, target, rank, lambda _, ranks: (ranks, []))
+    def append(table: VersionedTable, ranks: DataFrame) -> Change:
+        return Change(ranks, replaces=[])
+
+    counts = count_routes(windowed, per=["span"])
+    return fold_into(counts, _rankings(feed.sparkSession, target.output), target, rank, append)
 
 
 def read_window_rankings(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +73,10 @@ def read_window_rankings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def keep_window_counts(
-    feed: DataFrame, target: StreamTarget, grid: Grid = DEFAULT_GRID, windows: SlidingWindows = DEFAULT_WINDOWS
+    feed: DataFrame,
+    target: StreamTarget,
+    grid: Grid = DEFAULT_GRID,
+    windows: SlidingWindows = DEFAULT_WINDOWS,
 ) -> StreamingQuery:
     """Keep the trips per window and route current, however late they arrive.
 
@@ -80,7 +86,7 @@ def keep_window_counts(
     def count(batch: DataFrame) -> DataFrame:
         return _with_date(count_window_routes(batch, windows))
 
-    routed = routed_trips(feed, grid).select("start_id", "end_id", "pickup_us", "dropoff_us", "dropoff_datetime")
+    routed = routed_trips(feed, grid).select(*ROUTE_IDS, "pickup_us", "dropoff_us", "dropoff_datetime")
     return fold_into(routed, _counts(feed.sparkSession, target.output), target, count, upsert(trips="sum"))
 
 

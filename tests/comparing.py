@@ -26,6 +26,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Exact columns decide the order first, so that rounding in sums cannot change it."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -34,7 +38,7 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order; doubles may differ by rounding."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
@@ -51,5 +55,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if not same.all():
             row = int(same.argmin())
             raise AssertionError(
-                f"{field.name} differs: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+                f"{field.name} differs: {actual.take([row]).to_pylist()} "
+                f"instead of {expected.take([row]).to_pylist()}"
             )

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cabgrid.functions.cells import DEFAULT_GRID as GRID
-from cabgrid.schema import BOX_FIELDS, COORDINATES, FEED_FIELDS, LINE_FIELDS, TRIP_COLUMNS, TRIP_FIELDS
+from cabgrid.schema import BOX_FIELDS, COORDINATES, FEED_FIELDS, LINE_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, ddl
 
 NOON = datetime(2023, 5, 10, 12)
 # New York's clocks skipped the hour that begins two hours after this.
@@ -94,7 +94,7 @@ def arrow_table(rows: list[dict], name: str = "trips") -> pa.Table:
 
 def frame(spark: SparkSession, rows: list[dict], name: str = "trips") -> DataFrame:
     """Rows as a DataFrame with the schema of the named table."""
-    return spark.createDataFrame(arrow_table(rows, name), ", ".join(map(" ".join, TABLE_FIELDS[name].items())))
+    return spark.createDataFrame(arrow_table(rows, name), ddl(TABLE_FIELDS[name]))
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -147,7 +147,7 @@ def _awkward_trip(dice: random.Random) -> dict:
         hack_license="hot" if dice.random() < 1 / 3 else f"licence{dice.randrange(150)}",
         pickup_datetime=dropoff - timedelta(seconds=seconds),
         dropoff_datetime=dropoff,
-        trip_time_in_secs=dice.choice((int(seconds),) * 5 + (int(seconds) + 60, int(seconds) - 61, 2**31 - 1)),
+        trip_time_in_secs=dice.choice([int(seconds)] * 5 + [int(seconds) + 60, int(seconds) - 61, 2**31 - 1]),
         payment_type=dice.choice(("CRD", "CSH")),
         fare_amount=fare,
         total_amount=fare + 1,
@@ -173,19 +173,25 @@ def _awkward_message(dice: random.Random, number: int, trips: list[dict]) -> dic
     return {"message_id": number, "received_at": (record["dropoff_datetime"] or SHORT_NIGHT) + lag, **record}
 
 
+def _as_filed(value):
+    """Depot files hold neither fractions of a second nor infinity."""
+    if isinstance(value, datetime):
+        return value.replace(microsecond=0)
+    return None if value == math.inf else value
+
+
 def _awkward_line(dice: random.Random, number: int) -> dict:
-    record = {
-        name: value.replace(microsecond=0) if isinstance(value, datetime) else None if value == math.inf else value
-        for name, value in _awkward_trip(dice).items()
-    }
+    record = {name: _as_filed(value) for name, value in _awkward_trip(dice).items()}
     file = dice.choice(("big.csv", "big.csv", "small.csv", "tidy.csv", f"single{number}.csv"))
     if file != "tidy.csv" and dice.random() < 0.2:
-        junk = ("x", "12..5", "$7", "2023-02-30 10:00:00", "2023-03-12", "2023-03-12 24:00:00", "2147483648", "1.5")
+        bad_times = ("2023-02-30 10:00:00", "2023-03-12", "2023-03-12 24:00:00")
+        junk = ("x", "12..5", "$7", *bad_times, "2147483648", "1.5")
         record[dice.choice(TRIP_COLUMNS)] = dice.choice(junk + ("+7", "1e3", "9" * 20))
     line = csv_line(record, dice.choice((csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL)))
     if file != "tidy.csv" and dice.random() < 0.2:
         plain = line.replace('"', "")
-        line = dice.choice(("", "  ", ",".join(TRIP_COLUMNS), "# note", line + ",extra", line + ",", plain[:60], plain.replace(",", ";")))
+        misshapen = (line + ",extra", line + ",", plain[:60], plain.replace(",", ";"))
+        line = dice.choice(("", "  ", ",".join(TRIP_COLUMNS), "# note", *misshapen))
     return {"line_id": number, "source_file": file, "line": line}
 
 
@@ -203,7 +209,12 @@ def _awkward_run(dice: random.Random, number: int) -> dict:
 def _awkward_box(dice: random.Random, number: int) -> dict:
     longitude, latitude = centre(dice.choice(_CELLS))
     west, east, south, north = dice.choices((0, 0.0001, 0.00005, 0.01, 0.05, -0.01), k=4)
-    box = {"west": longitude - west, "east": longitude + east, "south": latitude - south, "north": latitude + north}
+    box = {
+        "west": longitude - west,
+        "east": longitude + east,
+        "south": latitude - south,
+        "north": latitude + north,
+    }
     if dice.random() < 0.25:
         box[dice.choice(list(box))] = dice.choice((None, math.nan, math.inf, -math.inf))
     return {"box_id": number, "district": dice.choice(("Östen", "ÖSTEN ", "Quay", " quay", "", None)), **box}
@@ -212,7 +223,8 @@ def _awkward_box(dice: random.Random, number: int) -> dict:
 def _awkward_report(dice: random.Random) -> str:
     times = ("2023-03-12 02:30:00", "2023-03-12 02:30:00.0", "2023-03-12 02:31:00.125") * 3
     start, end = dice.choices(times + ("2023-02-30 02:30:00.0", " 2023-03-12 02:30:00"), k=2)
-    points = dice.choices(("40.7 -74.0", "40.8 -73.9", "40.8 -73.9 ", "", "null"), k=dice.choice((0, 2, 2, 7, 20)))
+    texts = ("40.7 -74.0", "40.8 -73.9", "40.8 -73.9 ", "", "null")
+    points = dice.choices(texts, k=dice.choice((0, 2, 2, 7, 20)))
     padding = [",".join(["NULL"] * (20 - len(points)))] if len(points) < 20 else []
     delay = dice.choice(("7",) * 8 + ("-1", "", "1.5", "9" * 20, "7|7"))
     return dice.choice("|,").join([start, end, *points, *padding, delay])

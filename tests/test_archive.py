@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabgrid import TripArchive
 from cabgrid.jobs.daily_counts import DailyRouteCounts
@@ -55,7 +56,8 @@ def test_a_report_reads_only_the_days_of_its_window(spark, tmp_path):
     archive = TripArchive(spark, str(tmp_path))
     faulty = [trip(dropoff=day * DAY, total_amount=0.0) for day in (30, 31, 32, 33)]
     near_midnight = [trip(pickup=700, dropoff=710), trip(pickup=715, dropoff=725)]
-    archive.store(frame(spark, [trip(pickup=-DAY, dropoff=10 - DAY), *near_midnight, *faulty, trip(dropoff_datetime=None)]))
+    others = [trip(pickup=-DAY, dropoff=10 - DAY), trip(dropoff_datetime=None)]
+    archive.store(frame(spark, near_midnight + faulty + others))
 
     window = archive.latest_window()
     assert window == ReportWindow(at(695), at(725))
@@ -76,13 +78,19 @@ def test_a_merge_rewrites_only_the_touched_dates_and_may_be_repeated(spark, arch
     assert archive.table.read(["2023-05-15"]).inputFiles() == quiet_files
 
 
+def test_a_merge_is_exact_even_if_all_identities_hash_alike(spark, archive, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.length("hack_license"))
+    assert sorted(archive.merge_feed(frame(spark, FEED, "trip_feed"))) == TOUCHED
+    assert held(archive) == MERGED
+
+
 def test_an_older_message_never_replaces_a_newer_one(spark, archive):
     for part in (FEED[1:], FEED[:1]):
         archive.merge_feed(frame(spark, part, "trip_feed"))
     assert held(archive) == MERGED
 
 
-def test_a_stopped_merge_leaves_the_archive_as_it_was_and_a_rerun_completes_it(spark, archive, tmp_path, monkeypatch):
+def test_a_stopped_merge_changes_nothing_and_a_rerun_completes_it(spark, archive, tmp_path, monkeypatch):
     def stop(*args):
         raise InterruptedError
 
@@ -103,7 +111,8 @@ def test_daily_counts_follow_one_feed_after_another(spark, archive, tmp_path):
     quiet_files = counts.table.read(["2023-05-15"]).inputFiles()
 
     def stored():
-        return sorted(counts.read().selectExpr("day(dropoff_date)", "start_cell", "trips", "change").collect())
+        rows = counts.read().selectExpr("day(dropoff_date)", "start_cell", "trips", "change")
+        return sorted(rows.collect())
 
     feed = frame(spark, FEED, "trip_feed")
     after_feed = [(10, "10.10", 2, -1), (10, "7.7", 0, -1), (11, "10.10", 1, 1), (15, "10.10", 1, 0)]

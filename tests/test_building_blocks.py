@@ -38,7 +38,10 @@ def test_a_long_span_keeps_its_session_open(spark):
 def test_order_statistics_are_exact_whether_or_not_a_band_must_be_searched(spark, bands):
     dice = random.Random(3)
     rows = [
-        (dice.choice((0, 0, dice.randrange(40))), dice.choice((None, 0.0, -0.0, 7.5, 1e300, dice.uniform(-50, 50), dice.random())))
+        (
+            dice.choice((0, 0, dice.randrange(40))),
+            dice.choice((None, 0.0, -0.0, 7.5, 1e300, dice.uniform(-50, 50), dice.random())),
+        )
         for _ in range(900)
     ]
     rows += [(100, None), (101, 4.0), *((102, 1 + step * 1e-12) for step in range(9))]
@@ -54,4 +57,4 @@ def test_order_statistics_are_exact_whether_or_not_a_band_must_be_searched(spark
     for key, n, records, *found in result:
         values = sorted(value for value in groups[key] if value is not None)
         assert (n, records) == (len(values), len(groups[key]))
-        assert found == [values[position] if values else None for position in (0, n // 3, (n - 1) // 2, n - 1)]
+        assert found == [values[at] if values else None for at in (0, n // 3, (n - 1) // 2, n - 1)]

@@ -19,7 +19,8 @@ def replayed(trips: list[tuple[str, dict]], minutes: int, limit: int) -> list[tu
             times = record["pickup_datetime"], record["dropoff_datetime"]
             if end - timedelta(minutes=minutes) <= min(times) and max(times) <= end:
                 dropoffs[route].append(times[1])
-        ranked = sorted(dropoffs, key=lambda route: (-len(dropoffs[route]), end - max(dropoffs[route]), route))
+        standings = {route: (-len(times), end - max(times), route) for route, times in dropoffs.items()}
+        ranked = sorted(standings, key=standings.get)
         text = ",".join(f"{route}>9.9" for route in ranked[:limit])
         if not log or log[-1][1] != text:
             log.append((end, text))

@@ -9,7 +9,12 @@ from cabgrid.plans.catalog import all_queries
 from cabgrid.streaming.report import read_latest_report
 from tests.made_up import at, csv_line, message, trip, write_tables
 
-TRIPS = [trip("1.1", "2.2"), trip("1.1", "2.2", medallion="other"), trip("3.3", "4.4"), trip(total_amount=0.0)]
+TRIPS = [
+    trip("1.1", "2.2"),
+    trip("1.1", "2.2", medallion="other"),
+    trip("3.3", "4.4"),
+    trip(total_amount=0.0),
+]
 
 
 @pytest.fixture
@@ -31,8 +36,10 @@ def text_in(folder) -> str:
 
 
 def test_report_with_its_own_clock_window_and_grid(run, tmp_path):
-    run("report --input ~/csv --output ~/out --live --clock 2023-05-10T12:15 --minutes 15 --routes 2 --grid-size 2")
-    assert text_in(tmp_path / "out" / "text").startswith("2023-05-10 12:00:00.0|2023-05-10 12:15:00.0|1.1|2.2|NULL|NULL|")
+    settings = "--live --clock 2023-05-10T12:15 --minutes 15 --routes 2 --grid-size 2"
+    run(f"report --input ~/csv --output ~/out {settings}")
+    line = text_in(tmp_path / "out" / "text")
+    assert line.startswith("2023-05-10 12:00:00.0|2023-05-10 12:15:00.0|1.1|2.2|NULL|NULL|")
 
 
 def test_exports_history_and_cleaning(run, tmp_path):
@@ -46,12 +53,18 @@ def test_exports_history_and_cleaning(run, tmp_path):
     assert pq.read_table(tmp_path / "sorted" / "status=quarantine")["reasons"].to_pylist() == ["total"]
 
 
-def test_load_merge_and_export_from_the_archive(spark, run, tmp_path):
+def test_load_merge_and_export_from_the_archive(spark, run, tmp_path, capsys):
     run("load --input ~/csv --archive ~/archive")
     run("merge-feed --feed ~/trip_feed.parquet --archive ~/archive --counts ~/counts")
     run("export-routes --input ~/archive --format archive --output ~/routes --routes 1")
     assert text_in(tmp_path / "routes") == "1,1.1,2.2,3\n"
-    assert max(DailyRouteCounts(spark, str(tmp_path / "counts")).read().select("trips", "change").collect()) == (3, 1)
+    counts = DailyRouteCounts(spark, str(tmp_path / "counts")).read()
+    assert max(counts.select("trips", "change").collect()) == (3, 1)
+
+    capsys.readouterr()
+    run("unused-folders --table ~/archive --keep 1")
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert "version=1-" in superseded
 
 
 def test_a_stream_over_arriving_csv_files(spark, run, tmp_path):

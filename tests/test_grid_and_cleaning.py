@@ -36,7 +36,9 @@ def test_default_grid_covers_the_published_square():
     assert (GRID.south, GRID.north) == (40.129716015450946, 41.47718277793747)
 
 
-@pytest.mark.parametrize("settings", [{"size": 0}, {"size": 1000}, {"cell_width": 0}, {"cell_height": math.nan}])
+@pytest.mark.parametrize(
+    "settings", [{"size": 0}, {"size": 1000}, {"cell_width": 0}, {"cell_height": math.nan}]
+)
 def test_impossible_grids_are_refused(settings):
     with pytest.raises(ValueError):
         Grid(**settings)

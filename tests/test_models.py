@@ -60,7 +60,8 @@ def test_fares_are_estimated_far_better_than_by_the_median(spark, sample_dir, ke
     gap = (kept.total_amount - kept[list(CHARGES)].sum(axis=1, skipna=False)).abs()
     sound = (gap <= 0.005) & (kept.fare_amount > 0)
     result = predictions.fare_estimate_model(spark, sample_dir).toPandas()
-    assert (result.is_sound.sum(), (~result.is_sound).sum()) == ((sound & ~kept.training).sum(), (~sound).sum())
+    assert result.is_sound.sum() == (sound & ~kept.training).sum()
+    assert (~result.is_sound).sum() == (~sound).sum()
     checked = result[result.is_sound]
     baseline = (checked.fare_amount - kept.fare_amount[sound & kept.training].median()).abs().median()
     assert (checked.fare_amount - checked.estimated_fare).abs().median() < 0.1 * baseline
@@ -73,7 +74,7 @@ def test_the_tariff_is_found_despite_huge_fares_that_add_up(spark):
         miles, minutes = dice.uniform(3, 12), dice.uniform(5, 60)
         fare = 1e6 if number % 25 == 0 else 3 + 2 * miles + 0.5 * minutes
         rows.append(trip(dropoff=minutes, trip_distance=miles, fare_amount=fare, total_amount=fare + 1))
-    unpriced = [trip(fare_amount=fare, total_amount=total) for fare, total in ((None, 5.0), (900.0, math.nan))]
+    unpriced = [trip(fare_amount=None, total_amount=5.0), trip(fare_amount=900.0, total_amount=math.nan)]
     estimates = FareModel.fit(routed(spark, rows)).predict(routed(spark, unpriced)).collect()
     assert [row.estimated_fare for row in estimates] == pytest.approx([18, 18], abs=0.1)
 
@@ -100,21 +101,26 @@ def test_unknown_cells_get_the_destinations_of_the_area_around_them(spark):
 
 def test_demand_is_forecast_better_than_by_repeating_the_day_before(spark, sample_dir, kept):
     hourly = kept.groupby(["start_cell", "end_cell", kept.dropoff_datetime.dt.floor("h")]).size().to_dict()
-    history = kept[kept.dropoff_datetime.dt.date < FORECAST_DAY].groupby(["start_cell", "end_cell"]).dropoff_datetime
-    ranked = history.agg(["size", "max"]).sort_values(["size", "max", "start_cell", "end_cell"], ascending=[False, False, True, True])
+    history = kept[kept.dropoff_datetime.dt.date < FORECAST_DAY]
+    totals = history.groupby(["start_cell", "end_cell"]).dropoff_datetime.agg(["size", "max"])
+    ranked = totals.sort_values(
+        ["size", "max", "start_cell", "end_cell"], ascending=[False, False, True, True]
+    )
 
     result = predictions.route_demand_forecast(spark, sample_dir).collect()
     assert len(result) == len({row[:3] for row in result}) == 2400
     assert {row[:2] for row in result} == set(ranked.index[:100])
     assert all(row.actual_trips == hourly.get(row[:3], 0) and row.forecast_trips >= 0 for row in result)
-    repeated = sum((row.actual_trips - hourly.get((*row[:2], row.hour_start - timedelta(days=1)), 0)) ** 2 for row in result)
+    day_before = [hourly.get((*row[:2], row.hour_start - timedelta(days=1)), 0) for row in result]
+    repeated = sum((row.actual_trips - trips) ** 2 for row, trips in zip(result, day_before))
     assert sum((row.actual_trips - row.forecast_trips) ** 2 for row in result) < 0.75 * repeated
 
 
 def test_a_steady_route_is_forecast_as_it_was_whatever_the_day_brings(spark):
     steady = [trip(pickup=-day * DAY, dropoff=10 - day * DAY) for day in range(1, 8) for _ in range(3)]
     surprises = [trip(), trip("1.1", "2.2"), *[trip(pickup=60, dropoff=70)] * 50, trip(dropoff=DAY)]
-    hours = forecast_route_demand(routed(spark, steady + surprises), date(2023, 5, 10)).orderBy("hour_start").collect()
+    forecast = forecast_route_demand(routed(spark, steady + surprises), date(2023, 5, 10))
+    hours = forecast.orderBy("hour_start").collect()
     assert [row.forecast_trips for row in hours] == pytest.approx([0] * 12 + [3] + [0] * 11)
     assert [row.actual_trips for row in hours] == [0] * 12 + [1, 50] + [0] * 10
 
@@ -125,14 +131,16 @@ def test_centres_are_tight_settled_and_truly_described(spark, request, tables):
     cell = (GRID.cell_width, GRID.cell_height)
     points = kept_in(data_dir)[["pickup_longitude", "pickup_latitude"]].to_numpy() / cell
     result = predictions.pickup_clusters(spark, data_dir).orderBy("cluster_id").toPandas()
-    distances = ((points[:, None] - result[["centre_longitude", "centre_latitude"]].to_numpy() / cell) ** 2).sum(axis=2)
+    centres = result[["centre_longitude", "centre_latitude"]].to_numpy() / cell
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     owners, errors = distances.argmin(axis=1), distances.min(axis=1)
 
     assert list(result.cluster_id) == list(range(1, 21))
     assert list(result.pickups) == list(np.bincount(owners, minlength=20))
     assert list(result.squared_error) == pytest.approx(np.bincount(owners, errors, 20), abs=1e-6)
     assert errors.sum() < 0.05 * points.var(axis=0).sum() * len(points)
-    assert sum(points[owners == owner].var(axis=0).sum() * (owners == owner).sum() for owner in set(owners)) > 0.98 * errors.sum()
+    clusters = [points[owners == owner] for owner in set(owners)]
+    assert sum(cluster.var(axis=0).sum() * len(cluster) for cluster in clusters) > 0.98 * errors.sum()
 
 
 @pytest.mark.parametrize(("points", "centres"), [(1, 1), (3, 3), (20, 20), (45, 20)])
@@ -145,7 +153,8 @@ def test_points_within_one_cell_still_get_their_own_centres(spark, points, centr
 
 def test_planted_faults_stand_out_under_the_right_signal(spark, sample_dir):
     model = AnomalyModel.fit(load_routed(spark, sample_dir))
-    assert 0.002 < model.score(load_routed(spark, sample_dir)).agg(F.avg(F.col("is_anomaly").cast("int"))).first()[0] < 0.04
+    flagged_share = model.score(load_routed(spark, sample_dir)).selectExpr("avg(int(is_anomaly))").first()[0]
+    assert 0.002 < flagged_share < 0.04
 
     # Faults made up for the test, each too mild for the fixed plausibility rules.
     faults = {
@@ -155,16 +164,20 @@ def test_planted_faults_stand_out_under_the_right_signal(spark, sample_dir):
     }
     trips = load_trips(spark, sample_dir).where("trip_distance BETWEEN 2 AND 10")
     for signal, changes in faults.items():
-        scored = model.score(routed_trips(trips.withColumns({name: F.expr(sql) for name, sql in changes.items()})))
+        faulty = trips.withColumns({name: F.expr(sql) for name, sql in changes.items()})
+        scored = model.score(routed_trips(faulty))
         assert scored.selectExpr(f"avg(int(is_anomaly AND main_signal = '{signal}'))").first()[0] > 0.9
 
 
 @pytest.mark.parametrize(
     ("query", "column"),
-    [(predictions.trip_duration_model, "predicted_seconds"), (predictions.fare_estimate_model, "estimated_fare")],
+    [
+        (predictions.trip_duration_model, "predicted_seconds"),
+        (predictions.fare_estimate_model, "estimated_fare"),
+    ],
 )
 @pytest.mark.parametrize("training_end", [SHORT_NIGHT, SHORT_NIGHT.replace(year=1900)], ids=["odd", "none"])
-def test_predictions_are_finite_whatever_there_was_to_learn_from(spark, awkward_dir, query, column, training_end):
+def test_predictions_are_finite_whatever_was_learnt(spark, awkward_dir, query, column, training_end):
     values = query(spark, awkward_dir, training_end).toPandas()[column]
     assert len(values) > 100 and np.isfinite(values).all() and (values >= 0).all()
 

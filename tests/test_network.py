@@ -33,7 +33,8 @@ def solved_pagerank(counts: dict[tuple[str, str], int]) -> dict[str, float]:
     for (start, end), trips in counts.items():
         moves[index[end], index[start]] = trips
     moves[:, moves.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves / moves.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    jumps = np.full(len(index), 0.15 / len(index))
+    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves / moves.sum(axis=0), jumps)
     return dict(zip(index, scores))
 
 
@@ -47,8 +48,10 @@ def test_pagerank_is_within_one_percent_of_the_solved_system(spark, request, tab
 
 def test_pagerank_copes_with_chains_traps_and_dead_ends(spark):
     chain = [(f"{east}.1", f"{east + 1}.1") for east in range(1, 30)]
-    routes = [*chain, ("30.1", "29.1"), ("5.5", "5.5"), *((f"{east}.7", "5.5") for east in range(1, 20)), ("3.1", "9.9")]
-    assert dict(rank_cells(routed(spark, routes)).collect()) == pytest.approx(solved_pagerank(Counter(routes)), rel=0.01)
+    into_a_trap = [(f"{east}.7", "5.5") for east in range(1, 20)]
+    routes = [*chain, ("30.1", "29.1"), ("5.5", "5.5"), *into_a_trap, ("3.1", "9.9")]
+    scores = dict(rank_cells(routed(spark, routes)).collect())
+    assert scores == pytest.approx(solved_pagerank(Counter(routes)), rel=0.01)
 
 
 def test_components_span_long_shuffled_chains(spark):
@@ -65,9 +68,11 @@ def test_components_span_long_shuffled_chains(spark):
 
 
 def test_paths_prefer_less_time_and_then_fewer_legs(spark):
-    links = [*((node, node + 1, 1) for node in range(12)), (0, 12, 13), (0, 3, 3), (5, 5, 1), (6, 0, 1), (99, 0, 1)]
+    chain = [(node, node + 1, 1) for node in range(12)]
+    links = [*chain, (0, 12, 13), (0, 3, 3), (5, 5, 1), (6, 0, 1), (99, 0, 1)]
     paths = shortest_paths(
-        spark.createDataFrame(links, "source int, target int, weight long"), spark.createDataFrame([(0,)], "node int")
+        spark.createDataFrame(links, "source int, target int, weight long"),
+        spark.createDataFrame([(0,)], "node int"),
     )
     assert sorted(paths.collect()) == [(node, node, node if node < 3 else node - 2) for node in range(13)]
 
@@ -82,7 +87,8 @@ def test_communities_recover_planted_groups(spark):
     inside = [route for group in groups for route in permutations(group, 2)]
     bridges = [(one[0], other[1]) for one, other in zip(groups, groups[1:])]
     found = find_communities(routed(spark, [*inside, *bridges, ("7.7", "7.7")])).collect()
-    assert {row.cell: row.community for row in found} == {"7.7": "7.7"} | {cell: group[0] for group in groups for cell in group}
+    planted = {cell: group[0] for group in groups for cell in group}
+    assert {row.cell: row.community for row in found} == {"7.7": "7.7", **planted}
 
 
 def test_the_fleets_communities_hold_more_trips_than_chance_and_say_so_truly(spark, sample_dir):
@@ -96,8 +102,9 @@ def test_the_fleets_communities_hold_more_trips_than_chance_and_say_so_truly(spa
 
     total = ends.total()
     assert len(found) == len(community) and sum(row.trip_ends for row in found) == total
-    assert all(row.inside_share == pytest.approx(inside[row.community] / ends[row.community]) for row in found)
-    assert sum(inside[name] / total - (ends[name] / total) ** 2 for name in ends) > 0.3
+    for row in found:
+        assert row.inside_share == pytest.approx(inside[row.community] / ends[row.community])
+    assert sum(inside[name] / total - (ends[name] / total) ** 2 for name in ends) > 0.37
 
 
 @pytest.mark.parametrize("query", [network.cell_pagerank, network.route_communities])

@@ -5,20 +5,33 @@ import pytest
 from cabgrid.operators.joins import BROADCAST_LIMIT_SETTING
 from cabgrid.plans.catalog import all_queries, has_sql, sql_of
 from tests.comparing import assert_same_rows, run_sql
+from tests.plan_reading import plan_text
 
 QUERIES = all_queries()
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_query_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, run_sql(data_dir, sql_of(name)))
+    plan = plan_text(result)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 
 @pytest.mark.parametrize(
     "name",
-    ["report_history_job", "trips_with_map_boxes", "route_fare_outliers", "merge_trip_feed", "fastest_paths_from_hub"],
+    [
+        "report_history_job",
+        "trips_with_map_boxes",
+        "route_fare_outliers",
+        "merge_trip_feed",
+        "feed_corrections",
+        "top_routes_change_log",
+        "fastest_paths_from_hub",
+    ],
 )
 def test_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, configure, awkward_dir, name):
     configure(BROADCAST_LIMIT_SETTING, "0")

@@ -48,7 +48,9 @@ def test_ties_go_to_the_newest_dropoff_and_then_to_the_names_as_text(spark):
 
 def test_point_routes_are_told_apart_within_a_cell(spark):
     def from_point(longitude):
-        return trip(pickup_longitude=longitude, pickup_latitude=40.7, dropoff_longitude=-73.96, dropoff_latitude=40.76)
+        return trip(
+            pickup_longitude=longitude, pickup_latitude=40.7, dropoff_longitude=-73.96, dropoff_latitude=40.76
+        )
 
     trips = frame(spark, [from_point(-74.0), from_point(-74.00001)])
     assert len(listed(top_routes_report(trips))) == 1
@@ -70,13 +72,17 @@ def test_times_with_a_zone_are_read_on_the_sessions_wall_clock(spark):
     assert top_routes_report(zoned).collect() == top_routes_report(trips).collect()
 
 
-@pytest.mark.parametrize(("started", "finished", "delay"), [(0.9, 1.1, 1), (0.1, 0.9, 0), (0, 75, 75), (60, 0, 0)])
+@pytest.mark.parametrize(
+    ("started", "finished", "delay"), [(0.9, 1.1, 1), (0.1, 0.9, 0), (0, 75, 75), (60, 0, 0)]
+)
 def test_the_delay_is_in_whole_seconds_and_never_negative(spark, started, finished, delay):
     assert with_delay(spark.range(1), at(started / 60), at(finished / 60)).first().delay_in_sec == delay
 
 
 @pytest.mark.parametrize(("listable", "read_again"), [(10, ["b", "c"]), (2, ["a", "b", "c"])])
-def test_only_files_that_reach_into_the_window_are_read_again(spark, tmp_path, monkeypatch, listable, read_again):
+def test_only_files_that_reach_into_the_window_are_read_again(
+    spark, tmp_path, monkeypatch, listable, read_again
+):
     monkeypatch.setattr(report_module, "MAX_LISTED_FILES", listable)
     for name, dropoff in (("a", 69), ("b", 70), ("c", 100)):
         (tmp_path / f"depot {name}.csv").write_text(csv_line(trip(dropoff=dropoff, medallion=name)))

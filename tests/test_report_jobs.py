@@ -61,13 +61,15 @@ def test_a_rerun_after_a_stop_leaves_one_of_each(spark, job, monkeypatch):
         run_report(spark, job)
     run_report(spark, job)
     run_report(spark, job)
-    assert [len(lines_in(path)) for path in (job.output.audit, job.output.text, job.output.report)] == [1, 1, 2]
+    folders = (job.output.audit, job.output.text, job.output.report)
+    assert [len(lines_in(folder)) for folder in folders] == [1, 1, 2]
 
 
 def test_appending_keeps_earlier_reports(spark, job):
     for minute in (10, 20):
         run_report(spark, replace(job, live=True, clock=at(minute), append=True))
-    assert sorted(row.dropoff_datetime for row in read_report(spark, job.output.report).collect()) == [at(10), at(20)]
+    stored = read_report(spark, job.output.report).collect()
+    assert sorted(row.dropoff_datetime for row in stored) == [at(10), at(20)]
 
 
 def test_a_live_run_takes_both_ends_from_one_reading_of_the_present(spark, job):
@@ -90,7 +92,9 @@ def test_typed_input_gives_the_same_report(spark, job, tmp_path, input_format):
     assert typed.first()[:-1] == run_report(spark, job).first()[:-1]
 
 
-@pytest.mark.parametrize("settings", [{"clock": at(0)}, {"live": True, "clock": at(0).replace(tzinfo=timezone.utc)}])
+@pytest.mark.parametrize(
+    "settings", [{"clock": at(0)}, {"live": True, "clock": at(0).replace(tzinfo=timezone.utc)}]
+)
 def test_contradictory_settings_are_refused(job, settings):
     with pytest.raises(ValueError):
         replace(job, **settings)
@@ -99,7 +103,10 @@ def test_contradictory_settings_are_refused(job, settings):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(reports.frequent_routes_job, "wide_report_coord"), (reports.frequent_cell_routes_job, "wide_report_cell")],
+    [
+        (reports.frequent_routes_job, "wide_report_coord"),
+        (reports.frequent_cell_routes_job, "wide_report_cell"),
+    ],
 )
 def test_jobs_on_raw_lines_match_sql_but_for_their_delay(spark, request, tables, query, statement):
     data_dir = request.getfixturevalue(tables)
@@ -108,7 +115,8 @@ def test_jobs_on_raw_lines_match_sql_but_for_their_delay(spark, request, tables,
 
 
 def test_the_live_job_on_raw_lines_matches_sql_but_for_its_delay(spark, sample_dir):
-    at_clock = sql_of("wide_report_coord").replace(sql_of("newest_dropoff"), f"TIMESTAMP '{reports.LINES_CLOCK}'")
+    clock = f"TIMESTAMP '{reports.LINES_CLOCK}'"
+    at_clock = sql_of("wide_report_coord").replace(sql_of("newest_dropoff"), clock)
     sql = f"WITH trips AS MATERIALIZED ({sql_of('line_trips')}) SELECT * FROM ({at_clock})"
     report = reports.frequent_routes_live_job(spark, sample_dir)
     assert report.first().start_cell_id_10
@@ -123,8 +131,9 @@ def test_old_reports_survive_the_conversion_to_csv(spark, request, tables):
 
 
 def test_the_history_gains_only_the_runs_that_it_lacks(spark, tmp_path):
+    started = "2023-05-10 12:00:00.900"
     runs = [
-        {"run_id": number, "job_start_time": "2023-05-10 12:00:00.900", "clock_time": at(minute), "live_flag": flag}
+        {"run_id": number, "job_start_time": started, "clock_time": at(minute), "live_flag": flag}
         for number, (minute, flag) in enumerate([(15, "N"), (15, "Y"), (5, "N"), (25, "y")])
     ]
     path, trips = tmp_path / "history", frame(spark, TRIPS)
@@ -134,7 +143,8 @@ def test_the_history_gains_only_the_runs_that_it_lacks(spark, tmp_path):
         history = extend_history(frame(spark, runs, "report_runs"), trips, str(path))
 
     assert earlier_files < set(path.glob("part-*"))
-    assert history.orderBy("run_id").select("dropoff_datetime", "start_cell_id_2", "delay_in_sec").collect() == [
+    rows = history.orderBy("run_id").select("dropoff_datetime", "start_cell_id_2", "delay_in_sec")
+    assert rows.collect() == [
         (at(10), None, 900),
         (at(15), None, 900),
         (None, None, 300),

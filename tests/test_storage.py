@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from cabgrid.sources.scratch import checkpoint, shared_folder, temporary_table
-from cabgrid.sources.versioned import VersionedTable
+from cabgrid.sources.versioned import VersionedTable, unused_folders
 
 
 @pytest.fixture
@@ -51,13 +51,14 @@ def test_the_second_of_two_writers_fails_and_changes_nothing(open_table, rows):
     assert texts(open_table().read()) == "a"
 
 
-def test_only_folders_that_recent_commits_do_not_need_are_reported_unused(open_table, rows):
+def test_only_folders_that_recent_commits_do_not_need_are_reported_unused(spark, tmp_path, open_table, rows):
     table = open_table()
     table.append(rows((1, "a"), (2, "b")))
     (replaced,) = {Path(urlparse(file).path).parent for file in table.read([1]).inputFiles()}
     table.replace(rows((1, "c")), [1])
-    assert table.unused_folders(keep_commits=2) == []
-    assert table.unused_folders(keep_commits=1) == [str(replaced)]
+    (tmp_path / "data" / "version=3-unfinished" / "day=1").mkdir(parents=True)
+    assert unused_folders(spark, str(tmp_path), keep_commits=2) == []
+    assert unused_folders(spark, str(tmp_path), keep_commits=1) == [str(replaced)]
 
 
 def test_working_data_lies_in_the_sessions_checkpoint_folder(spark):

@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
+import math
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -72,7 +73,8 @@ def punctual(number: int, pickup: float, dropoff: float, start: str = "1.1") ->
 
 @pytest.mark.parametrize("name", JOBS)
 def test_three_deliveries_with_a_repeated_batch_give_the_batch_result(spark, tmp_path, awkward_dir, name):
-    table = pq.read_table(f"{awkward_dir}/{'trip_lines' if name == 'stream_clean_trips' else 'trip_feed'}.parquet")
+    source = "trip_lines" if name == "stream_clean_trips" else "trip_feed"
+    table = pq.read_table(f"{awkward_dir}/{source}.parquet")
     if name == "stream_top_routes":
         table = table.sort_by("received_at")
     third = table.num_rows // 3 + 1
@@ -110,6 +112,16 @@ def test_a_batch_that_fails_before_its_commit_is_counted_once(spark, tmp_path, m
     assert stream.result().collect() == [("1.1", "2.2", 3, 2, at(5), at(7))]
 
 
+def test_copies_are_merged_before_they_reach_the_state(spark, tmp_path):
+    stream = Harness(spark, tmp_path, "stream_distinct_trips")
+    tips = (0.0, -0.0, math.nan, -math.nan, None)
+    stream.deliver([message(number, 11, trip(tip_amount=tip)) for number, tip in enumerate(tips * 1000)])
+    query = stream.start()
+    query.awaitTermination()
+    assert stream.result().count() == 3
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, tmp_path):
     stream = Harness(spark, tmp_path, "stream_window_route_counts")
     stream.run([punctual(1, 0, 5)])
@@ -131,7 +143,8 @@ def test_a_window_is_published_when_a_dropoff_is_five_minutes_past_its_end(spark
 
 def test_a_late_trip_joins_two_bursts_across_midnight(spark, tmp_path):
     stream = Harness(spark, tmp_path, "stream_route_bursts")
-    stream.run([punctual(number, 0, dropoff) for number, dropoff in enumerate((700, 705, 725, 730, 9000, 9001))])
+    dropoffs = (700, 705, 725, 730, 9000, 9001)
+    stream.run([punctual(number, 0, dropoff) for number, dropoff in enumerate(dropoffs)])
     assert stream.result().count() == 3
     far_away = [file for file in stream.result().inputFiles() if "2023-05-16" in file]
 

@@ -33,7 +33,7 @@ def depot_file(tmp_path) -> str:
 
 
 def line_table(spark):
-    rows = [{"line_id": number, "source_file": "depot.csv", "line": line} for number, line in enumerate(LINES)]
+    rows = [{"line_id": at, "source_file": "depot.csv", "line": line} for at, line in enumerate(LINES)]
     return frame(spark, rows, "trip_lines")
 
 
@@ -77,7 +77,7 @@ def test_types_can_be_guessed_instead(spark, tmp_path):
     types = dict(read_trips_inferred(spark, str(tmp_path)).dtypes)
     assert tuple(types) == TRIP_COLUMNS
     names = ("pickup_datetime", "trip_time_in_secs", "trip_distance", "fare_amount")
-    assert [types[name] for name in names] == ["timestamp", "int", "double", "string"]
+    assert [types[name] for name in names] == ["timestamp_ntz", "int", "double", "string"]
 
 
 def test_a_box_map_is_read_from_csv(spark, tmp_path):
@@ -87,7 +87,8 @@ def test_a_box_map_is_read_from_csv(spark, tmp_path):
 
 @pytest.mark.parametrize(("single_file", "files"), [(False, 3), (True, 1)])
 def test_an_export_reads_back_exactly(spark, tmp_path, single_file, files):
-    texts = (" padded ", "a,b", '"', 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#1", "NULL", "现金", None)
+    to_quote = ("a,b", '"', 'say "hi"', "two\nlines", "cr\r\nlf\r")
+    texts = (*to_quote, " padded ", "back\\slash\\", "#1", "NULL", "现金", None)
     numbers = (math.nan, math.inf, -math.inf, -0.0, 1e-300, 0.1 + 0.2, None)
     rows = [
         *(trip(medallion=text, payment_type=text) for text in texts),
