@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cabgrid.functions.cells import Grid
@@ -217,5 +218,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except (ValueError, FileNotFoundError) as mistake:
+    except (ValueError, FileNotFoundError, AnalysisException) as mistake:
         parser.error(str(mistake))

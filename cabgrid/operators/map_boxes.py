@@ -1,47 +1,53 @@
 """Looking trips up in a map of uneven, overlapping boxes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import DEFAULT_GRID, ID_STRIDE, Grid, cell_name
 from cabgrid.functions.numbers import double_sql
-from cabgrid.operators.joins import join_side, measure_bytes
+from cabgrid.operators.joins import broadcast_if_small
+from cabgrid.schema import BOX_FIELDS
 
 
 def _boxes_by_cell(boxes: DataFrame, grid: Grid) -> DataFrame:
-    """Per `cell_id`, the `boxes` that reach into the cell, by ascending id; ready to be joined."""
+    """Each box once for every `cell_id` that it reaches into."""
     west, east, south, north = map(double_sql, (grid.west, grid.east, grid.south, grid.north))
-    usable = (
+    columns = map(grid.east_index_sql, (f"greatest(west, {west})", f"least(east, {east})"))
+    rows = map(grid.south_index_sql, (f"least(north, {north})", f"greatest(south, {south})"))
+    return (
         boxes.dropna(subset=["west", "east", "south", "north"])
         .where(f"west < east AND west <= {east} AND east > {west}")
         .where(f"south < north AND south <= {north} AND north > {south}")
+        .selectExpr("*", f"explode(sequence({', '.join(columns)})) AS cell_column")
+        .selectExpr("*", f"explode(sequence({', '.join(rows)})) AS cell_row")
+        .selectExpr(*BOX_FIELDS, f"cell_column * {ID_STRIDE} + cell_row AS cell_id")
     )
-    columns = grid.east_index_sql(f"greatest(west, {west})"), grid.east_index_sql(f"least(east, {east})")
-    rows = grid.south_index_sql(f"least(north, {north})"), grid.south_index_sql(f"greatest(south, {south})")
-    entries = usable.selectExpr("*", f"explode(sequence({', '.join(columns)})) AS cell_column").selectExpr(
-        "*", f"explode(sequence({', '.join(rows)})) AS cell_row"
-    )
-    index = entries.groupBy(F.expr(f"cell_column * {ID_STRIDE} + cell_row AS cell_id")).agg(
-        F.expr("sort_array(collect_list(struct(box_id, west, east, south, north, district))) AS boxes")
+
+
+def _holds(box: str, side: str, end: str) -> Column:
+    """Whether the entry of `_boxes_by_cell` with the alias `box` holds one end of a trip."""
+    return F.expr(
+        f"""{box}.cell_id = {side}_id
+            AND {box}.west <= {end}_longitude AND {end}_longitude < {box}.east
+            AND {box}.south <= {end}_latitude AND {end}_latitude < {box}.north"""
     )
-    return join_side(index, measure_bytes(entries))
 
 
 def with_map_boxes(routed: DataFrame, boxes: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Add `start_box_id`, `start_district`, `end_box_id` and `end_district`; null off the map.
 
     A box holds its west and south sides. Of several boxes the one with the smallest id wins. The
-    grid serves as the index: a point is tested only against the boxes of its cell, and no trip is
-    repeated or grouped on the way.
+    grid serves as the index, so a point is tested only against the boxes of its cell. A second join
+    removes the matches that a smaller id beats, which spares grouping the trips.
     """
-    index = _boxes_by_cell(boxes, grid)
+    index = broadcast_if_small(_boxes_by_cell(boxes, grid))
     for side, end in (("start", "pickup"), ("end", "dropoff")):
-        holds = f"""b.west <= {end}_longitude AND {end}_longitude < b.east
-                AND b.south <= {end}_latitude AND {end}_latitude < b.north"""
+        box_id, district = f"{side}_box_id", f"{side}_district"
+        is_beaten = _holds("rival", side, end) & (F.col("rival.box_id") < F.col(box_id))
         routed = (
-            routed.join(index, F.expr(f"{side}_id = cell_id"), "left")
-            .selectExpr("*", f"get(filter(boxes, b -> {holds}), 0) AS box")
-            .selectExpr(*routed.columns, f"box.box_id AS {side}_box_id", f"box.district AS {side}_district")
+            routed.join(index.alias("box"), _holds("box", side, end), "left")
+            .selectExpr(*routed.columns, f"box.box_id AS {box_id}", f"box.district AS {district}")
+            .join(index.alias("rival"), is_beaten, "left_anti")
         )
     return routed
 

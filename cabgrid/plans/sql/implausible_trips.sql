@@ -8,7 +8,9 @@ SELECT medallion, hack_license, pickup_datetime, dropoff_datetime, trip_distance
                  if(seconds < 0, 'backwards', NULL),
                  if(seconds > 10800, 'too_long', NULL),
                  if(abs(trip_time_in_secs - seconds) > 60, 'meter_time', NULL),
-                 if(seconds > 0 AND NOT isnan(trip_distance) AND trip_distance * 36 > seconds, 'too_fast', NULL),
+                 -- Parquet's statistics leave NaN out, and by them DuckDB would take isnan() for false.
+                 if(seconds > 0 AND trip_distance * 36 > seconds AND trip_distance::varchar NOT LIKE '%nan',
+                    'too_fast', NULL),
                  if(trip_distance < straight_miles / 2, 'too_short', NULL)) AS flags
 FROM $trips_in_grid
 WHERE flags <> ''

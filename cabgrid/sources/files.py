@@ -15,6 +15,11 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
 
 
+def partition_value(folder_name: str) -> str:
+    """The value in the name of a partition's folder, such as "7" in "day=7"."""
+    return folder_name.partition("=")[2]
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
@@ -30,6 +35,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def move(self, name: str, into: str) -> None:
+        """Move a file or subfolder into another folder of the same file system."""
+        self._fs.mkdirs(self._as_path(into))
+        if not self._fs.rename(self._as_path(self._path, name), self._as_path(into, name)):
+            raise OSError(f"could not move {name} into {into}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._as_path(self._path, name))

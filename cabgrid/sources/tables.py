@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The most input that one micro-batch takes on, so that a backlog is worked off in steps.
 BATCH_BYTES = 64 * 2**30
+# Pushed filters skip row groups by their minimum and maximum. Trying each on a column's dictionary as
+# well never rules out a row group of trips, and with so many distinct coordinates doubles a scan's time.
+PARQUET_READ = {"parquet.filter.dictionary.enabled": "false"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """The whole table, under `schema` or else the one stored in its files."""
-    return spark.read.load(f"{folder}/{name}.parquet", format="parquet", schema=schema)
+    return spark.read.load(f"{folder}/{name}.parquet", format="parquet", schema=schema, **PARQUET_READ)
 
 
 def stream_parquet(
@@ -18,7 +21,7 @@ def stream_parquet(
 ) -> DataFrame:
     """The Parquet files in a folder, and those that arrive later, as a stream."""
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spark.readStream.schema(schema).options(**limit, **PARQUET_READ).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

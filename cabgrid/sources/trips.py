@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.times import from_micros
 from cabgrid.schema import BOX_SCHEMA, TIMES, TRIP_COLUMNS, TRIP_SCHEMA, ddl
+from cabgrid.sources.tables import PARQUET_READ
 
 RAW_TRIPS_VIEW = "raw_trips"
 TRIP_TEXT_SCHEMA = ddl(dict.fromkeys(TRIP_COLUMNS, "string"))
@@ -34,7 +35,7 @@ def read_trips(spark: SparkSession, path: str | list[str], file_format: str = "c
     """Uncleaned trips from headerless CSV, or from a typed format such as Parquet or ORC."""
     if file_format == "csv":
         return spark.read.options(**DEPOT_CSV).csv(path, schema=TRIP_SCHEMA)
-    trips = spark.read.load(path, format=file_format)
+    trips = spark.read.load(path, format=file_format, **PARQUET_READ)
     return trips.withColumns({name: F.expr(f"cast({name} AS timestamp_ntz)") for name in TIMES})
 
 

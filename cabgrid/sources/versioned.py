@@ -17,8 +17,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cabgrid.schema import ddl
-from cabgrid.sources.files import Folder
-from cabgrid.sources.tables import empty_table
+from cabgrid.sources.files import Folder, partition_value
+from cabgrid.sources.tables import PARQUET_READ, empty_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -54,17 +54,13 @@ def unused_folders(spark: SparkSession, path: str, keep_commits: int = 2) -> lis
     }
     unused = []
     for name in Folder(spark, f"{path}/data").names():
-        version, folder = _value_of(name), f"{path}/data/{name}"
+        version, folder = partition_value(name), f"{path}/data/{name}"
         if int(version.partition("-")[0]) <= commits[0].number:
-            partitions = Folder(spark, folder).names()
-            unused += [f"{folder}/{part}" for part in partitions if (version, _value_of(part)) not in used]
+            parts = Folder(spark, folder).names()
+            unused += [f"{folder}/{part}" for part in parts if (version, partition_value(part)) not in used]
     return unused
 
 
-def _value_of(folder_name: str) -> str:
-    return folder_name.partition("=")[2]
-
-
 class VersionedTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
@@ -115,7 +111,7 @@ class VersionedTable:
         if not folders:
             return empty_table(self.spark, self.fields)
         reader = self.spark.read.schema(ddl({**self.fields, "version": "string"}))
-        return reader.option("basePath", self._data).parquet(*folders).selectExpr(*self.fields)
+        return reader.options(basePath=self._data, **PARQUET_READ).parquet(*folders).selectExpr(*self.fields)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows to the table."""
@@ -135,7 +131,7 @@ class VersionedTable:
 
         emptied = self._names(partitions)
         versions = {name: held for name, held in self.head.versions.items() if name not in emptied}
-        for name in map(_value_of, Folder(self.spark, folder).names()):
+        for name in map(partition_value, Folder(self.spark, folder).names()):
             versions[name] = [*versions.get(name, []), version]
         commit = Commit(number, versions, note or {})
         self._log.publish_text(f"{number:012d}.json", json.dumps(asdict(commit)))

@@ -1,30 +1,29 @@
 """Feeding stored messages to a stream in the order in which they first arrived, as for a backfill."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabgrid.functions.times import to_micros
+from cabgrid.functions.times import HOUR, to_micros
+from cabgrid.sources.files import Folder, partition_value
 from cabgrid.sources.scratch import temporary_folder
 from cabgrid.sources.tables import stream_parquet
 
-_END_OF_TIME = 2**63 - 1
 
-
-def replay_feed(feed: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 2) -> None:
-    """Run a stream over a stored feed, cut by `received_at` into deliveries of similar size.
+def replay_feed(feed: DataFrame, start: Callable[[DataFrame], StreamingQuery], hours: float = 12) -> None:
+    """Run a stream over a stored feed, delivering the messages of so many `hours` of arrival at a time.
 
     The files of a table come in no particular order, which a stream with a watermark cannot bear.
     `start` is called once per delivery, and must work off what has arrived and then end.
     """
     spark = feed.sparkSession
-    arrival = to_micros("received_at")
-    shares = [part / deliveries for part in range(1, deliveries + 1)]
-    cuts = (feed.agg(F.percentile_approx(arrival, shares, 1000)).first()[0] or [])[:-1]
-    with temporary_folder(spark, "inbox") as inbox:
-        for after, through in pairwise([-_END_OF_TIME, *sorted(set(cuts)), _END_OF_TIME]):
-            feed.where(arrival.between(after + 1, through)).write.parquet(inbox, mode="append")
-            start(stream_parquet(spark, inbox, feed.schema.toDDL(), batch_bytes=None)).awaitTermination()
+    numbered = feed.withColumn("delivery", F.floor(to_micros("received_at") / (hours * HOUR)))
+    with temporary_folder(spark, "replay") as folder:
+        numbered.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+        waiting = Folder(spark, f"{folder}/waiting")
+        for delivery in sorted(waiting.names(), key=lambda name: int(partition_value(name))):
+            waiting.move(delivery, into=f"{folder}/inbox")
+            arrived = stream_parquet(spark, f"{folder}/inbox", numbered.schema.toDDL(), batch_bytes=None)
+            start(arrived.drop("delivery")).awaitTermination()

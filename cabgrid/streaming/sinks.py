@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cabgrid.sources.scratch import checkpoint
+from cabgrid.sources.scratch import checkpoint, is_single_machine
 from cabgrid.sources.versioned import Partition, VersionedTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -50,14 +50,18 @@ class StreamTarget:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, target: StreamTarget) -> StreamingQuery:
-    """Start a stream. Its state is kept on disk, unless the session has chosen a store itself."""
+    """Start a stream, with settings for its state wherever the session has made no choice itself."""
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", target.checkpoint).trigger(**trigger)
+    defaults = dict(ON_DISK_STATE)
+    if is_single_machine(spark):
+        # Each shuffle partition opens a state store, and Spark's usual 200 would swamp a few cores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings when it starts, so they are needed only for that moment.
-    unset = [name for name in ON_DISK_STATE if spark.conf.get(name, None) is None]
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
         for name in unset:
-            spark.conf.set(name, ON_DISK_STATE[name])
+            spark.conf.set(name, defaults[name])
         return writer.start()
     finally:
         for name in unset:

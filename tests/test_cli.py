@@ -83,6 +83,7 @@ def test_queries_are_listed_and_run(run, tmp_path, capsys):
     ("line", "complaint"),
     [
         ("report --input ~/csv --output ~/out --clock 2023-05-10", "only a live run"),
+        ("report --input ~/nothing --output ~/out", "Path does not exist"),
         ("report --input ~/nothing --format archive --output ~/out", "no trip archive"),
         ("stream window-rankings --input ~/csv --format csv --output ~/out", "Parquet only"),
     ],
