@@ -16,12 +16,16 @@ from cabgrid.jobs.daily_counts import DailyRouteCounts
 from cabgrid.jobs.exports import export_routes, export_trips
 from cabgrid.jobs.history import extend_history
 from cabgrid.jobs.report import ReportJob, ReportPaths, run_report
+from cabgrid.operators.map_boxes import with_map_boxes
 from cabgrid.operators.report import DEFAULT_SPEC, ROUTE_KEYS, ReportSpec
+from cabgrid.operators.routes import name_routes, routed_trips
 from cabgrid.plans.catalog import all_queries
 from cabgrid.schema import FEED_SCHEMA, LINE_SCHEMA
 from cabgrid.session import build_session
+from cabgrid.sources.files import Folder
+from cabgrid.sources.reports import read_report_text, write_report
 from cabgrid.sources.tables import stream_parquet
-from cabgrid.sources.trips import read_trips, stream_trips
+from cabgrid.sources.trips import read_box_map, read_trips, stream_lines, stream_trips
 from cabgrid.sources.versioned import unused_folders
 from cabgrid.streaming.report import keep_latest_report
 from cabgrid.streaming.routes import keep_route_bursts, keep_route_totals
@@ -38,8 +42,6 @@ STREAMS = {
     "route-totals": lambda rows, target, spec: keep_route_totals(rows, target, spec.grid),
     "route-bursts": lambda rows, target, spec: keep_route_bursts(rows, target, spec.grid),
 }
-# These need line ids or times of arrival, which plain trip CSV does not have.
-PARQUET_ONLY_STREAMS = ("clean-trips", "window-rankings")
 
 
 def _grid(args: argparse.Namespace) -> Grid:
@@ -56,6 +58,22 @@ def _trips(args: argparse.Namespace) -> DataFrame:
     return read_trips(build_session(), args.input, args.format)
 
 
+def _arriving_rows(args: argparse.Namespace) -> DataFrame:
+    spark, takes_lines = build_session(), args.job == "clean-trips"
+    if args.format == "parquet":
+        return stream_parquet(spark, args.input, LINE_SCHEMA if takes_lines else FEED_SCHEMA)
+    if args.job == "window-rankings":
+        raise ValueError("window-rankings needs times of arrival, so it reads Parquet only")
+    return stream_lines(spark, args.input) if takes_lines else stream_trips(spark, args.input)
+
+
+def _replaceable_output(args: argparse.Namespace) -> str:
+    """The output folder of a job that overwrites it, after making sure that the input is not in there."""
+    if Folder(build_session(), args.output).holds(args.input):
+        raise ValueError(f"overwriting {args.output} would destroy the input")
+    return args.output
+
+
 def report(args: argparse.Namespace) -> None:
     """Write the report of the most frequent routes, with its audit record and text line."""
     output = ReportPaths.under(args.output)
@@ -68,19 +86,31 @@ def history(args: argparse.Namespace) -> None:
     extend_history(build_session().read.parquet(args.runs), _trips(args), args.output, _grid(args))
 
 
+def convert_reports(args: argparse.Namespace) -> None:
+    """Turn stored report text of any version into a new folder of report CSV."""
+    write_report(read_report_text(build_session(), args.input), args.output, mode="errorifexists")
+
+
+def locate(args: argparse.Namespace) -> None:
+    """Write the kept trips with their cells, map boxes and districts to a new Parquet folder."""
+    boxes, grid = read_box_map(build_session(), args.map), _grid(args)
+    located = with_map_boxes(routed_trips(_trips(args), grid), boxes, grid)
+    name_routes(located).drop("pickup_us", "dropoff_us").write.parquet(args.output)
+
+
 def clean(args: argparse.Namespace) -> None:
     """Sort trips into a clean table and a quarantine table."""
-    sort_out_trips(_trips(args), args.output, _grid(args))
+    sort_out_trips(_trips(args), _replaceable_output(args), _grid(args))
 
 
 def trip_export(args: argparse.Namespace) -> None:
     """Export the valid trips on the grid as CSV."""
-    export_trips(_trips(args), args.output, _grid(args), args.single_file)
+    export_trips(_trips(args), _replaceable_output(args), _grid(args), args.single_file)
 
 
 def route_export(args: argparse.Namespace) -> None:
     """Export the latest top routes as one CSV file."""
-    export_routes(_trips(args), args.output, _spec(args))
+    export_routes(_trips(args), _replaceable_output(args), _spec(args))
 
 
 def load(args: argparse.Namespace) -> None:
@@ -104,14 +134,8 @@ def merge_feed(args: argparse.Namespace) -> None:
 
 def stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
-    if args.format == "parquet":
-        schema = LINE_SCHEMA if args.job == "clean-trips" else FEED_SCHEMA
-        rows = stream_parquet(build_session(), args.input, schema)
-    elif args.job in PARQUET_ONLY_STREAMS:
-        raise ValueError(f"{args.job} reads Parquet only")
-    else:
-        rows = stream_trips(build_session(), args.input)
-    STREAMS[args.job](rows, StreamTarget.under(args.output, args.interval), _spec(args)).awaitTermination()
+    target = StreamTarget.under(args.output, args.interval)
+    STREAMS[args.job](_arriving_rows(args), target, _spec(args)).awaitTermination()
 
 
 def list_unused(args: argparse.Namespace) -> None:
@@ -177,6 +201,13 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("history", history, _trip_file_options, _grid_options)
     command.add_argument("--runs", required=True, help="Parquet log of report runs")
 
+    command = add("convert-reports", convert_reports)
+    command.add_argument("--input", required=True, help="file, folder or pattern of report text")
+    command.add_argument("--output", required=True, help="new folder to write to")
+
+    command = add("locate", locate, _trip_file_options, _grid_options)
+    command.add_argument("--map", required=True, help="CSV of box_id, district, west, east, south, north")
+
     add("clean", clean, _trip_file_options, _grid_options)
     add("export-routes", route_export, _trip_file_options, _report_options, _grid_options)
 

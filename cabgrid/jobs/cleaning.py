@@ -21,7 +21,8 @@ def sort_out_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID) -> tu
     """
     judged = with_rejection_reasons(trips.selectExpr(*TRIP_COLUMNS), grid)
     sorted_out = judged.selectExpr("*", "if(reasons = '', 'clean', 'quarantine') AS status")
-    sorted_out.write.parquet(path, mode="overwrite", partitionBy="status")
+    writer = sorted_out.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy="status")
 
     stored = trips.sparkSession.read.schema(f"{TRIP_SCHEMA}, reasons string, status string").parquet(path)
     clean = stored.where("status = 'clean'").drop("status", "reasons")

@@ -48,6 +48,7 @@ class DailyRouteCounts:
         # A filter on an archive's own date column skips the files of the other days.
         stored_date = "dropoff_date" if "dropoff_date" in trips.columns else "date(dropoff_datetime)"
         now = self._count(corrections.apply_to(trips.where(F.expr(stored_date).isin(dates))))
+        # The count that was first stored is `trips - change`; the new change is measured from there.
         at_first = self.table.read(dates).selectExpr(*_KEY, "0L AS trips", "change - trips AS change")
         counts = (
             now.selectExpr(*_KEY, "trips", "trips AS change")

@@ -5,7 +5,7 @@ Five signals compare a trip's parts with each other, each as a logarithm:
 * `distance`: the metered miles against the straight line;
 * `time`: the duration against that predicted for the distance and hour;
 * `fare`: the fare against the learnt tariff;
-* `total`: the total against the fare;
+* `total`: the total against the fare and tolls;
 * `route`: how rarely trips run between the two areas.
 
 Each is measured in spreads from its median, which the faults themselves hardly move.
@@ -45,7 +45,7 @@ SIGNALS = {
     "distance": _log_ratio("trip_distance", "straight_miles", 0.3),
     "time": _log_ratio("seconds", "predicted_seconds", 60),
     "fare": _log_ratio("fare_amount", "estimated_fare", 1),
-    "total": _log_ratio("total_amount", "fare_amount", 5),
+    "total": _log_ratio("total_amount", "fare_amount + coalesce(tolls_amount, 0)", 5),
     "route": "-ln(coalesce(area_trips, 1))",
 }
 

@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cabgrid.operators.cleaning import kept_trips
 from cabgrid.operators.map_boxes import with_map_boxes
 from cabgrid.operators.routes import routed_trips
-from cabgrid.schema import BOX_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, TRIP_SCHEMA
 from cabgrid.sources.tables import read_table
 
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned trips."""
-    return read_table(spark, data_dir, "trips", TRIP_SCHEMA)
+    return read_table(spark, data_dir, "trips")
 
 
 def load_kept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +25,14 @@ def load_routed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_located(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept trips with their cells and the boxes of the map."""
-    return with_map_boxes(load_routed(spark, data_dir), read_table(spark, data_dir, "grid_map", BOX_SCHEMA))
+    return with_map_boxes(load_routed(spark, data_dir), read_table(spark, data_dir, "grid_map"))
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the depots' CSV files."""
-    return read_table(spark, data_dir, "trip_lines", LINE_SCHEMA)
+    return read_table(spark, data_dir, "trip_lines")
 
 
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages of the live feed."""
-    return read_table(spark, data_dir, "trip_feed", FEED_SCHEMA)
+    return read_table(spark, data_dir, "trip_feed")

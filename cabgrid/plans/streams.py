@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabgrid.operators.cleaning import REQUIRED_COLUMNS
 from cabgrid.plans.inputs import load_feed
-from cabgrid.schema import FEED_SCHEMA, LINE_SCHEMA
 from cabgrid.sources.scratch import new_folder
 from cabgrid.sources.tables import stream_table
 from cabgrid.streaming import report, routes, trips, windows
@@ -23,12 +22,12 @@ def _work_off(job: Callable[[DataFrame, StreamTarget], StreamingQuery], stream:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "trip_feed", FEED_SCHEMA)
+    return stream_table(spark, data_dir, "trip_feed")
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV lines, cleaned and labelled with cells as they arrive."""
-    lines = stream_table(spark, data_dir, "trip_lines", LINE_SCHEMA)
+    lines = stream_table(spark, data_dir, "trip_lines")
     return trips.read_clean_trips(spark, _work_off(trips.store_clean_trips, lines))
 
 

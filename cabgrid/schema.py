@@ -24,6 +24,13 @@ TRIP_FIELDS = {
 }
 FEED_FIELDS = {"message_id": "bigint", "received_at": "timestamp_ntz", **TRIP_FIELDS}
 LINE_FIELDS = {"line_id": "bigint", "source_file": "string", "line": "string"}
+REPORT_LINE_FIELDS = {"report_id": "bigint", "line": "string"}
+RUN_FIELDS = {
+    "run_id": "bigint",
+    "job_start_time": "string",
+    "clock_time": "timestamp_ntz",
+    "live_flag": "string",
+}
 BOX_FIELDS = {
     "box_id": "bigint",
     "district": "string",
@@ -32,6 +39,15 @@ BOX_FIELDS = {
     "south": "double",
     "north": "double",
 }
+# The tables of a data folder.
+TABLE_FIELDS = {
+    "trips": TRIP_FIELDS,
+    "trip_lines": LINE_FIELDS,
+    "trip_feed": FEED_FIELDS,
+    "old_report_lines": REPORT_LINE_FIELDS,
+    "report_runs": RUN_FIELDS,
+    "grid_map": BOX_FIELDS,
+}
 
 TRIP_COLUMNS = tuple(TRIP_FIELDS)
 TIMES = ("pickup_datetime", "dropoff_datetime")

@@ -26,7 +26,15 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._as_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._configuration = spark._jsc.hadoopConfiguration()
+        self._fs = self._path.getFileSystem(self._configuration)
+
+    def holds(self, path: str) -> bool:
+        """Whether a path names this folder or something below it."""
+        other = self._as_path(path)
+        inner = other.getFileSystem(self._configuration).makeQualified(other).toString()
+        outer = self._fs.makeQualified(self._path).toString()
+        return f"{inner}/".startswith(f"{outer.rstrip('/')}/")
 
     def names(self) -> list[str]:
         """The sorted names of the folder's files and subfolders, without hidden ones."""

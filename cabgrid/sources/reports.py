@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions.parsing import ANY_FRACTION, MILLISECONDS, parse_time, parse_whole_number
 from cabgrid.schema import TIMES, ddl, report_fields
 from cabgrid.sources.files import Folder
+from cabgrid.sources.scratch import temporary_folder
 from cabgrid.sources.tables import empty_table
 
 MISSING = "NULL"
@@ -56,6 +57,7 @@ def parse_report_lines(lines: DataFrame, routes: int = 10) -> DataFrame:
     Older files separate fields by "," instead of "|", and some use both within a line.
     """
     start, end, *cells, delay = report_fields(routes)
+    # As a generator, the split is done once and not again in each later filter term.
     split = lines.selectExpr("*", "explode(array(split(replace(line, '|', ','), ','))) AS fields")
     typed = split.where(f"size(fields) = {len(cells) + 3}").select(
         *(name for name in lines.columns if name != "line"),
@@ -81,8 +83,20 @@ def read_report_text(spark: SparkSession, path: str, routes: int = 10) -> DataFr
 
 
 def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write reports as CSV with a header; `mode="append"` keeps the earlier ones."""
-    report.select(*_as_text(report)).write.options(**REPORT_CSV).csv(path, mode=mode)
+    """Write reports as CSV with a header; `mode="append"` keeps the earlier ones.
+
+    Spark's own append would also publish the files that a killed job left unpublished, and so double
+    their rows on a rerun. New files are therefore written to a hidden subfolder and moved in.
+    """
+    spark, writer = report.sparkSession, report.select(*_as_text(report)).write.options(**REPORT_CSV)
+    if mode != "append":
+        writer.csv(path, mode=mode)
+        return
+    with temporary_folder(spark, "_draft", parent=path) as draft:
+        writer.csv(draft, mode="append")
+        written = Folder(spark, draft)
+        for name in written.names():
+            written.move(name, into=path)
 
 
 def read_report(spark: SparkSession, path: str, fields: dict[str, str] | None = None) -> DataFrame:

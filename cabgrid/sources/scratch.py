@@ -28,15 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path in `parent`, or else in the shared folder."""
+    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new folder in the shared folder, and remove it when the block ends."""
-    folder = new_folder(spark, label)
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """Make a `new_folder`, and remove it when the block ends."""
+    folder = new_folder(spark, label, parent)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     file_system.mkdirs(path)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabgrid.schema import TABLE_FIELDS, ddl
+
 # The most input that one micro-batch takes on, so that a backlog is worked off in steps.
 BATCH_BYTES = 64 * 2**30
 # Pushed filters skip row groups by their minimum and maximum. Trying each on a column's dictionary as
@@ -11,9 +13,10 @@ BATCH_BYTES = 64 * 2**30
 PARQUET_READ = {"parquet.filter.dictionary.enabled": "false"}
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
-    """The whole table, under `schema` or else the one stored in its files."""
-    return spark.read.load(f"{folder}/{name}.parquet", format="parquet", schema=schema, **PARQUET_READ)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the tables in `TABLE_FIELDS`, whole."""
+    reader = spark.read.schema(ddl(TABLE_FIELDS[name])).options(**PARQUET_READ)
+    return reader.parquet(f"{folder}/{name}.parquet")
 
 
 def stream_parquet(
@@ -24,9 +27,9 @@ def stream_parquet(
     return spark.readStream.schema(schema).options(**limit, **PARQUET_READ).parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream. Written as a pattern, its path may also name a single file."""
-    return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", schema)
+    return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", ddl(TABLE_FIELDS[name]))
 
 
 def empty_table(spark: SparkSession, fields: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.times import from_micros
 from cabgrid.schema import BOX_SCHEMA, TIMES, TRIP_COLUMNS, TRIP_SCHEMA, ddl
-from cabgrid.sources.tables import PARQUET_READ
+from cabgrid.sources.tables import BATCH_BYTES, PARQUET_READ
 
 RAW_TRIPS_VIEW = "raw_trips"
 TRIP_TEXT_SCHEMA = ddl(dict.fromkeys(TRIP_COLUMNS, "string"))
@@ -55,7 +55,14 @@ def read_trips_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_trips(spark: SparkSession, path: str) -> DataFrame:
     """Uncleaned trips from the headerless CSV files that arrive in a folder."""
-    return spark.readStream.options(**DEPOT_CSV).csv(path, schema=TRIP_SCHEMA)
+    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, **DEPOT_CSV)
+    return reader.csv(path, schema=TRIP_SCHEMA)
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files that arrive in a folder; such lines have no `line_id`."""
+    text = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES).text(path)
+    return text.selectExpr("bigint(NULL) AS line_id", "value AS line")
 
 
 def register_trips(trips: DataFrame, view: str = RAW_TRIPS_VIEW) -> DataFrame:

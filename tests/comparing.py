@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("trips", "trip_lines", "trip_feed", "old_report_lines", "report_runs", "grid_map")
+from cabgrid.schema import TABLE_FIELDS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds the folder's tables under their names."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in TABLE_FIELDS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")

@@ -12,25 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cabgrid.functions.cells import DEFAULT_GRID as GRID
-from cabgrid.schema import BOX_FIELDS, COORDINATES, FEED_FIELDS, LINE_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, ddl
+from cabgrid.schema import COORDINATES, TABLE_FIELDS, TRIP_COLUMNS, TRIP_FIELDS, ddl
 
 NOON = datetime(2023, 5, 10, 12)
 # New York's clocks skipped the hour that begins two hours after this.
 SHORT_NIGHT = datetime(2023, 3, 12)
 
-TABLE_FIELDS = {
-    "trips": TRIP_FIELDS,
-    "trip_lines": LINE_FIELDS,
-    "trip_feed": FEED_FIELDS,
-    "grid_map": BOX_FIELDS,
-    "old_report_lines": {"report_id": "bigint", "line": "string"},
-    "report_runs": {
-        "run_id": "bigint",
-        "job_start_time": "string",
-        "clock_time": "timestamp_ntz",
-        "live_flag": "string",
-    },
-}
 _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),

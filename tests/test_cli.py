@@ -7,6 +7,7 @@ from cabgrid.cli import main
 from cabgrid.jobs.daily_counts import DailyRouteCounts
 from cabgrid.plans.catalog import all_queries
 from cabgrid.streaming.report import read_latest_report
+from cabgrid.streaming.trips import read_clean_trips
 from tests.made_up import at, csv_line, message, trip, write_tables
 
 TRIPS = [
@@ -70,6 +71,19 @@ def test_load_merge_and_export_from_the_archive(spark, run, tmp_path, capsys):
 def test_a_stream_over_arriving_csv_files(spark, run, tmp_path):
     run("stream latest-report --input ~/csv --format csv --output ~/live")
     assert read_latest_report(spark, str(tmp_path / "live" / "output")).first().start_cell_id_1 == "1.1"
+    run("stream clean-trips --input ~/csv --format csv --output ~/clean")
+    stored = read_clean_trips(spark, str(tmp_path / "clean" / "output")).collect()
+    assert sorted(row.start_cell for row in stored) == ["1.1", "1.1", "3.3"]
+
+
+def test_trips_are_located_on_a_map_and_report_text_is_converted(run, tmp_path):
+    (tmp_path / "map.csv").write_text("7,Corner,-74.92,-74.91,41.47,41.48")
+    run("locate --input ~/csv --map ~/map.csv --output ~/located")
+    assert pq.read_table(tmp_path / "located")["start_district"].to_pylist() == ["Corner", "Corner", None]
+
+    run("report --input ~/csv --output ~/out")
+    run("convert-reports --input ~/out/text --output ~/converted")
+    assert text_in(tmp_path / "converted") == text_in(tmp_path / "out" / "report")
 
 
 def test_queries_are_listed_and_run(run, tmp_path, capsys):
@@ -83,6 +97,8 @@ def test_queries_are_listed_and_run(run, tmp_path, capsys):
     ("line", "complaint"),
     [
         ("report --input ~/csv --output ~/out --clock 2023-05-10", "only a live run"),
+        ("export-trips --input ~/csv/depot.csv --output ~/csv", "destroy the input"),
+        ("clean --input ~/csv --output file://~", "destroy the input"),
         ("report --input ~/nothing --output ~/out", "Path does not exist"),
         ("report --input ~/nothing --format archive --output ~/out", "no trip archive"),
         ("stream window-rankings --input ~/csv --format csv --output ~/out", "Parquet only"),

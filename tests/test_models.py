@@ -154,7 +154,9 @@ def test_points_within_one_cell_still_get_their_own_centres(spark, points, centr
 def test_planted_faults_stand_out_under_the_right_signal(spark, sample_dir):
     model = AnomalyModel.fit(load_routed(spark, sample_dir))
     flagged_share = model.score(load_routed(spark, sample_dir)).selectExpr("avg(int(is_anomaly))").first()[0]
-    assert 0.002 < flagged_share < 0.04
+    assert 0.002 < flagged_share < 0.03
+    with_tolls = model.score(load_routed(spark, sample_dir).where("tolls_amount > 0"))
+    assert with_tolls.selectExpr("avg(int(is_anomaly))").first()[0] < 0.05
 
     # Faults made up for the test, each too mild for the fixed plausibility rules.
     faults = {

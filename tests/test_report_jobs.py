@@ -150,3 +150,10 @@ def test_the_history_gains_only_the_runs_that_it_lacks(spark, tmp_path):
         (None, None, 300),
         (at(20), "3.3", 1500),
     ]
+
+
+def test_what_a_killed_append_left_behind_never_reaches_the_history(spark, tmp_path):
+    runs, trips = frame(spark, [{"run_id": 1, "clock_time": at(15)}], "report_runs"), frame(spark, TRIPS)
+    # Where Spark leaves the file of a finished task if its job is killed before it ends.
+    extend_history(runs, trips, str(tmp_path / "_temporary" / "0" / "task_202305100000_0000_m_000000"))
+    assert extend_history(runs, trips, str(tmp_path)).count() == 1
