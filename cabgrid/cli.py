@@ -134,7 +134,7 @@ def merge_feed(args: argparse.Namespace) -> None:
 
 def stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
-    target = StreamTarget.under(args.output, args.interval)
+    target = StreamTarget.under(args.output, args.interval, args.rewrite_every)
     STREAMS[args.job](_arriving_rows(args), target, _spec(args)).awaitTermination()
 
 
@@ -229,6 +229,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     command.add_argument("--output", required=True, help="folder for the result and the stream's progress")
     command.add_argument("--interval", help='keep running with a batch this often, as in "30 seconds"')
+    command.add_argument(
+        "--rewrite-every", type=int, default=1, help="batches per rewrite of window counts or route totals"
+    )
 
     command = add("unused-folders", list_unused)
     command.add_argument("--table", required=True, help="folder of the table")

@@ -22,9 +22,9 @@ MIN_GAIN = 0.005
 def find_communities(routed: DataFrame, resolution: float = 1.0) -> DataFrame:
     """One row per cell in which a trip starts or ends. A lower `resolution` gives larger communities.
 
-    `community` is the community's smallest cell as text and `community_cells` its size. `trip_ends`
-    counts the cell's pickups and dropoffs, and `inside_share` is the part of the community's trip
-    ends whose other end is in the community too.
+    `community` is the community's smallest cell as text, `hub` its busiest and `community_cells` its
+    size. `trip_ends` counts the cell's pickups and dropoffs, and `inside_share` is the part of the
+    community's trip ends whose other end is in the community too.
     """
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
     with ExitStack() as tables:
@@ -101,6 +101,7 @@ class _Level:
         return cells.select(
             "cell",
             F.min("cell").over(community).alias("community"),
+            F.max_by("cell", F.struct("trip_ends", "cell")).over(community).alias("hub"),
             F.count("*").over(community).alias("community_cells"),
             "trip_ends",
             "inside_share",

@@ -20,6 +20,7 @@ from cabgrid.functions.cells import larger_cell
 from cabgrid.functions.numbers import double_sql
 from cabgrid.models.duration import DurationModel
 from cabgrid.models.fare import FareModel
+from cabgrid.operators.codegen import end_generated_code
 from cabgrid.operators.joins import broadcast_if_small
 from cabgrid.operators.measures import with_seconds, with_straight_miles
 from cabgrid.operators.routes import ROUTE_IDS
@@ -54,14 +55,6 @@ def _with_areas(routed: DataFrame) -> DataFrame:
     return routed.withColumns({area: larger_cell(cell, AREA_CELLS) for area, cell in zip(_AREAS, ROUTE_IDS)})
 
 
-def _end_generated_code(rows: DataFrame) -> DataFrame:
-    """Make Spark generate the following steps as a separate method; no partitions are merged.
-
-    As one method, cleaning and scoring exceed the 8 KB that the JVM compiles, and run ten times slower.
-    """
-    return rows.coalesce(2**31 - 1)
-
-
 @dataclass(frozen=True)
 class _Expectations:
     """What the signals compare a trip with."""
@@ -72,7 +65,7 @@ class _Expectations:
 
     def with_signals(self, routed: DataFrame) -> DataFrame:
         with_traffic = _with_areas(routed).join(self.traffic, _AREAS, "left")
-        measured = _end_generated_code(with_straight_miles(with_seconds(with_traffic)))
+        measured = end_generated_code(with_straight_miles(with_seconds(with_traffic)))
         expected = self.fare.predict(self.duration.predict(measured))
         signals = (f"{sql} AS {name}_signal" for name, sql in SIGNALS.items())
         return expected.selectExpr(*routed.columns, *signals)

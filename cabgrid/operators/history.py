@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.parsing import MILLISECONDS, parse_time
 from cabgrid.functions.times import (
-    HOUR,
+    DAY,
     MINUTE,
     SECOND,
     delay_seconds,
@@ -57,21 +57,33 @@ def run_delays(runs: DataFrame, routed: DataFrame) -> DataFrame:
 
 
 def _timed_runs(runs: DataFrame, routed: DataFrame) -> DataFrame:
-    """Add `delay_in_sec`, `clock_us`, and `newest_us`, the newest dropoff not after the clock.
-
-    That is an as-of join: clocks and dropoffs share one time line with a running maximum.
-    """
+    """Add `delay_in_sec`, `clock_us`, and `newest_us`, the newest dropoff not after the clock."""
     clocked = runs.withColumn("started", parse_time("job_start_time", MILLISECONDS)).withColumns(
         {"delay_in_sec": delay_seconds("started", "clock_time"), "clock_us": to_micros("clock_time")}
     )
+    return clocked.join(_newest_dropoffs(clocked.select("clock_us"), routed), "clock_us")
+
+
+def _newest_dropoffs(clocks: DataFrame, routed: DataFrame) -> DataFrame:
+    """An as-of join: clocks and dropoffs share one time line, along which `newest_us` is a running maximum.
+
+    Of a minute without a clock only the last dropoff can matter, which keeps the time line short.
+    """
+    clock_minutes = clocks.select(floor_to("clock_us", MINUTE).alias("clock_minute")).distinct()
+    dropoffs = (
+        routed.withColumn("minute", floor_to("dropoff_us", MINUTE))
+        .join(broadcast_if_small(clock_minutes), F.expr("minute = clock_minute"), "left")
+        .groupBy("minute", F.expr("nvl2(clock_minute, dropoff_us, NULL)"))
+        .agg(F.expr("max(dropoff_us) AS dropoff_us"))
+    )
     time_line = (
-        routed.selectExpr("dropoff_us AS clock_us", "dropoff_us")
-        .union(clocked.selectExpr("clock_us", "NULL"))
+        dropoffs.selectExpr("dropoff_us AS clock_us", "dropoff_us")
+        .unionByName(clocks, allowMissingColumns=True)
         .groupBy("clock_us")
-        .agg(F.expr("max(dropoff_us) AS dropoff_us"), F.expr("any(dropoff_us IS NULL) AS has_run"))
+        .agg(F.expr("max(dropoff_us) AS dropoff_us"))
     )
-    newest = with_running(time_line, [], "clock_us", HOUR, {"newest_us": ("max", "dropoff_us")})
-    return clocked.join(newest.where("has_run").select("clock_us", "newest_us"), "clock_us")
+    newest = with_running(checkpoint(time_line), [], "clock_us", DAY, {"newest_us": ("max", "dropoff_us")})
+    return newest.select("clock_us", "newest_us")
 
 
 def _in_windows(routed: DataFrame, ends: DataFrame, length: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import DEFAULT_GRID, ID_STRIDE, Grid, cell_name
 from cabgrid.functions.numbers import double_sql
+from cabgrid.operators.codegen import end_generated_code
 from cabgrid.operators.joins import broadcast_if_small
 from cabgrid.schema import BOX_FIELDS
 
@@ -45,7 +46,8 @@ def with_map_boxes(routed: DataFrame, boxes: DataFrame, grid: Grid = DEFAULT_GRI
         box_id, district = f"{side}_box_id", f"{side}_district"
         is_beaten = _holds("rival", side, end) & (F.col("rival.box_id") < F.col(box_id))
         routed = (
-            routed.join(index.alias("box"), _holds("box", side, end), "left")
+            end_generated_code(routed)
+            .join(index.alias("box"), _holds("box", side, end), "left")
             .selectExpr(*routed.columns, f"box.box_id AS {box_id}", f"box.district AS {district}")
             .join(index.alias("rival"), is_beaten, "left_anti")
         )

@@ -34,6 +34,10 @@ class Commit:
     note: dict = field(default_factory=dict)
 
 
+def _name_of(partition: Partition) -> str:
+    return NULL_PARTITION if partition is None else str(partition)
+
+
 def _read_commits(log: Folder, last: int | None) -> list[Commit]:
     return [Commit(**json.loads(log.read_text(name))) for name in log.names()[::-1][:last]]
 
@@ -97,6 +101,10 @@ class VersionedTable:
         """The partition values other than null, as sorted text."""
         return sorted(self.head.versions.keys() - {NULL_PARTITION})
 
+    def pieces(self, partition: Partition) -> int:
+        """The number of writes that make up a partition."""
+        return len(self.head.versions.get(_name_of(partition), []))
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows belong to."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
@@ -138,9 +146,7 @@ class VersionedTable:
         self.head = commit
 
     def _names(self, partitions: Iterable[Partition] | None) -> set[str]:
-        if partitions is None:
-            return set(self.head.versions)
-        return {NULL_PARTITION if value is None else str(value) for value in partitions}
+        return set(self.head.versions if partitions is None else map(_name_of, partitions))
 
     def _folder(self, version: str, partition: str) -> str:
         return f"{self._data}/version={version}/{self.partition_by}={partition}"

@@ -13,7 +13,7 @@ from cabgrid.operators.routes import ROUTE, ROUTE_IDS, name_routes, routed_trips
 from cabgrid.operators.running import with_session_start
 from cabgrid.sources.versioned import VersionedTable
 from cabgrid.streaming.distinct import distinct_rows
-from cabgrid.streaming.sinks import Change, StreamTarget, fold_into, upsert
+from cabgrid.streaming.sinks import Change, KeyedTotals, StreamTarget, fold_into
 
 ROUTE_BUCKETS = 8
 
@@ -21,9 +21,10 @@ _ROUTE = dict.fromkeys(ROUTE, "string")
 _DROPOFFS = {"first_dropoff": "timestamp_ntz", "last_dropoff": "timestamp_ntz"}
 
 
-def _totals(spark: SparkSession, path: str) -> VersionedTable:
+def _totals(spark: SparkSession, path: str) -> KeyedTotals:
     fields = {**_ROUTE, "trips": "bigint", "cabs": "bigint", **_DROPOFFS, "bucket": "int"}
-    return VersionedTable(spark, path, fields, "bucket")
+    combine = {"trips": "sum", "cabs": "sum", "first_dropoff": "min", "last_dropoff": "max"}
+    return KeyedTotals(VersionedTable(spark, path, fields, "bucket"), combine)
 
 
 def _bursts(spark: SparkSession, path: str) -> VersionedTable:
@@ -54,8 +55,7 @@ def keep_route_totals(feed: DataFrame, target: StreamTarget, grid: Grid = DEFAUL
         return name_routes(changes.withColumn("bucket", F.pmod(F.hash(*ROUTE_IDS), ROUTE_BUCKETS)))
 
     events = trips.union(new_cabs.selectExpr(*ROUTE_IDS, "NULL", "true"))
-    merge = upsert(trips="sum", cabs="sum", first_dropoff="min", last_dropoff="max")
-    return fold_into(events, _totals(feed.sparkSession, target.output), target, add_up, merge)
+    return _totals(feed.sparkSession, target.output).keep_current(events, target, add_up)
 
 
 def read_route_totals(spark: SparkSession, path: str) -> DataFrame:

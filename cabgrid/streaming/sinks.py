@@ -1,6 +1,6 @@
 """The two ways in which streams write exactly once: appending files, and folding into a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -37,16 +37,20 @@ class StreamTarget:
 
     With an `interval` such as "30 seconds" the stream runs until it is stopped. Without one it
     works off what has arrived and ends.
+
+    A table of totals rewrites each partition that a batch touches. With `rewrite_every` above 1 it
+    does so only that often, and in between stores the changes beside it, to be added on reading.
     """
 
     output: str
     checkpoint: str
     interval: str | None = None
+    rewrite_every: int = 1
 
     @classmethod
-    def under(cls, folder: str, interval: str | None = None) -> "StreamTarget":
+    def under(cls, folder: str, interval: str | None = None, rewrite_every: int = 1) -> "StreamTarget":
         """The two folders side by side."""
-        return cls(f"{folder}/output", f"{folder}/checkpoint", interval)
+        return cls(f"{folder}/output", f"{folder}/checkpoint", interval, rewrite_every)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, target: StreamTarget) -> StreamingQuery:
@@ -103,16 +107,32 @@ def fold_into(
     return start(stream.sparkSession, stream.writeStream.foreachBatch(handle), target)
 
 
-def upsert(**combine: str) -> Merge:
-    """A merge that combines rows by `column="sum" | "min" | "max"`; the other columns are the key.
-
-    Only the partitions that the changes fall into are read and rewritten.
-    """
-
-    def merge(table: VersionedTable, changes: DataFrame) -> Change:
-        partitions = table.partitions_of(changes)
-        key = [name for name in table.fields if name not in combine]
-        values = [F.expr(f"{function}({name}) AS {name}") for name, function in combine.items()]
-        return Change(table.read(partitions).unionByName(changes).groupBy(*key).agg(*values), partitions)
-
-    return merge
+@dataclass(frozen=True)
+class KeyedTotals:
+    """A table whose totals `combine` as `{column: "sum" | "min" | "max"}`; the rest is the key."""
+
+    table: VersionedTable
+    combine: Mapping[str, str]
+
+    def keep_current(
+        self, stream: DataFrame, target: StreamTarget, summarise: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
+        """Upsert each batch's summary, which has one row per key, into the partitions that it touches."""
+
+        def upsert(table: VersionedTable, changes: DataFrame) -> Change:
+            touched = table.partitions_of(changes) if table.exists() else []
+            due = [partition for partition in touched if table.pieces(partition) >= target.rewrite_every]
+            return Change(self._combined(table.read(due).unionByName(changes)) if due else changes, due)
+
+        return fold_into(stream, self.table, target, summarise, upsert)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        rows = self.table.read()
+        is_merged = all(len(versions) == 1 for versions in self.table.head.versions.values())
+        return rows if is_merged else self._combined(rows)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        key = [name for name in self.table.fields if name not in self.combine]
+        totals = [F.expr(f"{function}({name}) AS {name}") for name, function in self.combine.items()]
+        return rows.groupBy(key).agg(*totals).select(*self.table.fields)

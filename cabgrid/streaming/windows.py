@@ -10,7 +10,7 @@ from cabgrid.operators.lateness import is_punctual
 from cabgrid.operators.routes import ROUTE_IDS, count_routes, rank_routes, routed_trips
 from cabgrid.operators.windows import DEFAULT_WINDOWS, SlidingWindows, count_window_routes, with_window_bounds
 from cabgrid.sources.versioned import VersionedTable
-from cabgrid.streaming.sinks import Change, StreamTarget, fold_into, upsert
+from cabgrid.streaming.sinks import Change, KeyedTotals, StreamTarget, fold_into
 
 # Spark's watermark starts at 1970 and silently drops what lies before. Counted from two thousand
 # years earlier, no event time does.
@@ -24,8 +24,9 @@ def _rankings(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, {**_WINDOW, "route_rank": "int", **_ROUTE_COUNT}, "window_date")
 
 
-def _counts(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, {**_WINDOW, **_ROUTE_COUNT}, "window_date")
+def _counts(spark: SparkSession, path: str) -> KeyedTotals:
+    table = VersionedTable(spark, path, {**_WINDOW, **_ROUTE_COUNT}, "window_date")
+    return KeyedTotals(table, {"trips": "sum"})
 
 
 def _with_date(rows: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def keep_window_counts(
         return _with_date(count_window_routes(batch, windows))
 
     routed = routed_trips(feed, grid).select(*ROUTE_IDS, "pickup_us", "dropoff_us", "dropoff_datetime")
-    return fold_into(routed, _counts(feed.sparkSession, target.output), target, count, upsert(trips="sum"))
+    return _counts(feed.sparkSession, target.output).keep_current(routed, target, count)
 
 
 def read_window_counts(spark: SparkSession, path: str) -> DataFrame:

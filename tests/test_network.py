@@ -102,7 +102,9 @@ def test_the_fleets_communities_hold_more_trips_than_chance_and_say_so_truly(spa
 
     total = ends.total()
     assert len(found) == len(community) and sum(row.trip_ends for row in found) == total
+    hubs = {row.community: row.cell for row in sorted(found, key=lambda row: (row.trip_ends, row.cell))}
     for row in found:
+        assert row.hub == hubs[row.community]
         assert row.inside_share == pytest.approx(inside[row.community] / ends[row.community])
     assert sum(inside[name] / total - (ends[name] / total) ** 2 for name in ends) > 0.37
 

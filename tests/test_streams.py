@@ -112,6 +112,17 @@ def test_a_batch_that_fails_before_its_commit_is_counted_once(spark, tmp_path, m
     assert stream.result().collect() == [("1.1", "2.2", 3, 2, at(5), at(7))]
 
 
+@pytest.mark.parametrize("name", ["stream_route_totals", "stream_window_route_counts"])
+def test_totals_are_right_between_rewrites_too(spark, tmp_path, name):
+    stream = Harness(spark, tmp_path, name)
+    stream.target = replace(stream.target, rewrite_every=2)
+    seen = []
+    for number in range(3):
+        stream.run([punctual(number, 0, 25)])
+        seen.append(([row.trips for row in stream.result().collect()], len(stream.result().inputFiles())))
+    assert seen == [([1], 1), ([2], 2), ([3], 1)]
+
+
 def test_copies_are_merged_before_they_reach_the_state(spark, tmp_path):
     stream = Harness(spark, tmp_path, "stream_distinct_trips")
     tips = (0.0, -0.0, math.nan, -math.nan, None)
