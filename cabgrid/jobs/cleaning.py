@@ -19,8 +19,8 @@ def sort_out_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID) -> tu
     They are its Parquet subfolders `status=clean` and `status=quarantine`, so one pass over the
     trips writes both. Quarantined trips carry all their `reasons`.
     """
-    judged = with_rejection_reasons(trips.selectExpr(*TRIP_COLUMNS), grid)
-    sorted_out = judged.selectExpr("*", "if(reasons = '', 'clean', 'quarantine') AS status")
+    checked = with_rejection_reasons(trips.selectExpr(*TRIP_COLUMNS), grid)
+    sorted_out = checked.selectExpr("*", "if(reasons = '', 'clean', 'quarantine') AS status")
     writer = sorted_out.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="status")
 

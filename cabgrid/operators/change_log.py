@@ -59,13 +59,13 @@ def top_list_changes(routed: DataFrame, minutes: int = 30, limit: int = 10) -> D
 
 def _slicings(moments: DataFrame, length: int) -> Iterator[_Slicing]:
     """Ever finer slicings, down to one at which no slice holds many moments."""
-    width, occupied = length // SLICES_PER_WINDOW, None
+    width, covered_time = length // SLICES_PER_WINDOW, None
     while True:
         sizes = moments.groupBy(floor_to("moment_us", width)).count()
         slices, fullest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
-        # A span lies within one window after its dropoff, so within two of a slice of the first width.
-        occupied = occupied or slices
-        yield _Slicing(width, occupied * 2 * length // width)
+        # The spans of the trips dropped off in one slice of the first width cover less than two windows.
+        covered_time = covered_time or slices * 2 * length
+        yield _Slicing(width, covered_time // width)
         if fullest <= MOMENTS_PER_SLICE:
             return
         width //= REFINEMENT
@@ -120,7 +120,7 @@ def _eventful_moments(moments: DataFrame, pieces: DataFrame, width: int) -> Data
 
 
 def _lists(pieces: DataFrame, moments: DataFrame, limit: int) -> DataFrame:
-    """The list at every moment, from the pieces of its slice."""
+    """The list at each of the moments, from the pieces of its slice."""
     # A space sorts before any digit, so routes written with one sort as their two cells do.
     named = name_routes(pieces).withColumn("route", F.concat_ws(" ", *ROUTE))
     covering = F.expr("m.slice_us = p.slice_us AND moment_us BETWEEN since_us AND until_us")

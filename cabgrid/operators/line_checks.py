@@ -3,6 +3,8 @@
 `lines` has the columns `line_id`, `source_file` and `line`.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,16 +78,24 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 def dropoff_disorder(lines: DataFrame, block_lines: int = LINES_PER_BLOCK) -> DataFrame:
     """Per file, the lines whose dropoff lies before that of an earlier line, and by how much."""
-    timed = (
+    timed = checkpoint(
         parse_lines(lines, TRIP_TEXT_SCHEMA)
         .withColumn("dropoff", parse_time("dropoff_datetime"))
         .select("source_file", "line_id", to_micros("dropoff").alias("dropoff_us"))
     )
+    block_ids = min(block_lines * _id_spacing(timed), 2**62)
     newest = {"newest_us": ("max", "dropoff_us")}
-    compared = with_running(checkpoint(timed), ["source_file"], "line_id", block_lines, newest)
+    compared = with_running(timed, ["source_file"], "line_id", block_ids, newest)
     return compared.groupBy("source_file").agg(
         F.expr("count(dropoff_us) AS timed_lines"),
         F.expr("count_if(dropoff_us < newest_us) AS late_lines"),
         F.expr(f"coalesce(max(newest_us - dropoff_us) div {SECOND}, 0) AS max_lag_seconds"),
         F.expr("min(line_id) FILTER (WHERE dropoff_us < newest_us) AS first_late_line_id"),
     )
+
+
+def _id_spacing(lines: DataFrame) -> int:
+    """The mean step between the line ids of the largest file; they need not be consecutive."""
+    step = "(double(max(line_id)) - min(line_id)) / count(*) AS step"
+    files = lines.groupBy("source_file").agg(F.expr("count(*) AS size"), F.expr(step))
+    return math.ceil(files.agg(F.max_by("step", "size")).first()[0] or 1)

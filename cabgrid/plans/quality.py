@@ -15,7 +15,7 @@ from cabgrid.sources.scratch import new_folder
 
 
 def infer_trip_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of each CSV file, judged by its values."""
+    """The type of each column of each CSV file, found from its values."""
     return line_checks.infer_column_types(load_lines(spark, data_dir))
 
 

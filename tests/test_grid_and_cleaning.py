@@ -68,8 +68,8 @@ def test_larger_cells_are_counted_from_the_same_corner(spark):
 
 
 def test_each_failed_rule_is_named(spark):
-    judged = with_rejection_reasons(frame(spark, [trip(**changes) for changes, _ in REASONS]))
-    assert [row.reasons for row in judged.collect()] == [reasons for _, reasons in REASONS]
+    checked = with_rejection_reasons(frame(spark, [trip(**changes) for changes, _ in REASONS]))
+    assert [row.reasons for row in checked.collect()] == [reasons for _, reasons in REASONS]
 
 
 def test_clean_and_quarantine_tables_share_out_all_trips_even_on_a_rerun(spark, tmp_path):

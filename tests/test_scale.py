@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cabgrid import routed_trips
 from cabgrid.operators import fleet, flows, route_stats, routes, sharing, trip_checks, windows
 from cabgrid.operators.feed import Corrections, latest_messages
+from cabgrid.operators.line_checks import dropoff_disorder
 from cabgrid.plans import network, reports
 from cabgrid.plans.catalog import sql_of
 from cabgrid.plans.inputs import load_feed, load_trips
@@ -63,11 +64,24 @@ def skewed(request, spark, tmp_path_factory) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def assert_evenly_shuffled(rows: DataFrame) -> None:
+    shuffles = shuffle_sizes(rows)
+    assert max(map(max, shuffles)) < 0.15 * max(map(sum, shuffles))
+
+
 @pytest.mark.parametrize("operator", ON_ROUTED_TRIPS)
 def test_no_task_receives_a_hot_group_whole(configure, skewed, operator):
     configure("spark.sql.shuffle.partitions", str(PARTITIONS))
-    shuffles = shuffle_sizes(operator(skewed))
-    assert max(map(max, shuffles)) < 0.15 * max(map(sum, shuffles))
+    assert_evenly_shuffled(operator(skewed))
+
+
+@pytest.mark.parametrize("id_step", [1, 10**9])
+def test_one_large_file_is_checked_in_many_tasks_however_its_lines_are_numbered(spark, configure, id_step):
+    configure("spark.sql.shuffle.partitions", str(PARTITIONS))
+    lines = spark.range(0, TRIPS, 1, 2).selectExpr(
+        f"id * {id_step} AS line_id", "'depot.csv' AS source_file", "',,,2023-05-01 12:00:00' AS line"
+    )
+    assert_evenly_shuffled(dropoff_disorder(lines, block_lines=500))
 
 
 def test_the_top_list_reads_eight_columns_and_never_sorts_all_routes(spark, sample_dir):
