@@ -23,15 +23,20 @@ from cabgrid.sources.scratch import checkpoint
 
 SLICES_PER_WINDOW = 6
 REFINEMENT = 10
+# Slices are fine enough when none has more moments than this, or when comparing their moments with
+# their pieces takes no more than this on average.
 MOMENTS_PER_SLICE = 64
+COMPARISONS_PER_SLICE = 100_000
 
 _SLICE_ROUTE = ["slice_us", *ROUTE_IDS]
 
 
 class _Slicing(NamedTuple):
-    """A slice width in microseconds, and an upper bound on the number of slices that spans touch."""
+    """Slices of one width: how many hold moments, the most in one, and how many spans may touch."""
 
     width: int
+    occupied: int
+    fullest: int
     most_slices: int
 
 
@@ -49,6 +54,8 @@ def top_list_changes(routed: DataFrame, minutes: int = 30, limit: int = 10) -> D
     )
     for slicing in _slicings(moments, length):
         spans = checkpoint(_contending_pieces(spans, slicing, limit))
+        if slicing.fullest * spans.count() <= COMPARISONS_PER_SLICE * slicing.occupied:
+            break
     lists = _lists(spans, _eventful_moments(moments, spans, slicing.width), limit)
 
     previous = {"previous": ("max", "struct(moment_us, top_routes)")}
@@ -65,7 +72,7 @@ def _slicings(moments: DataFrame, length: int) -> Iterator[_Slicing]:
         slices, fullest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
         # The spans of the trips dropped off in one slice of the first width cover less than two windows.
         covered_time = covered_time or slices * 2 * length
-        yield _Slicing(width, covered_time // width)
+        yield _Slicing(width, slices, fullest, covered_time // width)
         if fullest <= MOMENTS_PER_SLICE:
             return
         width //= REFINEMENT

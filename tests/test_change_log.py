@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 
 from cabgrid import routed_trips
-from cabgrid.operators.change_log import top_list_changes
+from cabgrid.operators.change_log import COMPARISONS_PER_SLICE, top_list_changes
 from tests.made_up import frame, trip
 
 
@@ -28,11 +28,20 @@ def replayed(trips: list[tuple[str, dict]], minutes: int, limit: int) -> list[tu
 
 
 @pytest.mark.parametrize(
-    ("spread", "step", "minutes", "limit"),
-    [(600, 1 / 60, 30, 10), (90, 1, 30, 10), (40, 1e-6, 30, 3), (0.02, 1e-6, 30, 10), (30, 1 / 60, 7, 2)],
-    ids=["sparse", "whole minutes", "dense", "all within a second", "short window"],
+    ("spread", "step", "minutes", "limit", "comparisons"),
+    [
+        pytest.param(600, 1 / 60, 30, 10, 0, id="sparse"),
+        pytest.param(90, 1, 30, 10, 0, id="whole minutes"),
+        pytest.param(40, 1e-6, 30, 3, 0, id="dense"),
+        pytest.param(40, 1e-6, 30, 3, COMPARISONS_PER_SLICE, id="dense but not worth refining"),
+        pytest.param(0.02, 1e-6, 30, 10, 0, id="all within a second"),
+        pytest.param(30, 1 / 60, 7, 2, 0, id="short window"),
+    ],
 )
-def test_leaving_out_hopeless_routes_changes_nothing(spark, spread, step, minutes, limit):
+def test_leaving_out_hopeless_routes_changes_nothing(
+    spark, monkeypatch, spread, step, minutes, limit, comparisons
+):
+    monkeypatch.setattr("cabgrid.operators.change_log.COMPARISONS_PER_SLICE", comparisons)
     dice = random.Random(4)
     trips = []
     for _ in range(700):
