@@ -32,17 +32,31 @@ def descending_suffixes(text: np.ndarray, alphabet: int, limit: int, space: Work
         raise ValueError(f"a text has under 2**{_TURN_BITS} symbols, and the limit is 1 to {MAX_SHARED}")
     if len(text) == 1:
         return
-    valleys = space.gather(_find_valleys(text, space), np.int32)
+    valleys = Tape(space, _find_valleys(text, space)).to_array(np.int32)
     by_first_symbol = _by_symbol(text, (valleys[step] for step in space.steps(len(valleys))), space)
     names, distinct = _name_valleys(text, valleys, _induce(text, alphabet, by_first_symbol, 0, space), space)
     if distinct == len(names):
-        numbers = (np.arange(step.start, step.stop) for step in space.steps(len(names) - 1))
-        reduced = _by_symbol(names, numbers, space)
+        reduced = _by_symbol(names, _all_below(len(names) - 1, space), space)
     else:
         reduced = _turned(descending_suffixes(names, distinct, limit, space), space)
     yield from _induce(text, alphabet, _sorted_valleys(text, valleys, reduced, limit), limit, space)
 
 
+def dense_text(values: np.ndarray, space: Workspace) -> tuple[np.ndarray, int]:
+    """Replace any 64-bit symbols by their ranks from 1 and append the 0; also the size of that alphabet."""
+    text, count, last = space.zeros(len(values) + 1, np.int32), 0, 0
+    for block in _by_symbol(values, _all_below(len(values), space), space):
+        is_new = block["key"] != _shifted(block["key"], last)
+        is_new[0] |= count == 0
+        text[block["position"]] = count + np.cumsum(is_new)
+        count, last = count + int(is_new.sum()), block["key"][-1]
+    return text, count + 1
+
+
+def _all_below(end: int, space: Workspace) -> Iterator[np.ndarray]:
+    return (np.arange(step.start, step.stop) for step in space.steps(end))
+
+
 def _suffixes(positions: np.ndarray) -> np.ndarray:
     block = np.zeros(len(positions), SUFFIX)
     block["position"] = positions
@@ -83,12 +97,11 @@ def _find_valleys(text: np.ndarray, space: Workspace) -> Iterator[np.ndarray]:
 
 
 def _by_symbol(text: np.ndarray, positions: Iterable[np.ndarray], space: Workspace) -> Iterator[np.ndarray]:
-    """Suffixes in ascending order of their first symbols."""
+    """Suffixes in ascending order of their first symbols, which are their keys."""
     queue = PriorityQueue(space)
     for some in positions:
-        keys = np.sort((text[some].astype(np.int64) << _TURN_BITS) | some)
-        block = _suffixes(keys % 2**_TURN_BITS)
-        block["key"] = keys
+        block = _suffixes(some[np.argsort(text[some])])
+        block["key"] = text[block["position"]]
         queue.push(block)
     while queue:
         yield queue.pop(space.block_records)

@@ -17,31 +17,30 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.llm.induced_sort import MAX_SHARED, descending_suffixes
-from cabgrid.llm.spill import Tape, Workspace
+from cabgrid.llm.shard_search import MAX_WINDOW, MIN_WINDOW, search_shard
 from cabgrid.llm.tables import stored, with_notes
 from cabgrid.llm.tasks import Columns, as_columns, per_partition, per_text, slices
-from cabgrid.llm.texts import merge_spans, rolling_hashes, running_total, true_runs, without_spans
+from cabgrid.llm.texts import merge_spans, rolling_hashes, without_spans
 from cabgrid.sources.scratch import temporary_folder
 
 _WINDOWS_AT_ONCE = 2**16
-# In a shard's text 0 ends the shard, 1 ends a stretch, and byte b is the symbol b + 2.
-_END_OF_STRETCH, _FIRST_BYTE = 1, 2
-_STRETCH = np.dtype([("digest", "V16"), ("length", "<i4"), ("copies", "<i8")])
 
 
 @dataclass(frozen=True)
 class SpanSearch:
-    """What counts as a repeat, and how the work is cut up. Only `min_bytes` shapes the result."""
+    """What counts as a repeat, and how the work is cut up. Only `min_bytes` shapes the result.
+
+    Each array and queue of a shard's sorter moves to the shared folder beyond `memory_bytes`.
+    """
 
     min_bytes: int = 400
-    anchor_bytes: int = 48
-    shard_bytes: int = 4 * 2**20
-    memory_bytes: int = 64 * 2**20
+    anchor_bytes: int = 96
+    shard_bytes: int = 16 * 2**20
+    memory_bytes: int = 32 * 2**20
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_bytes <= MAX_SHARED:
-            raise ValueError(f"min_bytes must be from 1 to {MAX_SHARED}")
+        if not MIN_WINDOW <= self.min_bytes <= MAX_WINDOW:
+            raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_WINDOW}")
 
 
 def remove_repeated_spans(docs: DataFrame, search: SpanSearch = SpanSearch()) -> DataFrame:
@@ -74,8 +73,8 @@ def _repeated_spans(texts: DataFrame, anchor_bytes: int, search: SpanSearch, fol
     """`key`, `start` and `end` of spans that together cover exactly the repeated windows in `data`.
 
     A stretch whose anchor occurs just once can hold no repeat and is never moved. Of identical
-    stretches one is moved, with their number. If the different stretches of one anchor would overfill a
-    shard, they are searched as texts of their own with longer anchors, which tell them further apart.
+    stretches one is moved, with their number. If the different stretches of one anchor would take a
+    quarter of a shard, they are searched as texts of their own with longer anchors, which part them.
     """
     fields = "key binary, start long, length int, anchor long, digest binary, uses long"
     with temporary_folder(texts.sparkSession, "stretches", folder) as briefly:
@@ -87,7 +86,7 @@ def _repeated_spans(texts: DataFrame, anchor_bytes: int, search: SpanSearch, fol
     different = stretches.groupBy("anchor", "digest", "length").agg(
         F.expr("count(*) AS copies"), F.expr("min(struct(key, start)) AS place")
     )
-    overfull = f"{anchor_bytes < search.min_bytes} AND count(*) > 1 AND sum(length) > {search.shard_bytes}"
+    overfull = f"{anchor_bytes < search.min_bytes} AND count(*) > 1 AND 4 * sum(length) > {search.shard_bytes}"
     different = different.join(different.groupBy("anchor").agg(F.expr(f"{overfull} AS hot")), "anchor")
     wanted = different.groupBy("place.key").agg(
         F.expr("collect_list(struct(place.start, length, anchor, digest, copies, hot)) AS wanted")
@@ -98,8 +97,8 @@ def _repeated_spans(texts: DataFrame, anchor_bytes: int, search: SpanSearch, fol
     sizes = dict(moved.groupBy("hot").sum("length").collect())
 
     shards = moved.where("NOT hot").repartition(math.ceil(sizes.get(False, 1) / search.shard_bytes), "anchor")
-    search_shard = partial(_search_shard, search, folder)
-    spans = per_partition(shards.select("digest", "copies", "data"), search_shard, "key binary, start long, end long")
+    sort = partial(search_shard, search.min_bytes, anchor_bytes, folder, search.memory_bytes)
+    spans = per_partition(shards, sort, "key binary, start long, end long")
     if True in sizes:
         twice_if_copied = "explode(sequence(1, least(copies, 2)))"
         hot = moved.where("hot").selectExpr("digest AS key", "data", twice_if_copied).select("key", "data")
@@ -140,42 +139,6 @@ def _split_texts(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatc
             yield as_columns(("key", "start", "length", "anchor", "digest", "uses"), rows)
 
 
-def _shard_symbols(batches: Iterator[pa.RecordBatch], contents: Tape) -> Iterator[np.ndarray]:
-    """The text of a shard, block by block. Its stretches are listed on `contents` on the way."""
-    for batch in batches:
-        parts = batch["data"].to_pylist()
-        listed = np.zeros(len(parts), _STRETCH)
-        listed["digest"] = np.frombuffer(b"".join(batch["digest"].to_pylist()), "V16")
-        listed["length"], listed["copies"] = [len(part) for part in parts], batch["copies"].to_numpy()
-        contents.append(listed)
-        symbols = np.frombuffer(b" ".join([*parts, b""]), np.uint8) + np.uint16(_FIRST_BYTE)
-        symbols[np.cumsum(listed["length"] + 1) - 1] = _END_OF_STRETCH
-        yield symbols
-    yield np.zeros(1, np.uint16)
-
-
-def _search_shard(search: SpanSearch, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A window is repeated if it starts a neighbour in the suffix array too, or if its stretch has copies."""
-    window = search.min_bytes
-    with Workspace(folder, search.memory_bytes) as space:
-        contents = Tape(space)
-        text = space.gather(_shard_symbols(batches, contents), np.uint16)
-        repeated, last = space.zeros(len(text), bool), 0
-        for suffixes in descending_suffixes(text, 256 + _FIRST_BYTE, window, space):
-            positions, matches = np.append(last, suffixes["position"]), np.flatnonzero(suffixes["shared"] == window)
-            repeated[positions[matches]] = repeated[positions[matches + 1]] = True
-            last = positions[-1]
-
-        offset = 0
-        for listed in contents.drain():
-            rows = []
-            for digest, length, copies in listed.tolist():
-                starts, ends = true_runs(repeated[offset : offset + length - window + 1] | (copies > 1))
-                rows.extend((digest, start, end + window - 1) for start, end in zip(starts.tolist(), ends.tolist()))
-                offset += length + 1
-            yield as_columns(("key", "start", "end"), rows)
-
-
 def _cut(texts: pa.Array, starts: pa.ListArray, ends: pa.ListArray) -> Columns:
     rows = []
     for text, first, end in zip(texts.to_pylist(), starts, ends):

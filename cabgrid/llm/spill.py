@@ -44,15 +44,6 @@ class Workspace:
             return np.zeros(length, dtype)
         return np.asarray(np.memmap(self._new_file(size), dtype, "w+", shape=length))
 
-    def gather(self, blocks: Iterable[np.ndarray], dtype: type) -> np.ndarray:
-        """The blocks end to end, in an array like those of `zeros`."""
-        tape = Tape(self, blocks)
-        whole, filled = self.zeros(tape.length, dtype), 0
-        for block in tape.drain():
-            whole[filled : filled + len(block)] = block
-            filled += len(block)
-        return whole
-
     def steps(self, length: int) -> Iterator[slice]:
         """Slices that cover an array one block at a time."""
         return (slice(at, min(at + self.block_records, length)) for at in range(0, length, self.block_records))
@@ -121,9 +112,17 @@ class Tape:
             block = entry if isinstance(entry, np.ndarray) else self._space.load(entry)
             yield _concatenate([block[::-1]]) if backwards else block
 
+    def to_array(self, dtype: type) -> np.ndarray:
+        """Drain the records into an array of the workspace."""
+        whole, filled = self._space.zeros(self.length, dtype), 0
+        for block in self.drain():
+            whole[filled : filled + len(block)] = block
+            filled += len(block)
+        return whole
+
 
 class PriorityQueue:
-    """Records with a unique field `key` that are pushed and popped in bulk, the smallest keys first.
+    """Records with a field `key` that are pushed and popped in bulk, the smallest keys first.
 
     Pushed records form sorted runs, which are merged when they are about equally long. Beyond the
     memory budget they are written out as one run, of which only the next block is held.

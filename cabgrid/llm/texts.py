@@ -1,7 +1,7 @@
 """Many texts as one NumPy buffer: their words, and rolling hashes over words or bytes."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +53,31 @@ def without_spans(data: bytes, starts: list[int], ends: list[int]) -> bytes:
     return b"".join(data[start:end] for start, end in zip([0, *ends], [*starts, len(data)]))
 
 
+@lru_cache(maxsize=2)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """`2**bits` powers of the base, from the first on, and of its inverse, from the zeroth on."""
+    return np.cumprod(np.full(2**bits, HASH_BASE)), np.cumprod(np.full(2**bits, _INVERSE_BASE)) * HASH_BASE
+
+
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of every run of `width` values, from prefix sums."""
     count = len(values) - width + 1
     if count <= 0:
         return np.empty(0, np.uint64)
-    sums = running_total(values * np.cumprod(np.full(len(values), HASH_BASE)), np.uint64)
-    shift = np.full(count, _INVERSE_BASE)
-    shift[0] = 1
-    return (sums[width:] - sums[:count]) * np.cumprod(shift)
+    rising, falling = _powers(max(18, len(values).bit_length()))
+    sums = running_total(values * rising[: len(values)], np.uint64)
+    return (sums[width:] - sums[:count]) * falling[:count]
+
+
+def numbers_within(counts: np.ndarray) -> np.ndarray:
+    """0 to `count - 1` for each count, end to end."""
+    firsts = running_total(counts)
+    return np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
+
+
+def eight_bytes_at(data: bytes | np.ndarray) -> np.ndarray:
+    """A view whose entry i is the number that bytes i to i + 7 spell."""
+    return np.ndarray(max(0, len(data) - 7), "<u8", data, strides=1)
 
 
 @dataclass(frozen=True)
@@ -86,16 +102,15 @@ class Spans:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each span's whole content, which is read eight bytes at a time."""
-        eight_at = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
+        eight_at = eight_bytes_at(self.data + bytes(8))
         lengths = self.ends - self.starts
         hashes = scramble(eight_at[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
         longer = np.flatnonzero(lengths > 8)
         chunks = (lengths[longer] - 1) >> 3
-        firsts = running_total(chunks)
-        offsets = (np.arange(1, firsts[-1] + 1) - np.repeat(firsts[:-1], chunks)) * 8
-        span = np.repeat(longer, chunks)
+        span, offsets = np.repeat(longer, chunks), 8 * numbers_within(chunks) + 8
         rest = eight_at[self.starts[span] + offsets] & _FIRST_BYTES[np.minimum(lengths[span] - offsets, 8)]
-        hashes[longer] += np.add.reduceat(scramble(rest + offsets.view(np.uint64) * HASH_BASE), firsts[:-1])
+        placed = scramble(rest + offsets.view(np.uint64) * HASH_BASE)
+        hashes[longer] += np.add.reduceat(placed, running_total(chunks)[:-1])
         return scramble(hashes + lengths.view(np.uint64))
 
     def joined(self, first: int, end: int) -> bytes:

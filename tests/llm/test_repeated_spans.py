@@ -50,14 +50,18 @@ def test_odd_long_and_repeated_rows(spark):
 
 @pytest.mark.parametrize(
     "search",
-    [SpanSearch(14, anchor_bytes=6, shard_bytes=5000, memory_bytes=4096), SpanSearch(14, anchor_bytes=2, shard_bytes=3000)],
+    [
+        SpanSearch(22, anchor_bytes=9, shard_bytes=20_000, memory_bytes=4096),
+        SpanSearch(16, anchor_bytes=2, shard_bytes=10_000),
+    ],
     ids=["spilling shards", "overfull anchors"],
 )
 def test_the_result_does_not_depend_on_how_the_work_is_cut(spark, search):
     draw = random.Random(5)
-    rows = [(at, "".join(draw.choices("ab", k=draw.randint(5, 150)))) for at in range(80)]
+    rows = [(at, "".join(draw.choices("aaaab", k=draw.randint(5, 150)))) for at in range(80)]
     rows += [(100 + at, text) for at, text in rows[:5]]
-    assert unordered(remove_repeated_spans(table(spark, rows), search)) == unordered(list(plain_removal(rows, 14)))
+    expected = list(plain_removal(rows, search.min_bytes))
+    assert unordered(remove_repeated_spans(table(spark, rows), search)) == unordered(expected)
 
 
 def test_the_sample_corpus(spark, sample_dir, sample_docs):
