@@ -19,7 +19,10 @@ def add_links(roots: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     between the merged groups. Every two passes at least halve the groups that still have links.
     """
     while True:
-        links = with_root(with_root(links, "one", roots, "one"), "other", roots, "other").where("one != other")
+        links = (
+            with_root(with_root(links, "one", roots, "one"), "other", roots, "other")
+            .where("one != other")
+        )
         links = links.selectExpr("greatest(one, other) AS one", "least(one, other) AS other").distinct()
         links = stored(links, folder)
         if links.isEmpty():

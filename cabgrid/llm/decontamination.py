@@ -84,7 +84,9 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, n: int, part_bytes: int) -
             earlier = scanned.where("hits.n_hit > 0").selectExpr("row", found).distinct()
             rows = with_notes(keyed, stored(earlier), "row")
         windows = docs.sparkSession.sparkContext.broadcast(_WindowSet.of(part, n))
-        scanned = rows.withColumn("hits", per_text(partial(_scan, windows), _FIELDS, F.col("text"), F.col("found")))
+        scanned = rows.withColumn(
+            "hits", per_text(partial(_scan, windows), _FIELDS, F.col("text"), F.col("found"))
+        )
     return scanned
 
 

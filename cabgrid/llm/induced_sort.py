@@ -23,7 +23,9 @@ _TURN_BITS = 31
 _NEVER = np.iinfo(np.int64).max
 
 
-def descending_suffixes(text: np.ndarray, alphabet: int, limit: int, space: Workspace) -> Iterator[np.ndarray]:
+def descending_suffixes(
+    text: np.ndarray, alphabet: int, limit: int, space: Workspace
+) -> Iterator[np.ndarray]:
     """Blocks of `SUFFIX` records from the greatest suffix down, with common prefixes up to `limit`.
 
     The symbols are below `alphabet`. The last one is the only 0, and its own suffix is left out.
@@ -177,7 +179,8 @@ def _scan(
     def keyed() -> Iterator[np.ndarray]:
         count = 0
         for block in given:
-            block["key"] = (bucket_at(block["position"]) + 1 << _TURN_BITS) + np.arange(count, count + len(block))
+            buckets = bucket_at(block["position"]) | 1
+            block["key"] = (buckets << _TURN_BITS) + np.arange(count, count + len(block))
             count += len(block)
             yield block
 

@@ -72,7 +72,9 @@ def keep_one_per_group(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
         kept = with_notes(keyed, firsts.where("NOT repeated"), "row", "left_semi")
         if firsts.where("repeated").isEmpty():
             return kept
-        return kept.union(with_notes(keyed, firsts.where("repeated"), "row", "left_semi").dropDuplicates(["row"]))
+        return kept.union(
+            with_notes(keyed, firsts.where("repeated"), "row", "left_semi").dropDuplicates(["row"])
+        )
 
     return keeping_columns(docs, keep)
 
@@ -128,7 +130,9 @@ def _segments(sets: DataFrame, fragments: int) -> DataFrame:
     bar, weight = np.array(sorted(bars.collect()) or [(0, 0)]).T
     even = np.searchsorted(np.cumsum(weight), np.arange(1, fragments) * weight.sum() / fragments)
     firsts = [0, *(bar[even] << shift).tolist(), 2**63]
-    parts = ", ".join(f"filter(ranks, r -> r BETWEEN {low} AND {high - 1})" for low, high in zip(firsts, firsts[1:]))
+    parts = ", ".join(
+        f"filter(ranks, r -> r BETWEEN {low} AND {high - 1})" for low, high in zip(firsts, firsts[1:])
+    )
     cut = sets.selectExpr("node", "size", f"posexplode(array({parts})) AS (fragment, segment)")
     return cut.where("size(segment) > 0")
 
@@ -142,7 +146,10 @@ def _similar(pairs: DataFrame, segments: DataFrame, join: JaccardJoin) -> DataFr
         F.expr("sum(size(array_intersect(one_segment, other_segment))) AS overlap")
     )
     least, whole = join.ratio.as_integer_ratio()
-    return overlaps.where(f"{whole} * overlap >= {least} * (one_size + other_size - overlap)").select("one", "other")
+    return (
+        overlaps.where(f"{whole} * overlap >= {least} * (one_size + other_size - overlap)")
+        .select("one", "other")
+    )
 
 
 def _undecided(holders: DataFrame, roots: DataFrame, probes: int) -> DataFrame:
@@ -168,7 +175,11 @@ def _probe(holders: DataFrame, threshold: Fraction) -> DataFrame:
     sketches differ. Long lists are salted over several tasks.
     """
     parts = f"ceil(holders / {_HOLDERS_PER_TASK})"
-    probes = holders.where("is_probe").selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS salt").alias("p")
+    probes = (
+        holders.where("is_probe")
+        .selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS salt")
+        .alias("p")
+    )
     others = holders.selectExpr("*", f"pmod(hash(node), {parts}) AS salt").alias("h")
     flips = " + ".join(f"bit_count(p.sketch[{word}] ^ h.sketch[{word}])" for word in range(SKETCH_WORDS))
     difference = f"greatest(abs(p.size - h.size), p.unshared + h.unshared + {flips})"

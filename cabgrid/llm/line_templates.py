@@ -43,7 +43,10 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     """The templates that `line_report` drops: `template`, `n_texts` that hold it, and its `n_lines`."""
     with temporary_folder(docs.sparkSession, "templates") as folder:
         lines, templates = _parse(docs, tree, folder)
-        spelled = _recurring(lines, tree).join(templates.select("template_id", "template").distinct(), "template_id")
+        spelled = (
+            _recurring(lines, tree)
+            .join(templates.select("template_id", "template").distinct(), "template_id")
+        )
         return stored(spelled.select("template", "n_texts", "n_lines"))
 
 
@@ -66,7 +69,9 @@ def line_report(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
+) -> DataFrame:
     """All columns, with the `text` of `line_report`. A row goes if dropping lines leaves it no token."""
     has_content = r"n_dropped = 0 OR text RLIKE '\\S'"
     return keeping_columns(docs, lambda rows: _cleaned(rows, tree, keep_first).where(has_content))
@@ -79,8 +84,13 @@ def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame
         if keep_first:
             doomed = doomed.where("row.content != first.content")
         by_row = stored(doomed.groupBy("row").agg(F.collect_set("number").alias("dropped")))
-    split = with_notes(docs.withColumn("row", F.expr(_ROW)), by_row, "row").withColumn("lines", F.split("text", "\n"))
-    remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])")
+    split = (
+        with_notes(docs.withColumn("row", F.expr(_ROW)), by_row, "row")
+        .withColumn("lines", F.split("text", "\n"))
+    )
+    remaining = F.expr(
+        "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
+    )
     return split.withColumns(
         {
             "n_lines": F.zeroifnull(F.array_size("lines")).cast("long"),
@@ -92,7 +102,9 @@ def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     counted = lines.groupBy("template_id").agg(
-        F.expr("count(DISTINCT row.content) AS n_texts"), F.expr("count(*) AS n_lines"), F.expr("min(row) AS first")
+        F.expr(
+            "count(DISTINCT row.content) AS n_texts"
+        ), F.expr("count(*) AS n_lines"), F.expr("min(row) AS first")
     )
     return counted.where(F.col("n_texts") >= tree.min_texts)
 
@@ -112,7 +124,9 @@ def _parse(docs: DataFrame, tree: TemplateTree, folder: str) -> tuple[DataFrame,
     texts = docs.select(F.expr(_ROW).alias("row"), "text")
     lines = _with_tokens(texts.select("row", F.posexplode(F.split("text", "\n")).alias("number", "line")))
     path = f"transform(slice(tokens, 1, {tree.leading_tokens}), t -> if(t RLIKE '{_VARIABLE}', '{WILDCARD}', t))"
-    routed = lines.selectExpr("row", "number", f"xxhash64(size(tokens), {path}) AS leaf", "xxhash64(line) AS wording")
+    routed = lines.selectExpr(
+        "row", "number", f"xxhash64(size(tokens), {path}) AS leaf", "xxhash64(line) AS wording"
+    )
     routed = stored(routed, folder)
     leaves = routed.groupBy("leaf").agg(F.expr("count(DISTINCT row.content) AS texts"))
     routed = stored(routed.join(leaves.where(F.col("texts") >= tree.min_texts), "leaf", "left_semi"), folder)
@@ -123,7 +137,10 @@ def _parse(docs: DataFrame, tree: TemplateTree, folder: str) -> tuple[DataFrame,
     wanted = different.groupBy("place.row").agg(
         F.expr("collect_list(struct(leaf, wording, texts, place.number)) AS wanted")
     )
-    sources = with_notes(texts, wanted, "row", "inner").select("wanted", F.array(F.split("text", "\n")).alias("split"))
+    sources = (
+        with_notes(texts, wanted, "row", "inner")
+        .select("wanted", F.array(F.split("text", "\n")).alias("split"))
+    )
     # Binding the split text to a variable of a lambda keeps Spark from splitting it anew for each line.
     pick = "lines -> transform(wanted, w -> struct(w.leaf, w.wording, w.texts, lines[w.number] AS line))"
     worded = sources.selectExpr(f"inline(transform(split, {pick})[0])").distinct()
@@ -135,12 +152,16 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Generalise the different lines of each leaf, which stand in `texts` texts each."""
     tokens = lines.select("leaf", "wording", "texts", F.posexplode("tokens").alias("position", "token"))
     counts = tokens.groupBy("leaf", "position", "token").agg(F.sum("texts").alias("uses"))
-    counted = tokens.join(counts.where(F.col("uses") >= tree.min_texts), ["leaf", "position", "token"], "left")
+    counted = tokens.join(
+        counts.where(F.col("uses") >= tree.min_texts), ["leaf", "position", "token"], "left"
+    )
     fields = counted.groupBy("leaf", "wording").agg(
         F.expr("sort_array(collect_list(struct(position, token, zeroifnull(uses) AS uses))) AS fields")
     )
     support = f"sort_array(fields.uses, false)[cast(ceil({tree.similarity} * size(fields)) AS int) - 1]"
     supported = fields.withColumn("support", F.expr(support))
     generalised = f"transform(fields, f -> if(2 * f.uses > support, f.token, '{WILDCARD}'))"
-    spelled = supported.selectExpr("leaf", "wording", f"if(support > 0, array_join({generalised}, ' '), NULL) AS template")
+    spelled = supported.selectExpr(
+        "leaf", "wording", f"if(support > 0, array_join({generalised}, ' '), NULL) AS template"
+    )
     return spelled.selectExpr("*", "unhex(md5(template)) AS template_id")

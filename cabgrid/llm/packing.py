@@ -58,7 +58,9 @@ class _Piece(NamedTuple):
     ids: bytes
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, packing: Packing = Packing()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, packing: Packing = Packing()
+) -> DataFrame:
     """Tokenize documents, end each with `end_id`, and place them in sequences. Returns the pieces.
 
     | column | meaning |
@@ -85,7 +87,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, packing:
         merges = -(-tasks // packing.merge_fan_in)
         merge = f"{first_task + tasks} + ({task} - {first_task}) % {merges} AS merge"
         repack = partial(_merge_leftovers, packing, merges == 1)
-        levels.append(stored(per_group(levels[-1].where("leftover").selectExpr("*", merge), "merge", repack, _FIELDS)))
+        levels.append(
+            stored(per_group(levels[-1].where("leftover").selectExpr("*", merge), "merge", repack, _FIELDS))
+        )
         first_task, tasks = first_task + tasks, merges
     return reduce(DataFrame.union, levels).where("NOT leftover").drop("leftover")
 
@@ -101,7 +105,9 @@ def join_sequences(pieces: DataFrame, length: int = Packing.length, pad_id: int
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, part: F.concat(before, part))
     size = F.expr(f"cast({ID_BYTES} * if(bit_count(n_tokens) = 1, n_tokens, {length}) AS int)")
     padded = F.call_function("rpad", ids, size, F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    return joined.select("sequence_id", "n_tokens", F.col("parts.offset").alias("offsets"), padded.alias("ids"))
+    return joined.select(
+        "sequence_id", "n_tokens", F.col("parts.offset").alias("offsets"), padded.alias("ids")
+    )
 
 
 class _OpenWindows:
@@ -138,7 +144,9 @@ def _pieces(tokenizer: Broadcast, packing: Packing, batches: Iterator[pa.RecordB
             ids, total = tokens.astype("<u4", copy=False).tobytes() + end, len(tokens) + 1
             for start in range(0, total, packing.length):
                 length = min(packing.length, total - start)
-                yield _Piece(doc_id, start, length, total, ids[start * ID_BYTES : (start + length) * ID_BYTES])
+                yield _Piece(
+                    doc_id, start, length, total, ids[start * ID_BYTES : (start + length) * ID_BYTES]
+                )
 
 
 def _rows(sequences: Iterable[list[_Piece]], sequence_ids: Iterator[int], leftover: bool) -> list[tuple]:
@@ -151,7 +159,9 @@ def _rows(sequences: Iterable[list[_Piece]], sequence_ids: Iterator[int], leftov
     return rows
 
 
-def _pack_partition(tokenizer: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _pack_partition(
+    tokenizer: Broadcast, packing: Packing, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     sequence_ids = count(TaskContext.get().partitionId() << _COUNTER_BITS)
     windows = _OpenWindows(packing.length, packing.open_windows)
     closed = windows.fill(_pieces(tokenizer, packing, batches))

@@ -105,7 +105,10 @@ def _repeated_spans(texts: DataFrame, anchor_bytes: int, search: SpanSearch, fol
         longer = search.min_bytes - (search.min_bytes - anchor_bytes) // 4
         spans = spans.union(_repeated_spans(hot, longer, search, folder).distinct())
     spans = stored(spans.toDF("digest", "from_byte", "to_byte"), folder)
-    return stretches.join(spans, "digest").selectExpr("key", "start + from_byte AS start", "start + to_byte AS end")
+    return (
+        stretches.join(spans, "digest")
+        .selectExpr("key", "start + from_byte AS start", "start + to_byte AS end")
+    )
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -126,7 +129,9 @@ def _stretches(text: bytes, window: int, anchor_bytes: int) -> Iterator[tuple]:
         anchors = least[firsts]
         low = np.sort(hashes[hashes <= anchors.max()])
         uses = low.searchsorted(anchors, "right") - low.searchsorted(anchors)
-        for first, end, anchor, count in zip(firsts, [*firsts[1:], len(least)], anchors.tolist(), uses.tolist()):
+        for first, end, anchor, count in zip(
+            firsts, [*firsts[1:], len(least)], anchors.tolist(), uses.tolist()
+        ):
             stretch = part[first : end + window - 1]
             yield offset + first, len(stretch), anchor, xxhash.xxh3_128_digest(stretch), count
 
@@ -135,7 +140,9 @@ def _split_texts(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatc
     for batch in batches:
         for part in slices(batch["data"]):
             texts = zip(batch["key"][part].to_pylist(), batch["data"][part].to_pylist())
-            rows = [(key, *stretch) for key, text in texts for stretch in _stretches(text, window, anchor_bytes)]
+            rows = [
+                (key, *stretch) for key, text in texts for stretch in _stretches(text, window, anchor_bytes)
+            ]
             yield as_columns(("key", "start", "length", "anchor", "digest", "uses"), rows)
 
 

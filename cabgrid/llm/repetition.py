@@ -85,7 +85,9 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
         **base,
         "duplicate_lines": f"n_dup_lines > {rules.duplicate_lines} * n_lines AND {covers('dup_line_chars', 0)}",
         "duplicate_line_chars": covers("dup_line_chars", rules.duplicate_line_chars),
-        **{f"duplicate_{n}grams": covers(f"dup_{n}gram_chars", rules.duplicate_ngram_chars[n]) for n in sizes},
+        **{
+            f"duplicate_{n}grams": covers(f"dup_{n}gram_chars", rules.duplicate_ngram_chars[n]) for n in sizes
+        },
         "symbols": f"n_symbols > {rules.symbols_per_word} * n_words",
     }
     names = ", ".join(f"if({failed}, '{name}', NULL)" for name, failed in failures.items())

@@ -14,7 +14,14 @@ import pyarrow as pa
 from cabgrid.llm.induced_sort import MAX_SHARED, dense_text, descending_suffixes
 from cabgrid.llm.spill import Tape, Workspace
 from cabgrid.llm.tasks import Columns, as_columns, slices
-from cabgrid.llm.texts import eight_bytes_at, numbers_within, rolling_hashes, running_total, scramble, true_runs
+from cabgrid.llm.texts import (
+    eight_bytes_at,
+    numbers_within,
+    rolling_hashes,
+    running_total,
+    scramble,
+    true_runs,
+)
 
 _SYMBOL = 8
 MIN_WINDOW, MAX_WINDOW = 2 * _SYMBOL, MAX_SHARED * _SYMBOL
@@ -48,11 +55,15 @@ def search_shard(
             rows = []
             for digest, start, windows in block.tolist():
                 firsts, ends = true_runs(state[start : start + windows] == _REPEATED)
-                rows.extend((digest, first, end + window - 1) for first, end in zip(firsts.tolist(), ends.tolist()))
+                rows.extend(
+                    (digest, first, end + window - 1) for first, end in zip(firsts.tolist(), ends.tolist())
+                )
             yield as_columns(("key", "start", "end"), rows)
 
 
-def _symbol_starts(data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray, anchor_bytes: int) -> np.ndarray:
+def _symbol_starts(
+    data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray, anchor_bytes: int
+) -> np.ndarray:
     """Where the symbols start. A stretch is cut once for each way in which its anchors line up."""
     hashes = rolling_hashes(data, anchor_bytes).view(np.int64)
     places = np.flatnonzero(hashes == np.repeat(anchors, np.diff(bounds))[: len(hashes)])

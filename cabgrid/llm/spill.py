@@ -46,7 +46,9 @@ class Workspace:
 
     def steps(self, length: int) -> Iterator[slice]:
         """Slices that cover an array one block at a time."""
-        return (slice(at, min(at + self.block_records, length)) for at in range(0, length, self.block_records))
+        return (
+            slice(at, min(at + self.block_records, length)) for at in range(0, length, self.block_records)
+        )
 
     def save(self, block: np.ndarray) -> tuple[str, np.dtype]:
         """Write a block to a file, for one later `load`."""

@@ -86,7 +86,7 @@ def per_partition(
 def per_group(
     rows: DataFrame, key: str, function: Callable[..., Columns], fields: str, beside: DataFrame | None = None
 ) -> DataFrame:
-    """Call a function with each group's table, and that of the same group `beside`. Groups must be bounded."""
+    """Call a function with each bounded group's table, and with that of the same group `beside`."""
     schema = _prepare(fields)
 
     def run(*tables: pa.Table) -> pa.Table:

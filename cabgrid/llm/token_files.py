@@ -80,7 +80,9 @@ def count_tokens(
     )
 
 
-def _find_separators(layout: TokenFormat, block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _find_separators(
+    layout: TokenFormat, block_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for block in chain.from_iterable(batch.to_pylist() for batch in batches):
         file_tokens, stray_bytes = divmod(block["file_length"], layout.id_bytes)
         if stray_bytes:

@@ -73,7 +73,12 @@ def judge_urls(
             F.col("path").cast("binary"),
         )
         best = {name: F.greatest(name, f"found.{name}") for name in ("written", "canonical")}
-        judged = (stored(judged) if number else judged).withColumn("found", found).withColumns(best).drop("found")
+        judged = (
+            (stored(judged) if number else judged)
+            .withColumn("found", found)
+            .withColumns(best)
+            .drop("found")
+        )
     blocks = f"coalesce(written.blocks, canonical.blocks, {default == 'block'})"
     return judged.selectExpr(
         "page_id", "host", "path", "written.name AS rule", f"if({blocks}, 'block', 'allow') AS verdict"

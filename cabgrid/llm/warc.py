@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from cabgrid.llm.files import commit_files, create_file, list_files, open_file, spread_reads, task_file_name
 from cabgrid.llm.tables import stored
 from cabgrid.llm.tasks import Columns, as_columns, per_partition, slices
-from cabgrid.llm.warc_records import FrameReader, Record, WarcError, dictionary_frame, format_record, parse_record
+from cabgrid.llm.warc_records import (
+    FrameReader,
+    Record,
+    WarcError,
+    dictionary_frame,
+    format_record,
+    parse_record,
+)
 from cabgrid.operators.joins import broadcast_if_small
 
 EXTENSION = ".warc.zst"
@@ -30,6 +37,7 @@ _DICTIONARY_BYTES = 32 * 2**10
 _BATCH_BYTES = 8 * 2**20
 _COLUMNS = ("file", "offset", *Record._fields, "problem")
 _TYPES = {"offset": "long", "payload_bytes": "long", "payload": "binary"}
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -76,7 +84,9 @@ def _read_files(
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         for offset, found in _records(file["path"], max_record_bytes):
             if isinstance(found, Record):
-                rows.append((file["file"], offset, *(found if payloads else found._replace(payload=None)), None))
+                rows.append(
+                    (file["file"], offset, *(found if payloads else found._replace(payload=None)), None)
+                )
                 size += len(found.payload or b"")
             elif strict:
                 raise WarcError(f"{file['path']}, offset {offset}: {found}")
@@ -115,11 +125,15 @@ def write_warc(
         .agg(F.expr("max(page_id) AS original"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
-    planned = digested.join(broadcast_if_small(stored(repeated)), ["digest", "second_digest"], "left").selectExpr(
+    planned = digested.join(
+        broadcast_if_small(stored(repeated)), ["digest", "second_digest"], "left"
+    ).selectExpr(
         "page_id", "url", "payload", "digest", "if(original <=> page_id, NULL, original) AS original"
     )
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    written = per_partition(planned, partial(_write_files, folder, date, file_bytes), "file string, records long")
+    written = per_partition(
+        planned, partial(_write_files, folder, date, file_bytes), "file string, records long"
+    )
     return commit_files(written, folder)
 
 
@@ -128,7 +142,9 @@ def page_of(record_id: str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
 
 
-def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None) -> bytes:
+def _page_record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+) -> bytes:
     fields = {
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}:{digest}>",
@@ -137,7 +153,7 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http = _HTTP_HEAD % len(payload)
     if original is None:
         return format_record(fields, http + payload)
     revisit = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:page:{original}:{digest}>"}
@@ -147,12 +163,16 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
 def _train(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
     """A dictionary for records like these, unless they are too few to learn from."""
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, [one[:TRAINING_BYTES] for one in records], k=256, d=8)
+        return zstandard.train_dictionary(
+            _DICTIONARY_BYTES, [one[:TRAINING_BYTES] for one in records], k=256, d=8
+        )
     except zstandard.ZstdError:
         return None
 
 
-def _write_files(folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _write_files(
+    folder: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     parts = (batch[part] for batch in batches for part in slices(batch["payload"]))
     records = (_page_record(date, *page) for part in parts for page in zip(*part.to_pydict().values()))
     for first in records:

@@ -48,7 +48,9 @@ class Record(NamedTuple):
 
 def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     """A record with these header fields and its `Content-Length`."""
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items()), f"Content-Length: {len(block)}"]
+    lines = [
+        "WARC/1.1", *(f"{name}: {value}" for name, value in fields.items()), f"Content-Length: {len(block)}"
+    ]
     return b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
@@ -64,7 +66,8 @@ def parse_record(data: bytes) -> Record:
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
     if kind == "revisit":
-        stated, (algorithm, digest) = _HTTP_LENGTH.search(block), _stated_digest(fields, "warc-payload-digest")
+        stated = _HTTP_LENGTH.search(block)
+        algorithm, digest = _stated_digest(fields, "warc-payload-digest")
         content = int(stated[1]) if stated else None, digest.hex() if algorithm == "sha1" else None, None
     else:
         if "warc-truncated" not in fields and "warc-segment-number" not in fields:

@@ -13,10 +13,18 @@ SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
-    "a.b", "_other_0", "block", "counts", "data", "digest", "dropped", "found", "hits", "host", "kept", "key",
-    "length", "lines", "n_lines", "n_words", "node", "original", "payload", "row", "size", "spans", "start",
-)
-ODD_TEXTS = [None, "", " \t\r\n\n", "one", "Ünï ÇÖDE İ ß 漢字 😀\u00a0x\u2028y\x85z\x1cw", "nul\x00byte \x7f", "a\r\nb\r\n\r\na\r\n"]
+    "a.b _other_0 block counts data digest dropped found hits host kept key length lines n_lines n_words "
+    "node original payload row size spans start"
+).split()
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n\n",
+    "one",
+    "Ünï ÇÖDE İ ß 漢字 😀\u00a0x\u2028y\x85z\x1cw",
+    "nul\x00byte \x7f",
+    "a\r\nb\r\n\r\na\r\n",
+]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -28,7 +36,9 @@ def ascii_lower(text: str | None) -> str:
 def prose(seed: int, words: int) -> str:
     """Random words that no other seed repeats."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghilmnoprstuéñ", k=draw.randint(4, 11))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices("abcdefghilmnoprstuéñ", k=draw.randint(4, 11))) for _ in range(words)
+    )
 
 
 def table(spark: SparkSession, rows: list[tuple], names: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:

@@ -34,15 +34,25 @@ def test_hits_on_odd_rows_however_the_benchmark_is_divided(spark, part_bytes):
         return "".join(draw.choice(["a", "B"]) + draw.choice([" ", ", ", "\n", "_"]) for _ in range(words))
 
     items = [(at, babble(draw.choice([7, 9, 10, 14]))) for at in range(12)]
-    items += [(20, prose(1, 25)), (100, prose(1, 12)), (100, prose(1, 12)), (None, "ONE"), (22, None), (23, "?!")]
-    texts = [*ODD_TEXTS, prose(2, 70_000) + " " + prose(1, 11), prose(1, 9), " ".join(prose(1, 12).split()[9:])]
-    rows = [*enumerate(texts + [babble(draw.randint(5, 60)) for _ in range(100)]), *[(None, prose(1, 10))] * 2]
+    items += [
+        (20, prose(1, 25)), (100, prose(1, 12)), (100, prose(1, 12)), (None, "ONE"), (22, None), (23, "?!")
+    ]
+    texts = [
+        *ODD_TEXTS, prose(2, 70_000) + " " + prose(1, 11), prose(1, 9), " ".join(prose(1, 12).split()[9:])
+    ]
+    rows = [
+        *enumerate(texts + [babble(draw.randint(5, 60)) for _ in range(100)]), *[(None, prose(1, 10))] * 2
+    ]
     found = benchmark_hits(table(spark, rows), table(spark, items, ITEM), part_bytes=part_bytes)
-    assert unordered(found.drop("span_starts", "span_ends")) == unordered([plain_hits(*r, items) for r in rows])
+    assert unordered(found.drop("span_starts", "span_ends")) == unordered(
+        [plain_hits(*r, items) for r in rows]
+    )
 
 
 def test_spans_or_documents_are_removed(spark):
-    docs = table(spark, [(1, "Né: What is, the ANSWER? Go on. what is the answer"), (2, "what is the"), (3, None)])
+    docs = table(
+        spark, [(1, "Né: What is, the ANSWER? Go on. what is the answer"), (2, "what is the"), (3, None)]
+    )
     benchmark = table(spark, [(1, "what is the answer")], ITEM)
     assert unordered(decontaminate(docs, benchmark)) == [(2, "what is the", *CLASHING), (3, None, *CLASHING)]
     cut = decontaminate(docs, benchmark, remove="spans")
@@ -51,9 +61,13 @@ def test_spans_or_documents_are_removed(spark):
 
 
 def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "rolling_hashes", lambda words, n: np.zeros(len(words) - n + 1, np.uint64))
+    monkeypatch.setattr(
+        decontamination, "rolling_hashes", lambda words, n: np.zeros(len(words) - n + 1, np.uint64)
+    )
     windows = decontamination._WindowSet.of(pa.table({"item_id": ["7"], "text": ["b c"]}), 10)
-    found = decontamination._scan(spark.sparkContext.broadcast(windows), pa.array([b"a b c d", b"c b"]), pa.nulls(2))
+    found = decontamination._scan(
+        spark.sparkContext.broadcast(windows), pa.array([b"a b c d", b"c b"]), pa.nulls(2)
+    )
     assert (found["n_hit"], found["item_ids"]) == ([2, 0], [["7"], []])
 
 

@@ -13,7 +13,9 @@ from cabgrid.llm.spill import PriorityQueue, Workspace
 
 def plain_suffixes(symbols, limit):
     order = sorted(range(len(symbols)), key=lambda at: symbols[at:], reverse=True)
-    shared = [len(os.path.commonprefix([symbols[one:], symbols[other:]])) for one, other in zip(order, order[1:])]
+    shared = [
+        len(os.path.commonprefix([symbols[one:], symbols[other:]])) for one, other in zip(order, order[1:])
+    ]
     return list(zip(order, [min(length, limit) for length in [0, *shared]]))
 
 

@@ -26,7 +26,9 @@ def plain_groups(rows, n, threshold):
             for member in (merged := groups[one] | groups[other]):
                 groups[member] = merged
     ids = [{rows[member][0] for member in group} - {None} for group in groups]
-    return [(rows[at][0], len(sets[at]), min(ids[at], default=None), len(groups[at])) for at in range(len(rows))]
+    return [
+        (rows[at][0], len(sets[at]), min(ids[at], default=None), len(groups[at])) for at in range(len(rows))
+    ]
 
 
 def edited(text, draw, edits):
@@ -40,16 +42,22 @@ def test_odd_long_and_repeated_rows(spark):
     texts = [*ODD_TEXTS * 2, "ONE", "one two", "one\ttwo", "two one", "a a a", "a a a a a", "É x y", "é x y"]
     texts += [prose(1, 11), prose(1, 12), prose(2, 10), prose(2, 11), prose(3, 60_000), prose(3, 55_000)]
     texts += [prose(4, words) for words in range(100, 200, 7)]
-    rows = [*enumerate(texts), (None, prose(1, 12)), (None, prose(5, 30)), (3, prose(6, 30)), (3, prose(6, 30))]
+    rows = [
+        *enumerate(texts), (None, prose(1, 12)), (None, prose(5, 30)), (3, prose(6, 30)), (3, prose(6, 30))
+    ]
     groups = similarity_groups(table(spark, rows), JaccardJoin(n=3, threshold=0.9))
     assert unordered(groups) == unordered(plain_groups(rows, 3, 0.9))
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(1, 0.75, fragments=3, block_bytes=2000), JaccardJoin(2, 0.5, fragments=1)])
+@pytest.mark.parametrize(
+    "join", [JaccardJoin(1, 0.75, fragments=3, block_bytes=2000), JaccardJoin(2, 0.5, fragments=1)]
+)
 def test_crowded_lists_with_many_small_groups(spark, join):
     draw = random.Random(8)
     rows = [(at, " ".join(draw.choices("abcdefghijklmnopqrstuvwx"[:: join.n**2], k=12))) for at in range(500)]
-    assert unordered(similarity_groups(table(spark, rows), join)) == unordered(plain_groups(rows, join.n, join.threshold))
+    assert unordered(similarity_groups(table(spark, rows), join)) == unordered(
+        plain_groups(rows, join.n, join.threshold)
+    )
 
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
@@ -71,7 +79,14 @@ def test_the_sample_corpus(spark, sample_dir, sample_docs):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(5, prose(1, 100)), (2, prose(1, 95)), (None, prose(1, 99)), (7, None), (8, ""), *[(9, prose(2, 9))] * 3]
+    rows = [
+        (5, prose(1, 100)),
+        (2, prose(1, 95)),
+        (None, prose(1, 99)),
+        (7, None),
+        (8, ""),
+        *[(9, prose(2, 9))] * 3,
+    ]
     docs = table(spark, rows)
     kept = keep_one_per_group(docs)
     assert unordered(kept) == [(*rows[at], *CLASHING) for at in (1, 3, 4, 5)]

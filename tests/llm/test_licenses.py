@@ -13,9 +13,13 @@ BASE = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
 def plain_scan(doc_id, text):
     words = PLAIN_WORD.findall(ascii_lower(text))
     phrases = [(phrase.split(), label) for phrase, label in BASE_PHRASES.items()]
-    found = [(at, label) for at in range(len(words)) for one, label in phrases if words[at : at + len(one)] == one]
+    found = [
+        (at, label) for at in range(len(words)) for one, label in phrases if words[at : at + len(one)] == one
+    ]
     places, labels = [at for at, _ in found], sorted({label for _, label in found})
-    return doc_id, len(words), len(found), min(places, default=None), max(places, default=None), ",".join(labels)
+    return doc_id, len(words), len(found), min(
+        places, default=None
+    ), max(places, default=None), ",".join(labels)
 
 
 def test_base_phrases_on_odd_long_and_repeated_rows(spark):
@@ -27,7 +31,9 @@ def test_base_phrases_on_odd_long_and_repeated_rows(spark):
         prose(1, 90_000) + " general public license",
     ]
     rows = [*enumerate(texts), *[(None, "mit license")] * 2]
-    assert unordered(license_report(table(spark, rows)).select(BASE)) == unordered([plain_scan(*r) for r in rows])
+    assert unordered(license_report(table(spark, rows)).select(BASE)) == unordered(
+        [plain_scan(*r) for r in rows]
+    )
     assert license_report(table(spark, [])).count() == 0
 
 
@@ -46,8 +52,18 @@ def test_labels_and_scores(spark):
         ("All rights reserved. Under the MIT License.", "mit,proprietary", 1.0, []),
         ("the GNU Lesser General Public License", "gpl,lgpl", 0.7, []),
         ("MIT License, General Public License", "gpl,mit", 0.4, []),
-        ("é /* SPDX-License-Identifier: GPL-2.0+ OR MIT */ General Public License", "gpl,mit", 1.0, ["GPL-2.0+ OR MIT"]),
-        ("<!-- SPDX-License-Identifier: 0BSD -->\n# SPDX-License-Identifier: MPL-2.0", "bsd,mpl", 0.7, ["0BSD", "MPL-2.0"]),
+        (
+            "é /* SPDX-License-Identifier: GPL-2.0+ OR MIT */ General Public License",
+            "gpl,mit",
+            1.0,
+            ["GPL-2.0+ OR MIT"],
+        ),
+        (
+            "<!-- SPDX-License-Identifier: 0BSD -->\n# SPDX-License-Identifier: MPL-2.0",
+            "bsd,mpl",
+            0.7,
+            ["0BSD", "MPL-2.0"],
+        ),
         ("SPDX-License-Identifier: (MIT OR\nApache-2.0)", "unknown", 0.5, []),
         ("An SPDX license identifier is short.", "", 0.5, []),
     ]
@@ -72,7 +88,19 @@ def test_precedence(expression, postfix, openness):
 
 @pytest.mark.parametrize(
     "expression",
-    ["", "()", "MIT OR", "OR MIT", "MIT BSD", "(MIT", "MIT)", "a (b)", "a WITH (b)", "(a OR b) WITH c", "a WITH b WITH c"],
+    [
+        "",
+        "()",
+        "MIT OR",
+        "OR MIT",
+        "MIT BSD",
+        "(MIT",
+        "MIT)",
+        "a (b)",
+        "a WITH (b)",
+        "(a OR b) WITH c",
+        "a WITH b WITH c",
+    ],
 )
 def test_malformed_expressions(expression):
     with pytest.raises(ValueError):

@@ -18,20 +18,26 @@ def plain_report(rows, tree):
 
     def fields(line):
         tokens = SPACED_WORD.findall(line)
-        path = tuple("<*>" if re.search("[0-9@/]", token) else token for token in tokens[: tree.leading_tokens])
+        path = tuple(
+            "<*>" if re.search("[0-9@/]", token) else token for token in tokens[: tree.leading_tokens]
+        )
         return [(len(tokens), path, at, token) for at, token in enumerate(tokens)]
 
     def template(line):
         counts = [uses[field] * (uses[field] >= tree.min_texts) for field in fields(line)]
         support = sorted(counts, reverse=True)[math.ceil(tree.similarity * len(counts)) - 1]
-        return support and tuple(f[3] if 2 * count > support else "<*>" for f, count in zip(fields(line), counts))
+        return support and tuple(
+            f[3] if 2 * count > support else "<*>" for f, count in zip(fields(line), counts)
+        )
 
     for line, texts in holders.items():
         uses.update(dict.fromkeys(fields(line), len(texts)))
     templates = {line: template(line) for line in holders}
     for line, texts in holders.items():
         holders_of_template[templates[line]] |= texts
-    doomed = {line for line, one in templates.items() if one and len(holders_of_template[one]) >= tree.min_texts}
+    doomed = {
+        line for line, one in templates.items() if one and len(holders_of_template[one]) >= tree.min_texts
+    }
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
         kept = [line for line in lines if line not in doomed]
@@ -41,26 +47,42 @@ def plain_report(rows, tree):
 def posts(count):
     """Made-up posts with a footer whose fields vary."""
     footer = "{}/05 posted by {} in the news section with {} comments"
-    return [(at, f"{prose(at, 20)}\n\n{footer.format(at, prose(100 + at, 1), 3 * at)}") for at in range(count)]
+    return [
+        (at, f"{prose(at, 20)}\n\n{footer.format(at, prose(100 + at, 1), 3 * at)}") for at in range(count)
+    ]
 
 
 def test_variable_fields_are_generalised_and_the_template_is_dropped(spark):
     docs = table(spark, posts(5))
-    assert unordered(recurring_templates(docs)) == [("<*> posted by <*> in the news section with <*> comments", 5, 5)]
+    assert unordered(recurring_templates(docs)) == [
+        ("<*> posted by <*> in the news section with <*> comments", 5, 5)
+    ]
     assert unordered(line_report(docs)) == [(at, 3, 1, f"{prose(at, 20)}\n") for at in range(5)]
 
 
 def test_copies_repeats_within_a_text_and_a_mere_common_opening_do_not_recur(spark):
-    rows = [*posts(4) * 3, (9, "again and again\n" * 9), *((20 + at, f"It was a {prose(at, 4)}") for at in range(9))]
+    rows = [
+        *posts(4) * 3,
+        (9, "again and again\n" * 9),
+        *((20 + at, f"It was a {prose(at, 4)}") for at in range(9)),
+    ]
     assert line_report(table(spark, rows)).where("n_dropped > 0").count() == 0
 
 
 def test_the_first_text_can_keep_a_template_and_emptied_documents_go(spark):
-    rows = [*posts(5), (50, posts(1)[0][1]), (None, posts(7)[6][1]), (60, posts(9)[8][1].split("\n", 1)[1]), (70, None)]
+    rows = [
+        *posts(5),
+        (50, posts(1)[0][1]),
+        (None, posts(7)[6][1]),
+        (60, posts(9)[8][1].split("\n", 1)[1]),
+        (70, None),
+    ]
     docs = table(spark, rows)
     cleaned = drop_recurring_lines(docs, keep_first=True)
     stripped = [(doc_id, text.rsplit("\n", 1)[0]) for doc_id, text in [*rows[1:5], rows[6]]]
-    assert unordered(cleaned) == unordered([(*row, *CLASHING) for row in [rows[0], rows[5], rows[8], *stripped]])
+    assert unordered(cleaned) == unordered(
+        [(*row, *CLASHING) for row in [rows[0], rows[5], rows[8], *stripped]]
+    )
     assert cleaned.columns == docs.columns
 
 

@@ -38,12 +38,17 @@ def test_the_sample_corpus_is_packed_whole_and_tightly(spark, sample_dir, sample
 
 
 def test_odd_rows_through_several_levels_of_merges(spark, tokenizer):
-    rows = [*enumerate([*ODD_TEXTS, prose(0, 3000), *(prose(at, at % 9) for at in range(150))]), *[(None, "x y")] * 2]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(0, 3000), *(prose(at, at % 9) for at in range(150))]),
+        *[(None, "x y")] * 2,
+    ]
     packing = Packing(length=32, end_id=7, open_windows=3, merge_fan_in=2)
     pieces = pack_documents(table(spark, rows).repartition(6), packing=packing).collect()
     filled_lengths(pieces, 32)
     encoded = [(doc_id, [*tokenizer.encode(text or "").ids, 7]) for doc_id, text in rows]
-    expected = [(doc, at, len(ids), ids[at : at + 32]) for doc, ids in encoded for at in range(0, len(ids), 32)]
+    expected = [
+        (doc, at, len(ids), ids[at : at + 32]) for doc, ids in encoded for at in range(0, len(ids), 32)
+    ]
     found = [(p.doc_id, p.start, p.doc_tokens, np.frombuffer(p.ids, "<u4").tolist()) for p in pieces]
     assert unordered(found) == unordered(expected)
 

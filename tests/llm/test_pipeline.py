@@ -9,7 +9,9 @@ from tests.llm.corpus import ODD_TEXTS, prose, table
 
 
 def write_tables(spark, folder, rows):
-    table(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    table(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(
+        f"{folder}/documents.parquet"
+    )
     table(spark, [(1, prose(99, 30))], ("item_id", "text")).write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -17,7 +19,9 @@ def write_tables(spark, folder, rows):
 def test_each_stage_takes_effect(spark, tmp_path, tokenizer):
     clean = {at: prose(at, 900) for at in range(6)}
     rows = [(at, f"{text}\nPage {at} of our little web site") for at, text in clean.items()]
-    rows += [(10, "buy now " * 90), (11, clean[3]), (12, prose(4, 850)), (13, f"{prose(13, 60)} {prose(99, 10)}")]
+    rows += [
+        (10, "buy now " * 90), (11, clean[3]), (12, prose(4, 850)), (13, f"{prose(13, 60)} {prose(99, 10)}")
+    ]
     docs = first = write_tables(spark, tmp_path, rows + [rows[2], *((None, text) for text in ODD_TEXTS)])
     survivors = [[*clean, 2, 11, 12, 13], [*clean, 2, 11, 12, 13], [*clean, 13], [*clean]]
     for (_, stage), expected in zip(corpus_pipeline.STAGES, survivors):

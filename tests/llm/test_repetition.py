@@ -40,11 +40,15 @@ def plain_counts(doc_id, text):
 
 def test_counts_on_odd_long_and_repeated_rows(spark):
     draw = random.Random(1)
-    pieces = ["a", "b", "é", "longer-than-sixteen-bytes-1", "longer-than-sixteen-bytes-2", "#|", "\n", "\n", "\t"]
+    pieces = [
+        "a", "b", "é", "longer-than-sixteen-bytes-1", "longer-than-sixteen-bytes-2", "#|", "\n", "\n", "\t"
+    ]
     texts = [*ODD_TEXTS, prose(1, 80_000) + "\n" + prose(1, 30), "x" * 700_000, "a " * 5000]
     texts += [" ".join(draw.choices(pieces, k=draw.randint(1, 150))) for _ in range(200)]
     rows = [*enumerate(texts), (None, "no id here"), (7, "same id"), (7, "same id")]
-    assert unordered(quality_report(table(spark, rows)).select(COUNTS)) == unordered([plain_counts(*r) for r in rows])
+    assert unordered(quality_report(table(spark, rows)).select(COUNTS)) == unordered(
+        [plain_counts(*r) for r in rows]
+    )
 
 
 def test_counts_and_verdicts_on_the_sample_corpus(spark, sample_dir, sample_docs):

@@ -18,7 +18,14 @@ from tests.llm.corpus import ODD_TEXTS, prose, table, unordered
 def test_words_give_the_ids_of_whole_texts(tokenizer, monkeypatch, plain_specials):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
     draw = random.Random(2)
-    pieces = [*"aZ9é×ÿ÷ß漢😀.,'!_ \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u0301", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+    pieces = [
+        *"aZ9é×ÿ÷ß漢😀.,'!_ \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u0301",
+        "  ",
+        "'s",
+        "'ll",
+        "the",
+        "<|endoftext|>",
+    ]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=draw.randint(0, 25))) for _ in range(5000))]
     encoder = Encoder(tokenizer.to_str(), plain_specials)
     tokenizer.encode_special_tokens = plain_specials
@@ -56,7 +63,10 @@ def test_odd_rows_survive_the_round_trip_and_stray_files_are_not_read(spark, tmp
     (tmp_path / "lost-attempt.bin").write_bytes(b"abc")
     found = count_tokens(spark, str(tmp_path), block_tokens=5000).join(manifest, ["file", "document"], "full")
     decoded = [
-        (row.doc_id, tokenizer.decode(np.fromfile(tmp_path / row.file, "<u2")[row.start :][: row.n_tokens].tolist()))
+        (
+            row.doc_id,
+            tokenizer.decode(np.fromfile(tmp_path / row.file, "<u2")[row.start :][: row.n_tokens].tolist()),
+        )
         for row in found.collect()
     ]
     assert unordered(decoded) == unordered([(doc_id, text or "") for doc_id, text in rows])

@@ -21,7 +21,9 @@ def rule_table(spark, rules):
 def plain_verdict(page_id, url, rules):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = ascii_lower(host)
-    fitting = [(len(h + p), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [
+        (len(h + p), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+    ]
     _, verdict, rule = max(fitting, default=(0, "allow", None))
     return page_id, host, path, rule, verdict
 
@@ -58,7 +60,9 @@ def test_odd_urls(spark):
         ("http://someone@example.net.:8080/es/", "someone@example.net.:8080", "/es/", None, "block"),
         ("http://example.net/fr" + "/x" * 50_000, "example.net", "/fr" + "/x" * 50_000, "net/fr/", "block"),
     ]
-    judged = judge_urls(table(spark, [(None, case[0]) for case in cases * 2], PAGE), rule_table(spark, URL_RULES))
+    judged = judge_urls(
+        table(spark, [(None, case[0]) for case in cases * 2], PAGE), rule_table(spark, URL_RULES)
+    )
     assert unordered(judged) == unordered([(None, *case[1:]) for case in cases * 2])
 
 

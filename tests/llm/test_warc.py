@@ -27,7 +27,9 @@ RECORD = format_record(FIELDS, b"hello")
 def test_odd_pages_and_revisits_survive_the_round_trip(spark, tmp_path, configure, broadcast_bytes):
     configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
     url, large, small = "http://example.org/é", "é" * 500, "x" * 999
-    htmls = [None, "", large, large, small, small, large, RECORD.decode() * 2, prose(1, 200_000), "z" * 400_000]
+    htmls = [
+        None, "", large, large, small, small, large, RECORD.decode() * 2, prose(1, 200_000), "z" * 400_000
+    ]
     rows = [(at - 3, url, html) for at, html in enumerate(htmls)] + [(None, url, large), (0, url, large)]
     manifest = write_warc(table(spark, rows, PAGE), str(tmp_path), file_bytes=700)
     assert sum(row.records for row in manifest.collect()) == len(rows) and manifest.count() > 3
@@ -39,7 +41,9 @@ def test_odd_pages_and_revisits_survive_the_round_trip(spark, tmp_path, configur
         kind = ("revisit", 3, None) if revisits else ("response", None, payload)
         expected.append((page_id, url, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     records = read_warc(spark, str(tmp_path)).select(
-        page_of("record_id"), "target_uri", "payload_bytes", "payload_digest", "record_type", page_of("refers_to"), "payload"
+        page_of("record_id"), "target_uri", "payload_bytes", "payload_digest", "record_type", page_of(
+            "refers_to"
+        ), "payload"
     )
     assert unordered(records) == unordered(expected)
 
@@ -72,7 +76,10 @@ def test_other_writers_and_damaged_files(spark, tmp_path):
     files = {
         "empty": (b"", []),
         "plain": (frame * 2, [None, None]),
-        "raw": (DICTIONARY_FRAME_MAGIC + len(raw).to_bytes(4, "little") + raw + sizeless + comment + sizeless, [None] * 2),
+        "raw": (
+            DICTIONARY_FRAME_MAGIC + len(raw).to_bytes(4, "little") + raw + sizeless + comment + sizeless,
+            [None] * 2,
+        ),
         "flipped": (frame[:-1] + bytes([frame[-1] ^ 1]) + frame, ["damaged", None]),
         "cut": (frame + frame[:-9], [None, "ends inside a frame"]),
         "junk": (frame + b"junk" + frame, [None, "no Zstandard frame"]),
