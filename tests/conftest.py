@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cabgrid.session import build_session
 from tests.made_up import write_awkward_tables, write_tables
+from tests.recording import recording
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "500",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -47,6 +50,12 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def record(spark, tmp_path_factory) -> Callable:
+    """`with record() as work` notes the plans and tasks that run in the block."""
+    return partial(recording, spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A fleet's tables with 18,000 trips."""

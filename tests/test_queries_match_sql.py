@@ -1,24 +1,37 @@
-"""Every query with a fixed result returns what its SQL states."""
+"""Every query with a fixed result returns what its SQL states, and none runs a step that cannot scale."""
 
 import pytest
 
 from cabgrid.operators.joins import BROADCAST_LIMIT_SETTING
 from cabgrid.plans.catalog import all_queries, has_sql, sql_of
+from cabgrid.sources.scratch import checkpoint
 from tests.comparing import assert_same_rows, run_sql
-from tests.plan_reading import plan_text
 
 QUERIES = all_queries()
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNSCALABLE_STEPS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
+def test_query_matches_its_sql(spark, request, record, tables, name):
     data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
+    with record() as work:
+        result = QUERIES[name](spark, data_dir).toArrow()
     assert_same_rows(result, run_sql(data_dir, sql_of(name)))
-    plan = plan_text(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert work.step_names() and not work.step_names() & UNSCALABLE_STEPS
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+def test_query_without_sql_runs_no_unscalable_step(spark, record, awkward_dir, name):
+    with record() as work:
+        QUERIES[name](spark, awkward_dir).toArrow()
+    assert work.step_names() and not work.step_names() & UNSCALABLE_STEPS
+
+
+def test_a_step_is_seen_even_if_its_result_was_stored(spark, record):
+    with record() as work:
+        checkpoint(spark.range(3).crossJoin(spark.range(3))).count()
+    assert work.step_names() & UNSCALABLE_STEPS
 
 
 @pytest.mark.parametrize(
