@@ -4,6 +4,7 @@ This is the Louvain method (Blondel et al., 2008) with parallel moves: nodes joi
 community that raises modularity most, communities become nodes, and so on while it pays.
 """
 
+import math
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Window
@@ -14,9 +15,8 @@ from cabgrid.functions.numbers import double_sql
 from cabgrid.graph.links import at_source, trip_links, with_loops
 from cabgrid.sources.scratch import checkpoint, temporary_table
 
-SWEEPS_PER_LEVEL = 3
-# A level that adds less modularity than this is the last.
-MIN_GAIN = 0.005
+# Sweeps, and levels, go on until one adds less modularity than this.
+MIN_GAIN = 0.0001
 
 
 def find_communities(routed: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -56,18 +56,26 @@ class _Level:
         self.nodes, total, inside, squares = self.loops.selectExpr(
             "count(*)", "sum(degree)", "sum(weight)", "sum(pow(degree, 2))"
         ).first()
+        self.total = total
         self.penalty = resolution / total if self.nodes else 0.0
         self.modularity = (inside - self.penalty * squares) / total if self.nodes else 0.0
 
     def communities(self) -> DataFrame:
-        """The `community` of each `node` after a few sweeps that start from single nodes."""
+        """The `community` of each `node`, after sweeping from single nodes for as long as that pays."""
         labels = self.loops.selectExpr("target AS node", "target AS community", "degree AS volume")
-        for _ in range(SWEEPS_PER_LEVEL):
-            labels = self._sweep(labels)
-        return checkpoint(labels.drop("volume"))
+        earlier, earlier_score = labels, -math.inf
+        while True:
+            moved = checkpoint(self._sweep(labels))
+            score = moved.agg(F.sum("held")).first()[0] / self.total
+            if score - earlier_score < MIN_GAIN:
+                return (labels if score > earlier_score else earlier).drop("volume")
+            earlier, earlier_score, labels = labels, score, moved.drop("held")
 
     def _sweep(self, labels: DataFrame) -> DataFrame:
-        """Move all nodes at once, but only to communities larger than the node, so no two swap places."""
+        """Move all nodes at once, but only to communities larger than the node, so no two swap places.
+
+        `held` is what a node added to the modularity where it was before, up to a constant and a factor.
+        """
         offers = (
             at_source(self.links, labels, self.nodes)
             .repartition("target")
@@ -80,10 +88,11 @@ class _Level:
         )
         gain = f"tie - {double_sql(self.penalty)} * degree * (volume - if(is_own, degree, 0))"
         choices = offers.groupBy("target", "degree").agg(
-            F.expr(f"max_by(community, struct({gain}, is_own, community)) AS community")
+            F.expr(f"max_by(community, struct({gain}, is_own, community)) AS community"),
+            F.expr(f"max({gain}) FILTER (WHERE is_own) AS held"),
         )
         volume = "sum(degree) OVER (PARTITION BY community) AS volume"
-        return choices.selectExpr("target AS node", "community", volume)
+        return choices.selectExpr("target AS node", "community", volume, "held")
 
     def contracted(self, labels: DataFrame) -> DataFrame:
         """The links between the communities. Relabelling the source and turning around does both ends."""

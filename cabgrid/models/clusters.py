@@ -1,17 +1,18 @@
 """Places for cabs to wait: k-means centres of the pickup points.
 
-Distances are measured in cells. Every pass over the trips is costly, so the centres start from a
-weighted summary of the pickups that has a fixed maximum size. Passes over all pickups then move
-them until that no longer pays, which from such a start usually takes one or two.
+Distances are measured in cells. Spark ML's k-means learns the centres from all different pickup
+points, each weighted by its trips. The passes that measure them go on until moving no longer pays.
 """
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
 from cabgrid.functions.numbers import double_sql, doubles_sql
-from cabgrid.sources.scratch import checkpoint
+from cabgrid.sources.scratch import checkpoint, temporary_table
 from cabgrid.sources.tables import empty_table
 
 CLUSTER_FIELDS = {
@@ -21,9 +22,7 @@ CLUSTER_FIELDS = {
     "pickups": "bigint",
     "squared_error": "double",
 }
-CELLS_PER_CENTRE = 4
-SEED_TRIALS = 8
-SEED_STEPS = 30
+_POINT = ("pickup_longitude", "pickup_latitude")
 
 
 def cluster_pickups(
@@ -33,17 +32,32 @@ def cluster_pickups(
 
     Moving each centre to the mean of its pickups would lower the error by at most `min_gain` of it.
     """
+    with temporary_table(routed.groupBy(*_POINT).agg(F.expr("count(*) AS weight"))) as points:
+        wanted = min(centres, points.count())
+        if not wanted:
+            return empty_table(routed.sparkSession, CLUSTER_FIELDS)
+        return _settle(points, _learn(points, wanted, grid, seed), grid, min_gain)
+
+
+def _learn(points: DataFrame, count: int, grid: Grid, seed: int) -> np.ndarray:
+    """The centres in degrees. K-means may come back with too few; the worst served point then gets one."""
+    origin, cell = np.array([grid.west, grid.south]), np.array([grid.cell_width, grid.cell_height])
+    if count == 1:
+        # Spark's k-means needs two centres. A single one settles on the mean from anywhere.
+        return origin[None]
+    position = array_to_vector(F.array(*map(F.expr, _offsets(*map(double_sql, origin), grid))))
+    kmeans = KMeans(k=count, weightCol="weight", initSteps=3, tol=0.1, seed=seed)
+    places = origin + cell * kmeans.fit(points.withColumn("features", position)).clusterCenters()
+    while len(places) < count:
+        worst = F.max_by(F.array(*_POINT), F.expr(f"array_min({_distances(places, grid)})"))
+        places = np.vstack([places, points.agg(worst).first()[0]])
+    return places
+
+
+def _settle(points: DataFrame, places: np.ndarray, grid: Grid, min_gain: float) -> DataFrame:
     cell = np.array([grid.cell_width, grid.cell_height])
-    summary = _summarise(routed, centres)
-    if not len(summary):
-        return empty_table(routed.sparkSession, CLUSTER_FIELDS)
-    if len(summary) <= centres:
-        places = summary[:, :2]
-    else:
-        places = _seed(summary[:, :2] / cell, summary[:, 2], centres, np.random.default_rng(seed)) * cell
-
     while True:
-        clusters = checkpoint(_assign(routed, places, grid))
+        clusters = checkpoint(_assign(points, places, grid))
         found = sorted(clusters.collect())
         gain = sum(row.pickups * (row.east_shift**2 + row.north_shift**2) for row in found)
         moved = places + np.array([(row.east_shift, row.north_shift) for row in found]) * cell
@@ -52,63 +66,39 @@ def cluster_pickups(
         places = moved
 
 
-def _summarise(routed: DataFrame, centres: int) -> np.ndarray:
-    """Longitude, latitude and weight of each cell's mean pickup; exact points if cells are too few."""
-    point = ("pickup_longitude", "pickup_latitude")
-    rows = routed.groupBy("start_id").agg(*map(F.avg, point), F.count("*")).drop("start_id").collect()
-    if len(rows) < centres * CELLS_PER_CENTRE:
-        rows = routed.groupBy(*point).count().orderBy(F.desc("count"), F.xxhash64(*point)).take(centres * 500)
-    return np.array(sorted(rows), dtype=float)
-
-
-def _seed(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd's steps on a weighted summary."""
+def _offsets(longitude: str, latitude: str, grid: Grid) -> tuple[str, str]:
+    """SQL text for how many cells east and north of a place the pickup lies."""
+    return (
+        f"((pickup_longitude - {longitude}) * {double_sql(1 / grid.cell_width)})",
+        f"((pickup_latitude - {latitude}) * {double_sql(1 / grid.cell_height)})",
+    )
 
-    def distances(to: np.ndarray) -> np.ndarray:
-        return (points[:, :1] - to[:, 0]) ** 2 + (points[:, 1:] - to[:, 1]) ** 2
 
-    chosen = points[[weights.argmax()]]
-    while len(chosen) < count:
-        nearest = distances(chosen).min(axis=1)
-        trials = random.choice(points, SEED_TRIALS, p=weights * nearest / (weights @ nearest))
-        remaining = weights @ np.minimum(distances(trials), nearest[:, None])
-        chosen = np.vstack([chosen, trials[remaining.argmin()]])
-    for _ in range(SEED_STEPS):
-        owners = distances(chosen).argmin(axis=1)
-        for owner in np.unique(owners):
-            chosen[owner] = np.average(points[owners == owner], axis=0, weights=weights[owners == owner])
-    return chosen
+def _distances(places: np.ndarray, grid: Grid) -> str:
+    """SQL text for the array of the pickup's squared distances to the places."""
+    to_each = (_offsets(*map(double_sql, place), grid) for place in places)
+    return f"array({', '.join(f'{east} * {east} + {north} * {north}' for east, north in to_each)})"
 
 
-def _assign(routed: DataFrame, places: np.ndarray, grid: Grid) -> DataFrame:
+def _assign(points: DataFrame, places: np.ndarray, grid: Grid) -> DataFrame:
     """One pass: per centre, its nearest pickups, their error, and the way to their mean in cells."""
-
-    def offsets(longitude: str, latitude: str) -> tuple[str, str]:
-        return (
-            f"((pickup_longitude - {longitude}) * {double_sql(1 / grid.cell_width)})",
-            f"((pickup_latitude - {latitude}) * {double_sql(1 / grid.cell_height)})",
-        )
-
-    to_each = (offsets(*map(double_sql, place)) for place in places)
-    distances = f"array({', '.join(f'{east} * {east} + {north} * {north}' for east, north in to_each)})"
     longitude, latitude = (f"element_at({doubles_sql(axis)}, cluster_id)" for axis in places.T)
-    east, north = offsets(longitude, latitude)
-
+    east, north = _offsets(longitude, latitude, grid)
     assigned = (
-        routed.selectExpr("*", f"{distances} AS distances")
+        points.selectExpr("*", f"{_distances(places, grid)} AS distances")
         .selectExpr("*", "int(array_position(distances, array_min(distances))) AS cluster_id")
-        .selectExpr("cluster_id", f"{east} AS east", f"{north} AS north")
+        .selectExpr("cluster_id", "weight", f"{east} AS east", f"{north} AS north")
     )
-    all_centres = routed.sparkSession.range(1, len(places) + 1, 1, 1).selectExpr("int(id)", "NULL", "NULL")
+    all_centres = points.sparkSession.range(1, len(places) + 1, 1, 1).selectExpr("int(id)", "0L", "0D", "0D")
     return (
         assigned.union(all_centres)
         .groupBy("cluster_id")
         .agg(
             F.expr(f"{longitude} AS centre_longitude"),
             F.expr(f"{latitude} AS centre_latitude"),
-            F.expr("count(east) AS pickups"),
-            F.expr("coalesce(sum(east * east + north * north), 0) AS squared_error"),
-            F.expr("coalesce(avg(east), 0) AS east_shift"),
-            F.expr("coalesce(avg(north), 0) AS north_shift"),
+            F.expr("sum(weight) AS pickups"),
+            F.expr("sum(weight * (east * east + north * north)) AS squared_error"),
+            F.expr("sum(weight * east) / greatest(sum(weight), 1) AS east_shift"),
+            F.expr("sum(weight * north) / greatest(sum(weight), 1) AS north_shift"),
         )
     )

@@ -11,7 +11,6 @@ from cabgrid.operators.joins import join_side, row_bytes
 from cabgrid.operators.routes import ROUTE, ROUTE_IDS, busiest_first, name_routes, route_totals
 from cabgrid.sources.scratch import checkpoint
 
-LOOKBACK_DAYS = 56
 HALF_LIFE_DAYS = 14
 # How much a weekend day says about a working day, and the other way around.
 OTHER_KIND_OF_DAY = 0.05
@@ -22,14 +21,14 @@ PRIOR_TRIPS = 100
 def forecast_route_demand(routed: DataFrame, day: date, routes: int = 100) -> DataFrame:
     """`forecast_trips` beside `actual_trips` for each hour of `day` on the busiest earlier routes.
 
-    The forecast is a mean over earlier days that favours recent ones of the same kind. One hour of
+    The forecast is a mean over all earlier days that favours recent ones of the same kind. One hour of
     one route is noisy, so it is pulled towards the route's daily volume spread over the hours as
     the trips of all these routes are. Trips of `day` and later have no part in it.
     """
     aged = routed.selectExpr("*", f"datediff(DATE '{day}', date(dropoff_datetime)) AS age")
     chosen = checkpoint(_busiest_routes(aged.where("age > 0"), routes))
     counts = checkpoint(
-        aged.where(f"age BETWEEN 0 AND {LOOKBACK_DAYS}")
+        aged.where("age >= 0")
         .join(join_side(chosen, routes * row_bytes(len(ROUTE_IDS))), list(ROUTE_IDS))
         .groupBy(*ROUTE_IDS, F.expr("hour(dropoff_datetime) AS hour"), "age")
         .agg(F.expr("count(*) AS trips"))

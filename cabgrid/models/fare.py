@@ -26,11 +26,14 @@ def is_sound() -> Column:
 
 
 def _with_inputs(routed: DataFrame) -> DataFrame:
-    """Add `miles` and `minutes`, each from the first source that is believable."""
+    """Add `miles` and `minutes`, each from the first source that is believable.
+
+    The meter comes first, since the fare runs on it. A wrong clock then does not make the fare look wrong.
+    """
     miles = f"""if(trip_distance BETWEEN straight_miles / 2 AND straight_miles * 3 + 1,
                    trip_distance, straight_miles * {USUAL_DETOUR})"""
-    seconds = f"""CASE WHEN seconds BETWEEN 1 AND {LONGEST_SECONDS} THEN seconds
-                       WHEN trip_time_in_secs BETWEEN 1 AND {LONGEST_SECONDS} THEN trip_time_in_secs
+    seconds = f"""CASE WHEN trip_time_in_secs BETWEEN 1 AND {LONGEST_SECONDS} THEN trip_time_in_secs
+                       WHEN seconds BETWEEN 1 AND {LONGEST_SECONDS} THEN seconds
                        ELSE miles * {USUAL_PACE} END"""
     measured = with_straight_miles(with_seconds(routed))
     return measured.withColumn("miles", F.expr(miles)).withColumn("minutes", F.expr(f"({seconds}) / 60"))

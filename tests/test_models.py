@@ -125,6 +125,12 @@ def test_a_steady_route_is_forecast_as_it_was_whatever_the_day_brings(spark):
     assert [row.actual_trips for row in hours] == [0] * 12 + [1, 50] + [0] * 10
 
 
+def test_trips_of_three_months_ago_shape_the_forecast(spark):
+    old = [trip(pickup=-day * DAY, dropoff=10 - day * DAY) for day in range(88, 93) for _ in range(5)]
+    forecast = forecast_route_demand(routed(spark, old), date(2023, 5, 10))
+    assert forecast.agg(F.sum("forecast_trips")).first()[0] == pytest.approx(5)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_centres_are_tight_settled_and_truly_described(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -163,6 +169,7 @@ def test_planted_faults_stand_out_under_the_right_signal(spark, sample_dir):
         "fare": {"fare_amount": "fare_amount * 2.5", "total_amount": "total_amount * 2.5"},
         "total": {"total_amount": "total_amount * 5"},
         "distance": {"trip_distance": "trip_distance * 4"},
+        "time": {"dropoff_datetime": "pickup_datetime + (dropoff_datetime - pickup_datetime) * 8"},
     }
     trips = load_trips(spark, sample_dir).where("trip_distance BETWEEN 2 AND 10")
     for signal, changes in faults.items():
@@ -171,6 +178,13 @@ def test_planted_faults_stand_out_under_the_right_signal(spark, sample_dir):
         assert scored.selectExpr(f"avg(int(is_anomaly AND main_signal = '{signal}'))").first()[0] > 0.9
 
 
+def test_a_route_that_nobody_else_takes_stands_out(spark):
+    usual = [trip(f"{east}.11", f"{east}.21") for east in (11, 31, 51) for _ in range(100)]
+    trips = routed(spark, [*usual, trip("71.11", "71.21")])
+    flagged = AnomalyModel.fit(trips).score(trips).where("is_anomaly")
+    assert flagged.select("start_id", "main_signal").collect() == [(71011, "route")]
+
+
 @pytest.mark.parametrize(
     ("query", "column"),
     [

@@ -1,7 +1,7 @@
 """Graph results against direct solutions, on shapes that are hard for iteration."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
@@ -91,6 +91,33 @@ def test_communities_recover_planted_groups(spark):
     assert {row.cell: row.community for row in found} == {"7.7": "7.7", **planted}
 
 
+def louvain_modularity(routes: dict[tuple[str, str], int]) -> float:
+    """What the Louvain method reaches when it moves one node at a time until none wants to."""
+    ties = defaultdict(Counter)
+    for (start, end), trips in routes.items():
+        ties[start][end] += trips
+        ties[end][start] += trips
+    total, degree = 2 * sum(routes.values()), {node: ties[node].total() for node in sorted(ties)}
+    label, volume, moved = {node: node for node in degree}, Counter(degree), True
+    while moved:
+        moved = False
+        for node in degree:
+            own, pull = label[node], Counter({label[node]: 0})
+            volume[own] -= degree[node]
+            for other in sorted(ties[node].keys() - {node}):
+                pull[label[other]] += ties[node][other]
+            gains = {name: tie * total - volume[name] * degree[node] for name, tie in pull.items()}
+            label[node] = max(gains, key=gains.get)
+            volume[label[node]] += degree[node]
+            moved |= label[node] != own
+    if len(set(label.values())) == len(label):
+        return sum(ties[node][node] / total - (degree[node] / total) ** 2 for node in degree)
+    merged = Counter()
+    for (start, end), trips in routes.items():
+        merged[label[start], label[end]] += trips
+    return louvain_modularity(merged)
+
+
 def test_the_fleets_communities_hold_more_trips_than_chance_and_say_so_truly(spark, sample_dir):
     found = network.route_communities(spark, sample_dir).collect()
     community = {row.cell: row.community for row in found}
@@ -106,7 +133,8 @@ def test_the_fleets_communities_hold_more_trips_than_chance_and_say_so_truly(spa
     for row in found:
         assert row.hub == hubs[row.community]
         assert row.inside_share == pytest.approx(inside[row.community] / ends[row.community])
-    assert sum(inside[name] / total - (ends[name] / total) ** 2 for name in ends) > 0.37
+    modularity = sum(inside[name] / total - (ends[name] / total) ** 2 for name in ends)
+    assert modularity > 0.99 * louvain_modularity(route_counts(sample_dir))
 
 
 @pytest.mark.parametrize("query", [network.cell_pagerank, network.route_communities])
