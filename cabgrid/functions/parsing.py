@@ -32,15 +32,24 @@ def parse_whole_number(text: str, kind: str = "bigint") -> Column:
     return F.expr(f"if({_has_shape(text, _WHOLE_NUMBER)}, try_cast({text} AS {kind}), NULL)")
 
 
+def parse_as(text: str, kind: str) -> Column:
+    """The value of the SQL type `kind`; null exactly where the text is null or not `reads_as` that type."""
+    if kind == "string":
+        return F.expr(text)
+    if kind == "double":
+        return F.expr(f"if({_has_shape(text, _DECIMAL_NUMBER)}, try_cast({text} AS double), NULL)")
+    if kind == "timestamp_ntz":
+        return parse_time(text)
+    return parse_whole_number(text, kind)
+
+
 def reads_as(text: str, kind: str) -> Column:
     """Whether text that is not null is a value of the SQL type `kind`."""
     if kind == "string":
         return F.lit(True)
     if kind == "double":
         return F.expr(_has_shape(text, _DECIMAL_NUMBER))
-    if kind == "timestamp_ntz":
-        return F.isnotnull(parse_time(text))
-    return F.isnotnull(parse_whole_number(text, kind))
+    return F.isnotnull(parse_as(text, kind))
 
 
 def csv_field_count(line: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
-from cabgrid.schema import COORDINATES, TIMES
+from cabgrid.schema import COORDINATES, REQUIRED_COLUMNS
 
 # What a valid trip satisfies, by the name under which a failure is reported. A null fails every
 # rule that reads it. Movement is required on each axis, since a stuck receiver often repeats one.
@@ -16,7 +16,6 @@ VALIDITY_RULES = {
     "latitude": "pickup_latitude != dropoff_latitude",
     "zero": " AND ".join(f"{name} != 0" for name in COORDINATES),
 }
-REQUIRED_COLUMNS = (*TIMES, *COORDINATES, "trip_distance", "total_amount")
 
 _VALID = " AND ".join(VALIDITY_RULES.values())
 

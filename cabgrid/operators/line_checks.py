@@ -3,8 +3,6 @@
 `lines` has the columns `line_id`, `source_file` and `line`.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from cabgrid.functions.parsing import csv_field_count, parse_time, reads_as
 from cabgrid.functions.times import SECOND, to_micros
 from cabgrid.operators.running import with_running
 from cabgrid.schema import TRIP_COLUMNS, TRIP_FIELDS
-from cabgrid.sources.scratch import checkpoint
-from cabgrid.sources.trips import TRIP_TEXT_SCHEMA, parse_lines
+from cabgrid.sources.scratch import checkpoint, temporary_table
+from cabgrid.sources.trips import split_lines
 
 LINES_PER_BLOCK = 32_768
 # The types that can be inferred, narrowest first. Each number type holds the ones before it.
@@ -37,7 +35,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
                      WHEN field_count > {len(TRIP_FIELDS)} THEN 'too_many_fields'
                      WHEN bad_columns != '' THEN 'bad_value' END"""
     return (
-        parse_lines(lines, TRIP_TEXT_SCHEMA)
+        split_lines(lines)
         .select("*", F.inline(F.array(findings)))
         .selectExpr("line_id", "source_file", f"{fault} AS fault", "field_count", "bad_columns")
         .where("fault IS NOT NULL")
@@ -58,7 +56,7 @@ def _narrowest_type(text: str) -> Column:
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each file and trip column: how many values are `filled`, and the narrowest type for all."""
-    values = parse_lines(lines, TRIP_TEXT_SCHEMA).selectExpr(
+    values = split_lines(lines).selectExpr(
         "source_file", f"posexplode(array({', '.join(TRIP_COLUMNS)})) AS (position, value)"
     )
     columns = (
@@ -77,25 +75,28 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 
 def dropoff_disorder(lines: DataFrame, block_lines: int = LINES_PER_BLOCK) -> DataFrame:
-    """Per file, the lines whose dropoff lies before that of an earlier line, and by how much."""
-    timed = checkpoint(
-        parse_lines(lines, TRIP_TEXT_SCHEMA)
+    """Per file, the lines whose dropoff lies before that of an earlier line, and by how much.
+
+    Line ids may be spaced in any way. So the lines are cut at quantiles of their ids and numbered
+    within each range, and the blocks that spread a large file over many tasks go by those numbers.
+    """
+    timed = (
+        split_lines(lines)
         .withColumn("dropoff", parse_time("dropoff_datetime"))
         .select("source_file", "line_id", to_micros("dropoff").alias("dropoff_us"))
     )
-    block_ids = min(block_lines * _id_spacing(timed), 2**62)
-    newest = {"newest_us": ("max", "dropoff_us")}
-    compared = with_running(timed, ["source_file"], "line_id", block_ids, newest)
+    with temporary_table(timed) as table:
+        ranges = (
+            table.repartitionByRange("source_file", "line_id")
+            .sortWithinPartitions("source_file", "line_id")
+        )
+        numbered = checkpoint(ranges.withColumn("position", F.monotonically_increasing_id()))
+    compared = with_running(
+        numbered, ["source_file"], "position", block_lines, {"newest_us": ("max", "dropoff_us")}
+    )
     return compared.groupBy("source_file").agg(
         F.expr("count(dropoff_us) AS timed_lines"),
         F.expr("count_if(dropoff_us < newest_us) AS late_lines"),
         F.expr(f"coalesce(max(newest_us - dropoff_us) div {SECOND}, 0) AS max_lag_seconds"),
         F.expr("min(line_id) FILTER (WHERE dropoff_us < newest_us) AS first_late_line_id"),
     )
-
-
-def _id_spacing(lines: DataFrame) -> int:
-    """The mean step between the line ids of the largest file; they need not be consecutive."""
-    step = "(double(max(line_id)) - min(line_id)) / count(*) AS step"
-    files = lines.groupBy("source_file").agg(F.expr("count(*) AS size"), F.expr(step))
-    return math.ceil(files.agg(F.max_by("step", "size")).first()[0] or 1)

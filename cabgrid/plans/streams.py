@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cabgrid.operators.cleaning import REQUIRED_COLUMNS
 from cabgrid.plans.inputs import load_feed
+from cabgrid.schema import REQUIRED_COLUMNS
 from cabgrid.sources.scratch import new_folder
 from cabgrid.sources.tables import stream_table
 from cabgrid.streaming import report, routes, trips, windows
@@ -39,7 +39,7 @@ def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent routes of each sliding window of the feed, published when it closes."""
     target = StreamTarget.under(new_folder(spark, "stream"))
-    feed = load_feed(spark, data_dir).select("received_at", *REQUIRED_COLUMNS)
+    feed = load_feed(spark, data_dir).select("message_id", "received_at", *REQUIRED_COLUMNS)
     replay_feed(feed, lambda messages: windows.publish_window_rankings(messages, target))
     return windows.read_window_rankings(spark, target.output)
 

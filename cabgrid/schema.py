@@ -54,6 +54,8 @@ TIMES = ("pickup_datetime", "dropoff_datetime")
 COORDINATES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 CHARGES = ("fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount")
 
+# What cleaning looks at; a trip that lacks one of them is invalid.
+REQUIRED_COLUMNS = (*TIMES, *COORDINATES, "trip_distance", "total_amount")
 # What a correction must repeat to replace a trip.
 TRIP_IDENTITY = ("medallion", "hack_license", "pickup_datetime")
 # What a person needs to look a listed trip up again.

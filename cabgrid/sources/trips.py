@@ -1,24 +1,18 @@
 """Trip records as CSV files, as tables of raw CSV lines and as Parquet."""
 
-from itertools import chain, repeat
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabgrid.functions.parsing import parse_as
 from cabgrid.functions.times import from_micros
-from cabgrid.schema import BOX_SCHEMA, TIMES, TRIP_COLUMNS, TRIP_SCHEMA, ddl
+from cabgrid.schema import BOX_SCHEMA, REQUIRED_COLUMNS, TIMES, TRIP_COLUMNS, TRIP_FIELDS, TRIP_SCHEMA, ddl
 from cabgrid.sources.tables import BATCH_BYTES, PARQUET_READ
 
 RAW_TRIPS_VIEW = "raw_trips"
 TRIP_TEXT_SCHEMA = ddl(dict.fromkeys(TRIP_COLUMNS, "string"))
 
-# How depots write CSV. Unreadable and missing fields become null and extra ones are ignored.
-DEPOT_CSV = {
-    "mode": "PERMISSIVE",
-    "escape": '"',
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "maxColumns": "1000000",
-}
+# How a depot's line is split. Missing fields become null and extra ones are ignored.
+DEPOT_CSV = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "1000000"}
 # Exports also carry what depot files cannot: fractions of a second and line breaks inside text.
 EXPORT_CSV = {
     "escape": '"',
@@ -34,35 +28,43 @@ EXPORT_FILE_ROWS = 500_000
 def read_trips(spark: SparkSession, path: str | list[str], file_format: str = "csv") -> DataFrame:
     """Uncleaned trips from headerless CSV, or from a typed format such as Parquet or ORC."""
     if file_format == "csv":
-        return spark.read.options(**DEPOT_CSV).csv(path, schema=TRIP_SCHEMA)
+        return _trips_in(_lines_in(spark.read.text(path, lineSep="\n")))
     trips = spark.read.load(path, format=file_format, **PARQUET_READ)
     return trips.withColumns({name: F.expr(f"cast({name} AS timestamp_ntz)") for name in TIMES})
 
 
 def read_trips_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless trip CSV with column names by position and types guessed from the values.
+    """Exported trips with column names by position and types guessed from the values.
 
-    Guessing costs a second pass. Times are read in UTC, where no wall-clock time is skipped.
+    Guessing costs a second pass. Times are read in UTC, where no wall-clock time is skipped. Columns
+    that the files lack are null, with their usual types.
     """
-    guessed = spark.read.options(escape='"', timeZone="UTC").csv(path, inferSchema=True)
-    values = [
-        from_micros(f"unix_micros({name})") if kind == "timestamp" else F.col(name)
-        for name, kind in guessed.dtypes
-    ]
-    missing = repeat(F.expr("string(NULL)"))
-    return guessed.select(*(value.alias(name) for name, value in zip(TRIP_COLUMNS, chain(values, missing))))
+    guessed = spark.read.options(**EXPORT_CSV, timeZone="UTC").csv(path, inferSchema=True)
+    values = {name: F.lit(None).cast(kind) for name, kind in TRIP_FIELDS.items()}
+    for name, (found, kind) in zip(TRIP_COLUMNS, guessed.dtypes):
+        values[name] = from_micros(f"unix_micros({found})") if kind == "timestamp" else F.col(found)
+    return guessed.select(*(value.alias(name) for name, value in values.items()))
 
 
 def stream_trips(spark: SparkSession, path: str) -> DataFrame:
     """Uncleaned trips from the headerless CSV files that arrive in a folder."""
-    reader = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, **DEPOT_CSV)
-    return reader.csv(path, schema=TRIP_SCHEMA)
+    return _trips_in(stream_lines(spark, path))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files that arrive in a folder; such lines have no `line_id`."""
-    text = spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES).text(path)
-    return text.selectExpr("bigint(NULL) AS line_id", "value AS line")
+    return _lines_in(spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES).text(path, lineSep="\n"))
+
+
+def _lines_in(text: DataFrame) -> DataFrame:
+    """Only a line feed ends a line. A carriage return right before it belongs to that line end."""
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    return text.selectExpr("bigint(NULL) AS line_id", line)
+
+
+def _trips_in(lines: DataFrame) -> DataFrame:
+    """One trip for every line that holds anything but spaces."""
+    return parse_lines(lines.where("trim(line) != ''")).selectExpr(*TRIP_COLUMNS)
 
 
 def register_trips(trips: DataFrame, view: str = RAW_TRIPS_VIEW) -> DataFrame:
@@ -86,17 +88,32 @@ def read_trip_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**EXPORT_CSV).csv(path, schema=TRIP_SCHEMA)
 
 
-def parse_lines(lines: DataFrame, schema: str = TRIP_SCHEMA) -> DataFrame:
-    """Add the fields of the CSV text in column `line`, read as `read_trips` reads a file.
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add the fields of the CSV text in column `line`, as text.
 
-    The generator keeps the optimizer from copying the parse into every later filter term.
+    The generator keeps the optimizer from copying the split into every later filter term.
     """
-    return lines.select("*", F.inline(F.array(F.from_csv("line", schema, DEPOT_CSV))))
+    return lines.select("*", F.inline(F.array(F.from_csv("line", TRIP_TEXT_SCHEMA, DEPOT_CSV))))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the typed fields of column `line`. Files, streams and tables of lines are all read this way.
+
+    A field is null unless it has exactly the shape of its type. The fields that cleaning tests many
+    times are converted once, behind a generator; the others only if they are used.
+    """
+    typed = {name: parse_as(name, kind) for name, kind in TRIP_FIELDS.items()}
+    tested = F.explode(F.array(F.struct(*(typed[name].alias(name) for name in REQUIRED_COLUMNS))))
+    converted = typed | {name: F.col(f"tested.{name}") for name in REQUIRED_COLUMNS}
+    return split_lines(lines).withColumn("tested", tested).withColumns(converted).drop("tested")
 
 
 def unpack_lines(lines: DataFrame, path: str) -> str:
-    """Write a table of raw lines to a new folder as text files, and return the folder."""
-    lines.select("line").write.text(path)
+    """Write a table of raw lines to a new folder as text files, and return the folder.
+
+    With CRLF as the line end, even a line that itself ends in a carriage return reads back unchanged.
+    """
+    lines.select("line").write.text(path, lineSep="\r\n")
     return path
 
 

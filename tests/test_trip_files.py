@@ -9,7 +9,16 @@ from cabgrid.jobs.cleaning import clean_trip_files
 from cabgrid.jobs.exports import export_routes, export_trips
 from cabgrid.operators.line_checks import malformed_lines
 from cabgrid.schema import TRIP_COLUMNS
-from cabgrid.sources.trips import parse_lines, read_box_map, read_trips, read_trips_inferred
+from cabgrid.sources.trips import (
+    parse_lines,
+    read_box_map,
+    read_trips,
+    read_trips_inferred,
+    stream_trips,
+    unpack_lines,
+    write_trip_export,
+)
+from cabgrid.streaming.sinks import StreamTarget, append_rows
 from tests.comparing import assert_same_rows
 from tests.made_up import NOON, arrow_table, csv_line, frame, trip
 
@@ -32,8 +41,8 @@ def depot_file(tmp_path) -> str:
     return str(path)
 
 
-def line_table(spark):
-    rows = [{"line_id": at, "source_file": "depot.csv", "line": line} for at, line in enumerate(LINES)]
+def line_table(spark, lines=LINES):
+    rows = [{"line_id": at, "source_file": "depot.csv", "line": line} for at, line in enumerate(lines)]
     return frame(spark, rows, "trip_lines")
 
 
@@ -54,6 +63,41 @@ def test_lines_in_a_table_read_like_lines_in_a_file(spark, depot_file):
     assert_same_rows(parsed.select(*TRIP_COLUMNS), read_trips(spark, depot_file))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_files_streams_and_tables_of_lines_are_read_strictly_and_alike(spark, tmp_path, line_end):
+    unreadable = [
+        ("total_amount", text) for text in ("7d", "7f", " 7", "7 ", "0x1p3", "Inf", "Infinity", "nan")
+    ]
+    unreadable += [
+        ("tip_amount", "1d"), ("trip_time_in_secs", "٧"), ("pickup_datetime", "2023-5-10 12:00:00")
+    ]
+    readable = [
+        trip(medallion="inner\rreturn", trip_distance=1e-7), trip(medallion="#1", tip_amount=math.nan)
+    ]
+    lines = [csv_line(trip(**{name: text})) for name, text in unreadable]
+    lines += [*(csv_line(record).replace('"', "") for record in readable), "\t", "  ", ""]
+    expected = arrow_table(
+        [*(trip(**{name: None}) for name, _ in unreadable), *readable, {"medallion": "\t"}]
+    )
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "depot.csv").write_bytes(line_end.join(lines).encode())
+    assert_same_rows(read_trips(spark, str(tmp_path / "in")), expected)
+    target = StreamTarget.under(str(tmp_path))
+    append_rows(stream_trips(spark, str(tmp_path / "in")), target).awaitTermination()
+    assert_same_rows(spark.read.parquet(target.output), expected)
+    table = line_table(spark, lines)
+    assert_same_rows(read_trips(spark, unpack_lines(table, str(tmp_path / "unpacked"))), expected)
+    named = malformed_lines(table).where("fault = 'bad_value'").orderBy("line_id").collect()
+    assert [row.bad_columns for row in named] == [name for name, _ in unreadable]
+
+
+def test_an_export_with_line_breaks_is_read_back_without_its_schema(spark, tmp_path):
+    rows = [trip(medallion="two\nlines"), trip(payment_type="cr\r\nlf", total_amount=math.inf)]
+    write_trip_export(frame(spark, rows), str(tmp_path))
+    assert_same_rows(read_trips_inferred(spark, str(tmp_path)), arrow_table(rows))
+
+
 def test_the_faults_that_the_lenient_read_hides_are_listed(spark):
     assert malformed_lines(line_table(spark)).drop("source_file").orderBy("line_id").collect() == [
         (0, "header", 17, ",".join(TRIP_COLUMNS[2:10] + TRIP_COLUMNS[11:])),
