@@ -23,8 +23,6 @@ from cabgrid.operators.routes import (
 from cabgrid.schema import COORDINATES, TIMES
 
 ROUTE_KEYS = ("cell", "point")
-# With more files than this in the window, a list of them is not worth carrying in the plan.
-MAX_LISTED_FILES = 2000
 
 _NEWEST = "max(cast(dropoff_datetime AS timestamp_ntz)) AS newest"
 
@@ -78,15 +76,15 @@ def narrow_to_latest(kept: DataFrame, minutes: float = 30) -> tuple[DataFrame, R
     """The trips of those files that reach into the `latest_window`, and that window.
 
     Trip files are written roughly in order of time, so the second pass reads only a few of them.
-    Trips that do not come straight from files are all kept.
+    One time per file is fetched, which is less than the listing that Spark itself holds. Trips that do
+    not come straight from files are all kept.
     """
     try:
         file = kept.metadataColumn("_metadata")["file_path"]
     except AnalysisException:
         return kept, latest_window(kept, minutes)
-    per_file = kept.groupBy(file.alias("file")).agg(F.expr(_NEWEST))
-    files = per_file.orderBy(F.desc("newest")).take(MAX_LISTED_FILES)
-    window = ReportWindow.ending(files[0].newest if files else None, minutes)
+    files = kept.groupBy(file.alias("file")).agg(F.expr(_NEWEST)).collect()
+    window = ReportWindow.ending(max((row.newest for row in files), default=None), minutes)
     recent = [row.file for row in files if row.newest >= window.start]
     if len(recent) == len(files) or None in recent:
         return kept, window

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabgrid.functions.times import read_clock
 from cabgrid.jobs.exports import export_routes
 from cabgrid.jobs.history import extend_history
 from cabgrid.jobs.report import ReportJob, ReportPaths, run_report
@@ -17,10 +18,11 @@ from cabgrid.operators.report import (
     top_routes,
     wide_report,
     window_summary,
+    with_delay,
 )
 from cabgrid.plans.inputs import load_kept, load_lines, load_routed, load_trips
 from cabgrid.sources.reports import parse_report_lines, read_report, report_lines, write_report
-from cabgrid.sources.scratch import new_folder, temporary_folder
+from cabgrid.sources.scratch import checkpoint, new_folder, temporary_folder
 from cabgrid.sources.tables import read_table
 from cabgrid.sources.trips import unpack_lines
 
@@ -114,8 +116,10 @@ def wide_report_padded(spark: SparkSession, data_dir: str, minutes: float = 2) -
 
 
 def report_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell report as a line of text, its fields joined by "|"."""
-    return report_lines(wide_report_cell(spark, data_dir))
+    """The cell report with its delay as a line of text, the 23 fields joined by "|"."""
+    started = read_clock(spark)
+    report = checkpoint(wide_report_cell(spark, data_dir))
+    return report_lines(with_delay(report, started, read_clock(spark)))
 
 
 def read_old_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabgrid import ReportSpec, kept_trips, read_trips, top_routes_report
-from cabgrid.operators import report as report_module
 from cabgrid.operators.report import ReportWindow, narrow_to_latest, with_delay
+from cabgrid.plans.catalog import sql_of
+from cabgrid.plans.reports import report_line
 from cabgrid.schema import TIMES, report_fields
+from cabgrid.sources.reports import parse_report_lines
+from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import at, csv_line, frame, trip
 
 
@@ -79,16 +82,24 @@ def test_the_delay_is_in_whole_seconds_and_never_negative(spark, started, finish
     assert with_delay(spark.range(1), at(started / 60), at(finished / 60)).first().delay_in_sec == delay
 
 
-@pytest.mark.parametrize(("listable", "read_again"), [(10, ["b", "c"]), (2, ["a", "b", "c"])])
+@pytest.mark.parametrize("recent_files", [1, 2100])
 def test_only_files_that_reach_into_the_window_are_read_again(
-    spark, tmp_path, monkeypatch, listable, read_again
+    spark, tmp_path, record, configure, recent_files
 ):
-    monkeypatch.setattr(report_module, "MAX_LISTED_FILES", listable)
-    for name, dropoff in (("a", 69), ("b", 70), ("c", 100)):
-        (tmp_path / f"depot {name}.csv").write_text(csv_line(trip(dropoff=dropoff, medallion=name)))
+    configure("spark.sql.files.openCostInBytes", "1000")
+    for number, dropoff in enumerate([*[69] * 50, 70, *[100] * recent_files]):
+        (tmp_path / f"depot {number}.csv").write_text(csv_line(trip(dropoff=dropoff)))
     kept, window = narrow_to_latest(kept_trips(read_trips(spark, str(tmp_path))))
     assert window == ReportWindow(at(70), at(100))
-    assert sorted(row.medallion for row in kept.collect()) == read_again
+    with record() as work:
+        assert kept.count() == 1 + recent_files
+    assert work.rows_scanned(tmp_path.name) == 1 + recent_files
+
+
+def test_a_report_line_reads_back_as_the_report(spark, sample_dir):
+    report = parse_report_lines(report_line(spark, sample_dir))
+    assert report.first().delay_in_sec >= 0
+    assert_same_rows(report.drop("delay_in_sec"), run_sql(sample_dir, sql_of("wide_report_cell")))
 
 
 @pytest.mark.parametrize("settings", [{"route_key": "street"}, {"minutes": 0}, {"routes": 0}])
