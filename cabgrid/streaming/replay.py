@@ -1,29 +1,51 @@
 """Feeding stored messages to a stream in the order in which they first arrived, as for a backfill."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabgrid.functions.times import HOUR, to_micros
-from cabgrid.sources.files import Folder, partition_value
+from cabgrid.sources.files import Folder
 from cabgrid.sources.scratch import temporary_folder
 from cabgrid.sources.tables import stream_parquet
 
+DELIVERY_MESSAGES = 50_000_000
+_FILE_MESSAGES = 1_000_000
 
-def replay_feed(feed: DataFrame, start: Callable[[DataFrame], StreamingQuery], hours: float = 12) -> None:
-    """Run a stream over a stored feed, delivering the messages of so many `hours` of arrival at a time.
+
+def replay_feed(
+    feed: DataFrame, start: Callable[[DataFrame], StreamingQuery], messages: int = DELIVERY_MESSAGES
+) -> None:
+    """Run a stream over a stored feed, delivering at most so many `messages` at a time.
 
     The files of a table come in no particular order, which a stream with a watermark cannot bear.
     `start` is called once per delivery, and must work off what has arrived and then end.
     """
-    spark = feed.sparkSession
-    numbered = feed.withColumn("delivery", F.floor(to_micros("received_at") / (hours * HOUR)))
+    spark, schema = feed.sparkSession, feed.schema.toDDL()
     with temporary_folder(spark, "replay") as folder:
-        numbered.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+        # The hash spreads the messages of one instant over several tasks.
+        ordered = feed.orderBy("received_at", F.xxhash64(*feed.columns))
+        ordered.write.option("maxRecordsPerFile", min(messages, _FILE_MESSAGES)).parquet(f"{folder}/waiting")
         waiting = Folder(spark, f"{folder}/waiting")
-        for delivery in sorted(waiting.names(), key=lambda name: int(partition_value(name))):
-            waiting.move(delivery, into=f"{folder}/inbox")
-            arrived = stream_parquet(spark, f"{folder}/inbox", numbered.schema.toDDL(), batch_bytes=None)
-            start(arrived.drop("delivery")).awaitTermination()
+        for delivery in _deliveries(spark.read.schema(schema).parquet(f"{folder}/waiting"), messages):
+            for file in delivery:
+                waiting.move(file, into=f"{folder}/inbox")
+            start(stream_parquet(spark, f"{folder}/inbox", schema, batch_bytes=None)).awaitTermination()
+
+
+def _deliveries(ordered: DataFrame, messages: int) -> Iterator[list[str]]:
+    """The names of a sorted table's files, in order and in groups of at most so many rows."""
+    files = (
+        ordered.groupBy("_metadata.file_name")
+        .agg(F.min("received_at"), F.max("received_at"), F.count("*"))
+    )
+    delivery, size = [], 0
+    for name, _, _, count in sorted(files.collect(), key=lambda file: file[1:3]):
+        if size + count > messages:
+            yield delivery
+            delivery, size = [], 0
+        delivery.append(name)
+        size += count
+    if delivery:
+        yield delivery

@@ -1,6 +1,5 @@
 """Per-route tables kept current from the feed: all-time totals, and bursts of steady use."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +10,10 @@ from cabgrid.functions.cells import DEFAULT_GRID, Grid
 from cabgrid.functions.times import MINUTE, floor_to, to_micros
 from cabgrid.operators.routes import ROUTE, ROUTE_IDS, name_routes, routed_trips
 from cabgrid.operators.running import with_session_start
+from cabgrid.sources.scratch import checkpoint
 from cabgrid.sources.versioned import VersionedTable
 from cabgrid.streaming.distinct import distinct_rows
-from cabgrid.streaming.sinks import Change, KeyedTotals, StreamTarget, fold_into
+from cabgrid.streaming.sinks import Change, KeyedTotals, StreamTarget, fold_into, last_memo
 
 ROUTE_BUCKETS = 8
 
@@ -83,31 +83,36 @@ def keep_route_bursts(
 
 
 def _join_up(table: VersionedTable, stretches: DataFrame, gap_minutes: int) -> Change:
-    """Merge new stretches with the stored bursts of those end dates that come near them."""
-    near = _end_dates_near(table.read(), stretches, gap_minutes) if table.exists() else []
+    """Merge new stretches with the stored bursts of those end dates that come near them.
+
+    The memo holds the first and last day that each end date's bursts reach, so no other date is read.
+    """
+    reaches = last_memo(table)
+    ends = stretches.selectExpr("explode(array(date(first_dropoff), date(last_dropoff)))").distinct()
+    days = [str(day) for (day,) in ends.collect()] if reaches else []
+    near = [end for end, (since, until) in reaches.items() if any(since <= day <= until for day in days)]
     spans = (
         table.read(near)
         .drop("end_date")
         .unionByName(stretches)
         .withColumns({"first_us": to_micros("first_dropoff"), "last_us": to_micros("last_dropoff")})
     )
-    bursts = (
+    bursts = checkpoint(
         with_session_start(spans, ROUTE, "first_us", "last_us", gap_minutes * MINUTE)
         .groupBy(*ROUTE, "session_start")
         .agg(*_dropoff_range("first_dropoff", "last_dropoff"), F.expr("sum(trips) AS trips"))
+        .selectExpr("*", "date(last_dropoff) AS end_date")
     )
-    return Change(bursts.selectExpr("*", "date(last_dropoff) AS end_date"), replaces=near)
+    untouched = {end: reach for end, reach in reaches.items() if end not in near}
+    return Change(bursts, near, untouched | _reaches(bursts, gap_minutes))
 
 
-def _end_dates_near(bursts: DataFrame, stretches: DataFrame, gap_minutes: int) -> list[date]:
-    """The end dates whose bursts reach a day of the new stretches. Only dates are fetched."""
-    dates = stretches.selectExpr("explode(array(date(first_dropoff), date(last_dropoff)))").distinct()
-    days = [day for (day,) in dates.collect()]
+def _reaches(bursts: DataFrame, gap_minutes: int) -> dict[str, tuple[str, str]]:
     reaches = bursts.groupBy("end_date").agg(
         F.expr(f"date(min(first_dropoff) - INTERVAL {gap_minutes} MINUTES)"),
         F.expr(f"date(max(last_dropoff) + INTERVAL {gap_minutes} MINUTES)"),
     )
-    return [end for end, since, until in reaches.collect() if any(since <= day <= until for day in days)]
+    return {str(end): (str(since), str(until)) for end, since, until in reaches.collect()}
 
 
 def read_route_bursts(spark: SparkSession, path: str, min_trips: int = 2) -> DataFrame:

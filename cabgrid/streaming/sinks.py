@@ -18,13 +18,20 @@ ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+REWRITE_EVERY = 100
 
 
 class Change(NamedTuple):
-    """Rows to write to a table, and the partitions that they replace; None stands for all."""
+    """Rows to write, the partitions that they replace (None for all), and a `memo` for the next batch."""
 
     rows: DataFrame
     replaces: Sequence[Partition] | None
+    memo: Mapping | None = None
+
+
+def last_memo(table: VersionedTable) -> dict:
+    """The `memo` of the table's latest change, which was committed together with its rows."""
+    return dict(table.head.note.get("memo") or {})
 
 
 # From a table and the summary of a batch to the change that brings the table up to date.
@@ -38,17 +45,19 @@ class StreamTarget:
     With an `interval` such as "30 seconds" the stream runs until it is stopped. Without one it
     works off what has arrived and ends.
 
-    A table of totals rewrites each partition that a batch touches. With `rewrite_every` above 1 it
-    does so only that often, and in between stores the changes beside it, to be added on reading.
+    A table of totals stores a batch's changes beside its rows, to be added on reading. It rewrites a
+    partition when the changes outnumber its rows, and at the latest after `rewrite_every` of them.
     """
 
     output: str
     checkpoint: str
     interval: str | None = None
-    rewrite_every: int = 1
+    rewrite_every: int = REWRITE_EVERY
 
     @classmethod
-    def under(cls, folder: str, interval: str | None = None, rewrite_every: int = 1) -> "StreamTarget":
+    def under(
+        cls, folder: str, interval: str | None = None, rewrite_every: int = REWRITE_EVERY
+    ) -> "StreamTarget":
         """The two folders side by side."""
         return cls(f"{folder}/output", f"{folder}/checkpoint", interval, rewrite_every)
 
@@ -89,7 +98,8 @@ def fold_batch(table: VersionedTable, batch_id: int, changes: DataFrame, merge:
         raise RuntimeError("the table was written by a stream with another checkpoint")
     changes = checkpoint(changes)
     if batch_id > table.head.note.get("batch", -1) and not changes.isEmpty():
-        table.replace(*merge(table, changes), note={"stream": stream_id, "batch": batch_id})
+        rows, replaces, memo = merge(table, changes)
+        table.replace(rows, replaces, {"stream": stream_id, "batch": batch_id, "memo": memo})
 
 
 def fold_into(
@@ -117,12 +127,23 @@ class KeyedTotals:
     def keep_current(
         self, stream: DataFrame, target: StreamTarget, summarise: Callable[[DataFrame], DataFrame]
     ) -> StreamingQuery:
-        """Upsert each batch's summary, which has one row per key, into the partitions that it touches."""
+        """Upsert each batch's summary, which has one row per key, into the partitions that it touches.
+
+        The memo holds each partition's rows at its last rewrite and the rows of changes since, so the
+        choice of what to rewrite reads nothing of the table.
+        """
 
         def upsert(table: VersionedTable, changes: DataFrame) -> Change:
-            touched = table.partitions_of(changes) if table.exists() else []
-            due = [partition for partition in touched if table.pieces(partition) >= target.rewrite_every]
-            return Change(self._combined(table.read(due).unionByName(changes)) if due else changes, due)
+            sizes, due = last_memo(table), []
+            for partition, count in self._sizes(changes).items():
+                settled, pending = sizes.get(partition, (count, -count))
+                sizes[partition] = settled, pending + count
+                if pending + count > settled or table.pieces(partition) >= target.rewrite_every:
+                    due.append(partition)
+            if due:
+                changes = checkpoint(self._combined(table.read(due).unionByName(changes)))
+                sizes |= {name: (count, 0) for name, count in self._sizes(changes).items() if name in due}
+            return Change(changes, due, sizes)
 
         return fold_into(stream, self.table, target, summarise, upsert)
 
@@ -132,6 +153,9 @@ class KeyedTotals:
         is_merged = all(len(versions) == 1 for versions in self.table.head.versions.values())
         return rows if is_merged else self._combined(rows)
 
+    def _sizes(self, rows: DataFrame) -> dict[str, int]:
+        return {str(name): count for name, count in rows.groupBy(self.table.partition_by).count().collect()}
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         key = [name for name in self.table.fields if name not in self.combine]
         totals = [F.expr(f"{function}({name}) AS {name}") for name, function in self.combine.items()]

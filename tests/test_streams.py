@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from cabgrid.plans import streams
 from cabgrid.plans.catalog import sql_of
+from cabgrid.plans.inputs import load_feed
 from cabgrid.schema import FEED_SCHEMA, LINE_SCHEMA
 from cabgrid.sources.files import Folder
 from cabgrid.sources.tables import stream_parquet
 from cabgrid.streaming import report, routes, trips, windows
+from cabgrid.streaming.replay import replay_feed
 from cabgrid.streaming.sinks import STATE_STORE_SETTING, StreamTarget
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import arrow_table, at, message, trip
@@ -123,6 +125,30 @@ def test_totals_are_right_between_rewrites_too(spark, tmp_path, name):
     assert seen == [([1], 1), ([2], 2), ([3], 1)]
 
 
+@pytest.mark.parametrize("name", ["stream_route_totals", "stream_window_route_counts", "stream_route_bursts"])
+def test_a_batch_of_one_message_neither_reads_nor_rewrites_the_table(spark, tmp_path, record, name):
+    stream, starts = Harness(spark, tmp_path, name), [1440 * day for day in range(20)]
+    stream.run([punctual(0, start, start + 25, f"{east}.1") for start in starts for east in range(1, 61)])
+    with record() as work:
+        stream.run([punctual(1, 0, 26)])
+    one_day = 60 if name == "stream_route_bursts" else 0
+    assert (work.rows_scanned("/output/"), work.rows_written()) == (one_day, one_day or 1)
+
+
+def test_a_replay_delivers_every_message_in_batches_of_bounded_size(spark, tmp_path, awkward_dir):
+    target, feed, runs = StreamTarget.under(str(tmp_path)), load_feed(spark, awkward_dir), []
+
+    def start(messages):
+        runs.append(windows.publish_window_rankings(messages, target))
+        return runs[-1]
+
+    replay_feed(feed, start, messages=feed.count() // 3)
+    sizes = [batch.numInputRows for run in runs for batch in run.recentProgress]
+    assert sum(sizes) <= feed.count() and max(sizes) <= feed.count() // 3
+    expected = run_sql(awkward_dir, sql_of("stream_top_routes"))
+    assert_same_rows(windows.read_window_rankings(spark, target.output), expected)
+
+
 def test_copies_are_merged_before_they_reach_the_state(spark, tmp_path):
     stream = Harness(spark, tmp_path, "stream_distinct_trips")
     tips = (0.0, -0.0, math.nan, -math.nan, None)
