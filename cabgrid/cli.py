@@ -29,7 +29,7 @@ from cabgrid.sources.trips import read_box_map, read_trips, stream_lines, stream
 from cabgrid.sources.versioned import unused_folders
 from cabgrid.streaming.report import keep_latest_report
 from cabgrid.streaming.routes import keep_route_bursts, keep_route_totals
-from cabgrid.streaming.sinks import StreamTarget
+from cabgrid.streaming.sinks import REWRITE_EVERY, StreamTarget
 from cabgrid.streaming.trips import store_clean_trips, store_distinct_trips
 from cabgrid.streaming.windows import keep_window_counts, publish_window_rankings
 
@@ -123,13 +123,18 @@ def merge_feed(args: argparse.Namespace) -> None:
     """Apply feed messages to the trip archive, and to its daily route counts if there are any."""
     spark = build_session()
     archive, feed = TripArchive(spark, args.archive), spark.read.parquet(args.feed)
-    # The counts go first: once merged, the archive no longer shows which dates a trip has left.
+    # The counts go first: once merged, the archive no longer shows the rows that were replaced.
     if args.counts:
         counts = DailyRouteCounts(spark, args.counts, _grid(args))
         if not counts.table.exists():
             counts.store(archive.read())
         counts.refresh(archive.read(), feed)
-    print(f"rewrote {len(archive.merge_feed(feed))} dates")
+    print(f"stored {archive.merge_feed(feed)} new and corrected trips")
+
+
+def fold_corrections(args: argparse.Namespace) -> None:
+    """Rewrite the dates of an archive that hold corrected trips, so that it reads faster."""
+    print(f"rewrote {len(TripArchive.existing(build_session(), args.archive).fold_corrections())} dates")
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -223,6 +228,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--archive", required=True, help="folder of the archive")
     command.add_argument("--counts", help="folder of the daily route counts")
 
+    command = add("fold-corrections", fold_corrections)
+    command.add_argument("--archive", required=True, help="folder of the archive")
+
     command = add("stream", stream, _report_options, _grid_options)
     command.add_argument("job", choices=STREAMS, help="the report options apply to latest-report")
     command.add_argument("--input", required=True, help="folder in which files arrive")
@@ -230,7 +238,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="folder for the result and the stream's progress")
     command.add_argument("--interval", help='keep running with a batch this often, as in "30 seconds"')
     command.add_argument(
-        "--rewrite-every", type=int, default=1, help="batches per rewrite of window counts or route totals"
+        "--rewrite-every", type=int, default=REWRITE_EVERY, help="most batches between rewrites of totals"
     )
 
     command = add("unused-folders", list_unused)

@@ -5,7 +5,7 @@ such columns end in `_us`. Spark's `date_trunc` and `timestampdiff` pass through
 and would move times that fall into a daylight-saving gap.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def from_micros(micros: str) -> Column:
     return F.expr(f"to_timestamp_ntz(timestamp_micros({micros}), {_ANY_FORMAT})")
 
 
+def micros_of(time: datetime) -> int:
+    """A naive datetime as wall-clock microseconds."""
+    return (time - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
 def floor_sql(value: str, step: int) -> str:
     """SQL text for the greatest multiple of `step` at or below a whole-number expression."""
     return f"(({value}) - pmod({value}, {step}L))"

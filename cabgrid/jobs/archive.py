@@ -1,39 +1,48 @@
 """The archive of typed, uncleaned trips, stored by dropoff date."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabgrid.functions.times import MINUTE, micros_of, to_micros
 from cabgrid.operators.cleaning import kept_trips
-from cabgrid.operators.feed import Corrections
+from cabgrid.operators.feed import Corrections, superseded, without_superseded
 from cabgrid.operators.report import DEFAULT_SPEC, ReportSpec, ReportWindow, latest_window
 from cabgrid.schema import FEED_FIELDS
 from cabgrid.sources.files import literal_path
+from cabgrid.sources.scratch import checkpoint
+from cabgrid.sources.tables import conform
 from cabgrid.sources.trips import read_trips
-from cabgrid.sources.versioned import VersionedTable
+from cabgrid.sources.versioned import Partition, VersionedTable
 
-# `message_id` and `received_at` are filled for rows that came from the feed.
-ARCHIVE_FIELDS = {**FEED_FIELDS, "dropoff_date": "date"}
+# `message_id` and `received_at` are filled for rows that came from the feed, and `supersedes` is true
+# for those that correct a stored trip. Parquet can skip row groups by `dropoff_us`, but not by a time.
+ARCHIVE_FIELDS = {**FEED_FIELDS, "supersedes": "boolean", "dropoff_us": "bigint", "dropoff_date": "date"}
+_LOADED_FIELDS = {"file": "string", "bytes": "bigint", "modified_ms": "bigint", "load_date": "date"}
 
 
 def _as_archived(trips: DataFrame) -> DataFrame:
-    present = set(trips.columns)
-    columns = (
-        f"cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
-        for name, kind in FEED_FIELDS.items()
-    )
-    return trips.selectExpr(*columns, "date(dropoff_datetime) AS dropoff_date")
+    derived = {"dropoff_us": to_micros("dropoff_datetime"), "dropoff_date": F.expr("date(dropoff_datetime)")}
+    return conform(trips, ARCHIVE_FIELDS).withColumns(derived)
 
 
 class TripArchive:
     """Loads, corrects and reads an archive. Each change takes effect whole or not at all.
 
     Trip files come roughly in order of dropoff, so each holds few dates and is stored without a shuffle.
+    Feed messages are stored beside the rows that they correct, which reading leaves out until
+    `fold_corrections` removes them. The commit note lists the merges that are still `unfolded`, and
+    the commits of the list of loaded files whose `loads` were completed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = VersionedTable(spark, path, ARCHIVE_FIELDS, "dropoff_date", rebalance=False)
+        self.table = VersionedTable(
+            spark, path, ARCHIVE_FIELDS, "dropoff_date", rebalance=False, sort_by=["dropoff_us"]
+        )
+        self._loaded = VersionedTable(spark, f"{path}/loaded", _LOADED_FIELDS, "load_date")
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "TripArchive":
@@ -43,50 +52,94 @@ class TripArchive:
             raise FileNotFoundError(f"there is no trip archive at {path}")
         return archive
 
-    def read(self) -> DataFrame:
-        """All archived rows. A filter on `dropoff_date` skips the other days' files."""
-        return self.table.read()
+    def read(self, dates: Iterable[Partition] | None = None) -> DataFrame:
+        """The rows of the given dropoff dates, or of all. Filters on `dropoff_date` skip files."""
+        rows = self.table.read(dates).drop("supersedes")
+        unfolded = self._noted("unfolded")
+        return without_superseded(rows, self._corrections()) if unfolded else rows
 
     def store(self, trips: DataFrame) -> None:
         """Make the archive a copy of a table of trips."""
-        self.table.replace(_as_archived(trips))
+        self.table.replace(_as_archived(trips), note=self._note(unfolded=[]))
 
     def load_files(self, path: str) -> list[str]:
         """Add the CSV files under `path` that have not been loaded before, and return their names.
 
-        Files are known by name, which is recorded in the same commit as their rows.
+        If a loaded file now has another size or time of change, nothing is loaded and a ValueError
+        names it: skipping it would lose its new lines, and loading it would double its old ones.
         """
-        trips = read_trips(self.spark, path)
-        offered = set(trips.inputFiles())
-        new = sorted(offered.difference(*(commit.note.get("files", []) for commit in self.table.history())))
-        if 0 < len(new) < len(offered):
-            trips = read_trips(self.spark, [literal_path(file) for file in new])
-        if new:
-            self.table.append(_as_archived(trips), note={"files": new})
-        return new
-
-    def merge_feed(self, feed: DataFrame) -> list[date | None]:
-        """Upsert the feed's new and corrected trips, and return the dates that had to be rewritten."""
-        corrections = Corrections(feed, self.read())
-        dates = corrections.touched_dates()
-        if dates:
-            self.table.replace(_as_archived(corrections.apply_to(self.table.read(dates))), dates)
+        offered = self.spark.read.format("binaryFile").load(path).where("length > 0").selectExpr(
+            "_metadata.file_path AS file", "length AS bytes", "unix_millis(modificationTime) AS modified_ms"
+        )
+        state = "struct(bytes, modified_ms)"
+        known = self._loaded.read(commits=self._noted("loads")).selectExpr("file", f"{state} AS loaded")
+        unknown = checkpoint(offered.join(known, "file", "left").where(f"loaded IS DISTINCT FROM {state}"))
+        files = sorted(unknown.select("file", "loaded").collect())
+        if changed := [row.file for row in files if row.loaded]:
+            raise ValueError(
+                f"{len(changed)} files have changed since they were loaded, such as {changed[0]}"
+            )
+        if files:
+            self._loaded.append(unknown.withColumn("load_date", F.current_date()))
+            trips = read_trips(self.spark, [literal_path(row.file) for row in files])
+            self.table.append(
+                _as_archived(trips), self._note(loads=[*self._noted("loads"), self._loaded.head.number])
+            )
+        return [row.file for row in files]
+
+    def merge_feed(self, feed: DataFrame) -> int:
+        """Upsert the feed's new and corrected trips, and return their number. Nothing else is written."""
+        news = checkpoint(Corrections(feed, self.table.read()).news())
+        count, corrections = news.selectExpr("count(*)", "count_if(supersedes)").first()
+        if count:
+            unfolded = self._noted("unfolded") + ([self.table.head.number + 1] if corrections else [])
+            self.table.append(
+                _as_archived(news).repartitionByRange("dropoff_us"), self._note(unfolded=unfolded)
+            )
+        return count
+
+    def fold_corrections(self) -> list[date | None]:
+        """Rewrite the dates that hold corrected rows without those, and return the dates.
+
+        What the archive reads as stays the same, but reading it no longer needs a join.
+        """
+        if not self._noted("unfolded"):
+            return []
+        outdated = superseded(self.table.read(), self._corrections())
+        dates = [row.dropoff_date for row in outdated.select("dropoff_date").distinct().collect()]
+        rows = _as_archived(self.read(dates)).repartitionByRange("dropoff_us", "medallion")
+        self.table.replace(rows, dates, self._note(unfolded=[]))
         return dates
 
-    def read_days_of(self, window: ReportWindow) -> DataFrame:
-        """The rows of the dates that a window reaches into; the other dates are not even listed."""
-        days = range((window.end.date() - window.start.date()).days + 1) if window.end else []
-        return self.table.read(window.start.date() + timedelta(days=day) for day in days)
+    def read_window(self, window: ReportWindow) -> DataFrame:
+        """The rows dropped off in a window. Other dates are not listed, and other row groups not read."""
+        if not window.end:
+            return self.read([])
+        days = range((window.end.date() - window.start.date()).days + 1)
+        rows = self.read(window.start.date() + timedelta(days=day) for day in days)
+        return rows.where(F.col("dropoff_us").between(micros_of(window.start), micros_of(window.end)))
 
     def latest_window(self, spec: ReportSpec = DEFAULT_SPEC) -> ReportWindow:
         """The window up to the newest kept dropoff.
 
         The search goes back in growing steps, since the last dates may hold nothing but faulty rows.
+        Within a step it looks first at the last minutes in which there is any row.
         """
         dates, step = self.table.partitions(), 1
         while dates:
-            window = latest_window(kept_trips(self.table.read(dates[-step:]), spec.grid), spec.minutes)
-            if window.end:
-                return window
+            last = self.table.read(dates[-1:]).agg(F.max("dropoff_us")).first()[0]
+            kept = kept_trips(self.read(dates[-step:]), spec.grid)
+            for rows in (kept.where(F.col("dropoff_us") >= last - int(spec.minutes * MINUTE)), kept):
+                if (window := latest_window(rows, spec.minutes)).end:
+                    return window
             dates, step = dates[:-step], step * 2
         return ReportWindow()
+
+    def _corrections(self) -> DataFrame:
+        return self.table.read(commits=self._noted("unfolded")).where("supersedes")
+
+    def _noted(self, name: str) -> list[int]:
+        return self.table.head.note.get(name, [])
+
+    def _note(self, **changes: list[int]) -> dict:
+        return {**self.table.head.note, **changes}

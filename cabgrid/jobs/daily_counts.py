@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
 from cabgrid.operators.feed import Corrections
-from cabgrid.operators.routes import ROUTE, count_routes, routed_trips
+from cabgrid.operators.routes import ROUTE, ROUTE_IDS, name_routes, routed_trips
+from cabgrid.schema import FEED_FIELDS, REQUIRED_COLUMNS, TRIP_IDENTITY
+from cabgrid.sources.scratch import checkpoint
+from cabgrid.sources.tables import conform
 from cabgrid.sources.versioned import VersionedTable
 
 # `change` is how far the feed has moved `trips` since the counts were stored.
@@ -19,14 +22,24 @@ COUNT_FIELDS = {
     "change": "bigint",
 }
 _KEY = ("dropoff_date", *ROUTE)
+_MESSAGE_FIELDS = {
+    name: FEED_FIELDS[name] for name in ("message_id", "received_at", *TRIP_IDENTITY, *REQUIRED_COLUMNS)
+}
 
 
 class DailyRouteCounts:
-    """Builds and refreshes the table. Each change takes effect whole or not at all."""
+    """Builds and refreshes the table. Each change takes effect whole or not at all.
+
+    A second table keeps the messages that have been counted. The counts' commit note names those of
+    its commits that took effect.
+    """
 
     def __init__(self, spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> None:
         self.grid = grid
         self.table = VersionedTable(spark, path, COUNT_FIELDS, "dropoff_date")
+        self._counted = VersionedTable(
+            spark, f"{path}/counted", {**_MESSAGE_FIELDS, "arrival": "date"}, "arrival"
+        )
 
     def read(self) -> DataFrame:
         """The stored counts. A route that has lost all its trips of a day stays, with 0."""
@@ -34,31 +47,58 @@ class DailyRouteCounts:
 
     def store(self, trips: DataFrame) -> None:
         """Count all days afresh."""
-        self.table.replace(self._count(trips).selectExpr("*", "0L AS change"))
+        counted = []
+        if "message_id" in trips.columns:
+            counted.append(self._remember(trips.where("message_id IS NOT NULL")))
+        counts = self._count(trips.selectExpr("*", "1L AS copies")).selectExpr("*", "0L AS change")
+        self.table.replace(counts, note={"counted": counted})
 
     def refresh(self, trips: DataFrame, feed: DataFrame) -> list[date]:
-        """Recount the dates that the feed touches, as if it were merged into `trips`, and return them.
+        """Add the feed's trips, take off the rows that they replace, and return the dates that changed.
 
-        It does not matter whether `trips` already holds the feed, so a rerun changes nothing.
+        `trips` is read once, to find those rows. It may or may not hold feeds that were counted before,
+        and a repeated feed changes nothing. A feed that was merged into `trips` before it was counted is
+        a ValueError, since the rows to take off are gone.
         """
-        corrections = Corrections(feed, trips)
-        dates = sorted(day for day in corrections.touched_dates() if day)
-        if not dates:
-            return dates
-        # A filter on an archive's own date column skips the files of the other days.
-        stored_date = "dropoff_date" if "dropoff_date" in trips.columns else "date(dropoff_datetime)"
-        now = self._count(corrections.apply_to(trips.where(F.expr(stored_date).isin(dates))))
-        # The count that was first stored is `trips - change`; the new change is measured from there.
-        at_first = self.table.read(dates).selectExpr(*_KEY, "0L AS trips", "change - trips AS change")
+        counted = self.table.head.note.get("counted", [])
+        known = conform(trips, _MESSAGE_FIELDS).selectExpr("*", "message_id IS NULL AS is_counted")
+        known = known.union(self._counted.read(commits=counted).selectExpr(*_MESSAGE_FIELDS, "true"))
+        corrections = Corrections(conform(feed, _MESSAGE_FIELDS), known, [*REQUIRED_COLUMNS, "is_counted"])
+        versions = (
+            corrections.matched.groupBy(*TRIP_IDENTITY, "message_id")
+            .agg(F.expr("any(is_counted) AS is_counted"))
+        )
+        if not versions.where("NOT is_counted").isEmpty():
+            raise ValueError("the trips hold messages that were never counted; store the counts afresh")
+        news = checkpoint(corrections.news())
+        if news.isEmpty():
+            return []
+
+        replaced = (
+            corrections.replaced()
+            .where("is_counted")
+            .selectExpr(*REQUIRED_COLUMNS, "-copies AS copies")
+        )
+        signed = replaced.union(news.selectExpr(*REQUIRED_COLUMNS, "1L"))
+        changes = checkpoint(self._count(signed).where("trips != 0"))
+        dates = sorted(row.dropoff_date for row in changes.select("dropoff_date").distinct().collect())
         counts = (
-            now.selectExpr(*_KEY, "trips", "trips AS change")
-            .union(at_first.where("change != 0"))
+            self.table.read(dates)
+            .union(changes.selectExpr(*_KEY, "trips", "trips"))
             .groupBy(*_KEY)
             .agg(F.expr("sum(trips) AS trips"), F.expr("sum(change) AS change"))
+            .where("trips != 0 OR change != 0")
         )
-        self.table.replace(counts, dates)
+        self.table.replace(counts, dates, {"counted": [*counted, self._remember(news)]})
         return dates
 
+    def _remember(self, messages: DataFrame) -> int:
+        self._counted.append(messages.selectExpr("*", "date(received_at) AS arrival"))
+        return self._counted.head.number
+
     def _count(self, trips: DataFrame) -> DataFrame:
-        day = F.expr("date(dropoff_datetime) AS dropoff_date")
-        return count_routes(routed_trips(trips, self.grid), per=[day])
+        days = (
+            routed_trips(trips, self.grid)
+            .groupBy(F.expr("date(dropoff_datetime) AS dropoff_date"), *ROUTE_IDS)
+        )
+        return name_routes(days.agg(F.expr("sum(copies) AS trips")))

@@ -1,6 +1,6 @@
 """Feed messages as corrections: which of them stand, and which stored trips they replace."""
 
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from cabgrid.operators.ranking import top_rows
 from cabgrid.schema import TRIP_COLUMNS, TRIP_HEADING, TRIP_IDENTITY
 from cabgrid.sources.scratch import checkpoint
 
-_DROPOFF_DATE = "date(dropoff_datetime) AS dropoff_date"
+_IDENTITY = list(TRIP_IDENTITY)
+# Orders the versions of a trip. A row that did not come from the feed has nulls here, which sort first.
+_VERSION = "struct(received_at, message_id)"
 
 
 def latest_messages(feed: DataFrame) -> DataFrame:
@@ -26,49 +28,69 @@ class Corrections:
     A feed is small beside the stored trips, and few of its messages are about any of them. So the
     trips are sifted by a 64-bit hash of their identity, which can be broadcast for far larger feeds
     than the identities themselves, and only those that pass are shuffled and compared exactly.
+
+    Stored rows that themselves came from the feed carry `message_id` and `received_at`, and give way
+    only to later messages. So feeds may be applied again, or in any order.
     """
 
-    def __init__(self, feed: DataFrame, trips: DataFrame) -> None:
+    def __init__(self, feed: DataFrame, trips: DataFrame, carry: Sequence[str] = ()) -> None:
+        """`matched` gets the identity, version, `carry` columns and `copies` of the rows concerned."""
         self.messages = checkpoint(latest_messages(feed))
+        if "message_id" not in trips.columns:
+            trips = trips.selectExpr(
+                "*", "bigint(NULL) AS message_id", "cast(NULL AS timestamp_ntz) AS received_at"
+            )
         identity_hash = F.xxhash64(*TRIP_IDENTITY).alias("identity_hash")
         hashes = broadcast_if_small(self.messages.select(identity_hash))
-        self._concerned = checkpoint(
-            trips.select(*TRIP_IDENTITY, F.expr(_DROPOFF_DATE), identity_hash)
+        self.matched = checkpoint(
+            trips.select("*", identity_hash)
             .join(hashes, "identity_hash", "left_semi")
-            .distinct()
-            .join(self.messages, list(TRIP_IDENTITY), "left_semi")
+            .groupBy(*dict.fromkeys([*TRIP_IDENTITY, "received_at", "message_id", *carry]))
+            .agg(F.expr("count(*) AS copies"))
+            .join(self.messages, _IDENTITY, "left_semi")
         )
 
-    def touched_dates(self) -> list[date | None]:
-        """The dropoff dates of the messages and of the stored trips that they are about."""
-        dates = self._concerned.select("dropoff_date").union(self.messages.selectExpr(_DROPOFF_DATE))
-        return [row.dropoff_date for row in dates.distinct().collect()]
+    def news(self) -> DataFrame:
+        """The messages later than all stored rows of their trip; `supersedes` tells if there are any."""
+        compared = self.messages.join(self._stored_versions(), _IDENTITY, "left")
+        later = compared.where(f"stored IS NULL OR stored < {_VERSION}")
+        return later.withColumn("supersedes", F.isnotnull("stored")).drop("stored")
+
+    def replaced(self) -> DataFrame:
+        """The `matched` rows that stood until now and give way to the `news`."""
+        standing = self.matched.join(self._stored_versions(), _IDENTITY).where(f"stored = {_VERSION}")
+        return standing.drop("stored").join(self.news(), _IDENTITY, "left_semi")
+
+    def _stored_versions(self) -> DataFrame:
+        return self.matched.groupBy(_IDENTITY).agg(F.expr(f"max({_VERSION}) AS stored"))
 
     def changes_to(self, trips: DataFrame) -> DataFrame:
         """Each stored row that differs from its message, with the `changed_columns` joined by commas."""
-        about_stored = checkpoint(self.messages.join(self._concerned, list(TRIP_IDENTITY), "left_semi"))
+        about_stored = checkpoint(self.messages.join(self.matched, _IDENTITY, "left_semi"))
         messages = broadcast_if_small(about_stored).alias("message")
         differences = (f"if(stored.{name} <=> message.{name}, NULL, '{name}')" for name in TRIP_COLUMNS)
         changed = f"concat_ws(',', {', '.join(differences)}) AS changed_columns"
         return (
             trips.alias("stored")
-            .join(messages, list(TRIP_IDENTITY))
+            .join(messages, _IDENTITY)
             .selectExpr(*(f"stored.{name}" for name in TRIP_HEADING), "message.message_id", changed)
             .where("changed_columns != ''")
         )
 
-    def apply_to(self, trips: DataFrame) -> DataFrame:
-        """The stored trips, or some days of them, with each message in place of all rows of its identity.
-
-        Messages about other trips are added. Rows that themselves came from the feed carry `message_id`
-        and `received_at`, and give way only to later messages. So feeds may be applied again, or in
-        any order.
-        """
-        replaced = broadcast_if_small(self._concerned.select(*TRIP_IDENTITY))
-        untouched = trips.join(replaced, list(TRIP_IDENTITY), "left_anti")
-        standing = self.messages
-        if "message_id" in trips.columns:
-            rivals = trips.where("message_id IS NOT NULL").join(replaced, list(TRIP_IDENTITY), "left_semi")
-            if not rivals.isEmpty():
-                standing = latest_messages(standing.union(rivals.selectExpr(*standing.columns)))
-        return standing.unionByName(untouched, allowMissingColumns=True)
+
+def superseded(trips: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The stored rows for which `corrections` holds a later message."""
+    return _against(trips, corrections, "left_semi")
+
+
+def without_superseded(trips: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The other rows. They are not shuffled as long as the corrections are few enough to broadcast."""
+    return _against(trips, corrections, "left_anti")
+
+
+def _against(trips: DataFrame, corrections: DataFrame, how: str) -> DataFrame:
+    renamed = (f"{name} AS new_{name}" for name in (*TRIP_IDENTITY, "received_at", "message_id"))
+    same_trip = " AND ".join(f"{name} = new_{name}" for name in TRIP_IDENTITY)
+    is_older = f"{_VERSION} < struct(new_received_at AS received_at, new_message_id AS message_id)"
+    later = broadcast_if_small(corrections.selectExpr(*renamed))
+    return trips.join(later, F.expr(f"{same_trip} AND {is_older}"), how)

@@ -10,7 +10,7 @@ from cabgrid.operators.cleaning import kept_trips, valid_trips
 from cabgrid.operators.report import wide_report
 from cabgrid.operators.routes import label_trips
 from cabgrid.plans.inputs import load_feed, load_kept, load_lines, load_located, load_trips
-from cabgrid.schema import TRIP_COLUMNS, TRIP_FIELDS, TRIP_HEADING
+from cabgrid.schema import TRIP_COLUMNS, TRIP_HEADING
 from cabgrid.sources.scratch import new_folder, temporary_folder
 from cabgrid.sources.trips import read_trips_inferred, unpack_lines, write_trip_export
 
@@ -48,11 +48,10 @@ def export_grid_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported trips as a reader without the schema gets them: guessed, then cast to their types."""
+    """The exported trips as a reader without the schema gets them, with types guessed from the values."""
     path = new_folder(spark, "export")
     write_trip_export(load_kept(spark, data_dir), path)
-    typed = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in TRIP_FIELDS.items())
-    return read_trips_inferred(spark, path).selectExpr(*typed)
+    return read_trips_inferred(spark, path)
 
 
 def _archive_of_lines(spark: SparkSession, data_dir: str) -> TripArchive:
@@ -68,10 +67,10 @@ def load_trip_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell report from an archive of the raw CSV, reading only the days of its window."""
+    """The cell report from an archive of the raw CSV, reading only the row groups of its window."""
     archive = _archive_of_lines(spark, data_dir)
     window = archive.latest_window()
-    return wide_report(kept_trips(archive.read_days_of(window)), window)
+    return wide_report(kept_trips(archive.read_window(window)), window)
 
 
 def merge_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,14 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", ddl(TABLE_FIELDS[name]))
 
 
+def conform(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Exactly these fields, with these types. Those that the rows lack are null."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(f"cast({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in fields.items())
+    )
+
+
 def empty_table(spark: SparkSession, fields: Mapping[str, str]) -> DataFrame:
     """A table without rows, in a form that the optimizer removes from joins and unions."""
     columns = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in fields.items())

@@ -10,7 +10,7 @@ when a small commit file names it:
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -38,7 +38,11 @@ def _name_of(partition: Partition) -> str:
     return NULL_PARTITION if partition is None else str(partition)
 
 
-def _read_commits(log: Folder, last: int | None) -> list[Commit]:
+def _commit_of(version: str) -> int:
+    return int(version.partition("-")[0])
+
+
+def _read_commits(log: Folder, last: int) -> list[Commit]:
     return [Commit(**json.loads(log.read_text(name))) for name in log.names()[::-1][:last]]
 
 
@@ -59,7 +63,7 @@ def unused_folders(spark: SparkSession, path: str, keep_commits: int = 2) -> lis
     unused = []
     for name in Folder(spark, f"{path}/data").names():
         version, folder = partition_value(name), f"{path}/data/{name}"
-        if int(version.partition("-")[0]) <= commits[0].number:
+        if _commit_of(version) <= commits[0].number:
             parts = Folder(spark, folder).names()
             unused += [f"{folder}/{part}" for part in parts if (version, partition_value(part)) not in used]
     return unused
@@ -71,6 +75,7 @@ class VersionedTable:
     The partition column holds dates or whole numbers. There is one writer at a time: a change
     fails, leaving the table as it was, if someone else has committed since it was opened. With
     `rebalance`, rows are shuffled into few files of even size per partition before they are written.
+    Each file is sorted by the columns `sort_by`, so that filters on them skip row groups.
     """
 
     def __init__(
@@ -80,23 +85,21 @@ class VersionedTable:
         fields: Mapping[str, str],
         partition_by: str,
         rebalance: bool = True,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.fields = fields
         self.partition_by = partition_by
         self._rebalance = rebalance
+        self._sort_by = sort_by
         self._data = f"{path}/data"
         self._log = Folder(spark, f"{path}/commits")
-        self.head = next(iter(self.history(last=1)), Commit())
+        self.head = next(iter(_read_commits(self._log, last=1)), Commit())
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.head.number > 0
 
-    def history(self, last: int | None = None) -> list[Commit]:
-        """All commits or only the `last` few, newest first."""
-        return _read_commits(self._log, last)
-
     def partitions(self) -> list[str]:
         """The partition values other than null, as sorted text."""
         return sorted(self.head.versions.keys() - {NULL_PARTITION})
@@ -105,16 +108,15 @@ class VersionedTable:
         """The number of writes that make up a partition."""
         return len(self.head.versions.get(_name_of(partition), []))
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that rows belong to."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all."""
+    def read(
+        self, partitions: Iterable[Partition] | None = None, commits: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of the given partitions, or of all, that the given commits wrote, or any."""
         folders = [
             self._folder(version, partition)
             for partition in self._names(partitions)
             for version in self.head.versions.get(partition, [])
+            if commits is None or _commit_of(version) in commits
         ]
         if not folders:
             return empty_table(self.spark, self.fields)
@@ -135,6 +137,8 @@ class VersionedTable:
         rows = rows.selectExpr(*self.fields)
         if self._rebalance:
             rows = rows.hint("rebalance", self.partition_by)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self.partition_by, *self._sort_by)
         rows.write.partitionBy(self.partition_by).parquet(folder)
 
         emptied = self._names(partitions)

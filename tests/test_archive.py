@@ -1,6 +1,8 @@
 """Loading and correcting the archive and its daily counts, with reruns and stops."""
 
+from contextlib import contextmanager
 from datetime import date
+from itertools import count as counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,21 @@ def held(archive: TripArchive) -> list[tuple]:
     return archive.read().select("medallion", "message_id").orderBy("medallion").collect()
 
 
+@contextmanager
+def stopping_at_commit(monkeypatch, number: int):
+    """Let the block fail when it is about to make its commit of this number."""
+    publish, numbers = Folder.publish_text, counter(1)
+
+    def publish_or_stop(*args):
+        if next(numbers) == number:
+            raise InterruptedError
+        publish(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        yield
+
+
 def test_each_file_is_loaded_once_and_later_files_add_to_the_same_days(spark, tmp_path):
     inbox = tmp_path / "in box"
     inbox.mkdir()
@@ -52,6 +69,46 @@ def test_each_file_is_loaded_once_and_later_files_add_to_the_same_days(spark, tm
     assert held(TripArchive(spark, str(tmp_path / "archive"))) == [("first", None), ("second [100%]", None)]
 
 
+def test_a_file_that_has_changed_since_it_was_loaded_is_refused(spark, tmp_path):
+    file, archive = tmp_path / "depot.csv", TripArchive(spark, str(tmp_path / "archive"))
+    file.write_text(csv_line(trip()))
+    archive.load_files(str(file))
+    file.write_text("\n".join([csv_line(trip())] * 3))
+    with pytest.raises(ValueError, match="depot.csv"):
+        archive.load_files(str(file))
+    assert archive.read().count() == 1
+
+
+def test_a_stopped_load_is_made_up_for_and_no_load_reads_old_commits(spark, tmp_path, monkeypatch):
+    def load(name: str) -> list[str]:
+        (tmp_path / f"{name}.csv").write_text(csv_line(trip(medallion=name)))
+        return TripArchive(spark, str(tmp_path / "archive")).load_files(f"{tmp_path}/*.csv")
+
+    load("a")
+    with stopping_at_commit(monkeypatch, 2):
+        load("b")
+    assert len(load("c")) == 2
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(
+        Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name)
+    )
+    assert len(load("d")) == 1 and len(opened) == 2
+    assert [row.medallion for row in held(TripArchive(spark, str(tmp_path / "archive")))] == list("abcd")
+
+
+def test_a_report_reads_only_the_row_groups_of_its_window(spark, tmp_path, configure, record):
+    configure("parquet.block.size", "20000")
+    archive, count = TripArchive(spark, str(tmp_path)), 40_000
+    day = frame(spark, [trip(pickup=-1)]).selectExpr("*", f"explode(shuffle(sequence(1, {count}))) AS second")
+    archive.store(day.withColumn("dropoff_datetime", F.expr("pickup_datetime + INTERVAL 1 SECOND * second")))
+    with record() as searching:
+        window = archive.latest_window()
+    with record() as reading:
+        assert archive.read_window(window).count() == 1801
+    assert 1801 <= reading.rows_scanned(tmp_path.name) < 0.1 * count
+    assert searching.rows_scanned(tmp_path.name) < 1.1 * count
+
+
 def test_a_report_reads_only_the_days_of_its_window(spark, tmp_path):
     archive = TripArchive(spark, str(tmp_path))
     faulty = [trip(dropoff=day * DAY, total_amount=0.0) for day in (30, 31, 32, 33)]
@@ -61,7 +118,7 @@ def test_a_report_reads_only_the_days_of_its_window(spark, tmp_path):
 
     window = archive.latest_window()
     assert window == ReportWindow(at(695), at(725))
-    days = {file.split("/")[-2] for file in archive.read_days_of(window).inputFiles()}
+    days = {file.split("/")[-2] for file in archive.read_window(window).inputFiles()}
     assert days == {"dropoff_date=2023-05-10", "dropoff_date=2023-05-11"}
 
 
@@ -70,17 +127,26 @@ def test_a_missing_archive_is_not_taken_for_an_empty_one(spark, tmp_path):
         TripArchive.existing(spark, str(tmp_path))
 
 
-def test_a_merge_rewrites_only_the_touched_dates_and_may_be_repeated(spark, archive):
+def test_a_merge_writes_only_its_messages_and_may_be_repeated(spark, archive, record):
+    for news in (3, 0):
+        with record() as work:
+            assert archive.merge_feed(frame(spark, FEED, "trip_feed")) == news
+        assert work.rows_written() == news and held(archive) == MERGED
+
+
+def test_folding_rewrites_only_the_corrected_dates_and_changes_no_row(spark, archive):
     quiet_files = archive.table.read(["2023-05-15"]).inputFiles()
-    for _ in range(2):
-        assert sorted(archive.merge_feed(frame(spark, FEED, "trip_feed"))) == TOUCHED
-        assert held(archive) == MERGED
+    for part in (FEED[:1], FEED[1:]):
+        archive.merge_feed(frame(spark, part, "trip_feed"))
+    assert [archive.fold_corrections() for _ in range(2)] == [TOUCHED[:1], []]
+    assert held(archive) == MERGED and archive.table.read().count() == len(MERGED)
     assert archive.table.read(["2023-05-15"]).inputFiles() == quiet_files
+    assert archive.merge_feed(frame(spark, FEED, "trip_feed")) == 0
 
 
 def test_a_merge_is_exact_even_if_all_identities_hash_alike(spark, archive, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.length("hack_license"))
-    assert sorted(archive.merge_feed(frame(spark, FEED, "trip_feed"))) == TOUCHED
+    assert archive.merge_feed(frame(spark, FEED, "trip_feed")) == 3
     assert held(archive) == MERGED
 
 
@@ -91,12 +157,8 @@ def test_an_older_message_never_replaces_a_newer_one(spark, archive):
 
 
 def test_a_stopped_merge_changes_nothing_and_a_rerun_completes_it(spark, archive, tmp_path, monkeypatch):
-    def stop(*args):
-        raise InterruptedError
-
     before, feed = held(archive), frame(spark, FEED, "trip_feed")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "publish_text", stop)
+    with stopping_at_commit(monkeypatch, 1):
         archive.merge_feed(feed)
 
     reopened = TripArchive(spark, str(tmp_path / "archive"))
@@ -105,6 +167,35 @@ def test_a_stopped_merge_changes_nothing_and_a_rerun_completes_it(spark, archive
     assert held(reopened) == MERGED
 
 
+def test_feeds_add_up_without_being_merged_and_each_takes_one_scan(
+    spark, archive, tmp_path, record, monkeypatch
+):
+    def refresh(number: int, cab: str) -> None:
+        feed = frame(spark, [message(number, 30, trip(medallion=cab))], "trip_feed")
+        DailyRouteCounts(spark, str(tmp_path / "counts")).refresh(archive.read(), feed)
+
+    DailyRouteCounts(spark, str(tmp_path / "counts")).store(archive.read())
+    with record() as work:
+        refresh(1, "first")
+    assert 0 < work.rows_scanned("/archive/") <= len(STORED)
+    with stopping_at_commit(monkeypatch, 2):
+        refresh(2, "second")
+    for number, cab in ((2, "second"), (3, "first")):
+        refresh(number, cab)
+    counts = DailyRouteCounts(spark, str(tmp_path / "counts")).read()
+    assert counts.where("change != 0").collect() == [(date(2023, 5, 10), "10.10", "20.20", 5, 2)]
+
+
+def test_a_feed_that_was_merged_before_it_was_counted_is_refused(spark, archive, tmp_path):
+    counts, feed = DailyRouteCounts(spark, str(tmp_path / "counts")), frame(spark, FEED, "trip_feed")
+    counts.store(archive.read())
+    archive.merge_feed(feed)
+    with pytest.raises(ValueError, match="never counted"):
+        counts.refresh(archive.read(), feed)
+    counts.store(archive.read())
+    assert counts.refresh(archive.read(), feed) == []
+
+
 def test_daily_counts_follow_one_feed_after_another(spark, archive, tmp_path):
     counts = DailyRouteCounts(spark, str(tmp_path / "counts"))
     counts.store(archive.read())
@@ -116,8 +207,8 @@ def test_daily_counts_follow_one_feed_after_another(spark, archive, tmp_path):
 
     feed = frame(spark, FEED, "trip_feed")
     after_feed = [(10, "10.10", 2, -1), (10, "7.7", 0, -1), (11, "10.10", 1, 1), (15, "10.10", 1, 0)]
-    for _ in range(2):
-        assert counts.refresh(archive.read(), feed) == TOUCHED
+    for changed in (TOUCHED, []):
+        assert counts.refresh(archive.read(), feed) == changed
         assert stored() == after_feed
     archive.merge_feed(feed)
     counts.refresh(archive.read(), feed)

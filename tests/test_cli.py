@@ -8,7 +8,7 @@ from cabgrid.jobs.daily_counts import DailyRouteCounts
 from cabgrid.plans.catalog import all_queries
 from cabgrid.streaming.report import read_latest_report
 from cabgrid.streaming.trips import read_clean_trips
-from tests.made_up import at, csv_line, message, trip, write_tables
+from tests.made_up import arrow_table, at, csv_line, message, trip, write_tables
 
 TRIPS = [
     trip("1.1", "2.2"),
@@ -62,10 +62,14 @@ def test_load_merge_and_export_from_the_archive(spark, run, tmp_path, capsys):
     counts = DailyRouteCounts(spark, str(tmp_path / "counts")).read()
     assert max(counts.select("trips", "change").collect()) == (3, 1)
 
+    correction = arrow_table([message(99, 999, trip("3.3", "2.2"))], "trip_feed")
+    pq.write_table(correction, tmp_path / "correction.parquet")
+    run("merge-feed --feed ~/correction.parquet --archive ~/archive")
+    run("fold-corrections --archive ~/archive")
     capsys.readouterr()
     run("unused-folders --table ~/archive --keep 1")
-    (superseded,) = capsys.readouterr().out.splitlines()
-    assert "version=1-" in superseded
+    superseded = capsys.readouterr().out.splitlines()
+    assert [folder.split("version=")[1][:2] for folder in superseded] == ["1-", "2-", "3-"]
 
 
 def test_a_stream_over_arriving_csv_files(spark, run, tmp_path):
