@@ -4,10 +4,12 @@ Counting every route at every moment would cost moments times routes. Instead, e
 span of moments during which it counts, and time is cut into ever finer slices. The spans that
 cover a whole slice give a route's worst standing in it, and all spans that touch it give its best.
 A route whose best is below the worst of ten others cannot be listed anywhere in that slice, so it
-is left out there. Only the few contenders of each slice are counted moment by moment.
+is left out there. A slice is cut further only while it is crowded; then its few contenders are counted
+moment by moment.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +21,12 @@ from cabgrid.operators.ranking import top_rows
 from cabgrid.operators.routes import ROUTE, ROUTE_IDS, busiest_first, merged_route_totals, name_routes
 from cabgrid.operators.running import with_running
 from cabgrid.operators.windows import with_counting_span
-from cabgrid.sources.scratch import checkpoint
+from cabgrid.sources.scratch import checkpoint, temporary_table
 
 SLICES_PER_WINDOW = 6
 REFINEMENT = 10
-# Slices are fine enough when none has more moments than this, or when comparing their moments with
-# their pieces takes no more than this on average.
+# A slice is crowded if it has more moments than this, and comparing each with each of its pieces takes
+# more steps than this.
 MOMENTS_PER_SLICE = 64
 COMPARISONS_PER_SLICE = 100_000
 
@@ -32,11 +34,9 @@ _SLICE_ROUTE = ["slice_us", *ROUTE_IDS]
 
 
 class _Slicing(NamedTuple):
-    """Slices of one width: how many hold moments, the most in one, and how many spans may touch."""
+    """Slices of one width, and how many of them the spans may touch."""
 
     width: int
-    occupied: int
-    fullest: int
     most_slices: int
 
 
@@ -46,17 +46,13 @@ def top_list_changes(routed: DataFrame, minutes: int = 30, limit: int = 10) -> D
     The list is written "start>end,start>end,..." in rank order, and is empty text without routes.
     """
     length = minutes * MINUTE
-    moments = checkpoint(routed.selectExpr("dropoff_us AS moment_us").distinct())
-    spans = (
-        with_counting_span(routed, length)
-        .where("since_us <= until_us")
-        .selectExpr(*ROUTE_IDS, "since_us", "until_us", "1L AS trips", "dropoff_us AS last_dropoff")
+    spans = with_counting_span(routed, length).selectExpr(
+        *ROUTE_IDS, "since_us", "until_us", "1L AS trips", "dropoff_us AS last_dropoff"
     )
-    for slicing in _slicings(moments, length):
-        spans = checkpoint(_contending_pieces(spans, slicing, limit))
-        if slicing.fullest * spans.count() <= COMPARISONS_PER_SLICE * slicing.occupied:
-            break
-    lists = _lists(spans, _eventful_moments(moments, spans, slicing.width), limit)
+    with temporary_table(spans) as table:
+        moments = checkpoint(table.selectExpr("last_dropoff AS moment_us").distinct())
+        levels = list(_uncrowded_slices(table.where("since_us <= until_us"), moments, length, limit))
+    lists = _lists(*(reduce(DataFrame.union, parts) for parts in zip(*levels)), limit)
 
     previous = {"previous": ("max", "struct(moment_us, top_routes)")}
     compared = with_running(checkpoint(lists), [], "moment_us", HOUR, previous, inclusive=False)
@@ -64,18 +60,40 @@ def top_list_changes(routed: DataFrame, minutes: int = 30, limit: int = 10) -> D
     return changes.select(from_micros("moment_us").alias("window_end"), "top_routes")
 
 
-def _slicings(moments: DataFrame, length: int) -> Iterator[_Slicing]:
-    """Ever finer slicings, down to one at which no slice holds many moments."""
-    width, covered_time = length // SLICES_PER_WINDOW, None
+def _uncrowded_slices(
+    spans: DataFrame, moments: DataFrame, length: int, limit: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For ever smaller widths, the pieces and eventful moments of the slices that need no further cut."""
+    width = length // SLICES_PER_WINDOW
+    # The spans of the trips dropped off in one slice of the first width cover less than two windows.
+    most_slices = moments.select(floor_to("moment_us", width)).distinct().count() * 2 * SLICES_PER_WINDOW
     while True:
-        sizes = moments.groupBy(floor_to("moment_us", width)).count()
-        slices, fullest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
-        # The spans of the trips dropped off in one slice of the first width cover less than two windows.
-        covered_time = covered_time or slices * 2 * length
-        yield _Slicing(width, slices, fullest, covered_time // width)
-        if fullest <= MOMENTS_PER_SLICE:
+        pieces = checkpoint(_contending_pieces(spans, _Slicing(width, most_slices), limit))
+        moments = moments.select(floor_to("moment_us", width).alias("slice_us"), "moment_us")
+        crowded = checkpoint(_crowded_slices(pieces, moments))
+        count = crowded.count()
+        if not count:
+            yield pieces, _eventful_moments(moments, pieces, width)
             return
-        width //= REFINEMENT
+        crowded = join_side(crowded, count * row_bytes(1))
+        calm_pieces, calm_moments = (
+            rows.join(crowded, "slice_us", "left_anti") for rows in (pieces, moments)
+        )
+        yield calm_pieces, _eventful_moments(calm_moments, calm_pieces, width)
+        spans, moments = (rows.join(crowded, "slice_us", "left_semi") for rows in (pieces, moments))
+        width, most_slices, moments = width // REFINEMENT, count * 2 * REFINEMENT, checkpoint(moments)
+
+
+def _crowded_slices(pieces: DataFrame, moments: DataFrame) -> DataFrame:
+    both = (
+        pieces.selectExpr("slice_us", "1 AS pieces", "0 AS moments")
+        .union(moments.selectExpr("slice_us", "0", "1"))
+    )
+    loads = both.groupBy("slice_us").agg(F.expr("sum(pieces) AS pieces"), F.expr("sum(moments) AS moments"))
+    return (
+        loads.where(f"moments > {MOMENTS_PER_SLICE} AND moments * pieces > {COMPARISONS_PER_SLICE}")
+        .select("slice_us")
+    )
 
 
 def _contending_pieces(spans: DataFrame, slicing: _Slicing, limit: int) -> DataFrame:
@@ -116,11 +134,8 @@ def _contenders(pieces: DataFrame, slicing: _Slicing, limit: int) -> DataFrame:
 def _eventful_moments(moments: DataFrame, pieces: DataFrame, width: int) -> DataFrame:
     """The moments at which the list can change: a slice's first, and the next after a piece's border."""
     borders = pieces.selectExpr("slice_us", "explode(array(since_us, until_us + 1)) AS moment_us")
-    marks = (
-        moments.select(floor_to("moment_us", width).alias("slice_us"), "moment_us")
-        .withColumn("is_moment", F.lit(True))
-        .union(borders.where(f"pmod(moment_us, {width}) > 0").withColumn("is_moment", F.lit(False)))
-    )
+    inner_borders = borders.where(f"pmod(moment_us, {width}) > 0")
+    marks = moments.selectExpr("*", "true AS is_moment").union(inner_borders.selectExpr("*", "false"))
     follows_moment = "lag(is_moment, 1, false) OVER (PARTITION BY slice_us ORDER BY moment_us, is_moment)"
     marked = marks.selectExpr("slice_us", "moment_us", f"is_moment AND NOT {follows_moment} AS is_eventful")
     return marked.where("is_eventful").drop("is_eventful")

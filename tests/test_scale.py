@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid import routed_trips
-from cabgrid.operators import fleet, flows, route_stats, routes, sharing, trip_checks, windows
-from cabgrid.operators.feed import Corrections, latest_messages
+from cabgrid import TripArchive, routed_trips
+from cabgrid.operators import change_log, fleet, flows, route_stats, routes, sharing, trip_checks, windows
+from cabgrid.operators.feed import latest_messages
 from cabgrid.operators.line_checks import dropoff_disorder
 from cabgrid.plans import network, reports
 from cabgrid.plans.catalog import sql_of
 from cabgrid.plans.inputs import load_feed, load_trips
 from cabgrid.schema import COORDINATES, TIMES, TRIP_FIELDS
 from tests.comparing import assert_same_rows, run_sql
+from tests.made_up import frame, trip
 from tests.plan_reading import plan_text, shuffle_sizes
 
 TRIPS = 90_000
@@ -75,13 +76,33 @@ def test_no_task_receives_a_hot_group_whole(configure, skewed, operator):
     assert_evenly_shuffled(operator(skewed))
 
 
-@pytest.mark.parametrize("id_step", [1, 10**9])
-def test_one_large_file_is_checked_in_many_tasks_however_its_lines_are_numbered(spark, configure, id_step):
+@pytest.mark.parametrize("line_id", ["id", "id * 1000000000", "if(id = 7, 1000000000000000, id)"])
+def test_one_large_file_is_checked_in_many_tasks_however_its_lines_are_numbered(
+    spark, configure, record, line_id
+):
     configure("spark.sql.shuffle.partitions", str(PARTITIONS))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     lines = spark.range(0, TRIPS, 1, 2).selectExpr(
-        f"id * {id_step} AS line_id", "'depot.csv' AS source_file", "',,,2023-05-01 12:00:00' AS line"
+        f"{line_id} AS line_id", "'depot.csv' AS source_file", "',,,2023-05-01 12:00:00' AS line"
     )
-    assert_evenly_shuffled(dropoff_disorder(lines, block_lines=500))
+    with record() as work:
+        assert dropoff_disorder(lines, block_lines=500).collect() == [("depot.csv", TRIPS, 0, 0, None)]
+    assert max(map(max, work.shuffled_rows())) < 0.15 * TRIPS
+
+
+def test_a_burst_in_a_long_quiet_history_is_compared_in_many_slices(spark, monkeypatch):
+    comparisons, lists = [], change_log._lists
+
+    def counting(pieces, moments, limit):
+        sizes = pieces.groupBy("slice_us").count().join(moments.groupBy("slice_us").count(), "slice_us")
+        comparisons.extend(pieces * moments for _, pieces, moments in sizes.collect())
+        return lists(pieces, moments, limit)
+
+    monkeypatch.setattr(change_log, "_lists", counting)
+    quiet = [trip(pickup=-5 * step - 9, dropoff=-5 * step) for step in range(4000)]
+    burst = [trip(f"{step % 9 + 1}.1", dropoff=11 + step / 2000) for step in range(6000)]
+    change_log.top_list_changes(routed_trips(frame(spark, quiet + burst)))
+    assert max(comparisons) < 0.15 * sum(comparisons) and sum(comparisons) < 6000**2 / 50
 
 
 def test_the_top_list_reads_eight_columns_and_never_sorts_all_routes(spark, sample_dir):
@@ -93,9 +114,11 @@ def test_the_top_list_reads_eight_columns_and_never_sorts_all_routes(spark, samp
     assert "TakeOrderedAndProject" in plan and plan.count("hashpartitioning") == 1
 
 
-def test_corrections_reach_the_stored_trips_without_shuffling_them(spark, sample_dir):
-    trips = load_trips(spark, sample_dir)
-    assert shuffle_sizes(Corrections(load_feed(spark, sample_dir), trips).apply_to(trips)) == []
+def test_corrections_reach_the_stored_trips_without_shuffling_them(spark, sample_dir, tmp_path):
+    archive = TripArchive(spark, str(tmp_path))
+    archive.store(load_trips(spark, sample_dir))
+    archive.merge_feed(load_feed(spark, sample_dir))
+    assert shuffle_sizes(archive.read()) == []
 
 
 def test_an_iterated_result_outlives_everything_that_executors_hold(spark, awkward_dir):
