@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from cabgrid.functions.cells import Grid
 from cabgrid.jobs.archive import TripArchive
-from cabgrid.jobs.cleaning import sort_out_trips
+from cabgrid.jobs.cleaning import recover_trips, sort_out_trips
 from cabgrid.jobs.daily_counts import DailyRouteCounts
 from cabgrid.jobs.exports import export_routes, export_trips
 from cabgrid.jobs.history import extend_history
@@ -27,6 +27,7 @@ from cabgrid.sources.reports import read_report_text, write_report
 from cabgrid.sources.tables import stream_parquet
 from cabgrid.sources.trips import read_box_map, read_trips, stream_lines, stream_trips
 from cabgrid.sources.versioned import unused_folders
+from cabgrid.streaming.positions import keep_cab_positions
 from cabgrid.streaming.report import keep_latest_report
 from cabgrid.streaming.routes import keep_route_bursts, keep_route_totals
 from cabgrid.streaming.sinks import REWRITE_EVERY, StreamTarget
@@ -41,6 +42,7 @@ STREAMS = {
     "window-counts": lambda rows, target, spec: keep_window_counts(rows, target, spec.grid),
     "route-totals": lambda rows, target, spec: keep_route_totals(rows, target, spec.grid),
     "route-bursts": lambda rows, target, spec: keep_route_bursts(rows, target, spec.grid),
+    "cab-positions": lambda rows, target, spec: keep_cab_positions(rows, target, spec.grid),
 }
 
 
@@ -62,8 +64,8 @@ def _arriving_rows(args: argparse.Namespace) -> DataFrame:
     spark, takes_lines = build_session(), args.job == "clean-trips"
     if args.format == "parquet":
         return stream_parquet(spark, args.input, LINE_SCHEMA if takes_lines else FEED_SCHEMA)
-    if args.job == "window-rankings":
-        raise ValueError("window-rankings needs times of arrival, so it reads Parquet only")
+    if args.job in ("window-rankings", "cab-positions"):
+        raise ValueError(f"{args.job} needs times of arrival, so it reads Parquet only")
     return stream_lines(spark, args.input) if takes_lines else stream_trips(spark, args.input)
 
 
@@ -100,7 +102,8 @@ def locate(args: argparse.Namespace) -> None:
 
 def clean(args: argparse.Namespace) -> None:
     """Sort trips into a clean table and a quarantine table."""
-    sort_out_trips(_trips(args), _replaceable_output(args), _grid(args))
+    job = recover_trips if args.recover else sort_out_trips
+    job(_trips(args), _replaceable_output(args), _grid(args))
 
 
 def trip_export(args: argparse.Namespace) -> None:
@@ -213,7 +216,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("locate", locate, _trip_file_options, _grid_options)
     command.add_argument("--map", required=True, help="CSV of box_id, district, west, east, south, north")
 
-    add("clean", clean, _trip_file_options, _grid_options)
+    command = add("clean", clean, _trip_file_options, _grid_options)
+    command.add_argument("--recover", action="store_true", help="fill missing points from neighbouring trips")
+
     add("export-routes", route_export, _trip_file_options, _report_options, _grid_options)
 
     command = add("export-trips", trip_export, _trip_file_options, _grid_options)

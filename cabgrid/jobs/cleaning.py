@@ -1,10 +1,12 @@
 """Cleaning as a stage of its own: handing on valid trips and quarantining the others."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
-from cabgrid.operators.cleaning import valid_trips, with_rejection_reasons
-from cabgrid.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from cabgrid.operators.cleaning import is_kept, valid_trips, with_rejection_reasons
+from cabgrid.operators.recovery import with_borrowed_points
+from cabgrid.schema import COORDINATES, TRIP_COLUMNS
 from cabgrid.sources.trips import RAW_TRIPS_VIEW, read_trips, register_trips
 
 
@@ -19,11 +21,35 @@ def sort_out_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID) -> tu
     They are its Parquet subfolders `status=clean` and `status=quarantine`, so one pass over the
     trips writes both. Quarantined trips carry all their `reasons`.
     """
-    checked = with_rejection_reasons(trips.selectExpr(*TRIP_COLUMNS), grid)
+    return _write_sorted_out(with_rejection_reasons(trips.selectExpr(*TRIP_COLUMNS), grid), path)
+
+
+def recover_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID) -> tuple[DataFrame, DataFrame]:
+    """`sort_out_trips`, after filling missing points from the neighbouring trips of the same crew.
+
+    The clean table tells in `filled` which points were replaced: "none", "pickup", "dropoff" or "both".
+    A trip that filling does not save is quarantined as it was.
+    """
+    borrowing = with_borrowed_points(trips.selectExpr(*TRIP_COLUMNS), grid)
+    filled = """CASE WHEN borrowed_pickup IS NULL THEN if(borrowed_dropoff IS NULL, 'none', 'dropoff')
+                     ELSE if(borrowed_dropoff IS NULL, 'pickup', 'both') END"""
+    points = {name: F.coalesce("borrowed_" + name.replace("_", "."), name) for name in COORDINATES}
+    mended = borrowing.withColumns({"recorded": F.struct(*COORDINATES), "filled": F.expr(filled), **points})
+    if_saved = {name: F.expr(f"if(is_saved, {name}, recorded.{name})") for name in COORDINATES}
+    settled = (
+        mended.withColumn("is_saved", is_kept(grid))
+        .withColumns(if_saved)
+        .select(*TRIP_COLUMNS, "filled")
+    )
+    clean, quarantine = _write_sorted_out(with_rejection_reasons(settled, grid), path)
+    return clean, quarantine.drop("filled")
+
+
+def _write_sorted_out(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     sorted_out = checked.selectExpr("*", "if(reasons = '', 'clean', 'quarantine') AS status")
     writer = sorted_out.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="status")
 
-    stored = trips.sparkSession.read.schema(f"{TRIP_SCHEMA}, reasons string, status string").parquet(path)
+    stored = checked.sparkSession.read.schema(sorted_out.schema).parquet(path)
     clean = stored.where("status = 'clean'").drop("status", "reasons")
     return clean, stored.where("status = 'quarantine'").drop("status")

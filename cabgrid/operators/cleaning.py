@@ -1,6 +1,6 @@
 """The rules that decide which trips count, and accounts of the trips that do not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
@@ -40,6 +40,11 @@ def kept_trips(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return in_grid(valid_trips(trips), grid)
 
 
+def is_kept(grid: Grid = DEFAULT_GRID) -> Column:
+    """True for the `kept_trips`; false or null for the others."""
+    return F.expr(f"{_VALID} AND {_grid_rule(grid)}")
+
+
 def with_rejection_reasons(trips: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Add `reasons`: the names of all failed rules, joined by commas; empty for a kept trip."""
     rules = {**VALIDITY_RULES, "grid": _grid_rule(grid)}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabgrid.operators import fleet, route_stats, sharing, sketches
+from cabgrid.operators.corridors import through_traffic
 from cabgrid.operators.flows import cell_activity
 from cabgrid.operators.map_boxes import district_matrix
 from cabgrid.operators.routes import count_point_routes, route_usage
@@ -24,6 +25,11 @@ def grid_cell_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_activity(load_routed(spark, data_dir))
 
 
+def cell_through_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose straight path crosses each cell, and the busiest route that only passes through."""
+    return through_traffic(load_routed(spark, data_dir))
+
+
 def top_destinations_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent destinations from every cell."""
     return route_stats.top_destinations(load_routed(spark, data_dir))

@@ -9,7 +9,7 @@ from cabgrid.plans.inputs import load_feed
 from cabgrid.schema import REQUIRED_COLUMNS
 from cabgrid.sources.scratch import new_folder
 from cabgrid.sources.tables import stream_table
-from cabgrid.streaming import report, routes, trips, windows
+from cabgrid.streaming import positions, report, routes, trips, windows
 from cabgrid.streaming.replay import replay_feed
 from cabgrid.streaming.sinks import StreamTarget
 
@@ -59,6 +59,12 @@ def stream_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.read_route_totals(spark, _work_off(routes.keep_route_totals, _feed(spark, data_dir)))
 
 
+def stream_cab_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cab's last known cell, after all of the feed's late, corrected and voided trips."""
+    output = _work_off(positions.keep_cab_positions, _feed(spark, data_dir))
+    return positions.read_cab_positions(spark, output)
+
+
 def stream_route_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time in which the feed shows a route in steady use."""
     return routes.read_route_bursts(spark, _work_off(routes.keep_route_bursts, _feed(spark, data_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabgrid.jobs.archive import TripArchive
-from cabgrid.jobs.cleaning import clean_trip_files
+from cabgrid.jobs.cleaning import clean_trip_files, recover_trips
 from cabgrid.jobs.daily_counts import DailyRouteCounts
 from cabgrid.jobs.exports import export_trips
 from cabgrid.operators.cleaning import kept_trips, valid_trips
@@ -21,6 +21,12 @@ def clean_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trip_files(spark, files)
 
 
+def recover_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept trips, with those won back by filling missing points from the cab's neighbouring trips."""
+    clean, _ = recover_trips(load_trips(spark, data_dir), new_folder(spark, "recovered"))
+    return clean
+
+
 def trips_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trips that satisfy every validity rule."""
     return valid_trips(load_trips(spark, data_dir))

@@ -2,8 +2,9 @@
 
 import math
 
+from cabgrid.jobs.cleaning import recover_trips
 from cabgrid.plans import quality, routes, timelines
-from tests.made_up import at, centre, message, trip, write_tables
+from tests.made_up import at, centre, frame, message, trip, write_tables
 
 
 def result(spark, tmp_path, query, **tables) -> list[tuple]:
@@ -57,6 +58,29 @@ def test_route_peak_windows(spark, tmp_path):
     ]
 
 
+def test_cell_through_traffic(spark, tmp_path):
+    # The diagonal only touches the corners of 2.1 and 1.2. The flatter line changes rows inside column 2.
+    trips = [trip("1.1", "3.3"), *[trip("3.2", "1.1")] * 2]
+    assert result(spark, tmp_path, routes.cell_through_traffic, trips=trips) == [
+        ("1.1", 3, 0, None, None),
+        ("2.1", 2, 2, "3.2", "1.1"),
+        ("2.2", 3, 3, "3.2", "1.1"),
+        ("3.2", 2, 0, None, None),
+        ("3.3", 1, 0, None, None),
+    ]
+
+
+def test_recovered_trips(spark, tmp_path):
+    # The first broken trip starts exactly ten minutes after a dropoff. The second ends too early to borrow.
+    before, after = trip(pickup=0, dropoff=10), trip("5.5", pickup=35, dropoff=45)
+    broken = [trip(pickup=20, dropoff=end, pickup_latitude=0.0, dropoff_longitude=None) for end in (30, 24)]
+    clean, quarantine = recover_trips(frame(spark, [before, after, *broken]), str(tmp_path))
+    points = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
+    borrowed = [*(before[name] for name in points[2:]), *(after[name] for name in points[:2])]
+    assert clean.count() == 3 and clean.where("filled = 'both'").select(points).collect() == [tuple(borrowed)]
+    assert [row.asDict() for row in quarantine.drop("reasons").collect()] == broken[1:]
+
+
 def test_late_message_impact(spark, tmp_path):
     # In the end 1.1 leads 2.2 and 3.3, with 3, 2 and 1 trips; two of its trips are ten minutes late.
     lags = [("1.1", 0), ("1.1", 10), ("1.1", 10), ("2.2", 0), ("2.2", 1), ("3.3", 5)]

@@ -16,7 +16,7 @@ from cabgrid.plans.inputs import load_feed
 from cabgrid.schema import FEED_SCHEMA, LINE_SCHEMA
 from cabgrid.sources.files import Folder
 from cabgrid.sources.tables import stream_parquet
-from cabgrid.streaming import report, routes, trips, windows
+from cabgrid.streaming import positions, report, routes, trips, windows
 from cabgrid.streaming.replay import replay_feed
 from cabgrid.streaming.sinks import STATE_STORE_SETTING, StreamTarget
 from tests.comparing import assert_same_rows, run_sql
@@ -29,6 +29,7 @@ JOBS = {
     "stream_window_route_counts": (windows.keep_window_counts, windows.read_window_counts),
     "stream_route_totals": (routes.keep_route_totals, routes.read_route_totals),
     "stream_route_bursts": (routes.keep_route_bursts, routes.read_route_bursts),
+    "stream_cab_positions": (positions.keep_cab_positions, positions.read_cab_positions),
     "stream_latest_report": (report.keep_latest_report, report.read_latest_report),
 }
 LATEST_FEED_REPORT = f"WITH trips AS (SELECT * FROM trip_feed) SELECT * FROM ({sql_of('wide_report_cell')})"
@@ -193,6 +194,20 @@ def test_a_late_trip_joins_two_bursts_across_midnight(spark, tmp_path):
     assert far_away and set(far_away) < set(stream.result().inputFiles())
 
 
+def test_voiding_a_trip_returns_the_cab_to_where_it_was_days_before(spark, tmp_path):
+    stream, seen = Harness(spark, tmp_path, "stream_cab_positions"), []
+    earlier, later = trip(end="3.3", pickup=-3000, dropoff=-2990), trip(end="4.4")
+    for batch in (
+        [message(1, 20, earlier), message(2, 20, later)],
+        [message(3, 40, {**later, "total_amount": 0.0})],
+        [message(4, 30, {**later, "tip_amount": 1.0})],
+        [message(5, 50, {**earlier, "total_amount": 0.0})],
+    ):
+        stream.run(batch)
+        seen.append([row.cell for row in stream.result().collect()])
+    assert seen == [["4.4"], ["3.3"], ["3.3"], []]
+
+
 def test_a_running_stream_keeps_the_report_current(spark, tmp_path):
     stream = Harness(spark, tmp_path, "stream_latest_report")
     stream.target = replace(stream.target, interval="100 milliseconds")
