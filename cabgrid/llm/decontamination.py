@@ -178,9 +178,10 @@ def _hit_spans(column: pa.Array, texts: Texts, words: Spans, firsts: np.ndarray,
     """Merge ranges of hit words into spans of bytes within each text."""
     count = len(column)
     n_hit, span_starts, span_ends, clean_text = [0] * count, [[]] * count, [[]] * count, [None] * count
-    owners = words.owners[firsts]
-    for row in np.unique(owners).tolist():
-        first, end = merge_spans(firsts[owners == row], ends[owners == row])
+    order = np.argsort(firsts)
+    rows, cuts = np.unique(words.owners[firsts[order]], return_index=True)
+    for row, own in zip(rows.tolist(), np.split(order, cuts[1:])):
+        first, end = merge_spans(firsts[own], ends[own])
         n_hit[row] = int((end - first).sum())
         span_starts[row] = (words.starts[first] - texts.offsets[row]).tolist()
         span_ends[row] = (words.ends[end - 1] - texts.offsets[row]).tolist()

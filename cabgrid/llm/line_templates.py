@@ -123,7 +123,8 @@ def _parse(docs: DataFrame, tree: TemplateTree, folder: str) -> tuple[DataFrame,
     """
     texts = docs.select(F.expr(_ROW).alias("row"), "text")
     lines = _with_tokens(texts.select("row", F.posexplode(F.split("text", "\n")).alias("number", "line")))
-    path = f"transform(slice(tokens, 1, {tree.leading_tokens}), t -> if(t RLIKE '{_VARIABLE}', '{WILDCARD}', t))"
+    branch = f"token -> if(token RLIKE '{_VARIABLE}', '{WILDCARD}', token)"
+    path = f"transform(slice(tokens, 1, {tree.leading_tokens}), {branch})"
     routed = lines.selectExpr(
         "row", "number", f"xxhash64(size(tokens), {path}) AS leaf", "xxhash64(line) AS wording"
     )

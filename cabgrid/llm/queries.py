@@ -120,3 +120,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         page_of("refers_to").alias("refers_to"),
     )
+
+
+ALL = (
+    repetition_quality,
+    token_counts,
+    benchmark_contamination,
+    repeated_spans,
+    license_scan,
+    url_verdicts,
+    packed_pieces,
+    near_duplicate_groups,
+    template_line_dedup,
+    warc_round_trip,
+)

@@ -86,12 +86,14 @@ def _repeated_spans(texts: DataFrame, anchor_bytes: int, search: SpanSearch, fol
     different = stretches.groupBy("anchor", "digest", "length").agg(
         F.expr("count(*) AS copies"), F.expr("min(struct(key, start)) AS place")
     )
-    overfull = f"{anchor_bytes < search.min_bytes} AND count(*) > 1 AND 4 * sum(length) > {search.shard_bytes}"
+    can_part = anchor_bytes < search.min_bytes
+    overfull = f"{can_part} AND count(*) > 1 AND 4 * sum(length) > {search.shard_bytes}"
     different = different.join(different.groupBy("anchor").agg(F.expr(f"{overfull} AS hot")), "anchor")
     wanted = different.groupBy("place.key").agg(
         F.expr("collect_list(struct(place.start, length, anchor, digest, copies, hot)) AS wanted")
     )
-    content = "w -> struct(w.anchor, w.digest, w.length, w.copies, w.hot, substr(data, w.start + 1, w.length) AS data)"
+    data = "substr(data, w.start + 1, w.length) AS data"
+    content = f"w -> struct(w.anchor, w.digest, w.length, w.copies, w.hot, {data})"
     moved = with_notes(texts, wanted, "key", "inner").selectExpr(f"inline(transform(wanted, {content}))")
     moved = stored(moved, folder)
     sizes = dict(moved.groupBy("hot").sum("length").collect())

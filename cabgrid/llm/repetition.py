@@ -81,9 +81,10 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "too_short": f"n_words < {rules.min_words}",
         "repeated_words": f"100 * n_repeat_words > {rules.repeat_words_percent} * n_words",
     }
+    many_lines = f"n_dup_lines > {rules.duplicate_lines} * n_lines"
     failures = {
         **base,
-        "duplicate_lines": f"n_dup_lines > {rules.duplicate_lines} * n_lines AND {covers('dup_line_chars', 0)}",
+        "duplicate_lines": f"{many_lines} AND {covers('dup_line_chars', 0)}",
         "duplicate_line_chars": covers("dup_line_chars", rules.duplicate_line_chars),
         **{
             f"duplicate_{n}grams": covers(f"dup_{n}gram_chars", rules.duplicate_ngram_chars[n]) for n in sizes
