@@ -102,9 +102,9 @@ def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     counted = lines.groupBy("template_id").agg(
-        F.expr(
-            "count(DISTINCT row.content) AS n_texts"
-        ), F.expr("count(*) AS n_lines"), F.expr("min(row) AS first")
+        F.expr("count(DISTINCT row.content) AS n_texts"),
+        F.expr("count(*) AS n_lines"),
+        F.expr("min(row) AS first"),
     )
     return counted.where(F.col("n_texts") >= tree.min_texts)
 

@@ -131,9 +131,8 @@ def _stretches(text: bytes, window: int, anchor_bytes: int) -> Iterator[tuple]:
         anchors = least[firsts]
         low = np.sort(hashes[hashes <= anchors.max()])
         uses = low.searchsorted(anchors, "right") - low.searchsorted(anchors)
-        for first, end, anchor, count in zip(
-            firsts, [*firsts[1:], len(least)], anchors.tolist(), uses.tolist()
-        ):
+        ends = [*firsts[1:], len(least)]
+        for first, end, anchor, count in zip(firsts, ends, anchors.tolist(), uses.tolist()):
             stretch = part[first : end + window - 1]
             yield offset + first, len(stretch), anchor, xxhash.xxh3_128_digest(stretch), count
 

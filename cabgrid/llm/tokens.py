@@ -99,9 +99,8 @@ class Encoder:
         cut[offsets] = True
         edges = np.flatnonzero(cut)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        return pa.Array.from_buffers(
-            pa.large_binary(), len(edges) - 1, buffers
-        ), np.searchsorted(edges, offsets)
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return words, np.searchsorted(edges, offsets)
 
     def _ids(self, words: list[bytes]) -> list[bytes]:
         remembered = self._remembered
@@ -113,9 +112,8 @@ class Encoder:
         for first in range(0, len(new), 1024):
             places = new[first : first + 1024]
             spellings = [words[at].decode(errors="replace") for at in places]
-            for at, encoding in zip(
-                places, self.tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
-            ):
+            encodings = self.tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
+            for at, encoding in zip(places, encodings):
                 ids[at] = array("I", encoding.ids).tobytes()
                 if len(words[at]) <= 64:
                     remembered[words[at]] = ids[at]

@@ -17,9 +17,8 @@ def plain_scan(doc_id, text):
         (at, label) for at in range(len(words)) for one, label in phrases if words[at : at + len(one)] == one
     ]
     places, labels = [at for at, _ in found], sorted({label for _, label in found})
-    return doc_id, len(words), len(found), min(
-        places, default=None
-    ), max(places, default=None), ",".join(labels)
+    first, last = min(places, default=None), max(places, default=None)
+    return doc_id, len(words), len(found), first, last, ",".join(labels)
 
 
 def test_base_phrases_on_odd_long_and_repeated_rows(spark):

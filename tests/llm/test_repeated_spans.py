@@ -22,9 +22,8 @@ def plain_removal(rows, width):
                 covered[at : at + width] = b"x" * width
         runs = [run.span() for run in re.finditer(b"x+", covered)]
         kept = bytes(byte for byte, gone in zip(text, covered) if not gone)
-        yield doc_id, len(text), len(text) - len(kept), [run[0] for run in runs], [
-            run[1] for run in runs
-        ], kept
+        starts, ends = ([run[side] for run in runs] for side in (0, 1))
+        yield doc_id, len(text), len(text) - len(kept), starts, ends, kept
 
 
 def test_odd_long_and_repeated_rows(spark):

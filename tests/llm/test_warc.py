@@ -41,9 +41,13 @@ def test_odd_pages_and_revisits_survive_the_round_trip(spark, tmp_path, configur
         kind = ("revisit", 3, None) if revisits else ("response", None, payload)
         expected.append((page_id, url, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     records = read_warc(spark, str(tmp_path)).select(
-        page_of("record_id"), "target_uri", "payload_bytes", "payload_digest", "record_type", page_of(
-            "refers_to"
-        ), "payload"
+        page_of("record_id"),
+        "target_uri",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_of("refers_to"),
+        "payload",
     )
     assert unordered(records) == unordered(expected)
 
