@@ -68,7 +68,8 @@ class TripArchive:
         If a loaded file now has another size or time of change, nothing is loaded and a ValueError
         names it: skipping it would lose its new lines, and loading it would double its old ones.
         """
-        offered = self.spark.read.format("binaryFile").load(path).where("length > 0").selectExpr(
+        listing = self.spark.read.format("binaryFile").load(path).where("length > 0")
+        offered = listing.selectExpr(
             "_metadata.file_path AS file", "length AS bytes", "unix_millis(modificationTime) AS modified_ms"
         )
         state = "struct(bytes, modified_ms)"

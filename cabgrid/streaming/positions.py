@@ -76,9 +76,8 @@ def _move_cabs(table: VersionedTable, batch: DataFrame) -> Change:
         corrected.join(positions, "medallion", "left").where("struct(dropoff_us, message_id) < was")
     )
     floor = fallen.agg(F.min(F.coalesce("dropoff_us", F.lit(-(2**63))))).first()[0]
-    if dates := [
-        day for day, last in newest.items() if day not in arriving and floor is not None and last >= floor
-    ]:
+    if floor is not None:
+        dates = [day for day, last in newest.items() if day not in arriving and last >= floor]
         positions = _newest_per_cab(positions.unionByName(latest_messages(stored_about(fallen, dates))))
 
     newest |= {day: max(last, newest.get(day, last)) for day, last in arriving.items() if last is not None}

@@ -62,10 +62,9 @@ def recording(spark: SparkSession, parent: Path) -> Iterator[Work]:
         .set("spark.eventLog.compress", "false")
         .set("spark.eventLog.rolling.enabled", "false")
     )
+    place, no_attempt = jvm.java.net.URI(folder.as_uri()), jvm.scala.Option.empty()
     log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(
-            folder.as_uri()
-        ), settings, context.hadoopConfiguration()
+        "events", no_attempt, place, settings, context.hadoopConfiguration()
     )
     context.listenerBus().waitUntilEmpty()
     log.start()
