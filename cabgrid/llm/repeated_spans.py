@@ -81,15 +81,16 @@ def _repeated_spans(texts: DataFrame, anchor_bytes: int, search: SpanSearch, fol
         split = partial(_split_texts, search.min_bytes, anchor_bytes)
         every = stored(per_partition(texts, split, fields), briefly)
         recurring = every.groupBy("anchor").agg(F.expr("sum(uses) AS uses")).where("uses > 1")
-        stretches = stored(every.join(recurring, "anchor", "left_semi"), folder)
+        stretches = stored(every.join(stored(recurring, briefly), "anchor", "left_semi"), folder)
 
     different = stretches.groupBy("anchor", "digest", "length").agg(
         F.expr("count(*) AS copies"), F.expr("min(struct(key, start)) AS place")
     )
+    different = stored(different, folder)
     can_part = anchor_bytes < search.min_bytes
     overfull = f"{can_part} AND count(*) > 1 AND 4 * sum(length) > {search.shard_bytes}"
-    different = different.join(different.groupBy("anchor").agg(F.expr(f"{overfull} AS hot")), "anchor")
-    wanted = different.groupBy("place.key").agg(
+    anchors = stored(different.groupBy("anchor").agg(F.expr(f"{overfull} AS hot")), folder)
+    wanted = different.join(anchors, "anchor").groupBy("place.key").agg(
         F.expr("collect_list(struct(place.start, length, anchor, digest, copies, hot)) AS wanted")
     )
     data = "substr(data, w.start + 1, w.length) AS data"

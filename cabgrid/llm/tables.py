@@ -17,6 +17,8 @@ def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table in `parent`, or else in the shared folder.
 
     The table survives the loss of any executor, so the shuffle files behind it are given up at once.
+    An aggregate is stored before it is joined back on a key that may be hot, because adaptive execution
+    splits such keys only where both sides of the join come straight from a shuffle.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table", parent)
