@@ -58,12 +58,16 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """`publish` text as UTF-8."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         draft = self._as_path(self._path, f".{name}.{uuid.uuid4().hex}")
         final = self._as_path(self._path, name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
