@@ -20,6 +20,7 @@ SUFFIX = np.dtype([("key", "<i8"), ("position", "<i4"), ("shared", "<i2"), ("run
 MAX_SHARED = 2**15 - 2
 
 _TURN_BITS = 31
+_RUN_SUFFIXES = 1024
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -35,19 +36,20 @@ def descending_suffixes(
     if len(text) == 1:
         return
     valleys = Tape(space, _find_valleys(text, space)).to_array(np.int32)
-    by_first_symbol = _by_symbol(text, (valleys[step] for step in space.steps(len(valleys))), space)
-    names, distinct = _name_valleys(text, valleys, _induce(text, alphabet, by_first_symbol, 0, space), space)
+    names, distinct = _name_valleys(text, valleys, space)
     if distinct == len(names):
-        reduced = _by_symbol(names, _all_below(len(names) - 1, space), space)
+        reduced = _by_symbol(names[:-1], space)
     else:
         reduced = _turned(descending_suffixes(names, distinct, limit, space), space)
-    yield from _induce(text, alphabet, _sorted_valleys(text, valleys, reduced, limit), limit, space)
+    upward = _scan(text, alphabet, _sorted_valleys(text, valleys, reduced, limit), False, limit, space)
+    falling = _turned((block.compress(~_was_given(block)) for block in upward), space)
+    yield from _scan(text, alphabet, falling, True, limit, space)
 
 
 def dense_text(values: np.ndarray, space: Workspace) -> tuple[np.ndarray, int]:
     """Replace any 64-bit symbols by their ranks from 1 and append the 0; also the size of that alphabet."""
     text, count, last = space.zeros(len(values) + 1, np.int32), 0, 0
-    for block in _by_symbol(values, _all_below(len(values), space), space):
+    for block in _by_symbol(values, space):
         is_new = block["key"] != _shifted(block["key"], last)
         is_new[0] |= count == 0
         text[block["position"]] = count + np.cumsum(is_new)
@@ -98,10 +100,10 @@ def _find_valleys(text: np.ndarray, space: Workspace) -> Iterator[np.ndarray]:
     yield np.array([len(text) - 1], np.int32)
 
 
-def _by_symbol(text: np.ndarray, positions: Iterable[np.ndarray], space: Workspace) -> Iterator[np.ndarray]:
+def _by_symbol(text: np.ndarray, space: Workspace) -> Iterator[np.ndarray]:
     """Suffixes in ascending order of their first symbols, which are their keys."""
     queue = PriorityQueue(space)
-    for some in positions:
+    for some in _all_below(len(text), space):
         block = _suffixes(some[np.argsort(text[some])])
         block["key"] = text[block["position"]]
         queue.push(block)
@@ -109,26 +111,32 @@ def _by_symbol(text: np.ndarray, positions: Iterable[np.ndarray], space: Workspa
         yield queue.pop(space.block_records)
 
 
-def _name_valleys(
-    text: np.ndarray, valleys: np.ndarray, descending: Iterator[np.ndarray], space: Workspace
-) -> tuple[np.ndarray, int]:
-    """Rank the strings that lead from each valley to the next; also the number of different ranks."""
-    number_at = space.zeros(len(text) // 2 + 1, np.int32)
-    for step in space.steps(len(valleys)):
-        number_at[valleys[step] >> 1] = np.arange(step.start, step.stop)
-    names, count, last_start, last_length = space.zeros(len(valleys), np.int32), 0, len(text) - 1, 0
-    for rising in Tape(space, (block["position"][~_was_given(block)] for block in descending)).drain():
-        starts = rising[text[rising - 1] > text[rising]].astype(np.int64)
-        if len(starts):
-            numbers = number_at[starts >> 1]
-            lengths = valleys[numbers + 1] - starts + 1
-            comparable = np.where(lengths == _shifted(lengths, last_length), lengths, 0)
-            is_new = _common_prefix(text, starts, _shifted(starts, last_start), comparable) < lengths
-            names[numbers] = count + np.cumsum(is_new)
-            count, last_start, last_length = count + int(is_new.sum()), starts[-1], lengths[-1]
-    for step in space.steps(len(names) - 1):
-        names[step] = count + 1 - names[step]
-    return names, count + 1
+def _name_valleys(text: np.ndarray, valleys: np.ndarray, space: Workspace) -> tuple[np.ndarray, int]:
+    """Rank the strings that lead from each valley to the next; also the number of different ranks.
+
+    They are ranked from their ends, one symbol a pass. A string that begins another one ranks after it,
+    since it rises where the other still falls.
+    """
+
+    def blocks(numbers: np.ndarray) -> Iterator[np.ndarray]:
+        return (numbers[step] for step in space.steps(len(numbers)))
+
+    long_enough = [Tape(space, _all_below(len(valleys) - 1, space)).to_array(np.int32)]
+    while len(long_enough[-1]):
+        depth = len(long_enough)
+        longer = (some[valleys[some] + depth <= valleys[some + 1]] for some in blocks(long_enough[-1]))
+        long_enough.append(Tape(space, longer).to_array(np.int32))
+
+    names, distinct = space.zeros(len(valleys), np.int32), 1
+    for depth, numbers in reversed(list(enumerate(long_enough))):
+        pairs = (
+            (text[valleys[some] + depth].astype(np.int64) << 32) + (names[some] - 1).view(np.uint32)
+            for some in blocks(numbers)
+        )
+        ranks, distinct = dense_text(Tape(space, pairs).to_array(np.int64), space)
+        for step in space.steps(len(numbers)):
+            names[numbers[step]] = ranks[step]
+    return names, distinct
 
 
 def _sorted_valleys(
@@ -155,15 +163,6 @@ def _turned(blocks: Iterable[np.ndarray], space: Workspace) -> Iterator[np.ndarr
         yield block
 
 
-def _induce(
-    text: np.ndarray, alphabet: int, valleys: Iterator[np.ndarray], limit: int, space: Workspace
-) -> Iterator[np.ndarray]:
-    """All suffixes in descending order, from the valleys in ascending order. A limit of 0 skips prefixes."""
-    upward = _scan(text, alphabet, valleys, False, limit, space)
-    falling = _turned((block.compress(~_was_given(block)) for block in upward), space)
-    return _scan(text, alphabet, falling, True, limit, space)
-
-
 def _scan(
     text: np.ndarray, alphabet: int, given: Iterator[np.ndarray], downward: bool, limit: int, space: Workspace
 ) -> Iterator[np.ndarray]:
@@ -184,11 +183,19 @@ def _scan(
             count += len(block)
             yield block
 
-    queue, prefixes = PriorityQueue(space, keyed()), _Prefixes(alphabet, limit, space) if limit else None
+    queue, prefixes = PriorityQueue(space, keyed()), _Prefixes(alphabet, limit, space)
     turn, reach = 0, 16
     while queue:
         popped = queue.pop(reach)
-        buckets, longer = popped["key"] >> _TURN_BITS, popped["position"] - 1
+        buckets = popped["key"] >> _TURN_BITS
+        if prefixes.follows_inducer(buckets[0], turn) and (buckets[0] < buckets[-1] or not queue):
+            passed = _along_runs(text, popped[: buckets.searchsorted(buckets[0], "right")], limit)
+            if len(passed):
+                prefixes.pass_over(passed, turn)
+                turn += len(passed)
+                yield passed
+
+        longer = popped["position"] - 1
         targets = bucket_at(longer)
         targets[(targets < buckets) | (longer < 0)] = _NEVER
         ready = 1 + np.count_nonzero(np.minimum.accumulate(targets)[:-1] >= buckets[1:])
@@ -199,15 +206,30 @@ def _scan(
         sources = keys & (2**_TURN_BITS - 1)
         visited, induced = popped[:ready], _suffixes(longer[sources])
         induced["key"] = keys + turn
-        if prefixes:
-            prefixes.mend_seams(visited, buckets[:ready])
-            prefixes.hand_on(visited, turn, sources, induced)
+        prefixes.mend_seams(visited, buckets[:ready])
+        prefixes.hand_on(visited, turn, sources, induced)
         queue.push(induced)
         queue.push(popped[ready:])
         turn += ready
         yield visited
 
 
+def _along_runs(text: np.ndarray, bucket: np.ndarray, limit: int) -> np.ndarray:
+    """Lengthen all suffixes of a bucket in place while each is preceded by its own first symbol.
+
+    Round after round they would induce each other in the same order. Returns those rounds.
+    """
+    back = np.arange(1, 1 + _RUN_SUFFIXES // len(bucket))[:, None]
+    goes_on = (text.take(bucket["position"] - back, mode="wrap") == text[bucket["position"][0]]).all(axis=1)
+    rounds = np.arange(1 + np.logical_and.accumulate(goes_on).sum())[:, None]
+    suffixes = _suffixes((bucket["position"] - rounds).ravel())
+    suffixes["key"] = bucket["key"][0]
+    for name in ("shared", "run"):
+        suffixes[name] = np.minimum(bucket[name] + rounds, limit).ravel()
+    bucket[:] = suffixes[-len(bucket) :]
+    return suffixes[: -len(bucket)]
+
+
 class _Prefixes:
     """The common prefixes of one scan.
 
@@ -222,6 +244,15 @@ class _Prefixes:
         self._low_turns, self._lows = np.zeros(0, np.int64), np.zeros(0, np.int16)
         self._last_bucket = self._last_run = -1
 
+    def follows_inducer(self, bucket: int, turn: int) -> bool:
+        """Whether the suffix visited last induced one into this bucket."""
+        return bucket % 2 == 0 and self._turn_after_inducer[bucket >> 1] == turn
+
+    def pass_over(self, visited: np.ndarray, turn: int) -> None:
+        """Take note of suffixes that each induced one into their own bucket."""
+        self._turn_after_inducer[visited["key"][0] >> (_TURN_BITS + 1)] = turn + len(visited)
+        self._keep_lows(np.concatenate([self._lows, visited["shared"]]), turn)
+
     def mend_seams(self, visited: np.ndarray, buckets: np.ndarray) -> None:
         """Where a symbol's induced suffixes meet its given ones, the two share the shorter run."""
         runs = visited["run"]
@@ -247,6 +278,11 @@ class _Prefixes:
             repeats = symbols == visited["key"][sources] >> (_TURN_BITS + 1)
             induced["run"] = np.minimum(visited["run"][sources] * repeats + 1, self._limit)
             self._turn_after_inducer[symbols[firsts - 1]] = turn + sources[firsts - 1] + 1
+        self._keep_lows(values, turn)
+
+    def _keep_lows(self, values: np.ndarray, turn: int) -> None:
+        """`values` are the lows so far, followed by those of the turns from `turn` on."""
+        past = len(self._lows)
         least_from = np.minimum.accumulate(values[::-1])
         lows = len(values) - 1 - np.flatnonzero(least_from != _shifted(least_from, -1))[::-1]
         old = lows[: lows.searchsorted(past)]

@@ -123,19 +123,28 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(text: bytes, window: int, anchor_bytes: int) -> Iterator[tuple]:
-    """Start, length, anchor and digest of each stretch, and how often the text nearby has that anchor."""
+    """Start, length, anchor and digest of each stretch, and how often the text nearby has that anchor.
+
+    Periodic text keeps one anchor throughout. It is cut where that anchor recurs, into short stretches
+    of which most are identical.
+    """
+    choices = window - anchor_bytes + 1
     for offset in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE):
         part = text[offset : offset + _WINDOWS_AT_ONCE + window - 1]
         hashes = rolling_hashes(np.frombuffer(part, np.uint8), anchor_bytes).view(np.int64)
-        least = _sliding_minima(hashes, window - anchor_bytes + 1)
+        least = _sliding_minima(hashes, choices)
         firsts = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist()]
-        anchors = least[firsts]
+        ends, anchors = [*firsts[1:], len(least)], least[firsts]
         low = np.sort(hashes[hashes <= anchors.max()])
         uses = low.searchsorted(anchors, "right") - low.searchsorted(anchors)
-        ends = [*firsts[1:], len(least)]
         for first, end, anchor, count in zip(firsts, ends, anchors.tolist(), uses.tolist()):
-            stretch = part[first : end + window - 1]
-            yield offset + first, len(stretch), anchor, xxhash.xxh3_128_digest(stretch), count
+            while first < end:
+                cut = end
+                if end - first > window + choices:
+                    cut = first + window + int(hashes[first + window :][:choices].argmin())
+                stretch = part[first : cut + window - 1]
+                yield offset + first, len(stretch), anchor, xxhash.xxh3_128_digest(stretch), count
+                first = cut
 
 
 def _split_texts(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -39,16 +39,19 @@ def search_shard(
         for part in (batch[some] for batch in batches for some in slices(batch["data"], 2**17)):
             data = np.frombuffer(b"".join(part["data"].to_pylist()), np.uint8)
             bounds = running_total(part["length"].to_numpy())
-            starts = _symbol_starts(data, bounds, part["anchor"].to_numpy(), anchor_bytes)
+            starts, ends = _symbol_starts(data, bounds, part["anchor"].to_numpy(), anchor_bytes)
             listed = zip(part["digest"].to_pylist(), content.length + bounds, np.diff(bounds) - window + 1)
             stretches.append(np.array(list(listed), _STRETCH))
             marks.append(_first_marks(bounds, part["copies"].to_numpy(), window))
-            symbols.append(eight_bytes_at(data)[starts].view(np.int64))
-            positions.append(content.length + starts)
+            # Each cut ends in a symbol of its own, which is placed where no window starts.
+            closing = scramble((symbols.length + ends).view(np.uint64))
+            symbols.append(np.insert(eight_bytes_at(data)[starts], ends, closing).view(np.int64))
+            positions.append(content.length + np.insert(starts, ends, len(data) - 1))
             content.append(data)
 
         core = (window - _SYMBOL + 1) // _SYMBOL
-        suffixes = descending_suffixes(*dense_text(symbols.to_array(np.int64), space), core, space)
+        text, alphabet = dense_text(symbols.to_array(np.int64), space)
+        suffixes = Tape(space, descending_suffixes(text, alphabet, core, space)).drain()
         state, eight_at = marks.to_array(np.uint8), eight_bytes_at(content.to_array(np.uint8))
         _mark_repeats(suffixes, positions.to_array(np.int64), eight_at, window, core, state)
         for block in stretches.drain():
@@ -63,15 +66,18 @@ def search_shard(
 
 def _symbol_starts(
     data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray, anchor_bytes: int
-) -> np.ndarray:
-    """Where the symbols start. A stretch is cut once for each way in which its anchors line up."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the symbols start, and how many there are up to the end of each cut.
+
+    A stretch is cut into symbols once for each way in which its anchors line up.
+    """
     hashes = rolling_hashes(data, anchor_bytes).view(np.int64)
     places = np.flatnonzero(hashes == np.repeat(anchors, np.diff(bounds))[: len(hashes)])
     owners = bounds.searchsorted(places, "right") - 1
     owners, phases = np.divmod(np.unique(owners * _SYMBOL + (places - bounds[owners]) % _SYMBOL), _SYMBOL)
     firsts = bounds[owners] + phases
     counts = (bounds[owners + 1] - firsts) // _SYMBOL
-    return np.repeat(firsts, counts) + _SYMBOL * numbers_within(counts)
+    return np.repeat(firsts, counts) + _SYMBOL * numbers_within(counts), np.cumsum(counts)
 
 
 def _first_marks(bounds: np.ndarray, copies: np.ndarray, window: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import compress, count
 
 import numpy as np
 from pyarrow.fs import LocalFileSystem
@@ -161,7 +161,9 @@ class PriorityQueue:
         """Take out the smallest records, in order: at least one, and at most `reach` of each run."""
         heads = [*self._runs, *(head for head, _ in self._streams)]
         keys = [head["key"][:reach] for head in heads]
-        bound = min(ahead[-1] for ahead in keys)
+        unfinished = [len(run) > reach for run in self._runs] + [True] * len(self._streams)
+        lasts = [ahead[-1] for ahead in keys]
+        bound = min(compress(lasts, unfinished), default=max(lasts))
         cuts = [ahead.searchsorted(bound, "right") for ahead in keys]
         streams, self._streams = zip(self._streams, cuts[len(self._runs) :]), []
         self._runs = [run[cut:] for run, cut in zip(self._runs, cuts) if cut < len(run)]

@@ -33,6 +33,8 @@ def test_order_and_common_prefixes(tmp_path, memory_bytes):
     for _ in range(40):
         symbols = range(1, draw.choice([3, 4, 6, 40]))
         texts.append(draw.choices(symbols, k=draw.choice([2, 9, 40, 150])) * draw.randint(1, 3))
+    for _ in range(15):
+        texts.append([symbol for symbol in draw.choices([1, 2, 3], k=20) for _ in range(draw.randint(1, 25))])
     for symbols in texts:
         limit = draw.choice([1, 4, 1000])
         with Workspace(str(tmp_path), memory_bytes) as space:
