@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabgrid.llm.files import create_file
 from cabgrid.llm.texts import running_total
+from cabgrid.sources.files import Folder
 from cabgrid.sources.scratch import new_folder
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
@@ -31,12 +31,11 @@ def ship_library(spark: SparkSession) -> None:
     if context.applicationId in _applications_with_library or not package.is_dir():
         return
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
     folder, name = new_folder(spark, "code"), f"{package.name}-workers.zip"
-    with create_file(folder, name) as file:
-        file.write(content.getvalue())
+    Folder(spark, folder).publish(name, content.getvalue())
     context.addPyFile(f"{folder}/{name}")
     _applications_with_library.add(context.applicationId)
 
