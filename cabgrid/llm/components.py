@@ -27,7 +27,7 @@ def add_links(roots: DataFrame, links: DataFrame, folder: str) -> DataFrame:
         links = stored(links, folder)
         if links.isEmpty():
             return roots
-        hooks = _flattened(links.groupBy("one").min("other").toDF("node", "root"), folder)
+        hooks = _flattened(stored(links.groupBy("one").min("other").toDF("node", "root"), folder), folder)
         roots = stored(with_root(roots, "root", hooks, "root").union(hooks), folder)
 
 

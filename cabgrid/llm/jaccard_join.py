@@ -80,15 +80,17 @@ def keep_one_per_group(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 
 
 def _groups(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+    texts = docs.selectExpr("doc_id", f"{_DIGEST} AS digest", "cast(coalesce(text, '') AS binary) AS text")
     with temporary_folder(docs.sparkSession, "jaccard") as folder:
-        sets = stored(ordered_sets(docs, join.n, join.ratio, join.block_bytes), folder)
+        sizes = stored(texts.selectExpr("doc_id", "digest", "length(digest) + length(text) AS bytes"), folder)
+        sets = stored(ordered_sets(texts, sizes, join.n, join.ratio, join.block_bytes, folder), folder)
         roots = _link_sets(sets.where("unshared IS NOT NULL"), join, folder)
-        texts = with_root(sets.select("digest", "node", "size"), "node", roots, "root")
-        members = stored(docs.selectExpr("doc_id", f"{_DIGEST} AS digest").join(texts, "digest"))
+        rooted = with_root(sets.select("digest", "node", "size"), "node", roots, "root")
+        members = stored(sizes.join(rooted, "digest").select("doc_id", "digest", "size", "root"))
     groups = members.groupBy("root").agg(
         F.expr("min(struct(doc_id IS NULL, doc_id, digest)) AS first"), F.expr("count(*) AS members")
     )
-    return members.join(groups, "root").selectExpr(
+    return members.join(stored(groups), "root").selectExpr(
         "doc_id",
         "digest",
         "size AS n_shingles",
@@ -109,16 +111,18 @@ def _link_sets(sets: DataFrame, join: JaccardJoin, folder: str) -> DataFrame:
     segments = stored(_segments(sets, join.fragments), folder)
     roots = empty_table(sets.sparkSession, {"node": "long", "root": "long"})
     holders = sets.selectExpr("node", "explode(prefix) AS rank")
-    holders = holders.join(holders.groupBy("rank").agg(F.min("node").alias("leader")), "rank")
-    holders = stored(holders.where("node != leader"), folder)
+    leaders = stored(holders.groupBy("rank").agg(F.min("node").alias("leader")), folder)
+    holders = stored(holders.join(leaders, "rank").where("node != leader"), folder)
     pairs, probes = holders.selectExpr("leader AS one", "node AS other"), _PROBES
     while True:
         pairs = stored(pairs.distinct(), folder)
         if not pairs.isEmpty():
             roots = add_links(roots, _similar(pairs, segments, join), folder)
-        holders = stored(_undecided(holders.select("rank", "node"), roots, probes), folder)
-        if holders.isEmpty():
+        holders = with_root(holders.select("rank", "node"), "node", roots, "root")
+        lists = stored(_undecided_lists(holders), folder)
+        if lists.isEmpty():
             return roots
+        holders = stored(_with_probes(holders.join(lists, "rank"), probes), folder)
         pairs = _probe(holders.join(sets.select("node", "size", "unshared", "sketch"), "node"), join.ratio)
         holders, probes = holders.where(f"outsiders > {probes} AND NOT is_probe"), probes * _PROBES
 
@@ -152,20 +156,24 @@ def _similar(pairs: DataFrame, segments: DataFrame, join: JaccardJoin) -> DataFr
     )
 
 
-def _undecided(holders: DataFrame, roots: DataFrame, probes: int) -> DataFrame:
-    """The lists that span several groups, with about `probes` holders outside the largest group marked.
-
-    A node draws the same lot in all its lists, so that these propose the same pairs.
-    """
-    holders = with_root(holders, "node", roots, "root")
-    lists = holders.groupBy("rank", "root").count().groupBy("rank").agg(
+def _undecided_lists(holders: DataFrame) -> DataFrame:
+    """The n-grams whose `holders` span several groups: the `largest` group and some `outsiders`."""
+    shares = holders.groupBy("rank", "root").count()
+    lists = shares.groupBy("rank").agg(
         F.expr("sum(count) AS holders"),
         F.expr("sum(count) - max(count) AS outsiders"),
         F.expr("max(struct(count, root)).root AS largest"),
     )
+    return lists.where("outsiders > 0")
+
+
+def _with_probes(holders: DataFrame, probes: int) -> DataFrame:
+    """Mark about `probes` outsiders of each list, or all if there are no more than that.
+
+    A node draws the same lot in all its lists, so that these propose the same pairs.
+    """
     lot = f"pmod(xxhash64(node), {2**52}) / {2**52}"
-    is_probe = f"root != largest AND {lot} * outsiders <= {probes} AS is_probe"
-    return holders.join(lists.where("outsiders > 0"), "rank").selectExpr("*", is_probe)
+    return holders.selectExpr("*", f"root != largest AND {lot} * outsiders <= {probes} AS is_probe")
 
 
 def _probe(holders: DataFrame, threshold: Fraction) -> DataFrame:

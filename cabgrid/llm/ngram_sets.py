@@ -6,9 +6,7 @@ ranges of hashes. These add them up and answer with one byte per n-gram. A block
 however many of its texts hold it, so common n-grams cause no skew.
 """
 
-import hashlib
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -17,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.llm.tasks import Columns, as_columns, per_group, per_partition, slices
+from cabgrid.llm.tables import stored
+from cabgrid.llm.tasks import Columns, as_columns, per_group, slices
 from cabgrid.llm.texts import NON_SPACE, Texts, rolling_hashes, running_total
+from cabgrid.operators.joins import join_side, row_bytes
 
 SKETCH_WORDS = 16
 # A rank is a class of frequency in the top byte, followed by the rest of the n-gram's hash.
 HASH_BITS = 56
 
 _BLOCKS_PER_RANGE = 2
-_REMEMBERED_TEXTS = 2**18
 _SET_TYPES = {
     "digest": "binary",
     "node": "long",
@@ -37,9 +36,12 @@ _SET_TYPES = {
 }
 
 
-def ordered_sets(docs: DataFrame, n: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    """One row for each different `text`: its MD5 `digest`, a `node` number, and the `size` of its set.
+def ordered_sets(
+    texts: DataFrame, sizes: DataFrame, n: int, threshold: Fraction, block_bytes: int, folder: str
+) -> DataFrame:
+    """One row for each different `text`: its `digest`, a `node` number, and the `size` of its set.
 
+    `sizes` has the `digest` and the `bytes` of every row of `texts`, and `folder` takes working data.
     Two sets that reach the threshold share an n-gram among the first `size - ceil(threshold * size) + 1`
     of each. If no other text holds any of those, the text has no partner and its other columns are null.
 
@@ -50,10 +52,10 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction, block_bytes: int)
     | `prefix` | those of them that are among the first |
     | `sketch` | a bitmap in which each of the `ranks` flips one bit |
     """
-    texts = docs.selectExpr("cast(coalesce(text, '') AS binary) AS text")
-    total = texts.agg(F.expr("sum(length(text) + 16)")).first()[0] or 0
-    count = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / block_bytes))
-    blocks = per_partition(texts, partial(_deal_to_blocks, count), "block long, text binary")
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    count = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / block_bytes))
+    thinned = _without_bulk_copies(texts.select("digest", "text"), sizes, block_bytes // 8, folder)
+    blocks = thinned.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(count)))
     ask = partial(_count_block, n, math.ceil(count / _BLOCKS_PER_RANGE))
     questions = per_group(blocks, "block", ask, "range long, asker long, hashes binary, counts binary")
     answers = per_group(questions, "range", _add_counts, "block long, range long, classes binary")
@@ -61,29 +63,21 @@ def ordered_sets(docs: DataFrame, n: int, threshold: Fraction, block_bytes: int)
     return per_group(blocks, "block", partial(_order_block, n, threshold), fields, beside=answers)
 
 
-def _digest(text: bytes) -> bytes:
-    return hashlib.md5(text, usedforsecurity=False).digest()
-
-
-def _deal_to_blocks(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Choose each text's block by its content. A partition's further copies of a text are not sent."""
-    sent: set[bytes] = set()
-    for batch in batches:
-        if len(sent) > _REMEMBERED_TEXTS:
-            sent.clear()
-        for part in slices(batch["text"]):
-            rows = []
-            for text in batch["text"][part].to_pylist():
-                if (digest := _digest(text)) not in sent:
-                    sent.add(digest)
-                    rows.append((int.from_bytes(digest, "big") % count, text))
-            yield as_columns(("block", "text"), rows)
+def _without_bulk_copies(texts: DataFrame, sizes: DataFrame, most_bytes: int, folder: str) -> DataFrame:
+    """Merge the copies of a text that would crowd its block. Fewer copies are merged in the block."""
+    copies = sizes.groupBy("digest").agg(F.expr(f"count(*) > 1 AND sum(bytes) > {most_bytes} AS is_bulk"))
+    bulk = stored(copies.where("is_bulk").select("digest"), folder)
+    count = bulk.count()
+    if not count:
+        return texts
+    bulk = join_side(bulk, count * row_bytes(3))
+    return texts.join(bulk, "digest", "left_anti").union(texts.join(bulk, "digest", "left_semi").distinct())
 
 
 def _block_sets(block: pa.Table, n: int) -> tuple[list[bytes], list[np.ndarray]]:
-    """A block's different texts, in a fixed order, and the different n-gram hashes of each."""
-    texts = sorted(set(block["text"].to_pylist()))
-    column, sets = pa.array(texts, pa.large_binary()), []
+    """The digests of a block's different texts, in order, and the different n-gram hashes of each."""
+    rows = dict(sorted(zip(block["digest"].to_pylist(), range(len(block)))))
+    column, sets = block["text"].take(list(rows.values())).combine_chunks(), []
     for part in slices(column):
         words = Texts.of(column[part], lower=True).runs(NON_SPACE)
         ngrams = rolling_hashes(words.hashes, n)
@@ -93,7 +87,7 @@ def _block_sets(block: pa.Table, n: int) -> tuple[list[bytes], list[np.ndarray]]
                 sets.append(hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])])
             else:
                 sets.append(rolling_hashes(words.hashes[first:end], max(1, end - first)))
-    return texts, sets
+    return list(rows), sets
 
 
 def _count_block(n: int, ranges: int, block: pa.Table) -> Columns:
@@ -128,13 +122,13 @@ def _add_counts(questions: pa.Table) -> Columns:
 
 
 def _order_block(n: int, threshold: Fraction, block: pa.Table, answers: pa.Table) -> Columns:
-    texts, sets = _block_sets(block, n)
+    digests, sets = _block_sets(block, n)
     hashes = np.concatenate(sets)
     classes = np.frombuffer(b"".join(answers.sort_by("range")["classes"].to_pylist()), np.uint8)
     classes = classes[np.unique(hashes, return_inverse=True)[1]]
     all_ranks = (classes.astype(np.uint64) << HASH_BITS | hashes >> (64 - HASH_BITS)).view(np.int64)
     first_node, bounds, rows = block["block"][0].as_py() << 32, running_total([len(one) for one in sets]), []
-    for number, (text, ranks) in enumerate(zip(texts, np.split(all_ranks, bounds[1:-1]))):
+    for number, (digest, ranks) in enumerate(zip(digests, np.split(all_ranks, bounds[1:-1]))):
         size, shared = len(ranks), ranks[ranks >= 2**HASH_BITS]
         in_prefix = len(shared) + 1 + (-threshold.numerator * size) // threshold.denominator
         details = (None,) * 4
@@ -142,5 +136,5 @@ def _order_block(n: int, threshold: Fraction, block: pa.Table, answers: pa.Table
             shared.sort()
             flips = np.bincount(shared % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
             details = size - len(shared), shared[:in_prefix], shared, np.packbits(flips & 1).view(np.int64)
-        rows.append((_digest(text), first_node + number, size, *details))
+        rows.append((digest, first_node + number, size, *details))
     return as_columns(_SET_TYPES, rows)
