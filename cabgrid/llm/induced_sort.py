@@ -217,15 +217,15 @@ def _scan(
 def _along_runs(text: np.ndarray, bucket: np.ndarray, limit: int) -> np.ndarray:
     """Lengthen all suffixes of a bucket in place while each is preceded by its own first symbol.
 
-    Round after round they would induce each other in the same order. Returns those rounds.
+    Lap after lap they would induce each other in the same order. Returns those laps.
     """
     back = np.arange(1, 1 + _RUN_SUFFIXES // len(bucket))[:, None]
     goes_on = (text.take(bucket["position"] - back, mode="wrap") == text[bucket["position"][0]]).all(axis=1)
-    rounds = np.arange(1 + np.logical_and.accumulate(goes_on).sum())[:, None]
-    suffixes = _suffixes((bucket["position"] - rounds).ravel())
+    laps = np.arange(1 + np.logical_and.accumulate(goes_on).sum())[:, None]
+    suffixes = _suffixes((bucket["position"] - laps).ravel())
     suffixes["key"] = bucket["key"][0]
     for name in ("shared", "run"):
-        suffixes[name] = np.minimum(bucket[name] + rounds, limit).ravel()
+        suffixes[name] = np.minimum(bucket[name] + laps, limit).ravel()
     bucket[:] = suffixes[-len(bucket) :]
     return suffixes[: -len(bucket)]
 

@@ -79,11 +79,44 @@ def keep_one_per_group(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     return keeping_columns(docs, keep)
 
 
-def _groups(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def link_counts(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """`doc_id` and `n_links`: how many other rows each row links with, as `similarity_groups` defines it.
+
+    Exact copies are counted without being paired. But every link between different texts has to be
+    found here, so a large group of near copies costs far more than in `similarity_groups`.
+    """
+    with temporary_folder(docs.sparkSession, "jaccard") as folder:
+        sizes, sets = _sizes_and_sets(docs, join, folder)
+        linkable = sets.where("unshared IS NOT NULL")
+        holders = linkable.selectExpr("*", "node AS root", "true AS is_probe", "explode(prefix) AS rank")
+        lists = stored(holders.groupBy("rank").agg(F.expr("count(*) AS holders")), folder)
+        pairs = stored(_probe(holders.join(lists, "rank"), join.ratio).distinct(), folder)
+        links = _similar(pairs, stored(_segments(linkable, join.fragments), folder), join)
+
+        texts = stored(
+            sizes.groupBy("digest").count().join(sets.select("digest", "node", "size"), "digest"), folder
+        )
+        both_ways = (
+            links.selectExpr("stack(2, one, other, other, one) AS (partner, node)")
+            .join(texts, "node")
+        )
+        partners = both_ways.groupBy("partner").sum("count").toDF("node", "partners")
+        counted = sizes.join(texts.join(partners, "node", "left"), "digest")
+        return stored(
+            counted.selectExpr("doc_id", "if(size = 0, 0, count - 1 + zeroifnull(partners)) AS n_links")
+        )
+
+
+def _sizes_and_sets(docs: DataFrame, join: JaccardJoin, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The `doc_id`, `digest` and `bytes` of every row, and the `ordered_sets` of the different texts."""
     texts = docs.selectExpr("doc_id", f"{_DIGEST} AS digest", "cast(coalesce(text, '') AS binary) AS text")
+    sizes = stored(texts.selectExpr("doc_id", "digest", "length(digest) + length(text) AS bytes"), folder)
+    return sizes, stored(ordered_sets(texts, sizes, join.n, join.ratio, join.block_bytes, folder), folder)
+
+
+def _groups(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     with temporary_folder(docs.sparkSession, "jaccard") as folder:
-        sizes = stored(texts.selectExpr("doc_id", "digest", "length(digest) + length(text) AS bytes"), folder)
-        sets = stored(ordered_sets(texts, sizes, join.n, join.ratio, join.block_bytes, folder), folder)
+        sizes, sets = _sizes_and_sets(docs, join, folder)
         roots = _link_sets(sets.where("unshared IS NOT NULL"), join, folder)
         rooted = with_root(sets.select("digest", "node", "size"), "node", roots, "root")
         members = stored(sizes.join(rooted, "digest").select("doc_id", "digest", "size", "root"))

@@ -8,7 +8,7 @@ import pytest
 
 from cabgrid.llm import jaccard_join
 from cabgrid.llm.components import add_links
-from cabgrid.llm.jaccard_join import JaccardJoin, keep_one_per_group, similarity_groups
+from cabgrid.llm.jaccard_join import JaccardJoin, keep_one_per_group, link_counts, similarity_groups
 from cabgrid.llm.queries import near_duplicate_groups
 from cabgrid.sources.tables import empty_table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, SPACED_WORD, ascii_lower, prose, table, unordered
@@ -78,6 +78,18 @@ def test_the_sample_corpus(spark, sample_dir, sample_docs):
     assert unordered(near_duplicate_groups(spark, sample_dir)) == unordered(plain_groups(sample_docs, 3, 0.9))
 
 
+def test_links_are_counted_per_row(spark):
+    draw = random.Random(3)
+    rows = [(at, " ".join(draw.sample("abcdefghi", draw.randint(0, 9)))) for at in range(200)]
+    rows += [(None, None), *rows[:3]]
+    sets = [set((text or "").split()) for _, text in rows]
+    links = [
+        sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) - 1 if one else 0 for one in sets
+    ]
+    expected = [(doc_id, count) for (doc_id, _), count in zip(rows, links)]
+    assert unordered(link_counts(table(spark, rows), JaccardJoin(n=1))) == unordered(expected)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [
         (5, prose(1, 100)),

@@ -95,8 +95,10 @@ def test_odd_long_and_repeated_rows(spark):
     assert unordered(line_report(table(spark, rows), tree)) == unordered(list(plain_report(rows, tree)))
 
 
-def test_the_sample_corpus(spark, sample_dir, sample_docs):
-    report = unordered(template_line_dedup(spark, sample_dir))
+def test_the_sample_corpus_without_any_python_in_tasks(spark, record, sample_dir, sample_docs):
+    with record() as work:
+        report = unordered(template_line_dedup(spark, sample_dir))
+    assert not [step for step in work.step_names() if re.search("Python|Pandas|Arrow|RDD", step)]
     assert report == unordered(list(plain_report(sample_docs, TemplateTree())))
     assert 0 < sum(row[2] for row in report) < 0.2 * sum(row[1] for row in report)
 
