@@ -80,7 +80,7 @@ def drop_recurring_lines(
 def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     with temporary_folder(docs.sparkSession, "templates") as folder:
         lines, _ = _parse(docs, tree, folder)
-        doomed = lines.join(_recurring(lines, tree), "template_id")
+        doomed = lines.join(stored(_recurring(lines, tree), folder), "template_id")
         if keep_first:
             doomed = doomed.where("row.content != first.content")
         by_row = stored(doomed.groupBy("row").agg(F.collect_set("number").alias("dropped")))
@@ -130,7 +130,8 @@ def _parse(docs: DataFrame, tree: TemplateTree, folder: str) -> tuple[DataFrame,
     )
     routed = stored(routed, folder)
     leaves = routed.groupBy("leaf").agg(F.expr("count(DISTINCT row.content) AS texts"))
-    routed = stored(routed.join(leaves.where(F.col("texts") >= tree.min_texts), "leaf", "left_semi"), folder)
+    busy = stored(leaves.where(F.col("texts") >= tree.min_texts), folder)
+    routed = stored(routed.join(busy, "leaf", "left_semi"), folder)
 
     different = routed.groupBy("leaf", "wording").agg(
         F.expr("count(DISTINCT row.content) AS texts"), F.expr("min(struct(row, number)) AS place")
@@ -145,17 +146,17 @@ def _parse(docs: DataFrame, tree: TemplateTree, folder: str) -> tuple[DataFrame,
     # Binding the split text to a variable of a lambda keeps Spark from splitting it anew for each line.
     pick = "lines -> transform(wanted, w -> struct(w.leaf, w.wording, w.texts, lines[w.number] AS line))"
     worded = sources.selectExpr(f"inline(transform(split, {pick})[0])").distinct()
-    templates = stored(_templates(_with_tokens(stored(worded, folder)), tree), folder)
-    return routed.join(templates.drop("template"), ["leaf", "wording"]), templates
+    templates = stored(_templates(_with_tokens(stored(worded, folder)), tree, folder), folder)
+    parsed = routed.join(templates.drop("template").dropna(), ["leaf", "wording"])
+    return stored(parsed.select("row", "number", "template_id"), folder), templates
 
 
-def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _templates(lines: DataFrame, tree: TemplateTree, folder: str) -> DataFrame:
     """Generalise the different lines of each leaf, which stand in `texts` texts each."""
     tokens = lines.select("leaf", "wording", "texts", F.posexplode("tokens").alias("position", "token"))
     counts = tokens.groupBy("leaf", "position", "token").agg(F.sum("texts").alias("uses"))
-    counted = tokens.join(
-        counts.where(F.col("uses") >= tree.min_texts), ["leaf", "position", "token"], "left"
-    )
+    common = stored(counts.where(F.col("uses") >= tree.min_texts), folder)
+    counted = tokens.join(common, ["leaf", "position", "token"], "left")
     fields = counted.groupBy("leaf", "wording").agg(
         F.expr("sort_array(collect_list(struct(position, token, zeroifnull(uses) AS uses))) AS fields")
     )
