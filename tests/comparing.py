@@ -1,5 +1,6 @@
 """Comparing Spark results with SQL that DuckDB runs over the same tables."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,19 +11,19 @@ from pyspark.sql import DataFrame
 from cabgrid.schema import TABLE_FIELDS
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: Iterable[str] = TABLE_FIELDS) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that holds the folder's tables under their names."""
     connection = duckdb.connect()
-    for name in TABLE_FIELDS:
+    for name in tables:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     return connection
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = TABLE_FIELDS) -> pa.Table:
     """The result of SQL over the folder's tables."""
-    with connect(data_dir) as connection:
+    with connect(data_dir, tables) as connection:
         return pa.table(connection.sql(sql))
 
 
