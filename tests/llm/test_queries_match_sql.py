@@ -1,17 +1,12 @@
 """The corpus queries that have SQL return what it states."""
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 from cabgrid.llm import queries
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", ["benchmark_contamination", "url_verdicts", "warc_round_trip"])
 def test_query_matches_its_sql(spark, sample_dir, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{sample_dir}/{table}.parquet'")
-        expected = pa.table(connection.sql(queries.sql_of(name)))
+    expected = run_sql(sample_dir, queries.sql_of(name), ["documents", "benchmark", "pages"])
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
