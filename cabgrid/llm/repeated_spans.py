@@ -93,9 +93,10 @@ def _repeated_spans(texts: DataFrame, anchor_bytes: int, search: SpanSearch, fol
     wanted = different.join(anchors, "anchor").groupBy("place.key").agg(
         F.expr("collect_list(struct(place.start, length, anchor, digest, copies, hot)) AS wanted")
     )
-    data = "substr(data, w.start + 1, w.length) AS data"
-    content = f"w -> struct(w.anchor, w.digest, w.length, w.copies, w.hot, {data})"
-    moved = with_notes(texts, wanted, "key", "inner").selectExpr(f"inline(transform(wanted, {content}))")
+    # Bound to a variable of a lambda, a text is copied out of its row once and not for every stretch.
+    data = "substr(text, w.start + 1, w.length) AS data"
+    cut = f"text -> transform(wanted, w -> struct(w.anchor, w.digest, w.length, w.copies, w.hot, {data}))"
+    moved = with_notes(texts, wanted, "key", "inner").selectExpr(f"inline(transform(array(data), {cut})[0])")
     moved = stored(moved, folder)
     sizes = dict(moved.groupBy("hot").sum("length").collect())
 
