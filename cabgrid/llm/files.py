@@ -53,12 +53,17 @@ def commit_files(entries: DataFrame, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """`file`, `path` and `length` of a folder's non-empty files; if it has a manifest, of those in it."""
+    """`file`, `path` and `length` of a folder's non-empty files; if it has a manifest, of those in it.
+
+    A file of the manifest that is gone or empty is a FileNotFoundError, since its rows would be missed.
+    """
     found = spark.read.format("binaryFile").option("pathGlobFilter", f"*{extension}").load(folder)
     found = found.where("length > 0").selectExpr("substring_index(path, '/', -1) AS file", "path", "length")
     if MANIFEST not in Folder(spark, folder).names():
         return found
     listed = spark.read.schema("file string").parquet(f"{folder}/{MANIFEST}").distinct()
+    if lost := listed.join(found, "file", "left_anti").first():
+        raise FileNotFoundError(f"{lost.file} is in the manifest of {folder}, but is missing or empty")
     return found.join(listed, "file", "left_semi")
 
 

@@ -123,6 +123,13 @@ def test_invalid_records(old, new, problem):
         parse_record(RECORD.replace(old, new))
 
 
+def test_a_committed_file_that_is_gone_is_not_passed_over(spark, tmp_path):
+    name = write_warc(table(spark, [(1, None, "a")], PAGE), str(tmp_path)).first().file
+    (tmp_path / name).unlink()
+    with pytest.raises(FileNotFoundError, match=name):
+        read_warc(spark, str(tmp_path))
+
+
 def test_an_empty_table_gives_no_files_and_no_records(spark, tmp_path):
     assert write_warc(table(spark, [], PAGE), str(tmp_path)).count() == 0
     assert read_warc(spark, str(tmp_path)).count() == 0
