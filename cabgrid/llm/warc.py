@@ -3,6 +3,7 @@
 import io
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
@@ -29,6 +30,7 @@ from cabgrid.operators.joins import broadcast_if_small
 EXTENSION = ".warc.zst"
 FILE_BYTES = 2**30
 MAX_RECORD_BYTES = 2**30
+RANGE_BYTES = 2**30
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Each file's dictionary is trained on its first records, up to this many bytes.
 TRAINING_BYTES = 2**20
@@ -37,6 +39,7 @@ _DICTIONARY_BYTES = 32 * 2**10
 _BATCH_BYTES = 8 * 2**20
 _COLUMNS = ("file", "offset", *Record._fields, "problem")
 _TYPES = {"offset": "long", "payload_bytes": "long", "payload": "binary"}
+_RANGE_TYPES = {"file": "string", "path": "string", "start": "long", "length": "long", "dictionary": "long"}
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 
@@ -47,6 +50,7 @@ def read_warc(
     strict: bool = True,
     payloads: bool = True,
     max_record_bytes: int = MAX_RECORD_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """One row per record of the folder's `.warc.zst` files, which are streamed in parallel.
 
@@ -58,17 +62,51 @@ def read_warc(
     the job if `strict`. Otherwise it gives a row with just `file`, `offset` and `problem`, and reading
     goes on with the next frame if that can be found. A frame with no record or several is a fault.
     Files need not have a dictionary; empty files and folders give no rows.
+
+    A large file is shared among tasks. A walk over its frames, which decodes no record, cuts off ranges
+    of `range_bytes` until less than two are left. The rows are the same wherever it is cut.
     """
+    cut = partial(_cut_files, range_bytes, max_record_bytes)
+    range_fields = ", ".join(f"{name} {kind}" for name, kind in _RANGE_TYPES.items())
+    ranges = stored(per_partition(spread_reads(list_files(spark, folder, EXTENSION)), cut, range_fields))
+    read = partial(_read_ranges, strict, payloads, max_record_bytes)
     fields = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in _COLUMNS)
-    files = spread_reads(list_files(spark, folder, EXTENSION))
-    return per_partition(files, partial(_read_files, strict, payloads, max_record_bytes), fields)
+    return per_partition(spread_reads(ranges), read, fields)
 
 
-def _records(path: str, max_record_bytes: int) -> Iterator[tuple[int, Record | WarcError]]:
+@contextmanager
+def _open_frames(path: str, max_record_bytes: int) -> Iterator[FrameReader]:
     with io.BufferedReader(open_file(path), 2**20) as stream:
-        frames = FrameReader(stream, max_record_bytes)
+        yield FrameReader(stream, max_record_bytes)
+
+
+def _ranges(file: dict, range_bytes: int, max_record_bytes: int) -> Iterator[tuple[int, int, int | None]]:
+    """Start, length and the dictionary's offset. A fault in the framing is left to the last range."""
+    start, dictionary = 0, None
+    with _open_frames(file["path"], max_record_bytes) as frames, suppress(WarcError):
+        walk = iter(frames)
+        while file["length"] - start >= 2 * range_bytes and next(walk, None):
+            if frames.offset - start >= range_bytes:
+                yield start, frames.offset - start, dictionary
+                start, dictionary = frames.offset, frames.dictionary_offset
+    yield start, file["length"] - start, dictionary
+
+
+def _cut_files(
+    range_bytes: int, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
+        ranges = _ranges(file, range_bytes, max_record_bytes)
+        yield as_columns(_RANGE_TYPES, [(file["file"], file["path"], *one) for one in ranges])
+
+
+def _records(part: dict, max_record_bytes: int) -> Iterator[tuple[int, Record | WarcError]]:
+    with _open_frames(part["path"], max_record_bytes) as frames:
         try:
+            frames.seek(part["start"], part["dictionary"])
             for frame in frames:
+                if frames.offset >= part["start"] + part["length"]:
+                    return
                 try:
                     yield frames.offset, parse_record(frames.decode(frame))
                 except WarcError as fault_in_record:
@@ -77,21 +115,21 @@ def _records(path: str, max_record_bytes: int) -> Iterator[tuple[int, Record | W
             yield frames.offset, fault_in_framing
 
 
-def _read_files(
+def _read_ranges(
     strict: bool, payloads: bool, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     rows, size = [], 0
-    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        for offset, found in _records(file["path"], max_record_bytes):
+    for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+        for offset, found in _records(part, max_record_bytes):
             if isinstance(found, Record):
                 rows.append(
-                    (file["file"], offset, *(found if payloads else found._replace(payload=None)), None)
+                    (part["file"], offset, *(found if payloads else found._replace(payload=None)), None)
                 )
                 size += len(found.payload or b"")
             elif strict:
-                raise WarcError(f"{file['path']}, offset {offset}: {found}")
+                raise WarcError(f"{part['path']}, offset {offset}: {found}")
             else:
-                rows.append((file["file"], offset, *[None] * len(Record._fields), str(found)))
+                rows.append((part["file"], offset, *[None] * len(Record._fields), str(found)))
             if size + 1024 * len(rows) > _BATCH_BYTES:
                 yield as_columns(_COLUMNS, rows)
                 rows, size = [], 0

@@ -15,6 +15,8 @@ DICTIONARY_MAGIC = bytes.fromhex("37a430ec")
 DICTIONARY_FRAME_MAGIC = bytes.fromhex("5d2a4d18")
 MAX_DICTIONARY_BYTES = 16 * 2**20
 
+# More than the headers that a frame adds to content which cannot be compressed.
+_FRAME_OVERHEAD = 2**18
 _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _ALSO_REQUIRED = {
@@ -131,6 +133,14 @@ class FrameReader:
         self._stream, self._limit = stream, max_record_bytes
         self._decoder = zstandard.ZstdDecompressor()
         self.offset = 0
+        self.dictionary_offset: int | None = None
+
+    def seek(self, offset: int, dictionary_offset: int | None) -> None:
+        """Go on at a frame that an earlier walk found, with the dictionary that was in force there."""
+        if dictionary_offset is not None:
+            self.offset = self._stream.seek(dictionary_offset)
+            self._skippable_frame(self._read(4))
+        self.offset = self._stream.seek(offset)
 
     def __iter__(self) -> Iterator[bytes]:
         """The compressed frames; `offset` is where the latest starts. Other skippable frames are passed."""
@@ -139,9 +149,7 @@ class FrameReader:
             if magic == FRAME_MAGIC:
                 yield self._rest_of_frame()
             elif magic[1:] == DICTIONARY_FRAME_MAGIC[1:] and magic[0] >> 4 == 5:
-                content = self._read(int.from_bytes(self._read(4), "little"))
-                if magic == DICTIONARY_FRAME_MAGIC:
-                    self._load_dictionary(content)
+                self._skippable_frame(magic)
             else:
                 raise WarcError("no Zstandard frame starts here")
 
@@ -157,6 +165,12 @@ class FrameReader:
             raise WarcError("the file ends inside a frame")
         return data
 
+    def _skippable_frame(self, magic: bytes) -> None:
+        content = self._read(int.from_bytes(self._read(4), "little"))
+        if magic == DICTIONARY_FRAME_MAGIC:
+            self._load_dictionary(content)
+            self.dictionary_offset = self.offset
+
     def _load_dictionary(self, content: bytes) -> None:
         if content.startswith(FRAME_MAGIC):
             content = _decode(zstandard.ZstdDecompressor(), content, MAX_DICTIONARY_BYTES)
@@ -168,6 +182,7 @@ class FrameReader:
             raise WarcError("the dictionary is damaged") from error
 
     def _rest_of_frame(self) -> bytes:
+        """Of a frame that is too large for any record, just enough is kept for `decode` to reject it."""
         frame = bytearray(FRAME_MAGIC + self._read(1))
         has_checksum, is_last = frame[4] & 4, False
         frame += self._read(zstandard.frame_header_size(frame) - len(frame))
@@ -175,7 +190,9 @@ class FrameReader:
             header = self._read(3)
             bits = int.from_bytes(header, "little")
             is_last, repeats_one_byte = bits & 1, (bits >> 1) & 3 == 1
-            frame += header + self._read(1 if repeats_one_byte else bits >> 3)
+            block = self._read(1 if repeats_one_byte else bits >> 3)
+            if len(frame) <= self._limit + _FRAME_OVERHEAD:
+                frame += header + block
         return bytes(frame + self._read(4 if has_checksum else 0))
 
 

@@ -2,13 +2,22 @@
 
 import base64
 import hashlib
+import io
+import random
 
 import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from cabgrid.llm.warc import page_of, read_warc, write_warc
-from cabgrid.llm.warc_records import DICTIONARY_FRAME_MAGIC, WarcError, format_record, parse_record
+from cabgrid.llm.warc import RANGE_BYTES, page_of, read_warc, write_warc
+from cabgrid.llm.warc_records import (
+    DICTIONARY_FRAME_MAGIC,
+    FrameReader,
+    WarcError,
+    dictionary_frame,
+    format_record,
+    parse_record,
+)
 from cabgrid.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import prose, table, unordered
 
@@ -71,7 +80,38 @@ def test_a_file_opens_with_its_dictionary_and_each_record_decodes_alone(spark, t
         assert decoder.decompressobj().decompress(data[row.offset :]).endswith(row.payload + b"\r\n\r\n")
 
 
-def test_other_writers_and_damaged_files(spark, tmp_path):
+def test_a_large_file_with_two_dictionaries_is_shared_among_tasks(spark, tmp_path):
+    fields = {name: value for name, value in FIELDS.items() if name != "WARC-Block-Digest"}
+    draw, content, expected = random.Random(1), b"", []
+    for half in range(2):
+        blocks = [prose(half, 20).encode() + prose(at, 9).encode() for at in range(200)]
+        dictionary = zstandard.train_dictionary(1024, [format_record(fields, block) for block in blocks])
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary)
+        content += dictionary_frame(dictionary)
+        # Noise is stored as it is, so a search for magic numbers would find the frame inside this one.
+        for block in [*blocks, draw.randbytes(9000) + zstandard.compress(RECORD)]:
+            expected.append((len(content), block))
+            content += compressor.compress(format_record(fields, block))
+    (tmp_path / "large.warc.zst").write_bytes(content)
+    records = read_warc(spark, str(tmp_path), range_bytes=2000)
+    rows = records.selectExpr("offset", "payload", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == expected
+    assert len({row.task for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize("sized", [True, False])
+def test_an_oversized_frame_is_rejected_without_being_held(sized):
+    compressor = zstandard.ZstdCompressor(write_content_size=sized, write_checksum=True)
+    content = compressor.compress(random.Random(2).randbytes(10**7)) + compressor.compress(RECORD)
+    frames = FrameReader(io.BytesIO(content), 1000)
+    oversized, following = frames
+    assert len(oversized) < 10**6 and frames.decode(following) == RECORD
+    with pytest.raises(WarcError, match="over 1000 bytes"):
+        frames.decode(oversized)
+
+
+@pytest.mark.parametrize("range_bytes", [1, RANGE_BYTES])
+def test_other_writers_and_damaged_files(spark, tmp_path, range_bytes):
     dictionary = zstandard.train_dictionary(1024, [RECORD + prose(at, 9).encode() for at in range(200)])
     raw, frame = dictionary.as_bytes(), zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
     sizeless = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
@@ -94,7 +134,8 @@ def test_other_writers_and_damaged_files(spark, tmp_path):
     }
     for name, (content, _) in files.items():
         (tmp_path / f"{name}.warc.zst").write_bytes(content)
-    rows = read_warc(spark, str(tmp_path), strict=False, max_record_bytes=10**5).collect()
+    lenient = read_warc(spark, str(tmp_path), strict=False, max_record_bytes=10**5, range_bytes=range_bytes)
+    rows = lenient.orderBy("offset").collect()
     for name, (_, problems) in files.items():
         own = [row for row in rows if row.file == f"{name}.warc.zst"]
         for row, problem in zip(own, problems, strict=True):
