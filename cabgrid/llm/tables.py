@@ -4,13 +4,15 @@ import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.operators.joins import measure_bytes
+from cabgrid.sources.files import Folder
 from cabgrid.sources.scratch import new_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FINISHED = "finished.txt"
 
 
 def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
@@ -20,8 +22,25 @@ def stored(rows: DataFrame, parent: str | None = None) -> DataFrame:
     An aggregate is stored before it is joined back on a key that may be hot, because adaptive execution
     splits such keys only where both sides of the join come straight from a shuffle.
     """
+    return _stored_at(rows, new_folder(rows.sparkSession, "table", parent))
+
+
+def stored_once(spark: SparkSession, parent: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call finished in `parent`, or else that of `compute`, stored there.
+
+    Each attempt writes a subfolder of its own and then names it in a small file, so that what a
+    stopped attempt left behind is neither read nor in the way.
+    """
+    folder = Folder(spark, parent)
+    if _FINISHED not in folder.names():
+        path = new_folder(spark, "table", parent)
+        _stored_at(compute(), path)
+        folder.publish_text(_FINISHED, path.rpartition("/")[2])
+    return spark.read.parquet(f"{parent}/{folder.read_text(_FINISHED)}")
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = new_folder(spark, "table", parent)
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:

@@ -2,30 +2,41 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, extra ones included, and a table without
-rows passes through as one without rows. Null ids and null values in other columns are carried along.
+rows passes through as one without rows. Null ids and null values in other columns are carried along,
+and every stage takes a text of any length whole.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.llm.decontamination import decontaminate
 from cabgrid.llm.jaccard_join import keep_one_per_group
 from cabgrid.llm.line_templates import drop_recurring_lines
-from cabgrid.llm.packing import pack_documents
+from cabgrid.llm.packing import join_sequences, pack_documents
 from cabgrid.llm.queries import read_corpus_table
 from cabgrid.llm.repetition import keep_quality
-from cabgrid.llm.tables import stored
+from cabgrid.llm.tables import stored_once
+from cabgrid.session import build_session
+from cabgrid.sources.scratch import new_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, as null and empty ones are, repetitive or full of symbols."""
+    """Drop documents that are too short, as null and empty ones are, repetitive or full of symbols.
+
+    A document exactly on a limit stays, and repeated rows stay or go together.
+    """
     return keep_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines from all texts but the first that has them, and bring `n_chars` up to date.
 
-    A document goes only if it consisted of such lines. Null and empty texts stay as they are.
+    A document goes only if it consisted of such lines. Null and empty texts stay as they are. Repeated
+    rows count as one text and are changed alike; between texts with one id, a hash decides which is first.
     """
     cleaned = drop_recurring_lines(docs, keep_first=True)
     if "n_chars" not in docs.columns:
@@ -36,18 +47,25 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least `doc_id` of each group with a similarity of 0.8 or more on five-word shingles.
 
-    A repeated row stays once. Texts without words resemble nothing, so they all stay.
+    A repeated row stays once, and between texts with one id a hash decides. A row without an id stays
+    only if no row of its group has one. Texts without words resemble nothing, so they all stay.
     """
     return keep_one_per_group(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item; those without words stay."""
+    """Drop documents that hold ten consecutive words of a benchmark item; those without words stay.
+
+    An item of fewer words counts if it occurs whole. Repeated rows stay or go together.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, and return the pieces with their ids."""
+    """Pack every row into sequences of 2048 tokens, and return the pieces with their ids.
+
+    A null or empty text is just its closing id, and a repeated row is packed each time.
+    """
     return pack_documents(docs)
 
 
@@ -60,9 +78,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored in the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and reread.
+
+    The results go to `work_dir`, or else to the shared folder. A run that is given the `work_dir` of a
+    stopped one goes on after its last finished stage, so use a new one whenever the tables change.
+    """
+    work_dir = work_dir or new_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write a corpus as padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the sequences as Parquet")
+    parser.add_argument("--work", help="folder for each stage's result; give it again to resume a run")
+    args = parser.parse_args(argv)
+    join_sequences(run(build_session(), args.data, args.work)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,11 +1,20 @@
 """The five stages together: each removes what was planted for it and nothing else."""
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cabgrid.llm.tables import stored
-from tests.llm.corpus import ODD_TEXTS, prose, table
+from tests.llm.corpus import ODD_TEXTS, prose, table, unordered
+
+LONG, NAMELESS, REPEATED = (20, prose(20, 40_000)), (None, prose(21, 60)), (22, prose(22, 60))
+SAME_ID = (22, prose(23, 60))
+LEAKED = (24, f"{prose(24, 60)} {prose(99, 10)}")
+SOUND = [LONG, NAMELESS, REPEATED, SAME_ID]
+SHORT = [*enumerate(ODD_TEXTS), (None, None), (None, None)]
+ODD_ROWS = [*SOUND, REPEATED, LEAKED, *SHORT]
 
 
 def write_tables(spark, folder, rows):
@@ -39,3 +48,44 @@ def test_each_stage_takes_effect(spark, tmp_path, tokenizer):
 def test_a_corpus_that_the_first_stage_empties_gives_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, list(enumerate(ODD_TEXTS)))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("stage", "survivors"),
+    [
+        (corpus_pipeline.quality_rules, [*SOUND, REPEATED, LEAKED]),
+        (corpus_pipeline.line_dedup, ODD_ROWS),
+        (corpus_pipeline.near_duplicates, [*SOUND, LEAKED, *SHORT]),
+        (corpus_pipeline.decontamination, [*SOUND, REPEATED, *SHORT]),
+    ],
+)
+def test_each_filter_bears_odd_rows_on_its_own(spark, tmp_path, stage, survivors):
+    docs = write_tables(spark, tmp_path, ODD_ROWS).withColumn("source", F.lit(None).cast("string"))
+    whole_rows = {row[:2]: row for row in docs.collect()}
+    kept = stage(spark, docs, str(tmp_path))
+    assert kept.dtypes == docs.dtypes
+    assert unordered(kept) == unordered([whole_rows[row] for row in survivors])
+
+
+def test_packing_bears_odd_rows_on_its_own(spark, tmp_path, tokenizer):
+    pieces = corpus_pipeline.packing(spark, write_tables(spark, tmp_path, ODD_ROWS), str(tmp_path)).collect()
+    totals = [(at, len(tokenizer.encode(text or "", add_special_tokens=False)) + 1) for at, text in ODD_ROWS]
+    assert unordered([(one.doc_id, one.doc_tokens) for one in pieces if one.start == 0]) == unordered(totals)
+    assert sum(one.length for one in pieces) == sum(total for _, total in totals)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, tokenizer):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped by the test").cast("string"))
+
+    def run_with(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        corpus_pipeline.main([f"--data={tmp_path}", f"--work={tmp_path}/work", f"--output={tmp_path}/out"])
+
+    write_tables(spark, tmp_path, [REPEATED, *SHORT])
+    with pytest.raises(Exception, match="stopped by the test"):
+        run_with(corpus_pipeline.quality_rules, failing)
+    run_with(failing, corpus_pipeline.packing)
+    (sequence,) = pq.read_table(tmp_path / "out").to_pylist()
+    ids = np.frombuffer(sequence["ids"], "<u4")
+    assert len(ids) == 2048 and tokenizer.decode(ids[: sequence["n_tokens"] - 1].tolist()) == REPEATED[1]
