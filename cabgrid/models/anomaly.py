@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import larger_cell
 from cabgrid.functions.numbers import double_sql
-from cabgrid.models.duration import DurationModel
-from cabgrid.models.fare import FareModel
+from cabgrid.models.duration import DISTANCE_BANDS, DurationModel
+from cabgrid.models.fare import ALIKE_FARES, FareModel
+from cabgrid.models.summaries import Summary, summarise
 from cabgrid.operators.codegen import end_generated_code
 from cabgrid.operators.joins import broadcast_if_small
 from cabgrid.operators.measures import with_seconds, with_straight_miles
 from cabgrid.operators.routes import ROUTE_IDS
-from cabgrid.sources.scratch import checkpoint
 
 AREA_CELLS = 10
 ANOMALY_THRESHOLD = 6.0
@@ -55,6 +55,11 @@ def _with_areas(routed: DataFrame) -> DataFrame:
     return routed.withColumns({area: larger_cell(cell, AREA_CELLS) for area, cell in zip(_AREAS, ROUTE_IDS)})
 
 
+_AREA_PAIRS = Summary(
+    lambda routed: _with_areas(routed).withColumn("takes_part", F.lit(True)), {area: area for area in _AREAS}
+)
+
+
 @dataclass(frozen=True)
 class _Expectations:
     """What the signals compare a trip with."""
@@ -80,10 +85,13 @@ class AnomalyModel:
 
     @classmethod
     def fit(cls, routed: DataFrame) -> "AnomalyModel":
-        """Learn what is normal from trips that may themselves contain faults."""
-        counts = _with_areas(routed).groupBy(_AREAS).agg(F.expr("count(*) AS area_trips"))
-        traffic = broadcast_if_small(checkpoint(counts))
-        expectations = _Expectations(DurationModel.fit(routed), FareModel.fit(routed), traffic)
+        """Learn what is normal from trips that may themselves contain faults.
+
+        One scan finds what to expect, and a second how far the trips spread around that.
+        """
+        bands, fares, areas = summarise(routed, DISTANCE_BANDS, ALIKE_FARES, _AREA_PAIRS)
+        traffic = broadcast_if_small(areas.withColumnRenamed("trips", "area_trips"))
+        expectations = _Expectations(DurationModel.from_groups(bands), FareModel.from_groups(fares), traffic)
         return cls(expectations, _scales(expectations.with_signals(routed)))
 
     def score(self, routed: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.numbers import doubles_sql
 from cabgrid.models.linear import LinearModel, fit_linear
+from cabgrid.models.summaries import Summary, summarise
 from cabgrid.operators.measures import with_seconds, with_straight_miles
-from cabgrid.sources.scratch import checkpoint
 
 LONGEST_SECONDS = 10_800
 # What is predicted when there is nothing to learn from.
@@ -24,12 +24,12 @@ _EFFECT_PERIODS = (
     *(tuple(range(first, first + 6)) for first in range(24, PERIODS, 6)),
 )
 _CURVE = ("log_miles", "log_miles * log_miles")
+_IS_TIMED = f"seconds > 0 AND seconds <= {LONGEST_SECONDS}"
 
 
 def timed_trips(routed: DataFrame) -> DataFrame:
     """The trips that have a believable duration, with it as `actual_seconds`."""
-    timed = with_seconds(routed).withColumnRenamed("seconds", "actual_seconds")
-    return timed.where(f"actual_seconds > 0 AND actual_seconds <= {LONGEST_SECONDS}")
+    return with_seconds(routed).where(_IS_TIMED).withColumnRenamed("seconds", "actual_seconds")
 
 
 def _with_inputs(trips: DataFrame) -> DataFrame:
@@ -41,6 +41,13 @@ def _with_inputs(trips: DataFrame) -> DataFrame:
     )
 
 
+DISTANCE_BANDS = Summary(
+    lambda routed: _with_inputs(with_seconds(routed)).withColumn("takes_part", F.expr(_IS_TIMED)),
+    keys={"period": "period", "band": "floor(log_miles * 10)"},
+    means={"log_miles": "log_miles", "log_seconds": "ln(seconds)"},
+)
+
+
 @dataclass(frozen=True)
 class DurationModel:
     """A `curve` in the straight-line distance, plus the `traffic` of the pickup's period.
@@ -55,15 +62,11 @@ class DurationModel:
     @classmethod
     def fit(cls, routed: DataFrame) -> "DurationModel":
         """Learn from the trips' means per period and narrow band of distance."""
-        bands = checkpoint(
-            _with_inputs(timed_trips(routed))
-            .groupBy("period", F.expr("floor(log_miles * 10)"))
-            .agg(
-                F.expr("avg(log_miles) AS log_miles"),
-                F.expr("avg(ln(actual_seconds)) AS log_seconds"),
-                F.expr("count(*) AS trips"),
-            )
-        )
+        return cls.from_groups(*summarise(routed, DISTANCE_BANDS))
+
+    @classmethod
+    def from_groups(cls, bands: DataFrame) -> "DurationModel":
+        """`fit`, given the trips' `DISTANCE_BANDS`."""
         if bands.isEmpty():
             return cls(LinearModel(math.log(UNTRAINED_SECONDS)))
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cabgrid.functions.numbers import HALF_CENT, charge_gap
 from cabgrid.models.duration import LONGEST_SECONDS
 from cabgrid.models.linear import LinearModel, fit_linear
+from cabgrid.models.summaries import Summary, summarise
 from cabgrid.operators.measures import with_seconds, with_straight_miles
-from cabgrid.sources.scratch import checkpoint
 
 # Stand-ins for a broken odometer or clock: road miles per straight mile, and seconds per road mile.
 USUAL_DETOUR = 1.3
@@ -39,6 +39,13 @@ def _with_inputs(routed: DataFrame) -> DataFrame:
     return measured.withColumn("miles", F.expr(miles)).withColumn("minutes", F.expr(f"({seconds}) / 60"))
 
 
+ALIKE_FARES = Summary(
+    lambda routed: _with_inputs(routed).withColumn("takes_part", is_sound()),
+    keys={"length": "floor(miles * 4)", "time": "floor(minutes / 2)", "price": "floor(ln(fare_amount) * 8)"},
+    means={name: name for name in ("miles", "minutes", "fare_amount")},
+)
+
+
 @dataclass(frozen=True)
 class FareModel:
     """A tariff: a price for getting in, one per mile and one per minute."""
@@ -53,10 +60,11 @@ class FareModel:
         So the fit is repeated with weights that shrink with the error. It runs on groups of alike
         trips, so the trips themselves are read once.
         """
-        alike = map(F.expr, ("floor(miles * 4)", "floor(minutes / 2)", "floor(ln(fare_amount) * 8)"))
-        means = (F.avg(name).alias(name) for name in ("miles", "minutes", "fare_amount"))
-        sound = _with_inputs(routed.where(is_sound()))
-        groups = checkpoint(sound.groupBy(*alike).agg(*means, F.expr("count(*) AS trips")))
+        return cls.from_groups(*summarise(routed, ALIKE_FARES))
+
+    @classmethod
+    def from_groups(cls, groups: DataFrame) -> "FareModel":
+        """`fit`, given the trips' `ALIKE_FARES`."""
         tariff = LinearModel()
         for _ in range(0 if groups.isEmpty() else REWEIGHTINGS):
             weight = f"trips / greatest(abs(fare_amount - {tariff.sql}), {FARE_STEP})"

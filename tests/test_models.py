@@ -178,6 +178,12 @@ def test_planted_faults_stand_out_under_the_right_signal(spark, sample_dir):
         assert scored.selectExpr(f"avg(int(is_anomaly AND main_signal = '{signal}'))").first()[0] > 0.9
 
 
+def test_anomaly_scores_take_three_scans(spark, sample_dir, record):
+    with record() as work:
+        predictions.trip_anomaly_scores(spark, sample_dir).write.format("noop").mode("append").save()
+    assert work.rows_scanned("trips.parquet") == 3 * load_trips(spark, sample_dir).count()
+
+
 def test_a_route_that_nobody_else_takes_stands_out(spark):
     usual = [trip(f"{east}.11", f"{east}.21") for east in (11, 31, 51) for _ in range(100)]
     trips = routed(spark, [*usual, trip("71.11", "71.21")])
