@@ -1,5 +1,6 @@
 """Per-route tables kept current from the feed: all-time totals, and bursts of steady use."""
 
+from bisect import bisect_left, bisect_right
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
-from cabgrid.functions.times import MINUTE, floor_to, to_micros
+from cabgrid.functions.times import HOUR, MINUTE, floor_to, to_micros
 from cabgrid.operators.routes import ROUTE, ROUTE_IDS, name_routes, routed_trips
 from cabgrid.operators.running import with_session_start
 from cabgrid.sources.scratch import checkpoint
@@ -28,8 +29,8 @@ def _totals(spark: SparkSession, path: str) -> KeyedTotals:
 
 
 def _bursts(spark: SparkSession, path: str) -> VersionedTable:
-    fields = {**_ROUTE, **_DROPOFFS, "trips": "bigint", "end_date": "date"}
-    return VersionedTable(spark, path, fields, "end_date")
+    fields = {**_ROUTE, **_DROPOFFS, "trips": "bigint", "end_hour_us": "bigint"}
+    return VersionedTable(spark, path, fields, "end_hour_us")
 
 
 def _dropoff_range(first: str = "dropoff_datetime", last: str = "dropoff_datetime") -> list[Column]:
@@ -83,38 +84,40 @@ def keep_route_bursts(
 
 
 def _join_up(table: VersionedTable, stretches: DataFrame, gap_minutes: int) -> Change:
-    """Merge new stretches with the stored bursts of those end dates that come near them.
+    """Merge new stretches with the stored bursts that come near them.
 
-    The memo holds the first and last day that each end date's bursts reach, so no other date is read.
+    Bursts are stored by the hour in which they end. The memo holds the first and last hour that those
+    of each partition reach, so no other partition is read or rewritten.
     """
-    reaches = last_memo(table)
-    ends = stretches.selectExpr("explode(array(date(first_dropoff), date(last_dropoff)))").distinct()
-    days = [str(day) for (day,) in ends.collect()] if reaches else []
-    near = [end for end, (since, until) in reaches.items() if any(since <= day <= until for day in days)]
-    spans = (
-        table.read(near)
-        .drop("end_date")
-        .unionByName(stretches)
-        .withColumns({"first_us": to_micros("first_dropoff"), "last_us": to_micros("last_dropoff")})
-    )
+    reaches, gap_us = last_memo(table), gap_minutes * MINUTE
+    in_micros = {"first_us": to_micros("first_dropoff"), "last_us": to_micros("last_dropoff")}
+    stretches = stretches.withColumns(in_micros)
+    ends = stretches.select(F.explode(F.array(*(floor_to(end, HOUR) for end in in_micros)))).distinct()
+    hours = sorted(hour for (hour,) in ends.collect()) if reaches else []
+    near = [
+        end
+        for end, (since, until) in reaches.items()
+        if bisect_left(hours, since) < bisect_right(hours, until)
+    ]
+    spans = table.read(near).drop("end_hour_us").withColumns(in_micros).unionByName(stretches)
     bursts = checkpoint(
-        with_session_start(spans, ROUTE, "first_us", "last_us", gap_minutes * MINUTE)
+        with_session_start(spans, ROUTE, "first_us", "last_us", gap_us)
         .groupBy(*ROUTE, "session_start")
         .agg(*_dropoff_range("first_dropoff", "last_dropoff"), F.expr("sum(trips) AS trips"))
-        .selectExpr("*", "date(last_dropoff) AS end_date")
+        .withColumns(in_micros)
+        .withColumn("end_hour_us", floor_to("last_us", HOUR))
     )
-    untouched = {end: reach for end, reach in reaches.items() if end not in near}
-    return Change(bursts, near, untouched | _reaches(bursts, gap_minutes))
+    untouched = {end: reaches[end] for end in reaches.keys() - near}
+    return Change(bursts, near, untouched | _reaches(bursts, gap_us))
 
 
-def _reaches(bursts: DataFrame, gap_minutes: int) -> dict[str, tuple[str, str]]:
-    reaches = bursts.groupBy("end_date").agg(
-        F.expr(f"date(min(first_dropoff) - INTERVAL {gap_minutes} MINUTES)"),
-        F.expr(f"date(max(last_dropoff) + INTERVAL {gap_minutes} MINUTES)"),
+def _reaches(bursts: DataFrame, gap_us: int) -> dict[str, tuple[int, int]]:
+    reaches = bursts.groupBy("end_hour_us").agg(
+        F.min(floor_to(f"(first_us - {gap_us})", HOUR)), F.max(floor_to(f"(last_us + {gap_us})", HOUR))
     )
-    return {str(end): (str(since), str(until)) for end, since, until in reaches.collect()}
+    return {str(end): (since, until) for end, since, until in reaches.collect()}
 
 
 def read_route_bursts(spark: SparkSession, path: str, min_trips: int = 2) -> DataFrame:
     """The bursts of at least `min_trips` in the table that `keep_route_bursts` keeps."""
-    return _bursts(spark, path).read().where(f"trips >= {min_trips}").drop("end_date")
+    return _bursts(spark, path).read().where(f"trips >= {min_trips}").drop("end_hour_us")

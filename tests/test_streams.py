@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cabgrid.functions.times import micros_of
 from cabgrid.plans import streams
 from cabgrid.plans.catalog import sql_of
 from cabgrid.plans.inputs import load_feed
@@ -132,8 +133,8 @@ def test_a_batch_of_one_message_neither_reads_nor_rewrites_the_table(spark, tmp_
     stream.run([punctual(0, start, start + 25, f"{east}.1") for start in starts for east in range(1, 61)])
     with record() as work:
         stream.run([punctual(1, 0, 26)])
-    one_day = 60 if name == "stream_route_bursts" else 0
-    assert (work.rows_scanned("/output/"), work.rows_written()) == (one_day, one_day or 1)
+    one_hour = 60 if name == "stream_route_bursts" else 0
+    assert (work.rows_scanned("/output/"), work.rows_written()) == (one_hour, one_hour or 1)
 
 
 def test_a_replay_delivers_every_message_in_batches_of_bounded_size(spark, tmp_path, awkward_dir):
@@ -184,7 +185,7 @@ def test_a_late_trip_joins_two_bursts_across_midnight(spark, tmp_path):
     dropoffs = (700, 705, 725, 730, 9000, 9001)
     stream.run([punctual(number, 0, dropoff) for number, dropoff in enumerate(dropoffs)])
     assert stream.result().count() == 3
-    far_away = [file for file in stream.result().inputFiles() if "2023-05-16" in file]
+    far_away = [file for file in stream.result().inputFiles() if f"={micros_of(at(9000))}/" in file]
 
     stream.run([punctual(9, 0, 715)])
     assert stream.result().orderBy("first_dropoff").drop("start_cell", "end_cell").collect() == [
@@ -194,6 +195,17 @@ def test_a_late_trip_joins_two_bursts_across_midnight(spark, tmp_path):
     assert far_away and set(far_away) < set(stream.result().inputFiles())
 
 
+def test_a_trip_touches_only_the_bursts_of_the_hours_that_reach_it(spark, tmp_path, record):
+    stream = Harness(spark, tmp_path, "stream_route_bursts")
+    hourly = [punctual(hour, 0, 60 * hour + 30, "3.3") for hour in range(10)]
+    steady = [punctual(100 + minute, 0, minute) for minute in range(20, 290, 10)]
+    stream.run(hourly + steady)
+    with record() as work:
+        stream.run([punctual(99, 0, 95)])
+    assert work.rows_written() == 3
+    assert stream.result().collect() == [("1.1", "2.2", at(20), at(280), len(steady) + 1)]
+
+
 def test_voiding_a_trip_returns_the_cab_to_where_it_was_days_before(spark, tmp_path):
     stream, seen = Harness(spark, tmp_path, "stream_cab_positions"), []
     earlier, later = trip(end="3.3", pickup=-3000, dropoff=-2990), trip(end="4.4")
