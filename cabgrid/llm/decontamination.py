@@ -38,7 +38,8 @@ def benchmark_hits(
     Null and empty texts have no words, so they neither hit nor are hit; nor does an empty benchmark
     hit anything. Texts of any length are scanned whole. A window that several items share names all
     of them, a repeated item counts once, and an item without an id hits but is not named. Every row
-    of `docs` gives one row, also if its `doc_id` is null or repeated; other columns are ignored.
+    of `docs` gives one row, also if its `doc_id` is null or repeated; other columns are ignored, and
+    a table without rows gives none.
     """
     return _with_hits(docs.select("doc_id", "text"), benchmark, n, part_bytes).selectExpr(
         "doc_id",

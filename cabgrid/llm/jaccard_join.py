@@ -57,7 +57,7 @@ def similarity_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Dat
     A null, empty or blank text has an empty set and is a group of its own. Texts of any length are
     compared whole, and a pair exactly on the threshold links. Every input row gives one row, also a
     repeated one. A null `doc_id` is never the least, so only a group with no id at all has a null
-    `component_id`. Other columns are ignored.
+    `component_id`. Other columns are ignored, and a table without rows gives none.
     """
     return _groups(docs, join).select("doc_id", "n_shingles", "component_id", "component_size")
 

@@ -76,7 +76,7 @@ def license_report(docs: DataFrame) -> DataFrame:
     with no statement, such as a null or empty one, has no labels and the score of `unknown`.
 
     Texts of any length are scanned whole. Every input row gives one row, also if its `doc_id` is null
-    or repeated; other columns are ignored.
+    or repeated; other columns are ignored, and a table without rows gives none.
     """
 
     def labels(condition: str) -> str:

@@ -63,7 +63,8 @@ def line_report(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first
 
     A null text stays null and has no lines. Blank lines are never dropped, and a text that loses all its
     lines becomes empty. Texts and lines of any length are parsed whole. Every input row gives one row,
-    also if its `doc_id` is null or repeated; other columns are ignored.
+    also if its `doc_id` is null or repeated; other columns are ignored, and a table without rows gives
+    none. A template in exactly `min_texts` texts recurs; of texts with one id, a hash picks the first.
     """
     cleaned = _cleaned(docs.select("doc_id", "text"), tree, keep_first)
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")

@@ -53,7 +53,7 @@ def remove_repeated_spans(docs: DataFrame, search: SpanSearch = SpanSearch()) ->
 
     A null text counts as empty, and a text shorter than `min_bytes` stays whole. Texts of any length
     are searched whole. Every input row gives one row, also if its `doc_id` is null or repeated, and a
-    repeated row is a copy like any other. Other columns are ignored.
+    repeated row is a copy like any other. Other columns are ignored, and a table without rows gives none.
     """
     texts = docs.selectExpr(
         "doc_id",

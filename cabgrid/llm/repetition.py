@@ -57,7 +57,8 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A null text counts as empty: all its counts are 0 and it is too short. Texts of any length are
     measured whole, and a value exactly on a limit passes. Every input row gives one row, also if its
-    `doc_id` is null or repeated; other columns are ignored. Equality is that of 64-bit hashes.
+    `doc_id` is null or repeated; other columns are ignored, and a table without rows gives none.
+    Equality is that of 64-bit hashes.
     """
     judged = _judged(docs.select("doc_id", "text"), rules)
     first = ["doc_id", *_COUNTS[:5], "base_failed", "kept"]

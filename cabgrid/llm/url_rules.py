@@ -49,7 +49,8 @@ def judge_urls(
     A null URL, or one without `://`, has an empty host and path and fits no rule. URLs may have any
     length. A rule's null path is empty, a repeated rule counts once, and one without a host or a verdict
     is ignored; any verdict but `allow` or `block` is a ValueError. Every row of `pages` gives one row,
-    also if its `page_id` is null or repeated; other columns are ignored.
+    also if its `page_id` is null or repeated; other columns are ignored. Without pages there are no
+    rows, and without rules every verdict is `default`.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}, not {default!r}")
