@@ -26,16 +26,19 @@ _DIGEST = "unhex(md5(coalesce(text, '')))"
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """Words per n-gram and the least similarity of a link. The other two only divide the work."""
+    """Words per n-gram and the least similarity of a link. The other three only divide the work."""
 
     n: int = 5
     threshold: float = 0.8
     fragments: int = 8
     block_bytes: int = 8 * 2**20
+    fan_out: int = 4096
 
     def __post_init__(self) -> None:
         if self.n < 1 or self.fragments < 1 or not 0 < self.ratio <= 1:
             raise ValueError("n and fragments must be at least 1, and the threshold above 0 and at most 1")
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
 
     @property
     def ratio(self) -> Fraction:
@@ -111,7 +114,8 @@ def _sizes_and_sets(docs: DataFrame, join: JaccardJoin, folder: str) -> tuple[Da
     """The `doc_id`, `digest` and `bytes` of every row, and the `ordered_sets` of the different texts."""
     texts = docs.selectExpr("doc_id", f"{_DIGEST} AS digest", "cast(coalesce(text, '') AS binary) AS text")
     sizes = stored(texts.selectExpr("doc_id", "digest", "length(digest) + length(text) AS bytes"), folder)
-    return sizes, stored(ordered_sets(texts, sizes, join.n, join.ratio, join.block_bytes, folder), folder)
+    sets = ordered_sets(texts, sizes, join.n, join.ratio, join.block_bytes, join.fan_out, folder)
+    return sizes, stored(sets, folder)
 
 
 def _groups(docs: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -1,9 +1,7 @@
 """The n-gram sets of a corpus's different texts, in one global order from rare to common.
 
-The order needs every n-gram's document frequency. Texts are dealt to blocks of bounded size; each
-block counts its own n-grams and sends the counts, packed into arrays, to the tasks that own their
-ranges of hashes. These add them up and answer with one byte per n-gram. A block sends an n-gram once,
-however many of its texts hold it, so common n-grams cause no skew.
+The order needs every n-gram's document frequency. Texts are dealt to blocks of bounded size, and each
+block asks about its own n-grams. One that is counted too often costs a little filtering but never a link.
 """
 
 import math
@@ -15,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabgrid.llm.frequencies import QUESTION_FIELDS, Hop, classes_of
 from cabgrid.llm.tables import stored
 from cabgrid.llm.tasks import Columns, as_columns, per_group, slices
 from cabgrid.llm.texts import NON_SPACE, Texts, rolling_hashes, running_total
@@ -24,7 +23,6 @@ SKETCH_WORDS = 16
 # A rank is a class of frequency in the top byte, followed by the rest of the n-gram's hash.
 HASH_BITS = 56
 
-_BLOCKS_PER_RANGE = 2
 _SET_TYPES = {
     "digest": "binary",
     "node": "long",
@@ -37,7 +35,13 @@ _SET_TYPES = {
 
 
 def ordered_sets(
-    texts: DataFrame, sizes: DataFrame, n: int, threshold: Fraction, block_bytes: int, folder: str
+    texts: DataFrame,
+    sizes: DataFrame,
+    n: int,
+    threshold: Fraction,
+    block_bytes: int,
+    fan_out: int,
+    folder: str,
 ) -> DataFrame:
     """One row for each different `text`: its `digest`, a `node` number, and the `size` of its set.
 
@@ -56,9 +60,9 @@ def ordered_sets(
     count = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / block_bytes))
     thinned = _without_bulk_copies(texts.select("digest", "text"), sizes, block_bytes // 8, folder)
     blocks = thinned.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(count)))
-    ask = partial(_count_block, n, math.ceil(count / _BLOCKS_PER_RANGE))
-    questions = per_group(blocks, "block", ask, "range long, asker long, hashes binary, counts binary")
-    answers = per_group(questions, "range", _add_counts, "block long, range long, classes binary")
+    hop = Hop.first(count, fan_out)
+    questions = per_group(blocks, "block", partial(_count_block, n, hop), QUESTION_FIELDS)
+    answers = hop.answer(questions).withColumnRenamed("station", "block")
     fields = ", ".join(f"{name} {kind}" for name, kind in _SET_TYPES.items())
     return per_group(blocks, "block", partial(_order_block, n, threshold), fields, beside=answers)
 
@@ -90,42 +94,15 @@ def _block_sets(block: pa.Table, n: int) -> tuple[list[bytes], list[np.ndarray]]
     return list(rows), sets
 
 
-def _count_block(n: int, ranges: int, block: pa.Table) -> Columns:
-    """The top half of a hash picks its range and only the other half is sent.
-
-    Two n-grams may thus be counted as one. That makes both look more common, in every text alike,
-    which costs a little filtering but never a link.
-    """
+def _count_block(n: int, hop: Hop, block: pa.Table) -> Columns:
     hashes, counts = np.unique(np.concatenate(_block_sets(block, n)[1]), return_counts=True)
-    owners = ((hashes >> 32) * np.uint64(ranges) >> 32).view(np.int64)
-    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-    return {
-        "range": owners[firsts],
-        "asker": [block["block"][0].as_py()] * len(firsts),
-        "hashes": [part.tobytes() for part in np.split(hashes.astype(np.uint32), firsts)[1:]],
-        "counts": [part.tobytes() for part in np.split(counts.astype(np.uint32), firsts)[1:]],
-    }
-
-
-def _add_counts(questions: pa.Table) -> Columns:
-    """Classes grow with the logarithm of the frequency. Class 0 is for n-grams of a single text."""
-    asked = questions["hashes"].to_pylist()
-    counts = np.frombuffer(b"".join(questions["counts"].to_pylist()), np.uint32)
-    _, ngrams = np.unique(np.frombuffer(b"".join(asked), np.uint32), return_inverse=True)
-    classes = np.ceil(3 * np.log2(np.bincount(ngrams, counts))).clip(0, 127).astype(np.uint8)[ngrams]
-    bounds = running_total([len(hashes) // 4 for hashes in asked])
-    return {
-        "block": questions["asker"].to_numpy(),
-        "range": questions["range"].to_numpy(),
-        "classes": [part.tobytes() for part in np.split(classes, bounds[1:-1])],
-    }
+    return hop.ask(block["block"][0].as_py(), hashes, counts)
 
 
 def _order_block(n: int, threshold: Fraction, block: pa.Table, answers: pa.Table) -> Columns:
     digests, sets = _block_sets(block, n)
     hashes = np.concatenate(sets)
-    classes = np.frombuffer(b"".join(answers.sort_by("range")["classes"].to_pylist()), np.uint8)
-    classes = classes[np.unique(hashes, return_inverse=True)[1]]
+    classes = classes_of(hashes, answers)
     all_ranks = (classes.astype(np.uint64) << HASH_BITS | hashes >> (64 - HASH_BITS)).view(np.int64)
     first_node, bounds, rows = block["block"][0].as_py() << 32, running_total([len(one) for one in sets]), []
     for number, (digest, ranks) in enumerate(zip(digests, np.split(all_ranks, bounds[1:-1]))):

@@ -60,6 +60,12 @@ def test_crowded_lists_with_many_small_groups(spark, join):
     )
 
 
+def test_frequencies_that_pass_through_relays_give_the_same_groups(spark):
+    rows = [(at, prose(at % 70, 60 + at // 70 * 5)) for at in range(200)] + list(enumerate(ODD_TEXTS, 200))
+    groups = similarity_groups(table(spark, rows), JaccardJoin(block_bytes=3000, fan_out=3))
+    assert unordered(groups) == unordered(plain_groups(rows, 5, 0.8))
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     draw, compared, similar = random.Random(9), [], jaccard_join._similar
 
