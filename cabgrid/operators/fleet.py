overlapping_cab_trips: shuffle ordinary cabs' trips once

Symptom: Finding double bookings shuffled over seven times the size of the trips table.
Evidence: On 1.8M trips (0.064 GB) it wrote 474 MB and read 622 MB of shuffle; after the distinct, both ends of every trip fed three more shuffles (148, 67 and 178 MB).
Fix: Sort each cab's trips once per 30 days and send those clear of their neighbours through the sweep as a count; a counting pass finds crowded medallions, which stay spread over tasks and are swept by the hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 622 -> 362 s, shuffle 5.39 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 638 -> 239 MB; at 6 GB of input CPU 2090 -> 908 s, shuffle 35.80 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 2.13 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 519 -> 363 s, shuffle 4.65 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 252 MB.

@@ -1,7 +1,7 @@
 """What cabs and their drivers do: double bookings, empty legs and shifts.
 
-One medallion or licence may hold a large part of all trips. So each of these first merges the
-trips of an instant, then works on blocks of time, and counts pairs without listing them.
+One medallion or licence may hold a large part of all trips. So each of these works on blocks of
+time, merges the trips of a block before it goes on, and counts pairs without listing them.
 """
 
 from pyspark.sql import DataFrame
@@ -9,42 +9,99 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.numbers import all_finite
 from cabgrid.functions.times import DAY, HOUR, SECOND, floor_to, from_micros, to_micros
+from cabgrid.operators.joins import broadcast_if_small
 from cabgrid.operators.routes import name_routes
 from cabgrid.operators.running import with_running, with_session_start
+from cabgrid.sources.scratch import checkpoint
+
+PERIOD = 30 * DAY
+# The most rides of a cab and period that are sorted together. That is one about every four minutes,
+# day and night, so only a shared medallion or a flood of copies has more.
+PERIOD_RIDES = 10_000
+
+_BLOCK = ("medallion", "block_us", "salt")
+_PER_BLOCK = f"PARTITION BY {', '.join(_BLOCK)}"
+
+
+def _in_blocks(rides: DataFrame) -> DataFrame:
+    """Shuffle rides by cab and `period_us`, which becomes their `block_us`, with a null `salt`.
+
+    A first pass finds the periods that are too crowded for that. There `block_us` is the pickup time
+    and `salt` the input partition, so that not even the copies of one ride all meet in one task.
+    """
+    period = ["medallion", "period_us"]
+    counted = rides.groupBy(period).agg(F.expr(f"count(*) > {PERIOD_RIDES} AS is_crowded"))
+    crowded = broadcast_if_small(checkpoint(counted.where("is_crowded")))
+    blocked = rides.join(crowded, period, "left").selectExpr(
+        "* EXCEPT (period_us, is_crowded)",
+        "if(is_crowded, pickup_us, period_us) AS block_us",
+        "if(is_crowded, spark_partition_id(), NULL) AS salt",
+    )
+    return blocked.repartition(*_BLOCK)
+
+
+def _fold_lone_rides(rides: DataFrame) -> DataFrame:
+    """Keep one lone ride per cab and period, with the number of the others in `folded`.
+
+    A ride is lone if it lies within a period and overlaps no ride that starts or ends there. Only
+    rides that span the whole period can overlap it, and they overlap all its lone rides alike.
+    Every other ride is kept with 0, twice if it ends in a later period.
+    """
+    starts_in, ends_in = floor_to("pickup_us", PERIOD), floor_to("dropoff_us", PERIOD)
+    periods = F.when(starts_in == ends_in, F.array(starts_in)).otherwise(F.array(starts_in, ends_in))
+    in_order = f"{_PER_BLOCK} ORDER BY pickup_us"
+    compared = _in_blocks(rides.withColumn("period_us", F.explode(periods))).selectExpr(
+        "*",
+        f"max(dropoff_us) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS free_us",
+        f"lead(pickup_us) OVER ({in_order}) AS next_us",
+    )
+    apart = F.expr("coalesce(free_us <= pickup_us, true) AND coalesce(dropoff_us <= next_us, true)")
+    tallied = compared.withColumn("is_lone", F.isnull("salt") & (starts_in == ends_in) & apart).selectExpr(
+        "*",
+        f"count_if(is_lone) OVER ({_PER_BLOCK}) AS lone_rides",
+        f"min(if(is_lone, pickup_us, NULL)) OVER ({_PER_BLOCK}) AS first_lone_us",
+    )
+    return tallied.where("NOT is_lone OR pickup_us = first_lone_us").selectExpr(
+        *rides.columns, "if(is_lone, lone_rides - 1, 0) AS folded"
+    )
 
 
 def cab_overlaps(trips: DataFrame) -> DataFrame:
     """The cabs that are recorded on several trips at once, with how often and how many.
 
     A trip overlaps each one that is under way when it starts. It overlaps none if it is alone when
-    it ends, and nothing else happened to its cab since it began.
+    it ends, and nothing else happened to its cab since it began. Most trips are clear of their
+    neighbours, and pass through this sweep only as a count.
     """
     rides = (
         trips.where("medallion IS NOT NULL AND pickup_datetime < dropoff_datetime")
         .select("medallion", to_micros("pickup_datetime"), to_micros("dropoff_datetime"))
         .toDF("medallion", "pickup_us", "dropoff_us")
+        .transform(_fold_lone_rides)
         .distinct()
     )
     instants = (
-        rides.selectExpr("medallion", "pickup_us", "explode(array(pickup_us, dropoff_us)) AS at_us")
+        rides.selectExpr("medallion", "pickup_us", "folded", "explode(array(pickup_us, dropoff_us)) AS at_us")
         .groupBy("medallion", "at_us")
         .agg(
             F.expr("count_if(at_us = pickup_us) AS starts"),
             F.expr("count_if(at_us > pickup_us) AS ends"),
             F.expr("min(pickup_us) AS began_us"),
+            F.expr("sum(if(at_us = pickup_us, folded, 0)) AS folded"),
         )
     )
     before = {"under_way": ("sum", "starts - ends"), "previous_us": ("max", "at_us")}
-    swept = with_running(instants, ["medallion"], "at_us", DAY, before, inclusive=False).selectExpr(
+    swept = with_running(instants, ["medallion"], "at_us", HOUR, before, inclusive=False).selectExpr(
         "medallion",
         "starts",
+        "folded",
         "coalesce(under_way, 0) - ends AS continuing",
         "under_way = 1 AND previous_us = began_us AS ends_alone",
     )
     cabs = swept.groupBy("medallion").agg(
-        F.expr("sum(starts) AS trips"),
-        F.expr("sum(starts) - count_if(ends_alone) AS overlapping_trips"),
-        F.expr("sum(starts * continuing + starts * (starts - 1) div 2) AS overlapping_pairs"),
+        F.expr("sum(starts + folded) AS trips"),
+        F.expr("sum(starts + if(continuing > 0, folded, 0)) - count_if(ends_alone) AS overlapping_trips"),
+        F.expr("sum((starts + folded) * continuing + starts * (starts - 1) div 2) AS overlapping_pairs"),
         F.expr("max(continuing + starts) AS max_at_once"),
     )
     return cabs.where("overlapping_pairs > 0")

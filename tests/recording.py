@@ -49,6 +49,14 @@ class Work:
             )
         return list(stages.values())
 
+    def rows_sent(self) -> list[int]:
+        """For each stage, the rows that it wrote to a shuffle."""
+        stages = defaultdict(int)
+        for task in self._tasks():
+            written = task["Task Metrics"]["Shuffle Write Metrics"]
+            stages[task["Stage ID"]] += written["Shuffle Records Written"]
+        return list(stages.values())
+
     def _tasks(self) -> list[dict]:
         return [event for event in self.events if "Task Metrics" in event]
 
