cab_empty_routes: pair most trips after a single shuffle

Symptom: Counting empty legs shuffled over four times the size of the trips table.
Evidence: On 1.8M trips (0.064 GB) it wrote 285 MB and read 379 MB of shuffle; merging by pickup time removed few rows, so nearly every trip went through three wide shuffles (95, 71 and 102 MB).
Fix: Shuffle narrow trips once by cab and 30 days, name the cells afterwards and pair neighbours with lag; only each block's first and last trip go on to the running lookup, and crowded medallions stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 377 s, shuffle 3.16 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.05 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 403 -> 340 MB; at 6 GB of input CPU 1753 -> 1160 s, shuffle 21.16 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 6.28 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 302 -> 407 MB; with hot keys, at 1 GB of input CPU 439 -> 422 s, shuffle 2.79 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.04 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 403 -> 340 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabgrid.functions.numbers import all_finite
 from cabgrid.functions.times import DAY, HOUR, SECOND, floor_to, from_micros, to_micros
 from cabgrid.operators.joins import broadcast_if_small
-from cabgrid.operators.routes import name_routes
+from cabgrid.operators.routes import ROUTE_IDS, name_routes
 from cabgrid.operators.running import with_running, with_session_start
 from cabgrid.sources.scratch import checkpoint
 
@@ -110,21 +110,35 @@ def cab_overlaps(trips: DataFrame) -> DataFrame:
 def empty_legs(routed: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
     """The legs that cabs drive from a dropoff to their next pickup, counted per pair of cells.
 
-    Trips of a cab that start together form no leg among themselves. So only the first of them,
-    which may end a leg, and the last, which may begin one, are carried on.
+    Most legs lie within a block of a cab's trips. Only its first trip, which may end a leg from an
+    earlier block, and its last, which may begin one, are carried on. Trips that start together form
+    no leg among themselves, so it does no harm that those of a crowded cab are split by a salt.
     """
-    rides = name_routes(routed.where("medallion IS NOT NULL AND pickup_datetime < dropoff_datetime"))
-    ride = "struct(pickup_us, dropoff_us, start_cell, end_cell)"
-    pickups = rides.groupBy("medallion", "pickup_us").agg(
-        F.expr(f"min({ride}) AS first_ride"), F.expr(f"max({ride}) AS last_ride")
+    rides = (
+        routed.where("medallion IS NOT NULL AND pickup_datetime < dropoff_datetime")
+        .select("medallion", "pickup_us", "dropoff_us", *ROUTE_IDS)
+        .withColumn("period_us", floor_to("pickup_us", PERIOD))
+        .transform(_in_blocks)
+        .transform(name_routes)
+    )
+    order = "pickup_us, dropoff_us, start_cell, end_cell"
+    in_order = f"({_PER_BLOCK} ORDER BY {order})"
+    within_blocks = rides.selectExpr(
+        f"lag(end_cell) OVER {in_order} AS from_cell",
+        "start_cell AS to_cell",
+        f"(pickup_us - lag(dropoff_us) OVER {in_order}) / {SECOND} AS gap",
+    )
+    blocks = rides.groupBy("medallion", "block_us").agg(
+        F.expr(f"min(struct({order})) AS first_ride"), F.expr(f"max(struct({order})) AS last_ride")
     )
     previous = {"previous": ("max", "last_ride")}
-    paired = with_running(pickups, ["medallion"], "pickup_us", DAY, previous, inclusive=False)
-    legs = paired.selectExpr(
+    paired = with_running(blocks, ["medallion"], "block_us", HOUR, previous, inclusive=False)
+    between_blocks = paired.selectExpr(
         "previous.end_cell AS from_cell",
         "first_ride.start_cell AS to_cell",
-        f"(pickup_us - previous.dropoff_us) / {SECOND} AS gap",
+        f"(first_ride.pickup_us - previous.dropoff_us) / {SECOND} AS gap",
     )
+    legs = within_blocks.unionByName(between_blocks)
     return (
         legs.where(f"gap BETWEEN 0 AND {max_gap_seconds}")
         .groupBy("from_cell", "to_cell")

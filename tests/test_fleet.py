@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from cabgrid.functions.times import HOUR, MINUTE, from_micros
 from cabgrid.operators import fleet
 from cabgrid.operators.joins import BROADCAST_LIMIT_SETTING
+from cabgrid.operators.routes import routed_trips
 from cabgrid.plans.catalog import all_queries, sql_of
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import frame, trip, write_tables
 
 TRIPS = 60_000
-OPERATORS = [fleet.cab_overlaps]
-QUERIES = ["overlapping_cab_trips"]
+OPERATORS = [fleet.cab_overlaps, fleet.empty_legs]
+QUERIES = ["overlapping_cab_trips", "cab_empty_routes"]
 
 
 def steady_trips(spark, medallion: str = "id % 100", turn: str = "id div 100") -> DataFrame:
@@ -89,3 +90,11 @@ def test_a_trip_of_many_months_overlaps_every_trip_in_between(spark):
     spans = [(-months, months), (0, 10), (10, 20), (30, 40), (months, months + 10)]
     trips = frame(spark, [trip(pickup=start, dropoff=end) for start, end in spans])
     assert fleet.cab_overlaps(trips).collect() == [("cab", 5, 4, 3, 2)]
+
+
+def test_a_leg_follows_a_trip_of_many_months_unless_another_trip_started_meanwhile(spark):
+    months = 4 * fleet.PERIOD // MINUTE
+    spans = [(-months, months), (months + 2, months + 10)]
+    trips = [trip("1.1", "2.2", *span, medallion=cab) for cab in ("cab", "busy") for span in spans]
+    routed = routed_trips(frame(spark, [*trips, trip(medallion="busy")]))
+    assert fleet.empty_legs(routed).collect() == [("2.2", "1.1", 1, 120.0)]
