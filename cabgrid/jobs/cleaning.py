@@ -1,14 +1,20 @@
 """Cleaning as a stage of its own: handing on valid trips and quarantining the others."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.functions.cells import DEFAULT_GRID, Grid
 from cabgrid.operators.cleaning import is_kept, valid_trips, with_rejection_reasons
-from cabgrid.operators.recovery import with_borrowed_points
+from cabgrid.operators.recovery import is_incomplete, with_borrowed_points
 from cabgrid.schema import COORDINATES, TRIP_COLUMNS
+from cabgrid.sources.scratch import temporary_folder
+from cabgrid.sources.tables import PARQUET_READ
 from cabgrid.sources.trips import RAW_TRIPS_VIEW, read_trips, register_trips
 
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def clean_trip_files(spark: SparkSession, path: str, view: str = RAW_TRIPS_VIEW) -> DataFrame:
     """The valid trips in CSV files. The uncleaned ones stay available to SQL as `view`."""
@@ -21,7 +27,9 @@ def sort_out_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID) -> tu
     They are its Parquet subfolders `status=clean` and `status=quarantine`, so one pass over the
     trips writes both. Quarantined trips carry all their `reasons`.
     """
-    return _write_sorted_out(with_rejection_reasons(trips.selectExpr(*TRIP_COLUMNS), grid), path)
+    checked = with_rejection_reasons(trips.selectExpr(*TRIP_COLUMNS), grid)
+    _write_sorted_out(checked, path, _verdict(), "overwrite")
+    return _read_status(checked, path, "clean").drop("reasons"), _read_status(checked, path, "quarantine")
 
 
 def recover_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID) -> tuple[DataFrame, DataFrame]:
@@ -29,27 +37,43 @@ def recover_trips(trips: DataFrame, path: str, grid: Grid = DEFAULT_GRID) -> tup
 
     The clean table tells in `filled` which points were replaced: "none", "pickup", "dropoff" or "both".
     A trip that filling does not save is quarantined as it was.
+
+    The trips are read once. Those that miss a point wait in a temporary third subfolder, borrow from
+    the clean table, and are then added to the two tables. `_SUCCESS` appears only after that.
     """
-    borrowing = with_borrowed_points(trips.selectExpr(*TRIP_COLUMNS), grid)
+    checked = with_rejection_reasons(trips.selectExpr(*TRIP_COLUMNS, "'none' AS filled"), grid)
+    stored = partial(_read_status, checked, path)
+    with temporary_folder(trips.sparkSession, "status=incomplete", parent=path) as folder:
+        waiting = folder.rpartition("=")[2]
+        status = F.when(is_incomplete(), waiting).otherwise(_verdict())
+        _write_sorted_out(checked, path, status, "overwrite", **_NO_SUCCESS_FILE)
+        borrowing = with_borrowed_points(stored(waiting).select(*TRIP_COLUMNS), grid, lenders=stored("clean"))
+        settled = with_rejection_reasons(_fill_points(borrowing, grid), grid)
+        _write_sorted_out(settled, path, _verdict(), "append")
+    return stored("clean").drop("reasons"), stored("quarantine").drop("filled")
+
+
+def _fill_points(borrowing: DataFrame, grid: Grid) -> DataFrame:
+    """Put the borrowed points into the trips that they save, and name them in `filled`."""
     filled = """CASE WHEN borrowed_pickup IS NULL THEN if(borrowed_dropoff IS NULL, 'none', 'dropoff')
                      ELSE if(borrowed_dropoff IS NULL, 'pickup', 'both') END"""
     points = {name: F.coalesce("borrowed_" + name.replace("_", "."), name) for name in COORDINATES}
     mended = borrowing.withColumns({"recorded": F.struct(*COORDINATES), "filled": F.expr(filled), **points})
     if_saved = {name: F.expr(f"if(is_saved, {name}, recorded.{name})") for name in COORDINATES}
-    settled = (
-        mended.withColumn("is_saved", is_kept(grid))
-        .withColumns(if_saved)
-        .select(*TRIP_COLUMNS, "filled")
-    )
-    clean, quarantine = _write_sorted_out(with_rejection_reasons(settled, grid), path)
-    return clean, quarantine.drop("filled")
-
-
-def _write_sorted_out(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    sorted_out = checked.selectExpr("*", "if(reasons = '', 'clean', 'quarantine') AS status")
-    writer = sorted_out.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="status")
-
-    stored = checked.sparkSession.read.schema(sorted_out.schema).parquet(path)
-    clean = stored.where("status = 'clean'").drop("status", "reasons")
-    return clean, stored.where("status = 'quarantine'").drop("status")
+    return mended.withColumn("is_saved", is_kept(grid)).withColumns(if_saved).select(*TRIP_COLUMNS, "filled")
+
+
+def _verdict() -> Column:
+    return F.expr("if(reasons = '', 'clean', 'quarantine')")
+
+
+def _write_sorted_out(checked: DataFrame, path: str, status: Column, mode: str, **options: str) -> None:
+    writer = checked.withColumn("status", status).write.options(partitionOverwriteMode="static", **options)
+    writer.parquet(path, mode=mode, partitionBy="status")
+
+
+def _read_status(checked: DataFrame, path: str, status: str) -> DataFrame:
+    """The stored trips of one status, with the columns of `checked`. Its subfolder need not exist."""
+    schema = checked.withColumn("status", F.lit(status)).schema
+    stored = checked.sparkSession.read.schema(schema).options(**PARQUET_READ).parquet(path)
+    return stored.where(F.col("status") == status).drop("status")

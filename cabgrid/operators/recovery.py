@@ -21,24 +21,29 @@ def _is_missing(end: str) -> Column:
     return F.expr(" OR ".join(axes))
 
 
+def is_incomplete() -> Column:
+    """True for the trips that miss a point; never null."""
+    return _is_missing("pickup") | _is_missing("dropoff")
+
+
 def _clock(end: str, time: str) -> Column:
     """For dropoffs time runs backwards, so that both ends look for the latest point before them."""
     return to_micros(f"{time}_datetime") * (1 if end == "pickup" else -1)
 
 
 def with_borrowed_points(
-    trips: DataFrame, grid: Grid = DEFAULT_GRID, max_gap_seconds: int = 600
+    trips: DataFrame, grid: Grid = DEFAULT_GRID, max_gap_seconds: int = 600, lenders: DataFrame | None = None
 ) -> DataFrame:
     """Add `borrowed_pickup` and `borrowed_dropoff`: a `longitude` and `latitude` for a missing point.
 
     A point is missing if a coordinate is null, NaN or 0. Kept trips of the same medallion and licence
     lend their latest dropoff up to the gap before a pickup, and their earliest pickup up to the gap
     after a dropoff; of simultaneous points the westernmost, then the southernmost. Else it is null.
-    Trips that miss no point are never shuffled.
+    The kept trips are taken from `lenders` if it is given. Trips that miss no point are never shuffled.
     """
-    is_incomplete = _is_missing("pickup") | _is_missing("dropoff")
-    incomplete = checkpoint(trips.where(is_incomplete))
-    found = checkpoint(_nearest_points(incomplete, kept_trips(trips, grid), max_gap_seconds * SECOND))
+    kept = kept_trips(trips if lenders is None else lenders, grid)
+    incomplete = checkpoint(trips.where(is_incomplete()))
+    found = checkpoint(_nearest_points(incomplete, kept, max_gap_seconds * SECOND))
     for end in ENDS:
         asking = incomplete.withColumns({"end": F.when(_is_missing(end), end), "at_us": _clock(end, end)})
         answers = broadcast_if_small(found.where(F.col("end") == end))
@@ -47,7 +52,7 @@ def with_borrowed_points(
             asking.join(answers, _SEARCH, "left")
             .select(*incomplete.columns, point.alias(f"borrowed_{end}"))
         )
-    return trips.where(~is_incomplete).unionByName(incomplete, allowMissingColumns=True)
+    return trips.where(~is_incomplete()).unionByName(incomplete, allowMissingColumns=True)
 
 
 def _nearest_points(incomplete: DataFrame, lenders: DataFrame, gap: int) -> DataFrame:
@@ -63,10 +68,10 @@ def _nearest_points(incomplete: DataFrame, lenders: DataFrame, gap: int) -> Data
     def slot(time: str) -> Column:
         return F.xxhash64(*_CREW, "end", floor_to(time, gap + 1))
 
-    searches = incomplete.select(*_CREW, F.inline(F.array(*map(search, ENDS)))).dropna().distinct()
-    slots = checkpoint(
-        searches.select(F.explode(F.array(slot("at_us"), slot(f"at_us - {gap}"))).alias("slot"))
+    searches = checkpoint(
+        incomplete.select(*_CREW, F.inline(F.array(*map(search, ENDS)))).dropna().distinct()
     )
+    slots = searches.select(F.explode(F.array(slot("at_us"), slot(f"at_us - {gap}"))).alias("slot"))
     offers = (
         lenders.select(*_CREW, F.inline(F.array(*map(offer, ENDS, reversed(ENDS)))))
         .join(broadcast_if_small(slots), slot("at_us") == F.col("slot"), "left_semi")
